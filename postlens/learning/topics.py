@@ -9,6 +9,7 @@ Spark sums the counts into a model whose size is bounded by the vocabulary.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from postlens.schema import POST_KEY
 from postlens.sources.workspace import cut_lineage
 
 VOCABULARY_SIZE = 50_000
-LANGUAGES = 31
+LANGUAGES = 32
+MIN_POSTS = 3
 BACKGROUND_SHARE = 0.85
 LEADING_WORDS = 10
 _SMOOTHING = 0.01
@@ -40,35 +42,48 @@ class _Batch:
     def of(cls, batch: pa.RecordBatch) -> "_Batch":
         codes = batch["codes"]
         columns = codes.flatten(), pc.list_parent_indices(codes), batch["language"], batch["draw"]
-        return cls(*(column.to_numpy() for column in columns))
+        return cls(*(column.to_numpy().astype(np.intp) for column in columns))
 
-    def counts_by(self, classes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Statistics that count each word and each post under the post's class."""
-        member = np.eye(width)[classes]
-        return member[self.owners], member
 
+@dataclass
+class _Counts:
+    """For each class, be it a language or a topic: its uses of each word, and its posts."""
 
-# What each word and each post of a batch adds to the totals.
-_Statistics = Callable[[_Batch], tuple[np.ndarray, np.ndarray]]
+    words: np.ndarray
+    posts: np.ndarray
+
+    def add(self, batch: _Batch, classes: np.ndarray) -> None:
+        """Count each post, with its words, under its class."""
+        np.add.at(self.words, (classes[batch.owners], batch.words), 1)
+        np.add.at(self.posts, classes, 1)
 
 
-@dataclass(frozen=True)
 class _Mixture:
     """Word probabilities by language and by topic, and the probability of each topic."""
 
-    backgrounds: np.ndarray
-    topics: np.ndarray
-    priors: np.ndarray
-
-    def expect(self, batch: _Batch) -> tuple[np.ndarray, np.ndarray]:
-        """How likely each word is to stem from each topic, and each post to be about it."""
-        usual = BACKGROUND_SHARE * self.backgrounds[batch.words, batch.languages[batch.owners]]
-        topical = (1 - BACKGROUND_SHARE) * self.topics[batch.words]
-        either = topical + usual[:, None]
-        fit = np.log(self.priors) + _sum_rows(batch.owners, np.log(either), len(batch.languages))
-        odds = np.exp(fit - fit.max(axis=1, keepdims=True))
-        membership = odds / odds.sum(axis=1, keepdims=True)
-        return membership[batch.owners] * topical / either, membership
+    def __init__(self, languages: _Counts, topics: _Counts):
+        self.backgrounds = _probabilities(languages.words)
+        self.topics = _probabilities(topics.words)
+        self.priors = _probabilities(topics.posts)
+
+    def expect(self, batch: _Batch, counts: _Counts | None = None) -> np.ndarray:
+        """Each topic's probability for each post. The expected uses are added to ``counts``."""
+        # The arithmetic is done once for each word in each language, not for each use of it.
+        coded = pa.array(batch.words * LANGUAGES + batch.languages[batch.owners]).dictionary_encode()
+        words, languages = np.divmod(coded.dictionary.to_numpy(), LANGUAGES)
+        uses = coded.indices.to_numpy().astype(np.intp)
+        topical = (1 - BACKGROUND_SHARE) * self.topics.take(words, axis=1)
+        either = topical + BACKGROUND_SHARE * self.backgrounds[languages, words]
+
+        fits = [np.bincount(batch.owners, row[uses], len(batch.draws)) for row in np.log(either)]
+        fit = np.log(self.priors)[:, None] + fits
+        odds = np.exp(fit - fit.max(axis=0))
+        membership = odds / odds.sum(axis=0)
+        if counts:
+            counts.posts += membership.sum(axis=1)
+            for total, member, share in zip(counts.words, membership, topical / either):
+                np.add.at(total, words, share * np.bincount(uses, member[batch.owners], len(words)))
+        return membership
 
 
 def discover_topics(
@@ -86,94 +101,85 @@ def discover_topics(
     texts = cut_lineage(
         posts.select(*POST_KEY, "lang", F.array_distinct(content_words("text")).alias("words"))
     )
-    vocabulary = _commonest(
-        texts, F.explode("words"), VOCABULARY_SIZE, max(3, max_word_share * texts.count())
-    )
-    coded = cut_lineage(_encode(texts, vocabulary, topics, seed))
-
-    def totals(statistics: _Statistics, width: int) -> tuple[np.ndarray, np.ndarray]:
-        return _totals(coded, statistics, len(vocabulary), width)
-
-    usual, _ = totals(lambda batch: batch.counts_by(batch.languages, LANGUAGES + 1), LANGUAGES + 1)
+    size = texts.count()
+    vocabulary = _commonest(texts, F.explode("words"), VOCABULARY_SIZE, max_word_share * size)
+    languages = _commonest(texts, F.col("lang"), LANGUAGES - 1, size)
+    draw = F.pmod(F.xxhash64(*POST_KEY, F.lit(seed)), F.lit(topics))
+    coded = cut_lineage(_encode(texts, vocabulary, languages).withColumn("draw", draw))
+    count = partial(_count, coded.drop(*POST_KEY), len(vocabulary))
+
+    usual = count(LANGUAGES, lambda batch, counts: counts.add(batch, batch.languages))
     # Start from random topics in which common words count no more than rare ones.
-    counts, sizes = totals(lambda batch: batch.counts_by(batch.draws, topics), topics)
-    counts /= counts.sum(axis=1, keepdims=True)
+    found = count(topics, lambda batch, counts: counts.add(batch, batch.draws))
+    found.words /= found.words.sum(axis=0)
     for _ in range(iterations):
-        counts, sizes = totals(_mixture(usual, counts, sizes).expect, topics)
+        found = count(topics, _Mixture(usual, found).expect)
 
-    largest_first = np.argsort(-sizes, kind="stable")
-    return _assign(coded, _mixture(usual, counts[:, largest_first], sizes[largest_first]), vocabulary)
+    by_size = np.argsort(-found.posts, kind="stable")
+    mixture = _Mixture(usual, _Counts(found.words[by_size], found.posts[by_size]))
+    return _assign(coded, mixture, vocabulary)
 
 
 def _commonest(texts: DataFrame, value: Column, size: int, max_posts: float) -> pa.Array:
-    """Up to ``size`` values that occur in 3 to ``max_posts`` posts, the commonest first."""
+    """Up to ``size`` values that are neither very rare nor in over ``max_posts`` posts."""
     counted = texts.select(value.alias("value")).groupBy("value").count()
-    usable = counted.where(F.col("count").between(3, max_posts))
+    usable = counted.where(F.col("count").between(MIN_POSTS, max_posts))
     return usable.orderBy(F.desc("count"), "value").limit(size).toArrow()["value"].combine_chunks()
 
 
-def _encode(texts: DataFrame, vocabulary: pa.Array, topics: int, seed: int) -> DataFrame:
+def _encode(texts: DataFrame, vocabulary: pa.Array, languages: pa.Array) -> DataFrame:
     """Words and languages as numbers. The rarest languages share the last one."""
-    languages = _commonest(texts, F.col("lang"), LANGUAGES, float("inf"))
 
     @F.arrow_udf("array<int>")
     def word_codes(words: pa.Array) -> pa.Array:
-        words = words.fill_null([])
-        offsets = np.append(0, np.cumsum(words.value_lengths())).astype(np.int32)
+        offsets = np.append(0, np.cumsum(words.value_lengths().fill_null(0))).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pc.index_in(words.flatten(), vocabulary))
 
     @F.arrow_udf("int")
     def language_code(lang: pa.Array) -> pa.Array:
-        return pc.index_in(lang, languages).fill_null(LANGUAGES)
+        return pc.index_in(lang, languages).fill_null(LANGUAGES - 1)
 
-    return texts.select(
-        *POST_KEY,
-        F.array_compact(word_codes("words")).alias("codes"),
-        language_code("lang").alias("language"),
-        F.pmod(F.xxhash64(*POST_KEY, F.lit(seed)), F.lit(topics)).alias("draw"),
-    )
+    codes = F.array_compact(word_codes("words")).alias("codes")
+    return texts.select(*POST_KEY, codes, language_code("lang").alias("language"))
 
 
-def _totals(
-    coded: DataFrame, statistics: _Statistics, words: int, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The statistics summed for each word, and over all posts."""
-    names = [f"total_{column}" for column in range(width)]
+def _count(
+    coded: DataFrame, words: int, classes: int, tally: Callable[[_Batch, _Counts], object]
+) -> _Counts:
+    """Let ``tally`` add every batch to its task's counts, and sum those with a shuffle by word."""
+    names = [f"class_{number}" for number in range(classes)]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((words + 1, width))
-        for batch in map(_Batch.of, batches):
-            per_word, per_post = statistics(batch)
-            sums += np.vstack([_sum_rows(batch.words, per_word, words), per_post.sum(axis=0)])
-        used = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch([used, *sums[used].T], ["row", *names])
-
-    schema = ", ".join(["row BIGINT", *(f"{name} DOUBLE" for name in names)])
-    summed = coded.drop(*POST_KEY).mapInArrow(count, schema).groupBy("row").sum(*names).toArrow()
-    rows, *columns = (column.to_numpy() for column in summed.columns)
-    result = np.zeros((words + 1, width))
-    result[rows] = np.column_stack(columns)
-    return result[:words], result[words]
+    def counts_in(table: np.ndarray) -> _Counts:
+        return _Counts(table[:, :words], table[:, words])
 
+    def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((classes, words + 1))
+        for batch in batches:
+            tally(_Batch.of(batch), counts_in(table))
+        used = np.flatnonzero(table.any(axis=0))
+        yield pa.record_batch([used, *table[:, used]], ["word", *names])
 
-def _mixture(usual: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> _Mixture:
-    smoothed = (each + _SMOOTHING for each in (usual, counts, sizes))
-    return _Mixture(*(each / each.sum(axis=0) for each in smoothed))
+    schema = ", ".join(["word BIGINT", *(f"{name} DOUBLE" for name in names)])
+    summed = coded.mapInArrow(count_task, schema).groupBy("word").sum(*names).toArrow()
+    used, *sums = (column.to_numpy() for column in summed.columns)
+    total = np.zeros((classes, words + 1))
+    total[:, used] = sums
+    return counts_in(total)
 
 
 def _assign(coded: DataFrame, mixture: _Mixture, vocabulary: pa.Array) -> DataFrame:
-    leaders = np.argsort(-mixture.topics, axis=0, kind="stable")[:LEADING_WORDS].T
+    leaders = np.argsort(-mixture.topics, kind="stable")[:, :LEADING_WORDS]
     described = pa.array([vocabulary.take(at).to_pylist() for at in leaders], pa.list_(pa.string()))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, membership = mixture.expect(_Batch.of(batch))
-            best = membership.argmax(axis=1).astype(np.int32)
+            membership = mixture.expect(_Batch.of(batch))
+            best = membership.argmax(axis=0).astype(np.int32)
             yield pa.record_batch(
                 {
                     **{name: batch[name] for name in POST_KEY},
                     "topic_no": best + 1,
-                    "probability": membership.max(axis=1),
+                    "probability": membership.max(axis=0),
                     "leading_words": described.take(best),
                 }
             )
@@ -184,5 +190,6 @@ def _assign(coded: DataFrame, mixture: _Mixture, vocabulary: pa.Array) -> DataFr
     )
 
 
-def _sum_rows(groups: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column, size) for column in rows.T])
+def _probabilities(counts: np.ndarray) -> np.ndarray:
+    smoothed = counts + _SMOOTHING
+    return smoothed / smoothed.sum(axis=-1, keepdims=True)

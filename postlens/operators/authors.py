@@ -19,13 +19,17 @@ _SIGHTING = ("user_id", "username", CREATED_AT)
 
 def user_dimension(posts: DataFrame) -> DataFrame:
     """One row per author: the latest handle, different posts and companies, first and last post."""
-    return _by_author(
+    spans = _by_author(
         posts,
-        F.count_distinct("id").alias("posts"),
-        F.count_distinct("company").alias("companies"),
+        F.size(F.collect_set("company")).cast("bigint").alias("companies"),
         F.min(CREATED_AT).alias("first_post_at"),
         F.max(CREATED_AT).alias("last_post_at"),
     )
+    # Counted apart, the ids are shuffled alone and not with every other measure attached.
+    counts = posts.groupBy("user_id").agg(F.count_distinct("id").alias("posts"))
+    return spans.join(counts, "user_id").select(
+        "user_id", "username", "posts", "companies", "first_post_at", "last_post_at"
+    )
 
 
 def users(posts: DataFrame) -> DataFrame:
@@ -87,13 +91,20 @@ def author_bursts(
     author, author_slot = ["company", "user_id"], ["company", "user_id", "slot"]
     rows = activity(posts).withColumn("slot", period_number(CREATED_AT, seconds))
     slots = rows.groupBy(*author_slot).agg(
-        F.min(CREATED_AT).alias("opened"), F.max(CREATED_AT).alias("closed")
+        F.min(CREATED_AT).alias("opened"),
+        F.max(CREATED_AT).alias("closed"),
+        F.count("*").alias("rows"),
     )
     in_order = Window.partitionBy(*author).orderBy("slot")
     pause = F.unix_micros("opened") - F.unix_micros(F.lag("closed").over(in_order))
     start = F.when(pause < seconds * MICROS_PER_SECOND, None).otherwise(F.col("opened"))
-    sessions = slots.withColumn("start", start).select(
-        *author_slot, F.max("start").over(in_order).alias("first_at")
+    # Most sessions have too few rows for their different posts to be worth counting.
+    sessions = (
+        slots.withColumn("start", start)
+        .withColumn("first_at", F.max("start").over(in_order))
+        .withColumn("rows", F.sum("rows").over(Window.partitionBy(*author, "first_at")))
+        .where(F.col("rows") >= min_posts)
+        .select(*author_slot, "first_at")
     )
     return (
         salted_join(rows, sessions, author_slot, "inner", spread_by=["id", CREATED_AT])

@@ -33,43 +33,40 @@ def trace_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         F.col("parent").alias("next"),
         F.when(F.isnull("parent"), COMPLETE).alias("status"),
     )
-    under_way = F.isnull("status")
+    under_way, heading = F.isnull("status"), [*scope, "next"]
     with scratch_tables(nodes.sparkSession) as save:
         walks = save(walks)
         ended = landmarks = walks.where(~under_way)
         walking = walks.where(under_way)
-        remaining = pruned_at = walking.count()
-        while remaining:
-            walks = save(_extend_walks(walking, landmarks.unionByName(walking), scope))
+        hot = HotKeys.of(walking, heading)
+        pruned_at = hot.rows
+        while remaining := hot.rows:
+            if remaining <= pruned_at / 8:
+                # A node that no walk is heading for will never be jumped to again.
+                needed = walking.select(*heading).toDF(*key).distinct()
+                landmarks, pruned_at = save(landmarks.join(needed, key)), remaining
+            walks = save(_extend_walks(walking, landmarks.unionByName(walking), hot))
             arrived, walking = walks.where(~under_way), walks.where(under_way)
-            before, remaining = remaining, walking.count()
-            if remaining == before:
+            ended, landmarks = ended.unionByName(arrived), landmarks.unionByName(arrived)
+            hot = HotKeys.of(walking, heading)
+            if hot.rows == remaining:
                 # Any chain that ends has a walk of every length, so only cycles are left.
                 break
-            ended, landmarks = ended.unionByName(arrived), landmarks.unionByName(arrived)
-            if 0 < remaining <= pruned_at / 8:
-                # A node that no walk is heading for will never be jumped to again.
-                needed = walking.select(*scope, F.col("next").alias("id")).distinct()
-                landmarks, pruned_at = save(landmarks.join(needed, key)), remaining
         cycles = walking.select(*key, F.lit(CYCLE).alias("status"))
         traced = ended.unionByName(cycles, allowMissingColumns=True)
         return cut_lineage(traced.select(*key, "root_id", F.col("depth").cast("int"), "status"))
 
 
-def _extend_walks(walking: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
-    onward = known.select(
-        *scope,
-        F.col("id").alias("next"),
-        F.struct("root_id", "depth", known["next"], "status").alias("onward"),
-    )
-    lost = F.isnull("onward")
-    return salted_join(walking, onward, [*scope, "next"], "left", spread_by=["id"]).select(
+def _extend_walks(walking: DataFrame, known: DataFrame, hot: HotKeys) -> DataFrame:
+    scope = hot.on[:-1]
+    onward = known.select(*scope, "id", F.struct("root_id", "depth", "next", "status"))
+    return hot.join(walking, onward.toDF(*hot.on, "onward"), "left", by=["id"]).select(
         *scope,
         "id",
         F.coalesce("onward.root_id", "root_id").alias("root_id"),
         (F.col("depth") + F.zeroifnull(F.col("onward.depth") + 1)).alias("depth"),
         "onward.next",
-        F.when(lost, CUT).otherwise(F.col("onward.status")).alias("status"),
+        F.when(F.isnull("onward"), CUT).otherwise(F.col("onward.status")).alias("status"),
     )
 
 
@@ -127,11 +124,12 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         return base + damping * F.zeroifnull("inflow")
 
     base, inflows = 1 / size, shares.select("source", F.lit(0.0).alias("inflow")).limit(0)
-    # Cached in the join's partitioning, the links are shuffled once and not in every iteration.
+    # Cached in the join's partitioning and joined by hash, the links are shuffled only once and
+    # never sorted.
     with cached(hot.spread(shares, ["target"]).repartition(*hot.join_columns)) as placed:
         for _ in range(iterations):
             inflows = cut_lineage(
-                placed.join(hot.replicated(inflows), hot.join_columns, "left")
+                placed.join(hot.replicated(inflows).hint("shuffle_hash"), hot.join_columns, "left")
                 .groupBy("target")
                 .agg(F.sum(F.col("share") * rank(base)))
                 .toDF("source", "inflow")

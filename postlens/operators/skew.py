@@ -30,6 +30,8 @@ class HotKeys:
 
     on: Sequence[str]
     values: Sequence[str] = ()
+    # The size of the table that they were found in, which the search learns for free.
+    rows: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str]) -> "HotKeys":
@@ -38,7 +40,7 @@ class HotKeys:
         sketch = F.call_function("approx_top_k", _key_text(on), F.lit(most), F.lit(10 * most))
         candidates, total = rows.agg(sketch, F.count("*")).first()
         least = max(HOT_ROWS, HOT_SHARE * total)
-        return cls(on, sorted(key for key, count in candidates if count >= least))
+        return cls(on, sorted(key for key, count in candidates if count >= least), total)
 
     @property
     def join_columns(self) -> list[str]:

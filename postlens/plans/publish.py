@@ -1,7 +1,6 @@
 """Jobs that lead from stored posts and sentiments to the SQL tables and the dashboard."""
 
 from collections.abc import Sequence
-from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +20,7 @@ from postlens.sources.tables import CompanyTable, write_by_company
 from postlens.sources.workspace import scratch_tables
 
 SERVING_TABLE = "serving_posts"
-
-WriteMode = Literal["overwrite", "append", "error"]
+MODES = ("overwrite", "append", "error")
 
 
 def processed_store(spark: SparkSession, layout: Layout) -> CompanyTable:
@@ -45,7 +43,7 @@ def publish_posts(
     store: ServingStore,
     companies: Sequence[str] | None = None,
     table: str = SERVING_TABLE,
-    mode: WriteMode = "overwrite",
+    mode: str = "overwrite",
 ) -> DataFrame:
     """Merge those companies' processed posts and sentiments into the serving table; return it."""
     processed = processed_store(spark, layout).read(companies)
@@ -58,15 +56,15 @@ def write_serving_rows(
     store: ServingStore,
     companies: Sequence[str] | None = None,
     table: str = SERVING_TABLE,
-    mode: WriteMode = "overwrite",
+    mode: str = "overwrite",
 ) -> DataFrame:
     """Check that there is one row per post, write the rows and return the whole table.
 
     ``overwrite`` replaces the rows of ``companies``, ``append`` adds only the posts that the table
     lacks, and ``error`` refuses a table that exists. No mode ever repeats a post.
     """
-    if mode not in get_args(WriteMode):
-        raise ValueError(f"The write mode must be one of {get_args(WriteMode)}, not {mode!r}")
+    if mode not in MODES:
+        raise ValueError(f"The write mode must be one of {MODES}, not {mode!r}")
     if mode == "error" and store.exists(table):
         raise FileExistsError(f"The table {table} already exists")
     audits.require_none(audits.key_violations(rows, POST_KEY, table))

@@ -66,10 +66,10 @@ def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page of every crawl, and whether the crawl was stuck there."""
-    return crawls.detect_stalls(crawls.page_tails(Inputs(spark, data_dir)["search_pages"], RULES))
+    return crawls.detect_stalls(crawls.page_tails(Inputs(spark, data_dir).page_outlines(), RULES))
 
 
 def crawl_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each crawl fetched, lost and really added."""
     inputs = Inputs(spark, data_dir)
-    return crawls.crawl_yield(inputs["search_pages"], inputs["posts"])
+    return crawls.crawl_yield(inputs.page_outlines(), inputs["posts"])

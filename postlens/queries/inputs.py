@@ -7,7 +7,7 @@ from postlens.operators import scoring
 from postlens.operators.collection import CollectionRules
 from postlens.operators.enrichment import Assignments, attach_location, attach_topic, with_latest
 from postlens.operators.ranking import latest_rows
-from postlens.schema import POST_KEY
+from postlens.schema import PAGE_OUTLINES, POST_KEY
 from postlens.sources.archive import Archive
 from postlens.sources.layout import Layout
 from postlens.sources.workspace import new_folder
@@ -28,6 +28,10 @@ class Inputs(Archive):
         """The classifier that the archived word weights define."""
         return term_classifier(self["model_terms"])
 
+    def page_outlines(self) -> DataFrame:
+        """The search pages without their texts and counters."""
+        return self.read("search_pages", PAGE_OUTLINES)
+
     def assignments(self) -> Assignments:
         """The posts' locations and topics."""
         tables = ("post_locations", "post_topics", "locations", "topics")

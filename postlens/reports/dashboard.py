@@ -31,12 +31,32 @@ def dashboard_subjects(posts: DataFrame) -> DataFrame:
 
 
 def dashboard_cube(posts: DataFrame) -> DataFrame:
-    """Every combination of company, month, topic and label, with ``ALL`` for "not filtered"."""
+    """Every combination of company, month, topic and label, with ``ALL`` for "not filtered".
+
+    To count authors exactly, ``cube`` would shuffle 16 copies of each row. Here each author's cells
+    are brought together first, so the copies are made and merged again within one task. Even the
+    busiest author has only one row per cell by then.
+    """
     dimensions = ["company", "month", "topic", "Sentimiento"]
-    return (
+    cells = (
         posts.withColumn("month", utc_month(CREATED_AT))
-        .withColumns({name: or_missing(name) for name in dimensions})
-        .cube(*dimensions)
-        .agg(measures.posts(), measures.authors(), measures.mean_polarity())
-        .fillna(ALL, dimensions)
+        .groupBy("user_id", *(or_missing(name).alias(name) for name in dimensions))
+        .agg(
+            measures.posts(),
+            F.count("Polaridad").alias("scored"),
+            F.sum("Polaridad").alias("polarity"),
+        )
+        .repartition("user_id")
+    )
+    for name in dimensions:
+        cells = cells.withColumn(name, F.explode(F.array(name, F.lit(ALL))))
+    return (
+        cells.groupBy("user_id", *dimensions)
+        .agg(*(F.sum(name).alias(name) for name in ("posts", "scored", "polarity")))
+        .groupBy(*dimensions)
+        .agg(
+            F.sum("posts").alias("posts"),
+            F.count("user_id").alias("authors"),
+            F.try_divide(F.sum("polarity"), F.sum("scored")).alias("mean_polarity"),
+        )
     )

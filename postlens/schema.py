@@ -66,6 +66,12 @@ SEARCH_PAGES = """
         retweet_count BIGINT, favorite_count BIGINT, view_count BIGINT, hashtags ARRAY<STRING>,
         in_reply_to BIGINT, quote STRING, quote_count BIGINT>>
 """
+# Just enough of a page to watch the crawls by. Spark can't prune fields inside list functions.
+PAGE_OUTLINES = """
+    crawl_id STRING, company STRING, page_no BIGINT, fetched_at TIMESTAMP,
+    posts ARRAY<STRUCT<id BIGINT, user STRUCT<screen_name STRING>, lang STRING>>
+"""
+
 CSV_RECORDS = "record_no BIGINT, path STRING, record STRING"
 HAND_LABELS = "id BIGINT, company STRING, label STRING"
 USERS = "id BIGINT, username STRING, seen_at TIMESTAMP"

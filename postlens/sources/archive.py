@@ -32,10 +32,14 @@ class Archive:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path = path
+        self.path = path
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._path}/{name}.parquet")
+        return self.read(name, SCHEMAS[name])
+
+    def read(self, name: str, columns: str) -> DataFrame:
+        """Only those columns and nested fields of a table."""
+        return self.spark.read.schema(columns).parquet(f"{self.path}/{name}.parquet")
 
 
 def restore_pages(pages: DataFrame, landing: str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postlens.functions import csv_fields
 from postlens.functions.text import empty_to_null, or_missing
 from postlens.functions.times import format_timestamp, parse_timestamp
-from postlens.schema import CREATED_AT, CSV_RECORDS, MISSING, POST_COLUMNS
+from postlens.schema import CREATED_AT, MISSING, POST_COLUMNS
 from postlens.sources.folders import Folders
 from postlens.sources.tables import empty_table
 
@@ -24,9 +24,18 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Fields may hold line breaks, so a file can't be split: parallelism comes from having many files.
-# With column pruning the parser wouldn't notice a wrong number of fields.
-_READING = {"multiLine": "true", "columnPruning": "false", "recursiveFileLookup": "true"}
+_READING = {
+    # A multi-line file can't be split, so parallelism comes from having many files.
+    "multiLine": "true",
+    # Left to guess, the parser takes a file's first line break for its line end, even a quoted one.
+    "lineSep": "\n",
+    # With column pruning the parser wouldn't notice a wrong number of fields.
+    "columnPruning": "false",
+    # The default is U+0000, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "recursiveFileLookup": "true",
+}
+_SCANNED = ", ".join(f"{name} STRING" for name in (*POST_COLUMNS, "record"))
 
 _IDS = ("user_id", "id", "in_reply_to")
 _COUNTERS = ("reply_count", "retweet_count", "favorite_count", "view_count", "quote_count")
@@ -49,18 +58,7 @@ def read_fields(spark: SparkSession, path: str) -> DataFrame:
     ``record`` is filled for malformed records only. ``record_no`` rises within each file, but
     doesn't start at 1 there; see ``number_within_files``.
     """
-    schema = ", ".join(f"{name} STRING" for name in (*POST_COLUMNS, "record"))
-    reader = spark.read.options(**_DIALECT, **_READING, columnNameOfCorruptRecord="record")
-    parsed = reader.csv(path, schema=schema, mode="PERMISSIVE")
-    return parsed.select(
-        F.monotonically_increasing_id().alias("record_no"),
-        F.col("_metadata.file_path").alias("path"),
-        "record",
-        *(empty_to_null(name).alias(name) for name in POST_COLUMNS),
-        _is_header(F.col("user_id")),
-        F.isnotnull("record").alias("malformed"),
-        csv_fields.has_line_break(F.concat_ws("", "record", *POST_COLUMNS)).alias("multi_line"),
-    )
+    return _as_fields(_scan(spark, path))
 
 
 def number_within_files(fields: DataFrame) -> DataFrame:
@@ -78,7 +76,7 @@ def split_records(records: DataFrame) -> DataFrame:
         "path",
         "record",
         *(empty_to_null(F.get(fields, at)).alias(name) for at, name in enumerate(POST_COLUMNS)),
-        _is_header(F.get(fields, 0)),
+        _is_header(F.get(fields, 0)).alias("is_header"),
         (F.size(fields) != len(POST_COLUMNS)).alias("malformed"),
         csv_fields.has_line_break(F.col("record")).alias("multi_line"),
     )
@@ -139,13 +137,14 @@ class RawZone:
     def fields(self, companies: Sequence[str]) -> DataFrame:
         """The fields of those datasets, with a ``company`` column. A missing dataset is empty."""
         stored = self._folders.current()
-        nothing = split_records(empty_table(self._spark, CSV_RECORDS))
-        scans = (
-            read_fields(self._spark, path).withColumn("company", F.lit(name))
+        scans = [
+            _scan(self._spark, path).withColumn("company", F.lit(name))
             for name in dict.fromkeys(companies)
             if (path := stored.get(name) or stored.get(f"{name}.csv"))
-        )
-        return reduce(DataFrame.unionByName, scans, nothing.withColumn("company", F.lit("")))
+        ]
+        if not scans:
+            return _as_fields(empty_table(self._spark, f"{_SCANNED}, path STRING, company STRING"))
+        return _as_fields(reduce(DataFrame.union, scans))
 
     def read(self, companies: Sequence[str]) -> DataFrame:
         """``company`` and the 15 typed columns of those datasets' well-formed records."""
@@ -161,5 +160,25 @@ class RawZone:
             csv_writer(encoded).partitionBy("company").save(staged)
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    reader = spark.read.options(**_DIALECT, **_READING, columnNameOfCorruptRecord="record")
+    scan = reader.csv(path, schema=_SCANNED, mode="PERMISSIVE")
+    return scan.withColumn("path", F.col("_metadata.file_path"))
+
+
+def _as_fields(scanned: DataFrame) -> DataFrame:
+    return scanned.withColumns(
+        {
+            **{name: empty_to_null(name) for name in POST_COLUMNS},
+            # In a file with Windows line ends, the last field ends in a carriage return.
+            POST_COLUMNS[-1]: empty_to_null(F.rtrim(POST_COLUMNS[-1], F.lit("\r"))),
+            "record_no": F.monotonically_increasing_id(),
+            "is_header": _is_header(F.col("user_id")),
+            "malformed": F.isnotnull("record"),
+            "multi_line": csv_fields.has_line_break(F.concat_ws("", "record", *POST_COLUMNS)),
+        }
+    )
+
+
 def _is_header(first_field: Column) -> Column:
-    return first_field.eqNullSafe(POST_COLUMNS[0]).alias("is_header")
+    return first_field.eqNullSafe(POST_COLUMNS[0])

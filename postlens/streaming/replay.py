@@ -25,13 +25,13 @@ class Replay:
 
     def pages(self, pages: DataFrame) -> DataFrame:
         """The stream on which those search pages will land."""
-        self._add(self.layout.landing, page_writer(self._in_waves(pages, "crawl_id", "page_no")))
+        self._feeds[self.layout.landing] = page_writer(self._in_waves(pages, "crawl_id", "page_no"))
         return stream_pages(self._spark, self.layout.landing)
 
     def rows(self, name: str, rows: DataFrame) -> DataFrame:
         """The stream on which those rows, which have a ``row_no``, will arrive."""
         folder = self.layout.arrivals(name)
-        self._add(folder, self._in_waves(rows, "row_no").write.format("parquet"))
+        self._feeds[folder] = self._in_waves(rows, "row_no").write.format("parquet")
         return stream_rows(self._spark, folder, rows.schema)
 
     def through(self, job: StreamJob) -> DataFrame:
@@ -47,9 +47,5 @@ class Replay:
                 job.catch_up()
         return job.result()
 
-    def _add(self, folder: str, writer: DataFrameWriter) -> None:
-        self._files.make_folder(folder)
-        self._feeds[folder] = writer
-
     def _in_waves(self, rows: DataFrame, *key: str) -> DataFrame:
         return rows.withColumn("wave", F.pmod(F.xxhash64(*key), F.lit(self._waves)))

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from postlens.operators import merges
@@ -26,6 +26,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -59,14 +60,14 @@ class StreamJob:
 
 def stream_pages(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Search pages as their files land."""
-    return _reader(spark, SEARCH_PAGES, batch_bytes).options(**pages.READ_OPTIONS).json(path)
+    return _watch(spark, path, SEARCH_PAGES, batch_bytes, format="json", **pages.READ_OPTIONS)
 
 
 def stream_rows(
     spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Rows as their Parquet files arrive."""
-    return _reader(spark, schema, batch_bytes).parquet(path, recursiveFileLookup=True)
+    return _watch(spark, path, schema, batch_bytes, format="parquet", recursiveFileLookup="true")
 
 
 def append_writer(rows: DataFrame, path: str) -> DataStreamWriter:
@@ -130,10 +131,13 @@ def recompute_groups(
     return events.writeStream.foreachBatch(refresh)
 
 
-def _reader(spark: SparkSession, schema: StructType | str, batch_bytes: int) -> DataStreamReader:
+def _watch(
+    spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int, **options: str
+) -> DataFrame:
+    FileSystem(spark, path).make_folder(path)
     # By default a file more than a week older than the newest one seen is silently skipped.
     limits = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**limits)
+    return spark.readStream.load(path, schema=schema, **limits, **options)
 
 
 @contextmanager
