@@ -5,14 +5,28 @@ import time
 from pathlib import Path
 
 import pytest
+from hypothesis import Phase, settings
 
 from postlens.session import build_session
 from postlens.sources.layout import Layout
+from tests.awkward_archive import write_archive
 
 # Collected timestamps come back in the process's zone.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
+# Each example is a whole batch of values and costs a Spark job, too much to shrink failures by.
+settings.register_profile(
+    "spark", max_examples=8, deadline=None, database=None, phases=[Phase.generate]
+)
+settings.load_profile("spark")
+
+# Plans small inputs the way large ones are: no automatic broadcasts, no merged partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -41,6 +55,21 @@ def data_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_archive(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_archive(tmp_path_factory.mktemp("empty"), size=0)
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def layout(tmp_path):
     return Layout(str(tmp_path / "root"))
@@ -66,10 +95,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan small inputs the way large ones are: no automatic broadcasts, no merged partitions."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)

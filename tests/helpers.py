@@ -1,16 +1,20 @@
 """Building small inputs and comparing results. All posts, names and handles are made up."""
 
+import csv
 import io
 import math
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postlens import schema
+from postlens.classifiers import model_classifier
 from postlens.queries.specifications import with_shared_views
 from postlens.sources.archive import SCHEMAS
 
@@ -55,10 +59,50 @@ def response(*scores):
     return [[{"label": "ignored", "score": score} for score in scores]]
 
 
+def keyword_classifier(seen=None, batch_size=256):
+    """Finds "good" positive and "bad" negative, rejects "reject" and breaks down on "crash".
+
+    The accumulator ``seen`` counts the texts that reach it.
+    """
+
+    def model(texts):
+        if seen is not None:
+            seen.add(len(texts))
+        if "crash" in texts:
+            raise RuntimeError("made-up breakdown")
+        if "reject" in texts:
+            raise ValueError("made-up rejection")
+        known = {"good": (1.0, 0.0, 0.0), "bad": (0.0, 0.0, 1.0)}
+        return [known.get(text, (0.25, 0.5, 0.25)) for text in texts]
+
+    return model_classifier(lambda: model, batch_size)
+
+
+def failing(table):
+    """The same table, except that computing it fails."""
+    return table.where(F.assert_true(F.rand() > 2, "made-up failure").isNull())
+
+
+def files_under(folder):
+    """Name and modification time of every visible file."""
+    found = (path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file())
+    visible = (path for path in found if not any(part[0] in "._" for part in path.parts))
+    return {str(path): (folder / path).stat().st_mtime_ns for path in visible}
+
+
+def csv_rows(path):
+    """A file's records according to Python's own CSV reader."""
+    with open(path, encoding="utf-8", newline="") as file:
+        return list(csv.reader(file, delimiter="*"))
+
+
 def rows_of(table, *columns):
-    """The rows as tuples, in an order that depends only on their values."""
-    chosen = table.select(*columns) if columns else table
-    return in_order(tuple(row.values()) for row in chosen.toArrow().to_pylist())
+    """A DataFrame's rows as tuples, in an order that depends only on their values."""
+    return tuples((table.select(*columns) if columns else table).toArrow())
+
+
+def tuples(table):
+    return in_order(tuple(row.values()) for row in table.to_pylist())
 
 
 def in_order(rows):
@@ -77,24 +121,24 @@ def run_sql(data_dir, statement):
         database.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def sql_rows(data_dir, statement):
     """The rows, as tuples, of a statement that may use the shared views."""
-    found = run_sql(data_dir, with_shared_views(statement))
-    return in_order(tuple(row.values()) for row in found.to_pylist())
+    return tuples(run_sql(data_dir, with_shared_views(statement)))
 
 
 def assert_same_table(actual, expected):
-    """A DataFrame has the columns, types and rows of an Arrow table."""
-    assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_same_rows(rows_of(actual), [tuple(row.values()) for row in expected.to_pylist()])
+    """Two Arrow tables have the same columns, types and rows."""
+    found, wanted = (from_arrow_schema(each.schema).simpleString() for each in (actual, expected))
+    assert found == wanted, f"{found} != {wanted}"
+    assert_same_rows(tuples(actual), tuples(expected))
 
 
 def assert_same_rows(actual, expected):
     """Equal in any order. Only sums of doubles may differ, in their last digits."""
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
     for found, wanted in zip(in_order(actual), in_order(expected)):
         assert all(map(_close, found, wanted)), f"{found} != {wanted}"
 

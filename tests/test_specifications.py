@@ -1,44 +1,52 @@
-"""Every query that SQL can state gives exactly that result."""
+"""Every query that SQL can state gives exactly that result, on three very different archives."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from postlens.queries import available_queries
 from postlens.queries.specifications import specification
-from tests.awkward_archive import write_archive
+from tests.conftest import AS_IF_LARGE
 from tests.helpers import assert_same_table, run_sql
 
-stated_queries = pytest.mark.parametrize(
-    "query", [query for query in available_queries().values() if specification(query)]
-)
-
+STATED = [query for query in available_queries().values() if specification(query)]
+UNSTATED = [query for query in available_queries().values() if not specification(query)]
 
-@pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    return write_archive(tmp_path_factory.mktemp("awkward"))
+# The edge cases also run with plans for large data, in a zone whose clocks change at midnight.
+SETTINGS = {"awkward_dir": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Santiago"}}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_archive(tmp_path_factory.mktemp("empty"), size=0)
-
-
-@stated_queries
-def test_on_realistic_data(spark, data_dir, query):
-    assert_same_table(query(spark, data_dir), run_sql(data_dir, specification(query)))
-
-
-@stated_queries
-def test_on_edge_cases_in_another_time_zone(spark, awkward_dir, configure, as_if_large, query):
-    configure({"spark.sql.session.timeZone": "America/Santiago"})
-    expected = run_sql(awkward_dir, specification(query))
-    assert expected.num_rows > 0
-    assert_same_table(query(spark, awkward_dir), expected)
-
-
-@pytest.mark.parametrize("query", available_queries().values())
-def test_on_empty_tables(spark, empty_dir, query):
-    result = query(spark, empty_dir)
-    if statement := specification(query):
-        assert_same_table(result, run_sql(empty_dir, statement))
-    else:
-        assert result.isEmpty()
+def results(request, spark):
+    """The future result of each selected test's query. Small jobs leave room to run side by side."""
+
+    def run(query, folder, settings):
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        return query(session, folder).toArrow()
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["query"], item.callspec.params["archive"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (query, archive): pool.submit(
+            run, query, request.getfixturevalue(archive), SETTINGS.get(archive, {})
+        )
+        for query, archive in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("archive", ["data_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("query", STATED)
+def test_query_equals_its_statement(request, results, query, archive):
+    expected = run_sql(request.getfixturevalue(archive), specification(query))
+    assert expected.num_rows > 0 or archive == "empty_dir"
+    assert_same_table(results[query, archive].result(), expected)
+
+
+@pytest.mark.parametrize("archive", ["empty_dir"])
+@pytest.mark.parametrize("query", UNSTATED)
+def test_no_posts_give_no_rows(results, query, archive):
+    assert results[query, archive].result().num_rows == 0
