@@ -20,7 +20,7 @@ SCORES = "positive DOUBLE, neutral DOUBLE, negative DOUBLE, error STRING"
 
 
 def model_classifier(load_model: Callable[[], Model], batch_size: int = 256) -> Classifier:
-    """A classifier that calls ``load_model`` once per task and feeds it ``batch_size`` texts a time.
+    """A classifier that loads the model once per task and feeds it batches of texts.
 
     A text that the model rejects gets the message as its error, and the others are still scored.
     Any other exception fails the job. Only the text column leaves the JVM.

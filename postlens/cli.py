@@ -20,7 +20,7 @@ from postlens.sources.jdbc import JdbcStore
 from postlens.sources.layout import Layout
 from postlens.sources.pages import read_search_pages
 from postlens.sources.serving import CatalogStore, ServingStore
-from postlens.streaming import pages, posts, runtime
+from postlens.streaming import bursts, pages, posts, runtime
 
 # Read from the environment, so that the password appears in no process list.
 _JDBC_CREDENTIALS = {"user": "POSTLENS_JDBC_USER", "password": "POSTLENS_JDBC_PASSWORD"}
@@ -36,7 +36,7 @@ class Run:
     @property
     def layout(self) -> Layout:
         """The storage root."""
-        return Layout(self.options.root)
+        return Layout(self.options.root, self.options.id_range_bits, self.options.hash_partitions)
 
     @property
     def inputs(self) -> Inputs:
@@ -94,7 +94,7 @@ STREAMS: dict[str, Callable[[Run], runtime.StreamJob]] = {
         run.page_stream(), run.inputs["companies"], run.layout, run.rules
     ),
     "sentiment": lambda run: posts.daily_sentiment(run.row_stream(), run.layout, run.classifier),
-    "bursts": lambda run: posts.author_bursts(run.row_stream(), run.layout),
+    "bursts": lambda run: bursts.author_bursts(run.row_stream(), run.layout),
     "upsert": lambda run: posts.upsert_posts(
         run.row_stream(), run.inputs["post_locations"], run.inputs["post_topics"], run.layout
     ),
@@ -105,8 +105,13 @@ STREAMS: dict[str, Callable[[Run], runtime.StreamJob]] = {
 
 # Groups of options: each maps a flag to the keyword arguments of ``add_argument``.
 Options = dict[str, dict]
+_FIXED_PER_ROOT = "how merged tables are divided, fixed for the root's life; default: %(default)s"
 
-ROOT: Options = {"--root": {"required": True, "help": "storage root that the job works in"}}
+ROOT: Options = {
+    "--root": {"required": True, "help": "storage root that the job works in"},
+    "--id-range-bits": {"type": int, "default": Layout.id_range_bits, "help": _FIXED_PER_ROOT},
+    "--hash-partitions": {"type": int, "default": Layout.hash_partitions, "help": _FIXED_PER_ROOT},
+}
 DATA: Options = {"--data": {"help": "archive: a folder of input tables named <table>.parquet"}}
 COMPANIES: Options = {"--companies": {"nargs": "+", "help": "default: all"}}
 TABLE: Options = {"--table": {"default": publish.SERVING_TABLE, "help": "default: %(default)s"}}

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_SECOND = 1_000_000
+_MICROS_PER_SECOND = 1_000_000
 _SECONDS_PER_DAY = 86_400
 
 # How the search service and the raw files write a time: 2024-05-01 10:00:00+02:00
@@ -29,7 +29,7 @@ def format_timestamp(time: Column | str) -> Column:
 
 def period_number(time: Column | str, seconds: int) -> Column:
     """Number of whole periods of that length since 1970; negative for earlier times."""
-    micros, length = F.unix_micros(time), F.lit(seconds * MICROS_PER_SECOND)
+    micros, length = F.unix_micros(time), F.lit(seconds * _MICROS_PER_SECOND)
     return F.call_function("div", micros - F.pmod(micros, length), length)
 
 

@@ -7,7 +7,7 @@ column ``predicted``. It can be saved, loaded and applied without this package.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.regression import LinearRegression
@@ -65,9 +65,10 @@ def fit(task: Task, posts: DataFrame) -> PipelineModel:
 
 def _classifier(train: DataFrame) -> list[Transformer]:
     """Complement naive Bayes takes one pass and isn't swayed by classes of unequal size."""
-    indexer = StringIndexer(inputCol="target", outputCol="label")
-    fitted, model = Pipeline(stages=[indexer, NaiveBayes(modelType="complement")]).fit(train).stages
-    return [model, IndexToString(inputCol="prediction", outputCol="predicted", labels=fitted.labels)]
+    indexer = StringIndexer(inputCol="target", outputCol="label").fit(train)
+    model = NaiveBayes(modelType="complement").fit(indexer.transform(train))
+    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
+    return [model, namer]
 
 
 def _polarity_regression(train: DataFrame) -> list[Transformer]:

@@ -69,7 +69,8 @@ class _Mixture:
     def expect(self, batch: _Batch, counts: _Counts | None = None) -> np.ndarray:
         """Each topic's probability for each post. The expected uses are added to ``counts``."""
         # The arithmetic is done once for each word in each language, not for each use of it.
-        coded = pa.array(batch.words * LANGUAGES + batch.languages[batch.owners]).dictionary_encode()
+        pairs = batch.words * LANGUAGES + batch.languages[batch.owners]
+        coded = pa.array(pairs).dictionary_encode()
         words, languages = np.divmod(coded.dictionary.to_numpy(), LANGUAGES)
         uses = coded.indices.to_numpy().astype(np.intp)
         topical = (1 - BACKGROUND_SHARE) * self.topics.take(words, axis=1)

@@ -98,7 +98,7 @@ def relation_violations(posts: DataFrame, relations: Mapping[str, Relation]) ->
 
 
 def require_none(*violations: DataFrame) -> None:
-    """Run the checks as one job and raise ``IntegrityError``, with an example, if any finds a row."""
+    """Run the checks as one job, and raise ``IntegrityError`` if any finds a problem."""
     found = reduce(DataFrame.union, violations)
     count, example = found.agg(F.count("*"), F.min("problem")).first()
     if count:

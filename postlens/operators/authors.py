@@ -1,19 +1,13 @@
-"""Authors: their handles over time, their activity and their bursts of posts."""
+"""Authors: who they are now, and which handles they have had."""
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.times import MICROS_PER_SECOND, period_number
 from postlens.operators.ranking import with_keys
 from postlens.operators.sequences import Sequences, last_before, next_value, sum_before
 from postlens.operators.skew import salted_join
 from postlens.schema import CREATED_AT
 
-BURST_GAP = timedelta(minutes=30)
-BURST_POSTS = 3
-
 _SIGHTING = ("user_id", "username", CREATED_AT)
 
 
@@ -73,47 +67,6 @@ def handle_history(posts: DataFrame) -> DataFrame:
     )
 
 
-def activity(posts: DataFrame) -> DataFrame:
-    """Who posted what about which company, and when, for the rows that say so."""
-    columns = ("company", "user_id", "id", CREATED_AT)
-    return with_keys(posts, columns).select(*columns)
-
-
-def author_bursts(
-    posts: DataFrame, gap: timedelta = BURST_GAP, min_posts: int = BURST_POSTS
-) -> DataFrame:
-    """Sessions of at least ``min_posts`` different posts by one author about one company.
-
-    A pause of ``gap`` or more ends a session. Rows in the same ``gap``-long slot of the clock are
-    therefore in one session, and the window needs only one row per slot, however busy the author.
-    """
-    seconds = int(gap.total_seconds())
-    author, author_slot = ["company", "user_id"], ["company", "user_id", "slot"]
-    rows = activity(posts).withColumn("slot", period_number(CREATED_AT, seconds))
-    slots = rows.groupBy(*author_slot).agg(
-        F.min(CREATED_AT).alias("opened"),
-        F.max(CREATED_AT).alias("closed"),
-        F.count("*").alias("rows"),
-    )
-    in_order = Window.partitionBy(*author).orderBy("slot")
-    pause = F.unix_micros("opened") - F.unix_micros(F.lag("closed").over(in_order))
-    start = F.when(pause < seconds * MICROS_PER_SECOND, None).otherwise(F.col("opened"))
-    # Most sessions have too few rows for their different posts to be worth counting.
-    sessions = (
-        slots.withColumn("start", start)
-        .withColumn("first_at", F.max("start").over(in_order))
-        .withColumn("rows", F.sum("rows").over(Window.partitionBy(*author, "first_at")))
-        .where(F.col("rows") >= min_posts)
-        .select(*author_slot, "first_at")
-    )
-    return (
-        salted_join(rows, sessions, author_slot, "inner", spread_by=["id", CREATED_AT])
-        .groupBy(*author, "first_at")
-        .agg(F.max(CREATED_AT).alias("last_at"), F.count_distinct("id").alias("posts"))
-        .where(F.col("posts") >= min_posts)
-    )
-
-
 def _by_author(posts: DataFrame, *measures: Column) -> DataFrame:
     recency = F.when(F.isnotnull("username"), F.struct(CREATED_AT, "row_no"))
     handle = F.max_by("username", recency).alias("username")

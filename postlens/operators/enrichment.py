@@ -1,7 +1,7 @@
 """Joining posts to their locations, topics and sentiments by company and id.
 
-``with_latest`` and ``without_partner`` take one row per post, so no key is hot and their joins reuse
-the partitioning that deduplication left. The others take stored rows, with repeats and null ids.
+``with_latest`` and ``without_partner`` take one row per post, so no key is hot and their joins
+reuse the partitioning of deduplication. The others take stored rows, with repeats and null ids.
 """
 
 from collections.abc import Sequence

@@ -15,9 +15,11 @@ from postlens.sources.workspace import cached, cut_lineage, scratch_tables
 
 COMPLETE, CUT, CYCLE = "complete", "cut", "cycle"
 
+_LINKS_PER_TASK = 2_000_000
+
 
 def trace_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Follow ``parent`` from each ``id``, unique within ``scope``, to a node without a known parent.
+    """Follow ``parent`` from each ``id``, unique within ``scope``, for as far as it is known.
 
     Returns ``root_id``, ``depth`` and ``status``: ``complete`` if the root names no parent, ``cut``
     if it names an unknown one, and ``cycle``, with no root or depth, if the walk never ends.
@@ -126,7 +128,8 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     base, inflows = 1 / size, shares.select("source", F.lit(0.0).alias("inflow")).limit(0)
     # Cached in the join's partitioning and joined by hash, the links are shuffled only once and
     # never sorted.
-    with cached(hot.spread(shares, ["target"]).repartition(*hot.join_columns)) as placed:
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, hot.rows // _LINKS_PER_TASK)
+    with cached(hot.spread(shares, ["target"]).repartition(tasks, *hot.join_columns)) as placed:
         for _ in range(iterations):
             inflows = cut_lineage(
                 placed.join(hot.replicated(inflows).hint("shuffle_hash"), hot.join_columns, "left")

@@ -84,7 +84,8 @@ def relation_audit(
     ``responses`` are scored rows. A post's sentiment is broken if it has only unusable ones.
     """
     answered = responses.select(*POST_KEY, "row_no", F.col("id").alias("response_to"))
-    linked = with_latest(latest_rows(posts), assigned.post_locations, assigned.post_topics, answered)
+    current = latest_rows(posts)
+    linked = with_latest(current, assigned.post_locations, assigned.post_topics, answered)
     relations = {
         "author": Relation("user_id", known_users.select("id")),
         "parent": Relation("in_reply_to", posts.select(*POST_KEY)),

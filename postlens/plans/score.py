@@ -63,8 +63,8 @@ def score_trial(
 ) -> DataFrame:
     """Try a classifier on the first posts of ``raw/<dataset>``, into ``sentiments/<dataset>``.
 
-    They are read from the raw zone, or from ``archived_records`` if given. Rows that fail or lack an
-    id stay, without a sentiment; the failures are also written to the rejects.
+    They are read from the raw zone, or from ``archived_records`` if given. Rows that fail or lack
+    an id stay, without a sentiment; the failures are also written to the rejects.
     """
     if archived_records is None:
         fields, order = raw_csv.RawZone(spark, layout.raw).fields([dataset]), ["path", "record_no"]

@@ -10,7 +10,7 @@ from postlens.operators import authors, collection, merges
 from postlens.operators.collection import CollectionRules
 from postlens.schema import COMPANY_POSTS, POST_KEY, POST_VALUES, USERS
 from postlens.sources.layout import Layout
-from postlens.sources.tables import CompanyTable, KeyedTable, by_hash, by_id_range
+from postlens.sources.tables import CompanyTable, KeyedTable
 
 # Each stored row tells which merge last rewrote its partition, and what that did to the row.
 _LINEAGE = "action STRING, merge_id STRING"
@@ -19,12 +19,12 @@ _LINEAGE = "action STRING, merge_id STRING"
 def post_table(spark: SparkSession, layout: Layout) -> KeyedTable:
     """The table ``current_posts``."""
     schema = f"{COMPANY_POSTS}, {_LINEAGE}"
-    return KeyedTable(spark, layout.table("current_posts"), schema, by_id_range("id"))
+    return KeyedTable(spark, layout.table("current_posts"), schema, layout.by_id_range())
 
 
 def user_table(spark: SparkSession, layout: Layout) -> KeyedTable:
     """The table ``users``."""
-    return KeyedTable(spark, layout.table("users"), f"{USERS}, {_LINEAGE}", by_hash("id"))
+    return KeyedTable(spark, layout.table("users"), f"{USERS}, {_LINEAGE}", layout.by_hash("id"))
 
 
 def initial_load(table: KeyedTable, rows: DataFrame) -> None:

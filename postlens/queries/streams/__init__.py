@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators.enrichment import hot_posts
 from postlens.queries.inputs import RULES, Inputs, new_layout
-from postlens.streaming import pages, posts
+from postlens.streaming import bursts, pages, posts
 from postlens.streaming.replay import Replay
 
 
@@ -65,4 +65,4 @@ def stream_author_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions in which an author flooded a company's feed."""
     inputs, replay = Inputs(spark, data_dir), Replay(spark, new_layout(spark))
     stored = replay.rows("posts", inputs["posts"])
-    return replay.through(posts.author_bursts(stored, replay.layout))
+    return replay.through(bursts.author_bursts(stored, replay.layout))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from postlens.functions.times import seconds_between, utc_month
 from postlens.operators import quantiles
-from postlens.operators.ranking import with_keys
 from postlens.operators.replies import only_replies, thread_roots, with_parent
 from postlens.operators.skew import join_dimension
 from postlens.reports import measures

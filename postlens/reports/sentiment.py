@@ -74,13 +74,13 @@ def negative_spikes(
 ) -> DataFrame:
     """Days with over ``factor`` times the usual number of negative posts, and their main topic."""
     topic, count = F.col("id_tema_conversacion"), F.col("count")
-    commonest_first = F.when(topic.isNotNull(), F.struct(-count, topic))
+    commonest = F.min_by(topic, F.when(topic.isNotNull(), F.struct(-count, topic)))
     daily = (
         _dated_negatives(posts)
         .groupBy("company", utc_day(CREATED_AT).alias("day"), topic)
         .count()
         .groupBy("company", "day")
-        .agg(F.sum(count).alias("negatives"), F.min_by(topic, commonest_first).alias("top_topic_id"))
+        .agg(F.sum(count).alias("negatives"), commonest.alias("top_topic_id"))
     )
     negatives = F.col("negatives")
     earlier = F.zeroifnull(F.sum(negatives).over(_by_day().rangeBetween(-baseline_days, -1)))
@@ -94,7 +94,8 @@ def negative_spikes(
 def most_seen_negative_posts(posts: DataFrame, count: int = 10) -> DataFrame:
     """The negative posts with the most views, per company and month."""
     shown = ("id", "username", "text", "view_count", "Polaridad")
-    monthly = _dated_negatives(posts).select("company", utc_month(CREATED_AT).alias("month"), *shown)
+    month = utc_month(CREATED_AT).alias("month")
+    monthly = _dated_negatives(posts).select("company", month, *shown)
     most_seen_first = [F.desc_nulls_last("view_count"), "id"]
     return top_per_group(monthly, ["company", "month"], most_seen_first, count)
 

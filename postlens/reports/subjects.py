@@ -36,7 +36,8 @@ def rising_topics(posts: DataFrame, count: int = 3) -> DataFrame:
         .groupBy("company", F.trunc(utc_day(CREATED_AT), "month").alias("month"), topic_id, "topic")
         .agg(measures.posts())
     )
-    months = Window.partitionBy("company", topic_id).orderBy(F.year("month") * 12 + F.month("month"))
+    month_number = F.year("month") * 12 + F.month("month")
+    months = Window.partitionBy("company", topic_id).orderBy(month_number)
     gains = (
         monthly.withColumn("previous_posts", F.sum("posts").over(months.rangeBetween(-1, -1)))
         .fillna({"previous_posts": 0})

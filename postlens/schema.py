@@ -53,7 +53,6 @@ ENRICHED_POSTS = ", ".join(
 _ABOUT_POST = "row_no BIGINT, company STRING, id BIGINT"
 SENTIMENT = "Sentimiento STRING, Polaridad DOUBLE"
 SENTIMENTS = f"{_ABOUT_POST}, {SENTIMENT}"
-REJECTS = "company STRING, id BIGINT, error STRING"
 MODEL_OUTPUTS = f"{_ABOUT_POST}, raw ARRAY<ARRAY<STRUCT<label STRING, score DOUBLE>>>"
 POST_LOCATIONS = f"{_ABOUT_POST}, location_id BIGINT"
 POST_TOPICS = f"{_ABOUT_POST}, id_tema_conversacion BIGINT"

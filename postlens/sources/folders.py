@@ -39,6 +39,10 @@ class Folders:
             return folders
         return {value: folders[value] for value in values if value in folders}
 
+    def is_settled(self) -> bool:
+        """False during a swap, or after one that was cut short."""
+        return not self.files.exists(self._outgoing)
+
     @contextmanager
     def replacing(self, values: Iterable[str] | None) -> Iterator[str]:
         """A path to write new folders under, which take effect if the block succeeds.
@@ -64,7 +68,7 @@ class Folders:
 
     def recover(self) -> None:
         """Empty ``_outgoing``: put back folders that got no successor and retire the others."""
-        if not self.files.exists(self._outgoing):
+        if self.is_settled():
             return
         for name in set(self.files.children(self._outgoing)) - set(self.files.children(self._path)):
             self.files.rename(f"{self._outgoing}/{name}", f"{self._path}/{name}")

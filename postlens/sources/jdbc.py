@@ -99,11 +99,11 @@ class JdbcStore:
                     _execute(connection, f"DROP TABLE {staging}")
 
     def _create(self, table: str, rows: DataFrame) -> None:
-        writer = rows.write.format("jdbc").options(batchsize=10_000, numPartitions=self._connections)
+        writer = rows.write.options(batchsize=10_000, numPartitions=self._connections)
         if "company" in rows.columns:
             # Some databases can't compare the unbounded text type that strings get by default.
             writer = writer.option("createTableColumnTypes", "company VARCHAR(255)")
-        writer.options(**self._options).save(url=self._url, dbtable=table)
+        writer.options(**self._options).save(format="jdbc", url=self._url, dbtable=table)
 
     def _reader(self, source: str) -> DataFrameReader:
         reader = self._spark.read.format("jdbc").option("fetchsize", 10_000)

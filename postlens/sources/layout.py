@@ -1,13 +1,39 @@
 """Where each kind of data lives under a storage root."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+class Placement(NamedTuple):
+    """A partition column that is computed from a row's key: never null, and of bounded range."""
+
+    name: str
+    value: Column
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The zones of one storage root, which may be on any Hadoop file system."""
+    """The zones of one storage root, which may be on any Hadoop file system.
+
+    A merge rewrites whole partitions, so a large root should have more of them: fewer
+    ``id_range_bits`` and more ``hash_partitions``. Neither can change once tables are written.
+    """
 
     root: str
+    id_range_bits: int = 54
+    hash_partitions: int = 8
+
+    def by_id_range(self) -> Placement:
+        """Ranges of post ids. Ids grow with time, so a crawl touches few of them."""
+        return Placement(f"id_range_{self.id_range_bits}", F.shiftright("id", self.id_range_bits))
+
+    def by_hash(self, *columns: str) -> Placement:
+        """Evenly filled partitions."""
+        count = self.hash_partitions
+        return Placement(f"hash_{count}", F.pmod(F.xxhash64(*columns), F.lit(count)))
 
     @property
     def landing(self) -> str:

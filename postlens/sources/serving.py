@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postlens.sources.filesystem import FileSystem
 from postlens.sources.folders import Folders
 from postlens.sources.tables import CompanyTable, write_by_company
 
@@ -37,7 +38,7 @@ def checked_name(name: str) -> str:
 
 
 class CatalogStore:
-    """A database of external Parquet tables under ``path``, partitioned by company if they have one.
+    """A database of external Parquet tables under ``path``, divided by company if they have one.
 
     The files are the truth: a session whose catalog lacks a table registers it on first use.
     Without a ``database`` name, one is derived from the path so that two stores never collide.
@@ -47,8 +48,8 @@ class CatalogStore:
         digest = hashlib.sha256(path.encode()).hexdigest()
         self.database = checked_name(database or f"serving_{digest[:12]}")
         self._spark = spark
-        self._folders = Folders(spark, path)
-        self._path = self._folders.files.qualified(path)
+        self._path = FileSystem(spark, path).qualified(path)
+        self._folders = Folders(spark, self._path)
 
     def exists(self, table: str) -> bool:
         """Whether the table has been written."""
@@ -56,12 +57,15 @@ class CatalogStore:
 
     def read(self, table: str) -> DataFrame:
         """The live table, with ``company`` as its first column."""
+        folder = self._folders.current().get(table, self._location(table))
         if not self._spark.catalog.tableExists(self._name(table)):
-            stored = self._spark.read.parquet(self._location(table))
-            if "company" in stored.columns:
-                stored = stored.withColumn("company", F.col("company").cast("string"))
-            self._register(table, stored.schema)
+            self._register(table, self._stored_schema(folder))
         rows = self._spark.table(self._name(table))
+        # The catalog doesn't know of folders that have stepped aside for a swap.
+        if folder != self._location(table):
+            rows = self._spark.read.parquet(folder)
+        elif not Folders(self._spark, folder).is_settled():
+            rows = CompanyTable(self._spark, folder, rows.schema).read()
         return rows.select(*sorted(rows.columns, key=lambda name: name != "company"))
 
     def replace(self, table: str, rows: DataFrame, companies: Sequence[str] | None = None) -> None:
@@ -78,6 +82,12 @@ class CatalogStore:
         CompanyTable(self._spark, self._location(table), rows.schema).append(rows)
         self._register(table, rows.schema)
 
+    def _stored_schema(self, folder: str) -> StructType:
+        stored = self._spark.read.parquet(folder)
+        if "company" in stored.columns:
+            stored = stored.withColumn("company", F.col("company").cast("string"))
+        return stored.schema
+
     def _register(self, table: str, schema: StructType) -> None:
         name, partitioned = self._name(table), "company" in schema.names
         self._spark.sql(

@@ -6,11 +6,12 @@ Both kinds use Spark's usual ``column=value`` layout, so any Parquet reader can
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlens.sources.folders import Folders
+from postlens.sources.layout import Placement
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -62,17 +63,19 @@ def write_by_company(
 
 
 class KeyedTable:
-    """A table that changes are merged into.
+    """A table that changes are merged into. Until something is written, it reads as empty."""
 
-    ``placement`` computes a row's partition from its key. It must never be null and can take only
-    a bounded number of values, like ``by_id_range`` and ``by_hash``.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, placement: Column):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, placement: Placement
+    ):
         self._spark = spark
         self._schema = _struct(schema)
-        self._placement = placement.cast("string").alias("part")
-        self._folders = Folders(spark, path, "part=")
+        self._part = placement.name
+        self._placement = placement.value.cast("string").alias(placement.name)
+        self._folders = Folders(spark, path, f"{placement.name}=")
+        for name in self._folders.files.children(path):
+            if not name.startswith(f"{placement.name}="):
+                raise ValueError(f"{path} holds {name}, so it isn't divided by {placement.name}")
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given partitions, all by default."""
@@ -84,29 +87,19 @@ class KeyedTable:
     def replace(self, rows: DataFrame, parts: Sequence[str] | None = None) -> None:
         """Make ``rows`` the content of the given partitions, by default of the whole table."""
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        placed = rows.select(*self._schema.names, self._placement).hint("rebalance", "part")
+        placed = rows.select(*self._schema.names, self._placement).hint("rebalance", self._part)
         with self._folders.replacing(parts) as staged:
-            placed.write.partitionBy("part").parquet(staged)
+            placed.write.partitionBy(self._part).parquet(staged)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that the keys in ``changes`` fall in, and no others.
 
         ``combine`` gets the stored rows of those partitions and returns their new content.
         """
-        parts = [row.part for row in changes.select(self._placement).distinct().collect()]
+        parts = [row[0] for row in changes.select(self._placement).distinct().collect()]
         if parts:
             self.replace(combine(self.read(parts)), parts)
 
 
-def by_id_range(column: str) -> Column:
-    """At most 1,024 ranges of ids. Post ids grow with time, so a crawl touches few of them."""
-    return F.shiftright(column, 54)
-
-
-def by_hash(*columns: str, partitions: int = 8) -> Column:
-    """A fixed number of evenly filled partitions."""
-    return F.pmod(F.xxhash64(*columns), F.lit(partitions))
-
-
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

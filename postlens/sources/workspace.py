@@ -15,12 +15,17 @@ from postlens.sources.filesystem import FileSystem
 Save = Callable[[DataFrame], DataFrame]
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not folder and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="postlens-"))
     return context.getCheckpointDir()

@@ -7,15 +7,15 @@ from postlens.functions.times import search_expression
 from postlens.operators.backfill import backfill_cursor, oldest_posts
 from postlens.operators.collection import CollectionRules, ingest_posts
 from postlens.operators.crawls import detect_stalls, page_tails
-from postlens.operators.skew import drop_repeats_in_stream, join_dimension
+from postlens.operators.skew import drop_repeats_in_stream, join_dimension, salted_join
 from postlens.schema import POST_KEY
 from postlens.sources.layout import Layout
-from postlens.sources.tables import KeyedTable, by_hash
+from postlens.sources.tables import KeyedTable
 from postlens.streaming import runtime
 from postlens.streaming.runtime import StreamJob
 
 CURSORS = "company STRING, oldest_at TIMESTAMP, cursor_day STRING, next_search STRING"
-STALL_ALERTS = "crawl_id STRING, page_no BIGINT, tail_id BIGINT"
+ALERTS = "crawl_id STRING, page_no BIGINT, tail_id BIGINT"
 
 
 def collect_posts(pages: DataFrame, layout: Layout, rules: CollectionRules) -> StreamJob:
@@ -24,7 +24,7 @@ def collect_posts(pages: DataFrame, layout: Layout, rules: CollectionRules) -> S
 
 
 def unique_posts(pages: DataFrame, layout: Layout, rules: CollectionRules) -> StreamJob:
-    """Append each post to ``first_sightings`` in the batch where it first appears, and only then."""
+    """Append each post to ``first_sightings`` once, in the batch where it first appears."""
     sightings = (
         ingest_posts(pages, rules)
         .where(F.isnotnull("id"))
@@ -38,7 +38,8 @@ def backfill_cursors(
     pages: DataFrame, companies: DataFrame, layout: Layout, rules: CollectionRules
 ) -> StreamJob:
     """Keep each company's oldest day and next search in ``cursors``. State: a row per company."""
-    table = KeyedTable(pages.sparkSession, layout.table("cursors"), CURSORS, F.lit(0))
+    spark = pages.sparkSession
+    table = KeyedTable(spark, layout.table("cursors"), CURSORS, layout.by_hash("company"))
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         day = backfill_cursor("oldest_at")
@@ -52,17 +53,29 @@ def backfill_cursors(
 
     oldest = oldest_posts(ingest_posts(pages, rules))
     writer = oldest.writeStream.outputMode("update").foreachBatch(publish)
-    return StreamJob(pages.sparkSession, {layout.checkpoint("cursors"): writer}, table.read)
+    return StreamJob(spark, {layout.checkpoint("cursors"): writer}, table.read)
 
 
 def stall_alerts(pages: DataFrame, layout: Layout, rules: CollectionRules) -> StreamJob:
-    """Keep the stalled pages in ``stall_alerts``. A late page can move or withdraw an alert."""
-    spark = pages.sparkSession
-    table = KeyedTable(spark, layout.table("stall_alerts"), STALL_ALERTS, by_hash("crawl_id"))
+    """Keep the stalled pages in ``stall_alerts``.
+
+    A late page can move or withdraw any later alert of its crawl. So the crawls in a batch are
+    computed again from a log of page tails; keyed state would hold a long crawl in one task.
+    """
+    spark, tails = pages.sparkSession, page_tails(pages, rules)
+    table = KeyedTable(spark, layout.table("stall_alerts"), ALERTS, layout.by_hash("crawl_id"))
+    log = runtime.BatchLog(spark, layout.table("page_tails"), tails.schema, index="crawl_id")
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        crawls = log.add(batch, batch_id).select("crawl_id").distinct()
+        history = salted_join(log.near(crawls), crawls, ["crawl_id"], "left_semi", ["page_no"])
+        alerts = detect_stalls(history.drop("batch")).where("stalled")
+
+        def combine(stored: DataFrame) -> DataFrame:
+            others = salted_join(stored, crawls, ["crawl_id"], "left_anti", ["page_no"])
+            return others.union(alerts.select(*others.columns))
 
-    def alerts(tails: DataFrame) -> DataFrame:
-        return detect_stalls(tails).where("stalled").select("crawl_id", "page_no", "tail_id")
+        table.merge(crawls, combine)
 
-    tails, log = page_tails(pages, rules), layout.table("page_tails")
-    writer = runtime.recompute_groups(tails, log, table, ["crawl_id"], alerts)
+    writer = tails.writeStream.foreachBatch(refresh)
     return StreamJob(spark, {layout.checkpoint("stall_alerts"): writer}, table.read)

@@ -6,19 +6,18 @@ from pyspark.sql import functions as F
 from postlens.classifiers import Classifier
 from postlens.functions.text import has_text, or_missing
 from postlens.functions.times import utc_day
-from postlens.operators import authors, merges, scoring
+from postlens.operators import merges, scoring
 from postlens.operators.enrichment import pair_with_sentiments, with_latest
 from postlens.operators.ranking import latest_rows
 from postlens.operators.skew import HotKeys, drop_repeats_in_stream
 from postlens.reports import measures
 from postlens.schema import CREATED_AT, ENRICHED_POSTS, POST_KEY
-from postlens.sources.layout import Layout
-from postlens.sources.tables import KeyedTable, by_hash, by_id_range
+from postlens.sources.layout import Layout, Placement
+from postlens.sources.tables import KeyedTable
 from postlens.streaming import runtime
 from postlens.streaming.runtime import StreamJob
 
 DAILY_SENTIMENT = "company STRING, day DATE, Sentimiento STRING, posts BIGINT, mean_polarity DOUBLE"
-BURSTS = "company STRING, user_id BIGINT, first_at TIMESTAMP, last_at TIMESTAMP, posts BIGINT"
 
 NO_HOT_POSTS = HotKeys(POST_KEY), HotKeys(POST_KEY)
 
@@ -30,7 +29,8 @@ def daily_sentiment(posts: DataFrame, layout: Layout, classifier: Classifier) ->
     or text go to the rejects, and texts that the classifier refuses count under the label ``N/A``.
     """
     spark, keys = posts.sparkSession, ["company", "day", "Sentimiento"]
-    table = KeyedTable(spark, layout.table("daily_sentiment"), DAILY_SENTIMENT, F.year("day"))
+    by_year = Placement("year", F.year("day"))
+    table = KeyedTable(spark, layout.table("daily_sentiment"), DAILY_SENTIMENT, by_year)
     complete = F.isnotnull("id") & F.isnotnull(CREATED_AT) & has_text("text")
 
     # The state remembers a digest of each text, not the text.
@@ -66,7 +66,7 @@ def upsert_posts(
     matters. Rows without an id go to the rejects.
     """
     spark = posts.sparkSession
-    table = KeyedTable(spark, layout.table("enriched_posts"), ENRICHED_POSTS, by_id_range("id"))
+    table = KeyedTable(spark, layout.table("enriched_posts"), ENRICHED_POSTS, layout.by_id_range())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         runtime.write_batch(batch.where(F.isnull("id")), layout.rejects("enriched_posts"), batch_id)
@@ -98,12 +98,3 @@ def match_scores(
         "row_no", "output_row_no", *POST_KEY, CREATED_AT, "Sentimiento", "Polaridad"
     )
     return runtime.append_job(pairs, layout, "matched_scores")
-
-
-def author_bursts(posts: DataFrame, layout: Layout) -> StreamJob:
-    """Keep the bursts of each author in ``bursts``. A late row can extend or join sessions."""
-    spark, author = posts.sparkSession, ["company", "user_id"]
-    table = KeyedTable(spark, layout.table("bursts"), BURSTS, by_hash(*author))
-    activity, log = authors.activity(posts), layout.table("activity")
-    writer = runtime.recompute_groups(activity, log, table, author, authors.author_bursts)
-    return StreamJob(spark, {layout.checkpoint("bursts"): writer}, table.read)

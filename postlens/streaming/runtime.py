@@ -5,21 +5,24 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from postlens.operators import merges
-from postlens.operators.skew import salted_join
 from postlens.schema import SEARCH_PAGES
 from postlens.sources import pages
 from postlens.sources.filesystem import FileSystem
 from postlens.sources.layout import Layout
 from postlens.sources.tables import KeyedTable, empty_table
-from postlens.sources.workspace import cached, write_table
+from postlens.sources.workspace import cached, is_local, write_table
 
 # A backlog is worked off in batches of this size, so that a stop costs one batch at most.
 BATCH_BYTES = 64 * 2**30
 
+# Up to this many values are worth pushing into a scan as a filter.
+LOOKUP_VALUES = 1_000
+
 # State is never evicted, so it belongs on disk. These apply unless the session says otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,7 +44,11 @@ class StreamJob:
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Run a batch every ``interval``; without one, work off what has arrived and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _defaults(self.spark, _STATE_SETTINGS):
+        settings = dict(_STATE_SETTINGS)
+        if is_local(self.spark):
+            # Streams never merge small partitions, and 200 state stores swamp a single machine.
+            settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        with _defaults(self.spark, settings):
             return [
                 writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
                 for checkpoint, writer in self.writers.items()
@@ -103,32 +110,29 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     return write_table(rows, f"{path}/batch={batch_id}")
 
 
-def recompute_groups(
-    events: DataFrame,
-    log: str,
-    table: KeyedTable,
-    groups: Sequence[str],
-    compute: Callable[[DataFrame], DataFrame],
-) -> DataStreamWriter:
-    """Keep ``table`` equal to ``compute`` of all events, for results that late events can undo.
+@dataclass(frozen=True)
+class BatchLog:
+    """All rows that a stream has seen, for results that a late row can undo.
 
-    Each batch is added to ``log``, and the groups that it touches are computed again from there.
-    Keyed stream state would hold a whole group in one task; ``compute`` can split a large one.
+    Files are sorted by the column ``index``, so that a look-up skips most of them.
     """
-    details = [name for name in events.columns if name not in groups]
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        touched = write_batch(batch.distinct(), log, batch_id).select(*groups).distinct()
-        logged = batch.sparkSession.read.schema(batch.schema).parquet(log).drop("batch")
-        fresh = compute(salted_join(logged, touched, groups, "left_semi", details))
-
-        def combine(stored: DataFrame) -> DataFrame:
-            others = salted_join(stored, touched, groups, "left_anti", stored.columns)
-            return fresh.unionByName(others)
+    spark: SparkSession
+    path: str
+    schema: StructType
+    index: str
 
-        table.merge(touched, combine)
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's different rows and return them."""
+        return write_batch(batch.distinct().sortWithinPartitions(self.index), self.path, batch_id)
 
-    return events.writeStream.foreachBatch(refresh)
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The logged rows, with their ``batch``, of at least the index values in ``rows``."""
+        logged = self.spark.read.schema(self.schema).parquet(self.path)
+        wanted = [row[0] for row in rows.select(self.index).distinct().take(LOOKUP_VALUES + 1)]
+        if len(wanted) > LOOKUP_VALUES:
+            return logged
+        return logged.where(F.col(self.index).isin(wanted))
 
 
 def _watch(
@@ -141,7 +145,7 @@ def _watch(
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply those ``settings`` that are unset. A stream copies them when it starts."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:

@@ -107,7 +107,7 @@ def _post(rng):
 def _page(rng, crawl, page_no):
     def entry():
         post = _post(rng)
-        user = {"id": post["user_id"], "screen_name": post["username"], "location": post["location"]}
+        user = {**post, "id": post["user_id"], "screen_name": post["username"]}
         fields = {"user": rng.choice([None, user, user]), "created_at_datetime": rng.choice(TIMES)}
         return rng.choices([None, {}, {**post, **fields}], [1, 1, 12])[0]
 
@@ -128,8 +128,8 @@ def _record(rng):
         "hashtags": pick(["", "N/A", "[]", "['a']", "['a', 'año', 'a']", "['a','b']", "['cut"]),
         "quote": pick(["N/A", *PLACES]),
     }
-    fields = list(values.values())
-    fields = pick([*[fields] * 9, fields[:2], fields[:14], [*fields, ""], fields[10:], POST_COLUMNS])
+    whole = list(values.values())
+    fields = pick([*[whole] * 9, whole[:2], whole[:14], [*whole, ""], whole[10:], POST_COLUMNS])
     line = io.StringIO()
     csv.writer(line, delimiter="*", lineterminator="\r\n").writerow(fields)
     dataset = pick(["quibrex", "quibrex", "quibrex", "quibrex2", "007", "ensayo"])

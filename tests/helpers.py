@@ -3,12 +3,15 @@
 import csv
 import io
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +20,7 @@ from postlens import schema
 from postlens.classifiers import model_classifier
 from postlens.queries.specifications import with_shared_views
 from postlens.sources.archive import SCHEMAS
+from postlens.sources.filesystem import FileSystem
 
 NOON = datetime(2024, 5, 1, 12, tzinfo=timezone.utc)
 
@@ -83,6 +87,24 @@ def failing(table):
     return table.where(F.assert_true(F.rand() > 2, "made-up failure").isNull())
 
 
+class Killed(BaseException):
+    """Stands in for the death of the process: no error handler gets to repair anything."""
+
+
+@contextmanager
+def killed_after(renames):
+    """The block dies once it has renamed that many files or folders."""
+    rename, done = FileSystem.rename, count()
+
+    def rename_until_killed(*arguments):
+        if next(done) >= renames:
+            raise Killed
+        rename(*arguments)
+
+    with patch.object(FileSystem, "rename", rename_until_killed), pytest.raises(Killed):
+        yield
+
+
 def files_under(folder):
     """Name and modification time of every visible file."""
     found = (path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file())

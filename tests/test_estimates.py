@@ -31,7 +31,8 @@ def test_engagement_quantiles(spark, folder):
     columns = sql_rows(
         folder,
         """SELECT company, name, list(value)
-           FROM (UNPIVOT current_posts ON view_count, favorite_count, retweet_count) GROUP BY ALL""",
+           FROM (UNPIVOT current_posts ON view_count, favorite_count, retweet_count)
+           GROUP BY ALL""",
     )
     exact = {(company, metric): values for company, metric, values in columns}
     found = rows_of(queries.approx_engagement_quantiles(spark, folder))
@@ -52,7 +53,9 @@ def assert_frequent(found, exact):
 
 
 def test_frequent_hashtags(spark, folder):
-    uses = sql_rows(folder, "SELECT DISTINCT company, id, lower(unnest(hashtags)) FROM current_posts")
+    uses = sql_rows(
+        folder, "SELECT DISTINCT company, id, lower(unnest(hashtags)) FROM current_posts"
+    )
     found = rows_of(queries.approx_frequent_hashtags(spark, folder))
     for company in {row[0] for row in uses}:
         exact = Counter(tag for name, _, tag in uses if name == company and tag)
@@ -60,7 +63,7 @@ def test_frequent_hashtags(spark, folder):
 
 
 def test_frequent_hashtags_among_far_more_tags_than_the_sketch_holds(spark):
-    exact = Counter({"just": 500, "short": 249, "big": 9_251, **{f"t{n}": 1 for n in range(40_000)}})
+    exact = Counter(map(str, range(40_000)), just=500, short=249, big=9_251)
     rows = [("acme", [tag]) for tag in exact.elements()]
     posts = frame(spark, rows, "company STRING, hashtags ARRAY<STRING>").repartition(7)
     assert_frequent(rows_of(estimates.frequent_hashtags(posts).drop("company")), exact)

@@ -90,10 +90,12 @@ def test_cleaning_twice_changes_nothing(spark, texts):
 
 
 def test_words_mentions_and_tags(spark):
-    assert_cases(spark, text.words("x"), {"AÑO_2024, x² año": ["año", "2024", "x²", "año"], " ": []})
-    prose = {"@anna #tags HTTP://link.example buen,días\xa0#otro a#dentro": ["buen", "días", "dentro"]}
-    assert_cases(spark, text.content_words("x"), prose)
-    assert_cases(spark, text.mentions("x"), {"@Ana@no a@mail.example ñ@bo_1 @ana @": ["ana", "bo_1"]})
+    assert_cases(spark, text.words("x"), {"AÑO_2024, x² año": ["año", "2024", "x²", "año"]})
+    assert_cases(spark, text.words("x"), {" ": []})
+    prose = "@anna #tags HTTP://link.example buen,días\xa0#otro a#dentro"
+    assert_cases(spark, text.content_words("x"), {prose: ["buen", "días", "dentro"]})
+    addressed = "@Ana@no a@mail.example ñ@bo_1 @ana @"
+    assert_cases(spark, text.mentions("x"), {addressed: ["ana", "bo_1"]})
     tags = [["IA", None, "", "ia", "Año", "ano"]]
     found = evaluate(spark, text.distinct_hashtags("x"), tags, "x ARRAY<STRING>")
     assert found == [["ia", "año", "ano"]]

@@ -16,7 +16,7 @@ from tests.helpers import frame, rows_of, sql_rows, stored_posts
 
 
 def held_out(folder, predictions, table, column, unknown):
-    """Check the rows and splits against SQL, and pair each test post's prediction with the truth."""
+    """Check rows and splits against SQL; return the test posts' predictions and true values."""
     truth = sql_rows(
         folder,
         f"""SELECT company, id,

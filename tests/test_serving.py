@@ -24,6 +24,8 @@ from tests.helpers import (
     files_under,
     frame,
     keyword_classifier,
+    killed_after,
+    plan_of,
     rows_of,
     run_sql,
     sql_rows,
@@ -91,17 +93,27 @@ def test_republishing_one_company(spark, layout, store):
     assert rows_of(republish("", "bad")) == [("acme", 3, "Negativo"), OLD[2]]
 
 
+@pytest.mark.parametrize("ddl", [DDL, DDL.replace("company", "name")], ids=["by company", "whole"])
+def test_a_stop_in_the_middle_of_a_swap_keeps_the_old_rows(spark, layout, ddl):
+    store = CatalogStore(spark, layout.serving)
+    store.replace(TABLE, frame(spark, OLD, ddl))
+    with killed_after(renames=1):
+        store.replace(TABLE, frame(spark, [("acme", 5, "new")], ddl))
+    assert rows_of(store.read(TABLE)) == OLD
+
+
 def test_another_catalog_finds_the_tables_in_the_files(spark, layout):
     CatalogStore(spark, layout.serving).replace(TABLE, frame(spark, [("007", 1, "x")], DDL))
     later = CatalogStore(spark, layout.serving, f"later_{uuid.uuid4().hex}")
     assert rows_of(later.read(TABLE)) == [("007", 1, "x")]
+    assert later.database in plan_of(later.read(TABLE))
     assert rows_of(spark.sql(f"SELECT id FROM {later.database}.{TABLE}")) == [(1,)]
 
 
 def test_rows_loaded_twice_by_a_retried_task_are_never_published(spark, monkeypatch):
     store, create = in_memory_database(spark), JdbcStore._create
     store.replace(TABLE, frame(spark, OLD, DDL))
-    monkeypatch.setattr(JdbcStore, "_create", lambda self, t, rows: create(self, t, rows.union(rows)))
+    monkeypatch.setattr(JdbcStore, "_create", lambda db, name, df: create(db, name, df.union(df)))
     with pytest.raises(RuntimeError, match="repeated rows"):
         store.replace(TABLE, frame(spark, [("acme", 5, "new")], DDL))
     assert rows_of(store.read(TABLE)) == OLD

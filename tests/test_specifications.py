@@ -18,7 +18,7 @@ SETTINGS = {"awkward_dir": {**AS_IF_LARGE, "spark.sql.session.timeZone": "Americ
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The future result of each selected test's query. Small jobs leave room to run side by side."""
+    """The future result of each selected test's query. Such small jobs can run side by side."""
 
     def run(query, folder, settings):
         session = spark.newSession()

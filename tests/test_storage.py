@@ -1,6 +1,6 @@
 """Tables are replaced part by part, and no stop loses one."""
 
-from itertools import count
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -8,16 +8,12 @@ import pytest
 from postlens.operators import merges
 from postlens.sources import workspace
 from postlens.sources.filesystem import FileSystem
-from postlens.sources.tables import CompanyTable, KeyedTable, by_id_range
-from tests.helpers import failing, files_under, frame, rows_of
+from postlens.sources.tables import CompanyTable, KeyedTable
+from tests.helpers import failing, files_under, frame, killed_after, rows_of
 
 DDL = "company STRING, id BIGINT"
 
 
-class Killed(BaseException):
-    """Stands in for the death of the process: no error handler gets to repair anything."""
-
-
 @pytest.fixture
 def table(spark, tmp_path):
     stored = CompanyTable(spark, str(tmp_path), DDL)
@@ -59,16 +55,8 @@ def test_a_failed_write_changes_nothing(spark, table, tmp_path):
 
 
 @pytest.mark.parametrize("renames", range(5))
-def test_a_stop_between_any_two_renames_loses_no_company(spark, table, monkeypatch, renames):
-    rename, done = FileSystem.rename, count()
-
-    def rename_until_killed(*arguments):
-        if next(done) >= renames:
-            raise Killed
-        rename(*arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(Killed):
-        patch.setattr(FileSystem, "rename", rename_until_killed)
+def test_a_stop_between_any_two_renames_loses_no_company(spark, table, renames):
+    with killed_after(renames):
         table.replace(frame(spark, [("a", 10), ("b", 20)], DDL))
 
     survivors = rows_of(table.read())
@@ -77,16 +65,19 @@ def test_a_stop_between_any_two_renames_loses_no_company(spark, table, monkeypat
     assert rows_of(table.read()) == sorted([*survivors, ("a", 99)])
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+def test_a_merge_rewrites_only_the_partitions_it_touches(spark, layout, tmp_path):
     ddl, far = "id BIGINT, text STRING", 2**60
-    table = KeyedTable(spark, str(tmp_path), ddl, by_id_range("id"))
+    table = KeyedTable(spark, str(tmp_path), ddl, layout.by_id_range())
     table.replace(frame(spark, [(1, "old"), (2, "old"), (far, "old")], ddl))
-    untouched = files_under(tmp_path / "part=64")
+    untouched = files_under(tmp_path / "id_range_54=64")
 
     changes = frame(spark, [(2, None), (3, "new")], ddl)
     table.merge(changes, lambda stored: merges.upsert(stored, changes, ["id"]))
     assert rows_of(table.read()) == [(1, "old"), (2, None), (3, "new"), (far, "old")]
-    assert untouched and files_under(tmp_path / "part=64") == untouched
+    assert untouched and files_under(tmp_path / "id_range_54=64") == untouched
+
+    with pytest.raises(ValueError, match="isn't divided by id_range_48"):
+        KeyedTable(spark, str(tmp_path), ddl, replace(layout, id_range_bits=48).by_id_range())
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):

@@ -1,16 +1,20 @@
 """Each stream after each delivery, across restarts and after a batch that was cut short."""
 
+import random
+from dataclasses import replace
 from datetime import date
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import pytest
 
 from postlens import schema
 from postlens.operators.collection import CollectionRules
+from postlens.operators.sessions import author_bursts
 from postlens.operators.skew import HotKeys
 from postlens.queries.streams import stream_unique_posts
 from postlens.sources.archive import restore_pages
-from postlens.streaming import pages, posts, runtime
+from postlens.streaming import bursts, pages, posts, runtime
 from tests.helpers import (
     at,
     entry,
@@ -20,6 +24,7 @@ from tests.helpers import (
     response,
     rows_of,
     sql_rows,
+    stored_posts,
 )
 
 RULES = CollectionRules()
@@ -116,12 +121,15 @@ def test_the_cursor_only_moves_back(spark, landing, layout):
     assert_replay_changes_nothing(job)
 
 
-def test_a_late_page_moves_or_withdraws_an_alert(landing, layout):
-    job = pages.stall_alerts(landing.stream, layout, RULES)
-    landing.deliver(*(page(n, [entry(7)], crawl) for n in (1, 4, 5, 6) for crawl in ("c1", "c2")))
-    assert caught_up(job) == [("c1", 6, 7), ("c2", 6, 7)]
+@pytest.mark.parametrize("lookup_values", [1000, 1], ids=["filtered log", "whole log"])
+def test_a_late_page_moves_or_withdraws_an_alert(landing, layout, monkeypatch, lookup_values):
+    monkeypatch.setattr(runtime, "LOOKUP_VALUES", lookup_values)
+    job = pages.stall_alerts(landing.stream, replace(layout, hash_partitions=1), RULES)
+    crawls = ("c1", "c2", "c3")
+    landing.deliver(*(page(n, [entry(7)], crawl) for n in (1, 4, 5, 6) for crawl in crawls))
+    assert caught_up(job) == [(crawl, 6, 7) for crawl in crawls]
     landing.deliver(page(2, []), page(3, [entry(8)], "c2"), page(6, [entry(7)]))
-    assert caught_up(job) == [("c1", 5, 7)]
+    assert caught_up(job) == [("c1", 5, 7), ("c3", 6, 7)]
     assert_replay_changes_nothing(job)
 
 
@@ -173,7 +181,7 @@ def test_a_late_row_joins_two_sessions(arrivals, layout):
     def posted(minute, post_id, **values):
         return post(minute, post_id, created_at_datetime=at(minutes=minute), **values)
 
-    job = posts.author_bursts(arrivals.stream, layout)
+    job = bursts.author_bursts(arrivals.stream, layout)
     bystander = [posted(minute, minute, user_id=8) for minute in (1, 2, 3)]
     arrivals.deliver(*(posted(minute, minute) for minute in (0, 10, 20, 50, 60, 70)), *bystander)
     shown = ("user_id", "first_at", "posts")
@@ -183,6 +191,24 @@ def test_a_late_row_joins_two_sessions(arrivals, layout):
     assert_replay_changes_nothing(job)
 
 
+def test_sessions_of_several_days_always_equal_the_batch_result(spark, arrivals, layout):
+    rng, rows = random.Random(0), []
+    # For each author: how many different posts there are, and the pauses between rows in minutes.
+    habits = [(999, [14]), (2, [14]), (3, [29, 30]), (999, [5, 29, 45])]
+    for author, (ids, pauses) in enumerate(habits):
+        minutes = accumulate(rng.choices(pauses, k=400))
+        times = [{"user_id": author, "created_at_datetime": at(minutes=each)} for each in minutes]
+        rows += [post(0, rng.randrange(ids), **values) for values in times]
+    rng.shuffle(rows)
+    # One more post turns four days of two repeated posts into a burst.
+    rows.append(post(0, 5, user_id=1, created_at_datetime=at(days=2)))
+
+    job = bursts.author_bursts(arrivals.stream, layout)
+    for start, end in pairwise([0, 1300, 1590, 1600, 1601]):
+        arrivals.deliver(*rows[start:end])
+        assert caught_up(job) == rows_of(author_bursts(stored_posts(spark, rows[:end])))
+
+
 def test_a_job_can_keep_running_and_leaves_the_session_as_it_was(spark, landing, layout):
     settings = spark.conf.getAll
     job = pages.unique_posts(landing.stream, layout, RULES)
