@@ -3,6 +3,7 @@
 An automated author, a viral post or a null id would otherwise send all its rows to one task.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ HOT_ROWS = 1_000
 SALTS = 128
 BROADCAST_ROWS = 100_000
 
+# One task couldn't merge the sketches of all tasks of a very large scan.
+_SKETCHES = 64
 _SLOT = "_slot"
 
 
@@ -35,12 +38,17 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str]) -> "HotKeys":
-        """Find them in one pass over the key columns, with a sketch of fixed size."""
+        """Find them in one pass over the key columns, with a fixed number of small sketches."""
         most = int(1 / HOT_SHARE)
-        sketch = F.call_function("approx_top_k", _key_text(on), F.lit(most), F.lit(10 * most))
-        candidates, total = rows.agg(sketch, F.count("*")).first()
+        group = F.pmod(F.spark_partition_id(), F.lit(_SKETCHES))
+        sketch = F.call_function("approx_top_k", F.col("key"), F.lit(most), F.lit(10 * most))
+        keys = rows.select(group.alias("group"), _key_text(on).alias("key"))
+        counts, total = Counter(), 0
+        for _, leaders, size in keys.groupBy("group").agg(sketch, F.count("*")).collect():
+            counts.update(dict(leaders))
+            total += size
         least = max(HOT_ROWS, HOT_SHARE * total)
-        return cls(on, sorted(key for key, count in candidates if count >= least), total)
+        return cls(on, sorted(key for key, count in counts.items() if count >= least), total)
 
     @property
     def join_columns(self) -> list[str]:

@@ -40,7 +40,8 @@ def upsert_posts(pages: DataFrame, layout: Layout, rules: CollectionRules) -> Da
     """
     spark, collected = pages.sparkSession, collection.ingest_posts(pages, rules)
     nameless = collected.where(F.isnull("id"))
-    CompanyTable(spark, layout.rejects("current_posts"), nameless.schema).append(nameless)
+    rejects = CompanyTable(spark, layout.rejects("current_posts"), nameless.schema)
+    rejects.append(nameless.join(rejects.read(), ["crawl_id", "page_no", "pos"], "left_anti"))
     incoming = collection.latest_sightings(collected).select(*POST_KEY, *POST_VALUES)
     ids = collected.where(F.isnotnull("id"))
     return _merge(post_table(spark, layout), incoming, ids, POST_KEY, merges.always)

@@ -13,6 +13,12 @@ from postlens.sources.archive import restore_pages, restore_raw_files
 SEARCH_UNTIL = date(2024, 7, 1)
 
 
+def flatten_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed entry as a flat row, just as it was fetched: neither filtered nor cleaned."""
+    entries = collection.explode_pages(Inputs(spark, data_dir)["search_pages"])
+    return collection.flatten_posts(entries)
+
+
 def collect_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filtered, cleaned posts of the landed pages, which also become the raw datasets."""
     layout = new_layout(spark)

@@ -27,6 +27,18 @@ def export_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return collect.export_raw_posts(Inputs(spark, data_dir)["posts"], new_layout(spark))
 
 
+def reload_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows as they read back from raw files, which shows what that form preserves."""
+    posts, zone = Inputs(spark, data_dir)["posts"], raw_csv.RawZone(spark, new_layout(spark).raw)
+    zone.replace(posts)
+    return zone.read(company_names(posts))
+
+
+def flag_null_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row, marked with whether it has a post id."""
+    return audits.flag_null_ids(Inputs(spark, data_dir)["posts"])
+
+
 def audit_null_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records without a readable post id."""
     return audits.null_id_rows(raw_csv.split_records(Inputs(spark, data_dir)["csv_records"]))

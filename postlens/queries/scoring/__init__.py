@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators import enrichment
+from postlens.operators import enrichment, scoring
 from postlens.operators.companies import company_names
 from postlens.plans import score
 from postlens.queries.inputs import Inputs, new_layout
@@ -37,6 +37,11 @@ def score_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("row_no", "id", *CLASSES, F.isnotnull("error").alias("failed"), "error")
 
 
+def scoring_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The external classifier's unusable responses, whose posts may need sending again."""
+    return scoring.scoring_rejects(Inputs(spark, data_dir).responses(), ["row_no", *POST_KEY])
+
+
 def sentiment_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and polarity of each usable response of the external classifier."""
     return score.load_sentiments(Inputs(spark, data_dir)["model_outputs"], new_layout(spark))

@@ -21,6 +21,9 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# Thousands of tiny jobs never repay the optimizing compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 # Plans small inputs the way large ones are: no automatic broadcasts, no merged partitions.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -37,7 +40,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={scratch}",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -28,7 +28,7 @@ def results(request, spark):
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [(item.callspec.params["query"], item.callspec.params["archive"]) for item in selected]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (query, archive): pool.submit(
             run, query, request.getfixturevalue(archive), SETTINGS.get(archive, {})
