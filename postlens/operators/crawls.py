@@ -69,5 +69,4 @@ def crawl_yield(pages: DataFrame, stored_posts: DataFrame) -> DataFrame:
         .groupBy("crawl_id")
         .agg(F.count("*").alias("new_posts"))
     )
-    counts = {name: F.zeroifnull(name) for name in ("distinct_posts", "new_posts")}
-    return volume.join(different.join(new, "crawl_id"), "crawl_id", "left").withColumns(counts)
+    return volume.join(different, "crawl_id", "left").join(new, "crawl_id", "left").fillna(0)

@@ -8,6 +8,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -19,7 +20,7 @@ def build_session(
 ) -> SparkSession:
     """Create or reuse a session. Without ``master``, ``spark-submit`` decides where it runs.
 
-    The library gives the same results in any session; these settings only make it faster.
+    The library gives the same results in any session; these settings only save time and space.
     """
     builder = SparkSession.builder.appName("postlens").config(map={**SETTINGS, **(settings or {})})
     if master:
