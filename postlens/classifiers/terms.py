@@ -24,7 +24,8 @@ def term_classifier(terms: DataFrame, broadcast_terms: int = BROADCAST_TERMS) ->
     """A classifier from rows of a lower-case ``term`` and its weight for each class.
 
     A vocabulary of up to ``broadcast_terms`` is sent to the executors, which then score rows where
-    they are. A larger one is joined to the words of the texts.
+    they are, with Arrow kernels. That needs no shuffle and is several times faster than the JVM's
+    regular expressions. A larger vocabulary is joined to the words of the texts.
     """
     listed = terms.select("term", *CLASSES).take(broadcast_terms + 1)
     if len(listed) > broadcast_terms:

@@ -3,7 +3,7 @@
 import argparse
 import os
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,7 +36,8 @@ class Run:
     @property
     def layout(self) -> Layout:
         """The storage root."""
-        return Layout(self.options.root, self.options.id_range_bits, self.options.hash_partitions)
+        names = {field.name for field in fields(Layout)}
+        return Layout(**{key: value for key, value in vars(self.options).items() if key in names})
 
     @property
     def inputs(self) -> Inputs:
@@ -107,8 +108,8 @@ STREAMS: dict[str, Callable[[Run], runtime.StreamJob]] = {
 Options = dict[str, dict]
 _FIXED_PER_ROOT = "how merged tables are divided, fixed for the root's life; default: %(default)s"
 
-ROOT: Options = {
-    "--root": {"required": True, "help": "storage root that the job works in"},
+ROOT: Options = {"--root": {"required": True, "help": "storage root that the job works in"}}
+PARTITIONS: Options = {
     "--id-range-bits": {"type": int, "default": Layout.id_range_bits, "help": _FIXED_PER_ROOT},
     "--hash-partitions": {"type": int, "default": Layout.hash_partitions, "help": _FIXED_PER_ROOT},
 }
@@ -119,7 +120,10 @@ PAGES: Options = {"--pages": {"required": True, "help": "folder of newly landed
 MODE: Options = {"--mode": {"choices": publish.MODES, "default": "overwrite"}}
 ROWS: Options = {"--rows": {"type": int, "default": score.TRIAL_ROWS}}
 IMPORTED: Options = {"--imported": {"action": "store_true", "help": "report from a stored copy"}}
-INTERVAL: Options = {"--interval": {"help": "keep running, with a batch every '1 minute', say"}}
+STREAM: Options = {
+    "name": {"choices": STREAMS},
+    "--interval": {"help": "keep running, with this time between batches, such as '1 minute'"},
+}
 RAW_FILES: Options = {"path": {"help": "raw CSV file, or folder of such files"}}
 RULES: Options = {
     "--blocked-languages": {"nargs": "*", "default": BLOCKED_LANGUAGES, "help": "codes to drop"},
@@ -202,14 +206,14 @@ def _audit_files(run: Run) -> DataFrame:
     return audits.raw_file_audit(raw_csv.read_fields(run.spark, run.options.path))
 
 
-@command("upsert-posts", ROOT | PAGES | RULES)
+@command("upsert-posts", ROOT | PARTITIONS | PAGES | RULES)
 def _upsert_posts(run: Run) -> DataFrame:
     """Merge the posts on new pages into the post table."""
     landed = read_search_pages(run.spark, run.options.pages)
     return upsert.upsert_posts(landed, run.layout, run.rules)
 
 
-@command("upsert-users", ROOT | DATA)
+@command("upsert-users", ROOT | PARTITIONS | DATA)
 def _upsert_users(run: Run) -> DataFrame:
     """Merge the authors of the stored posts into the user table."""
     return upsert.upsert_users(run.inputs["posts"], run.layout)
@@ -277,7 +281,7 @@ def _dashboard(run: Run) -> DataFrame:
     return publish.refresh_dashboard(run.layout, run.store, companies, table, imported)
 
 
-@command("stream", {"name": {"choices": STREAMS}} | ROOT | RULES | CLASSIFIER | INTERVAL)
+@command("stream", STREAM | ROOT | PARTITIONS | RULES | CLASSIFIER)
 def _stream(run: Run) -> DataFrame:
     """Run a streaming job on what has arrived since its last run."""
     job = STREAMS[run.options.name](run)

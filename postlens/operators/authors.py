@@ -31,7 +31,7 @@ def users(posts: DataFrame) -> DataFrame:
     return _by_author(posts).withColumnRenamed("user_id", "id")
 
 
-def latest_sightings(posts: DataFrame) -> DataFrame:
+def last_seen_users(posts: DataFrame) -> DataFrame:
     """Like ``users``, from the rows that have a handle and a time, which becomes ``seen_at``."""
     seen = _by_author(with_keys(posts, _SIGHTING), F.max(CREATED_AT).alias("seen_at"))
     return seen.withColumnRenamed("user_id", "id")

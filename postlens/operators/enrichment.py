@@ -14,6 +14,7 @@ from postlens.operators.companies import filter_companies
 from postlens.operators.ranking import latest_rows, with_keys
 from postlens.operators.skew import HotKeys, join_dimension, many_to_many_join, salted_join
 from postlens.schema import POST_KEY
+from postlens.sources.workspace import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,16 @@ def without_partner(posts: DataFrame, others: DataFrame) -> DataFrame:
     return posts.join(keys, [*POST_KEY], "left").where(F.isnull("_found")).select(*posts.columns)
 
 
+def fetch_columns(chosen: DataFrame, stored: DataFrame, *columns: str) -> DataFrame:
+    """Replace each chosen row's ``row_no`` by those columns of the stored row it names.
+
+    Choosing on narrow rows and fetching the texts afterwards keeps them out of every shuffle.
+    """
+    wide = stored.select("row_no", *columns)
+    found = join_dimension(wide, cut_lineage(chosen), "row_no", "inner")
+    return found.select(*chosen.columns, *columns).drop("row_no")
+
+
 def attach_location(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """Add what ``locations`` says about each row's ``location_id``; null if it isn't listed."""
     return join_dimension(rows, locations, "location_id")

@@ -9,7 +9,7 @@ from postlens.operators import audits, authors
 from postlens.operators.audits import Relation
 from postlens.operators.enrichment import Assignments, attach_location, attach_topic, with_latest
 from postlens.operators.ranking import latest_rows
-from postlens.operators.replies import only_replies, with_parent
+from postlens.operators.replies import replies_in, with_parent
 from postlens.operators.scoring import successes
 from postlens.schema import CREATED_AT, POST_KEY
 
@@ -56,7 +56,7 @@ def serving_model(posts: DataFrame, sentiments: DataFrame, assigned: Assignments
 
 def _fact_table(posts: DataFrame, sentiments: DataFrame, assigned: Assignments) -> DataFrame:
     # Parents are resolved on ids alone, so that texts are shuffled only to be deduplicated.
-    answered = with_parent(only_replies(posts), posts, how="inner").select(*POST_KEY, "parent_id")
+    answered = with_parent(replies_in(posts), posts, how="inner").select(*POST_KEY, "parent_id")
     numbered = sentiments.select(*POST_KEY, "row_no", F.col("row_no").alias("id_sentimiento"))
     linked = (
         with_latest(posts, assigned.post_locations, assigned.post_topics, numbered)

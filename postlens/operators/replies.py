@@ -10,30 +10,34 @@ from pyspark.sql import functions as F
 from postlens.functions.times import seconds_between
 from postlens.operators import graphs
 from postlens.operators.skew import salted_join
-from postlens.schema import CREATED_AT
+from postlens.schema import CREATED_AT, POST_KEY
 from postlens.sources.workspace import cut_lineage
 
 
 def with_parent(
-    posts: DataFrame, parents: DataFrame, *columns: str, how: str = "left"
+    replies: DataFrame, parents: DataFrame, *columns: str, how: str = "left"
 ) -> DataFrame:
-    """Add ``parent_id`` and ``parent_<column>`` for each column; all null without a parent."""
+    """The replies, with ``parent_id`` and ``parent_<column>``; null if the parent isn't there.
+
+    The replies are read twice, first to find the most answered posts, so they are checkpointed.
+    """
     lookup = parents.select(
         "company",
         F.col("id").alias("in_reply_to"),
         *(F.col(name).alias(f"parent_{name}") for name in ("id", *columns)),
     )
-    return salted_join(posts, lookup, ["company", "in_reply_to"], how, spread_by=["id"])
+    return salted_join(cut_lineage(replies), lookup, ["company", "in_reply_to"], how, ["id"])
 
 
-def only_replies(posts: DataFrame) -> DataFrame:
-    """The posts that answer another."""
-    return posts.where(F.isnotnull("in_reply_to"))
+def replies_in(posts: DataFrame, *columns: str) -> DataFrame:
+    """The posts that answer another: their key, ``in_reply_to`` and those columns."""
+    return posts.where(F.isnotnull("in_reply_to")).select(*POST_KEY, "in_reply_to", *columns)
 
 
 def link_replies(posts: DataFrame) -> DataFrame:
     """Each reply with its parent's author and text and the delay; null if it wasn't collected."""
-    return with_parent(only_replies(posts), posts, "user_id", "text", CREATED_AT).select(
+    replies = replies_in(posts, "user_id", CREATED_AT)
+    return with_parent(replies, posts, "user_id", "text", CREATED_AT).select(
         "company",
         "id",
         "user_id",
@@ -55,7 +59,7 @@ def author_links(posts: DataFrame) -> DataFrame:
     """How often (``weight``) each author (``source``) answered each other one (``target``)."""
     signed = posts.where(F.isnotnull("user_id"))
     return (
-        with_parent(only_replies(signed), signed, "user_id", how="inner")
+        with_parent(replies_in(signed, "user_id"), signed, "user_id", how="inner")
         .select(F.col("user_id").alias("source"), F.col("parent_user_id").alias("target"))
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")

@@ -52,7 +52,7 @@ def upsert_users(posts: DataFrame, layout: Layout) -> DataFrame:
 
     Returns the whole table, with each ``action``.
     """
-    table, incoming = user_table(posts.sparkSession, layout), authors.latest_sightings(posts)
+    table, incoming = user_table(posts.sparkSession, layout), authors.last_seen_users(posts)
     return _merge(table, incoming, incoming, ["id"], merges.if_later("seen_at"))
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import backfill, collection, crawls, search
+from postlens.operators.enrichment import fetch_columns
 from postlens.plans import collect, upsert
 from postlens.queries.inputs import RULES, Inputs, new_layout
 from postlens.schema import CREATED_AT, POST_KEY
@@ -54,8 +55,9 @@ def search_posts(spark: SparkSession, data_dir: str, until: date = SEARCH_UNTIL)
 
 def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's 100 newest posts."""
-    posts = Inputs(spark, data_dir).current_posts()
-    return search.latest_posts(posts.select(*POST_KEY, CREATED_AT, "username", "text"))
+    inputs = Inputs(spark, data_dir)
+    newest = search.latest_posts(inputs.current_posts().select("row_no", *POST_KEY, CREATED_AT))
+    return fetch_columns(newest, inputs["posts"], "username", "text")
 
 
 def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.operators.enrichment import with_latest
+from postlens.operators.enrichment import fetch_columns, with_latest
 from postlens.queries.inputs import Inputs
 from postlens.reports import dashboard, leaders, sentiment, subjects, volume
 
@@ -56,7 +56,12 @@ def negative_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_seen_negative_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most viewed negative posts of each company and month."""
-    return sentiment.most_seen_negative_posts(Inputs(spark, data_dir).rated_posts())
+    inputs = Inputs(spark, data_dir)
+    ranked = sentiment.most_seen_negative_posts(inputs.rated_posts())
+    place, figures = ("company", "month", "rank", "id"), ("view_count", "Polaridad")
+    narrow = ranked.select("row_no", *place, *figures)
+    listed = fetch_columns(narrow, inputs["posts"], "username", "text")
+    return listed.select(*place, "username", "text", *figures)
 
 
 def engagement_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +100,7 @@ def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 accounts most often mentioned in each company's posts."""
-    return leaders.top_mentions(Inputs(spark, data_dir).current_posts())
+    return leaders.top_mentions(Inputs(spark, data_dir)["posts"])
 
 
 def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:

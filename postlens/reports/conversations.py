@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.times import seconds_between, utc_month
 from postlens.operators import quantiles
-from postlens.operators.replies import only_replies, thread_roots, with_parent
+from postlens.operators.replies import replies_in, thread_roots, with_parent
 from postlens.operators.skew import join_dimension
 from postlens.reports import measures
 from postlens.schema import CREATED_AT, POST_KEY
@@ -39,7 +39,7 @@ def official_response_times(posts: DataFrame, companies: DataFrame) -> DataFrame
 
     asked_at, groups = F.col(f"parent_{CREATED_AT}"), ["company", "month"]
     waits = (
-        with_parent(only_replies(signed.where(official)), others, CREATED_AT, how="inner")
+        with_parent(replies_in(signed.where(official), CREATED_AT), others, CREATED_AT, how="inner")
         .where(F.col(CREATED_AT) >= asked_at)
         .groupBy("company", utc_month(asked_at).alias("month"), "parent_id")
         .agg(F.min(seconds_between(asked_at, CREATED_AT)).alias("wait"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import content_words, distinct_hashtags, mentions
-from postlens.operators.ranking import top_per_group
+from postlens.operators.ranking import latest_rows, top_per_group
 from postlens.operators.skew import join_dimension
 from postlens.reports import measures
 
@@ -19,10 +19,14 @@ def top_hashtags(posts: DataFrame, count: int = 20) -> DataFrame:
     return top_per_group(tags, ["company"], [F.desc("posts"), "hashtag"], count)
 
 
-def top_mentions(posts: DataFrame, count: int = 20) -> DataFrame:
-    """The handles that most posts mention, and how many authors do so."""
+def top_mentions(rows: DataFrame, count: int = 20) -> DataFrame:
+    """The handles that most posts mention, and how many authors do so.
+
+    Takes stored rows, so that only the handles, and not the texts, are shuffled to drop repeats.
+    """
     handles = (
-        posts.withColumn("handle", F.explode(mentions("text")))
+        latest_rows(rows.withColumn("mentions", mentions("text")))
+        .withColumn("handle", F.explode("mentions"))
         .groupBy("company", "handle")
         .agg(measures.posts(), measures.authors())
     )

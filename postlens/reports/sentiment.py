@@ -92,10 +92,8 @@ def negative_spikes(
 
 
 def most_seen_negative_posts(posts: DataFrame, count: int = 10) -> DataFrame:
-    """The negative posts with the most views, per company and month."""
-    shown = ("id", "username", "text", "view_count", "Polaridad")
-    month = utc_month(CREATED_AT).alias("month")
-    monthly = _dated_negatives(posts).select("company", month, *shown)
+    """The negative posts with the most views, ranked per company and month."""
+    monthly = _dated_negatives(posts).withColumn("month", utc_month(CREATED_AT))
     most_seen_first = [F.desc_nulls_last("view_count"), "id"]
     return top_per_group(monthly, ["company", "month"], most_seen_first, count)
 

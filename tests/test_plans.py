@@ -5,6 +5,7 @@ import re
 import pytest
 
 from postlens.operators.collection import ingest_posts
+from postlens.operators.search import latest_posts
 from postlens.queries import available_queries, collection, raw_files, reports
 from postlens.queries.inputs import RULES, Inputs
 from tests.helpers import plan_of
@@ -31,7 +32,14 @@ def test_searching_is_one_scan_with_the_time_pushed_down(spark, data_dir):
 
 
 def test_top_lists_are_cut_down_before_the_shuffle(spark, data_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(collection.latest_posts(spark, data_dir)))
+    newest = latest_posts(Inputs(spark, data_dir).current_posts())
+    assert re.search("WindowGroupLimit.*Partial", plan_of(newest))
+
+
+@pytest.mark.parametrize("query", [collection.latest_posts, reports.most_seen_negative_posts])
+def test_the_texts_of_a_top_list_are_fetched_without_a_shuffle(spark, data_dir, query):
+    plan = plan_of(query(spark, data_dir))
+    assert "text:string" in plan and "hashpartitioning" not in plan
 
 
 def test_crawl_yield_reads_no_texts(spark, data_dir):
