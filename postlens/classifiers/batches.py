@@ -19,11 +19,16 @@ Classifier = Callable[[DataFrame, Column], DataFrame]
 SCORES = "positive DOUBLE, neutral DOUBLE, negative DOUBLE, error STRING"
 
 
-def model_classifier(load_model: Callable[[], Model], batch_size: int = 256) -> Classifier:
+def model_classifier(
+    load_model: Callable[[], Model], batch_size: int = 256, spread: bool = False
+) -> Classifier:
     """A classifier that loads the model once per task and feeds it batches of texts.
 
     A text that the model rejects gets the message as its error, and the others are still scored.
     Any other exception fails the job. Only the text column leaves the JVM.
+
+    Spark sizes tasks by bytes, which can leave a slow model with few or uneven ones. ``spread``
+    first deals the rows out over all shuffle partitions.
     """
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -34,6 +39,8 @@ def model_classifier(load_model: Callable[[], Model], batch_size: int = 256) ->
             yield _score_column(model, texts, batch_size)
 
     def classify(rows: DataFrame, text: Column) -> DataFrame:
+        if spread:
+            rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         # Left deterministic, the model would run once more for each filter on its result.
         return rows.withColumn("scores", F.arrow_udf(score, SCORES).asNondeterministic()(text))
 

@@ -33,14 +33,14 @@ def onnx_classifier(spark: SparkSession, folder: str, max_tokens: int = MAX_TOKE
     """
     spark.sparkContext.addFile(folder, recursive=True)
     name = PurePosixPath(folder).name
-    return model_classifier(lambda: _load_onnx(Path(SparkFiles.get(name)), max_tokens))
+    return model_classifier(partial(_load_onnx, name, max_tokens), spread=True)
 
 
 def transformers_classifier(
     checkpoint: str = DEFAULT_CHECKPOINT, max_tokens: int = MAX_TOKENS
 ) -> Classifier:
     """A classifier from a checkpoint that each executor can load with ``transformers``."""
-    return model_classifier(partial(_load_transformers, checkpoint, max_tokens))
+    return model_classifier(partial(_load_transformers, checkpoint, max_tokens), spread=True)
 
 
 class WindowedModel:
@@ -84,10 +84,11 @@ class WindowedModel:
         return lengths * odds / odds.sum(axis=1, keepdims=True)
 
 
-def _load_onnx(folder: Path, max_tokens: int) -> WindowedModel:
+def _load_onnx(name: str, max_tokens: int) -> WindowedModel:
     import onnxruntime
     from tokenizers import Tokenizer
 
+    folder = Path(SparkFiles.get(name))
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = TaskContext.get().cpus()
     session = onnxruntime.InferenceSession(

@@ -15,10 +15,11 @@ from postlens.plans import collect, end_to_end, publish, score, upsert
 from postlens.queries import available_queries
 from postlens.queries.inputs import Inputs
 from postlens.session import build_session
-from postlens.sources import raw_csv
 from postlens.sources.jdbc import JdbcStore
 from postlens.sources.layout import Layout
 from postlens.sources.pages import read_search_pages
+from postlens.sources.raw_csv import split_records
+from postlens.sources.records import read_records
 from postlens.sources.serving import CatalogStore, ServingStore
 from postlens.streaming import bursts, pages, posts, runtime
 
@@ -76,7 +77,7 @@ class Run:
 
     def raw_fields(self) -> DataFrame:
         """The records of the raw files named by ``path``, numbered within each file."""
-        return raw_csv.number_within_files(raw_csv.read_fields(self.spark, self.options.path))
+        return split_records(read_records(self.spark, self.options.path))
 
     def page_stream(self) -> DataFrame:
         """The pages in the landing zone, as a stream."""
@@ -203,7 +204,7 @@ def _audit_ids(run: Run) -> DataFrame:
 @command("audit-files", RAW_FILES)
 def _audit_files(run: Run) -> DataFrame:
     """Count each raw file's malformed, multi-line and damaged records."""
-    return audits.raw_file_audit(raw_csv.read_fields(run.spark, run.options.path))
+    return audits.raw_file_audit(run.raw_fields())
 
 
 @command("upsert-posts", ROOT | PARTITIONS | PAGES | RULES)

@@ -35,6 +35,10 @@ class FileSystem:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def children(self, folder: str) -> list[str]:
         """Sorted names in a folder, without hidden ones. A missing folder has none."""
         if not self.exists(folder):

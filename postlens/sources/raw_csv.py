@@ -1,6 +1,6 @@
 """The raw zone's CSV: ``*`` between fields, doubled quotes, ``N/A`` for some missing values.
 
-Reading takes two steps. Files or archived records first become *fields*: the 15 post columns as
+Reading takes two steps. Files or whole records first become *fields*: the 15 post columns as
 strings, with ``path``, ``record_no``, ``record`` and the flags ``is_header``, ``malformed`` and
 ``multi_line``. Audits work on those. ``decode_posts`` then types the well-formed ones.
 """
@@ -16,8 +16,13 @@ from postlens.functions.text import empty_to_null, or_missing
 from postlens.functions.times import format_timestamp, parse_timestamp
 from postlens.schema import CREATED_AT, MISSING, POST_COLUMNS
 from postlens.sources.folders import Folders
+from postlens.sources.records import read_records
 from postlens.sources.tables import empty_table
 
+# Spark's CSV reader gives each multi-line file to one task. A dataset with a file above this size
+# goes through ``read_records`` instead, which shuffles but uses all tasks.
+MAX_FILE_BYTES = 2**30
+
 _DIALECT = {
     "sep": csv_fields.DELIMITER,
     "escape": '"',
@@ -25,7 +30,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _READING = {
-    # A multi-line file can't be split, so parallelism comes from having many files.
     "multiLine": "true",
     # Left to guess, the parser takes a file's first line break for its line end, even a quoted one.
     "lineSep": "\n",
@@ -52,24 +56,8 @@ def csv_writer(rows: DataFrame, header: bool = True) -> DataFrameWriter:
     return rows.write.format("csv").options(**_DIALECT, header=header, emptyValue="")
 
 
-def read_fields(spark: SparkSession, path: str) -> DataFrame:
-    """The fields of each record in the files at ``path``.
-
-    ``record`` is filled for malformed records only. ``record_no`` rises within each file, but
-    doesn't start at 1 there; see ``number_within_files``.
-    """
-    return _as_fields(_scan(spark, path))
-
-
-def number_within_files(fields: DataFrame) -> DataFrame:
-    """Count each file's records from 1, so that a person can look one up."""
-    first = fields.groupBy("path").agg(F.min("record_no").alias("first_no"))
-    numbered = F.col("record_no") - F.col("first_no") + 1
-    return fields.join(first, "path").withColumn("record_no", numbered).drop("first_no")
-
-
 def split_records(records: DataFrame) -> DataFrame:
-    """The fields of archived records: rows of ``record_no``, ``path`` and ``record``."""
+    """The fields of whole records, given as rows of ``record_no``, ``path`` and ``record``."""
     fields = F.col("fields")
     return records.withColumn("fields", csv_fields.split_record(F.col("record"))).select(
         "record_no",
@@ -135,16 +123,19 @@ class RawZone:
         self._folders = Folders(spark, path)
 
     def fields(self, companies: Sequence[str]) -> DataFrame:
-        """The fields of those datasets, with a ``company`` column. A missing dataset is empty."""
+        """The fields of those datasets, with a ``company`` column. A missing dataset is empty.
+
+        ``record_no`` rises within each file, and ``record`` is filled at least where malformed.
+        """
         stored = self._folders.current()
-        scans = [
-            _scan(self._spark, path).withColumn("company", F.lit(name))
-            for name in dict.fromkeys(companies)
-            if (path := stored.get(name) or stored.get(f"{name}.csv"))
-        ]
-        if not scans:
-            return _as_fields(empty_table(self._spark, f"{_SCANNED}, path STRING, company STRING"))
-        return _as_fields(reduce(DataFrame.union, scans))
+        scans, split = [empty_table(self._spark, f"{_SCANNED}, path STRING, company STRING")], []
+        for name in dict.fromkeys(companies):
+            path, company = stored.get(name) or stored.get(f"{name}.csv"), {"company": F.lit(name)}
+            if path and self._has_oversized_file(path):
+                split.append(split_records(read_records(self._spark, path)).withColumns(company))
+            elif path:
+                scans.append(_scan(self._spark, path).withColumns(company))
+        return reduce(DataFrame.unionByName, split, _as_fields(reduce(DataFrame.union, scans)))
 
     def read(self, companies: Sequence[str]) -> DataFrame:
         """``company`` and the 15 typed columns of those datasets' well-formed records."""
@@ -159,6 +150,12 @@ class RawZone:
         with self._folders.replacing(companies) as staged:
             csv_writer(encoded).partitionBy("company").save(staged)
 
+    def _has_oversized_file(self, path: str) -> bool:
+        if self._folders.files.size(path) <= MAX_FILE_BYTES:
+            return False
+        listing = self._spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+        return not listing.where(F.col("length") > MAX_FILE_BYTES).isEmpty()
+
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.options(**_DIALECT, **_READING, columnNameOfCorruptRecord="record")

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from postlens.classifiers import model_classifier, term_classifier
@@ -59,6 +60,13 @@ def test_each_text_is_scored_once_and_nothing_is_shuffled(spark):
     assert plan_of(table).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(table)
 
 
+def test_a_slow_model_can_have_its_rows_spread_over_all_tasks(spark):
+    slow = model_classifier(lambda: lambda batch: np.ones((len(batch), 3)), spread=True)
+    in_one_task = spark.range(80, numPartitions=1).withColumn("text", F.lit("same"))
+    scored = scoring.score_text(in_one_task, slow)
+    assert rows_of(scored.groupBy(F.spark_partition_id()).count(), "count") == [(10,)] * 8
+
+
 @pytest.mark.parametrize("broadcast_terms", [100, 1], ids=["broadcast", "joined"])
 def test_term_scores_equal_brute_force(spark, broadcast_terms):
     def brute_force(text):

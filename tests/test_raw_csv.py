@@ -7,12 +7,26 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from postlens.operators import audits
+from postlens.operators.companies import company_names
 from postlens.schema import POST_COLUMNS
 from postlens.sources import raw_csv
+from postlens.sources.archive import Archive
 from postlens.sources.filesystem import FileSystem
 from postlens.sources.raw_csv import RawZone
+from postlens.sources.records import read_records
 from postlens.sources.single_file import export_company_files
-from tests.helpers import at, csv_rows, failing, files_under, frame, in_order, rows_of, stored_posts
+from tests.conftest import AS_IF_LARGE
+from tests.helpers import (
+    at,
+    csv_rows,
+    failing,
+    files_under,
+    frame,
+    in_order,
+    plan_of,
+    rows_of,
+    stored_posts,
+)
 
 HEADER = "*".join(POST_COLUMNS)
 RECORD = "7*ana*1790000000000000123*2024-05-01 12:00:00+00:00*Año*es*1*0*3*120.0*N/A*['IA']*N/A**0"
@@ -55,8 +69,10 @@ def test_missing_and_header_only_datasets_are_empty(spark, tmp_path):
         assert posts.isEmpty()
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_dataset_may_be_one_file(spark, tmp_path, line_end):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n\n"])
+@pytest.mark.parametrize("max_file_bytes", [10**6, 10], ids=["small", "oversized"])
+def test_a_dataset_may_be_one_file(spark, tmp_path, monkeypatch, line_end, max_file_bytes):
+    monkeypatch.setattr(raw_csv, "MAX_FILE_BYTES", max_file_bytes)
     (tmp_path / "acme.csv").write_bytes(line_end.join([HEADER, RECORD, HEADER, RECORD]).encode())
     posts = RawZone(spark, str(tmp_path)).read(["acme"])
     expected = (1790000000000000123, at(), 120, ["IA"], 0)
@@ -64,6 +80,21 @@ def test_a_dataset_may_be_one_file(spark, tmp_path, line_end):
     assert rows_of(posts, *shown) == [expected, expected]
 
 
+def test_an_oversized_file_is_read_in_splits(spark, awkward_dir, tmp_path, configure, monkeypatch):
+    posts = Archive(spark, awkward_dir)["posts"]
+    companies, zone = company_names(posts), RawZone(spark, str(tmp_path))
+    zone.replace(posts.coalesce(1))
+    by_one_task = rows_of(zone.read(companies))
+
+    # Some texts have hundreds of lines and are longer than a split. Only one file is oversized.
+    sizes = sorted((tmp_path / name).stat().st_size for name in files_under(tmp_path))
+    monkeypatch.setattr(raw_csv, "MAX_FILE_BYTES", sizes[-2])
+    configure({**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": "4000"})
+    in_splits = zone.read(companies)
+    assert plan_of(in_splits).count("FileScan csv") == len(companies) - 1
+    assert rows_of(in_splits) == by_one_task
+
+
 def test_a_quoted_carriage_return_is_not_taken_for_the_line_end(spark, tmp_path):
     headless = [RECORD.replace("Año", '"a\rb"'), RECORD.replace("Año", '"c\r\nd"')]
     (tmp_path / "acme.csv").write_bytes("\n".join(headless).encode())
@@ -76,7 +107,7 @@ def test_audits_locate_bad_records_in_files(spark, tmp_path):
     lines = [HEADER, RECORD.replace("*N/A*[", '*"a\nb"*['), "7*ana", damaged, f"{RECORD}*more"]
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("\n".join(lines), "utf-8")
-    fields = raw_csv.number_within_files(raw_csv.read_fields(spark, str(tmp_path)))
+    fields = raw_csv.split_records(read_records(spark, str(tmp_path)))
 
     found = rows_of(audits.null_id_rows(fields), "path", "record_no")
     assert [(Path(path).name, number) for path, number in found] == [
