@@ -6,7 +6,6 @@ strings, with ``path``, ``record_no``, ``record`` and the flags ``is_header``, `
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from postlens.functions import csv_fields
 from postlens.functions.text import empty_to_null, or_missing
 from postlens.functions.times import format_timestamp, parse_timestamp
+from postlens.operators.companies import union_companies
 from postlens.schema import CREATED_AT, MISSING, POST_COLUMNS
 from postlens.sources.folders import Folders
 from postlens.sources.records import read_records
@@ -127,15 +127,16 @@ class RawZone:
 
         ``record_no`` rises within each file, and ``record`` is filled at least where malformed.
         """
-        stored = self._folders.current()
-        scans, split = [empty_table(self._spark, f"{_SCANNED}, path STRING, company STRING")], []
-        for name in dict.fromkeys(companies):
-            path, company = stored.get(name) or stored.get(f"{name}.csv"), {"company": F.lit(name)}
+        stored, scanned, split = self._folders.current(), {}, {}
+        for name in companies:
+            path = stored.get(name) or stored.get(f"{name}.csv")
             if path and self._has_oversized_file(path):
-                split.append(split_records(read_records(self._spark, path)).withColumns(company))
+                split[name] = split_records(read_records(self._spark, path))
             elif path:
-                scans.append(_scan(self._spark, path).withColumns(company))
-        return reduce(DataFrame.unionByName, split, _as_fields(reduce(DataFrame.union, scans)))
+                scanned[name] = _scan(self._spark, path)
+        scanned = scanned or {"": empty_table(self._spark, f"{_SCANNED}, path STRING")}
+        fields = _as_fields(union_companies(scanned))
+        return fields.unionByName(union_companies(split)) if split else fields
 
     def read(self, companies: Sequence[str]) -> DataFrame:
         """``company`` and the 15 typed columns of those datasets' well-formed records."""
