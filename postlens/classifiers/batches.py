@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.schema import CLASSES
+from postlens.session import shuffle_partitions
 
 # Gives each text its positive, neutral and negative probability. Raises ValueError to reject one.
 Model = Callable[[list[str]], ArrayLike]
@@ -40,7 +41,7 @@ def model_classifier(
 
     def classify(rows: DataFrame, text: Column) -> DataFrame:
         if spread:
-            rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+            rows = rows.repartition(shuffle_partitions(rows.sparkSession))
         # Left deterministic, the model would run once more for each filter on its result.
         return rows.withColumn("scores", F.arrow_udf(score, SCORES).asNondeterministic()(text))
 

@@ -11,7 +11,7 @@ from postlens import classifiers, schema
 from postlens.operators import audits
 from postlens.operators.collection import BLOCKED_LANGUAGES, CollectionRules
 from postlens.operators.companies import company_names
-from postlens.plans import collect, end_to_end, publish, score, upsert
+from postlens.plans import audience, collect, end_to_end, publish, score, train, upsert
 from postlens.queries import available_queries
 from postlens.queries.inputs import Inputs
 from postlens.session import build_session
@@ -282,6 +282,23 @@ def _dashboard(run: Run) -> DataFrame:
     return publish.refresh_dashboard(run.layout, run.store, companies, table, imported)
 
 
+@command("audiences", ROOT | DATA)
+def _audiences(run: Run) -> DataFrame:
+    """Store daily sketches of the authors and estimate audience sizes from them."""
+    return audience.estimate_audiences(run.inputs["posts"], run.layout)
+
+
+@command("train", {"model": {"choices": ("sentiment", "polarity", "topic")}} | ROOT | DATA)
+def _train(run: Run) -> DataFrame:
+    """Learn a model from the posts, save it with its test figures, and apply it."""
+    inputs, current = run.inputs, run.inputs.current_posts()
+    if run.options.model == "sentiment":
+        return train.train_sentiment(current, inputs["hand_labels"], run.layout)
+    if run.options.model == "polarity":
+        return train.distill_polarity(current, inputs.sentiments(), run.layout)
+    return train.predict_topics(current, inputs["post_topics"], inputs["topics"], run.layout)
+
+
 @command("stream", STREAM | ROOT | PARTITIONS | RULES | CLASSIFIER)
 def _stream(run: Run) -> DataFrame:
     """Run a streaming job on what has arrived since its last run."""

@@ -13,7 +13,7 @@ from postlens.functions.times import parse_timestamp
 from postlens.operators.ranking import top_per_group
 from postlens.schema import CREATED_AT, POST_COLUMNS, POST_KEY
 
-# Hindi, Tagalog and Indonesian, in which company names also occur as ordinary words.
+# The language codes that collection drops by default: Hindi, Tagalog and Indonesian.
 BLOCKED_LANGUAGES = ("hi", "tl", "in")
 
 _AUTHOR_FIELDS = {"user_id": "id", "username": "screen_name", "location": "location"}

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from postlens.session import shuffle_partitions
 from postlens.sources.workspace import cut_lineage
 
 _BLOCK = "_block"
@@ -70,6 +71,8 @@ class Sequences:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    # Whether Spark knows that each block lies in a task of its own. A checkpoint forgets that.
+    placed: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
@@ -86,12 +89,18 @@ class Sequences:
         block = [*self.keys, _BLOCK]
         inside = Window.partitionBy(*block).orderBy(*self.order)
         # Only keys that straddle a cut have a carry: at most two rows per shuffle partition.
-        rows = self.rows.join(F.broadcast(self._carries(scans)), block, "left")
+        rows = self._by_block().join(F.broadcast(self._carries(scans)), block, "left")
         results = {
             name: scan.combine(scan.over(scan.value, inside), F.col(name))
             for name, scan in scans.items()
         }
-        return replace(self, rows=rows.withColumns(results))
+        return replace(self, rows=rows.withColumns(results), placed=True)
+
+    def _by_block(self) -> DataFrame:
+        """One block per task; hashing would send several blocks of a hot key to the same one."""
+        if self.placed:
+            return self.rows
+        return self.rows.repartitionById(shuffle_partitions(self.rows.sparkSession), F.col(_BLOCK))
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)

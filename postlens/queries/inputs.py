@@ -12,7 +12,7 @@ from postlens.sources.archive import Archive
 from postlens.sources.layout import Layout
 from postlens.sources.workspace import new_folder
 
-# The monitored company whose name is also a personal name, and its own account.
+# The company name that unrelated handles contain, and that company's own handle.
 RULES = CollectionRules(namesake_term="ondrela", allowed_handles=("ondrelanews",))
 
 

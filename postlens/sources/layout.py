@@ -1,5 +1,6 @@
 """Where each kind of data lives under a storage root."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 
 class Placement(NamedTuple):
-    """A partition column that is computed from a row's key: never null, and of bounded range."""
+    """A partition column that is computed from ``keys``: never null, and of bounded range."""
 
     name: str
     value: Column
+    keys: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -28,12 +30,13 @@ class Layout:
 
     def by_id_range(self) -> Placement:
         """Ranges of post ids. Ids grow with time, so a crawl touches few of them."""
-        return Placement(f"id_range_{self.id_range_bits}", F.shiftright("id", self.id_range_bits))
+        bits = self.id_range_bits
+        return Placement(f"id_range_{bits}", F.shiftright("id", bits), ["id"])
 
     def by_hash(self, *columns: str) -> Placement:
         """Evenly filled partitions."""
         count = self.hash_partitions
-        return Placement(f"hash_{count}", F.pmod(F.xxhash64(*columns), F.lit(count)))
+        return Placement(f"hash_{count}", F.pmod(F.xxhash64(*columns), F.lit(count)), columns)
 
     @property
     def landing(self) -> str:

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from postlens.sources.folders import Folders
 from postlens.sources.layout import Placement
 
+# Each partition of a keyed table is dealt out this many ways before it is written.
+_MIN_WRITERS = 8
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
@@ -72,6 +75,7 @@ class KeyedTable:
         self._schema = _struct(schema)
         self._part = placement.name
         self._placement = placement.value.cast("string").alias(placement.name)
+        self._writer = F.pmod(F.hash(*placement.keys), F.lit(_MIN_WRITERS)).alias("writer")
         self._folders = Folders(spark, path, f"{placement.name}=")
         for name in self._folders.files.children(path):
             if not name.startswith(f"{placement.name}="):
@@ -86,8 +90,9 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, parts: Sequence[str] | None = None) -> None:
         """Make ``rows`` the content of the given partitions, by default of the whole table."""
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        placed = rows.select(*self._schema.names, self._placement).hint("rebalance", self._part)
+        # Rebalancing gives a small partition a few files and splits a large one over many tasks.
+        labelled = rows.select(*self._schema.names, self._placement, self._writer)
+        placed = labelled.hint("rebalance", self._part, "writer").drop("writer")
         with self._folders.replacing(parts) as staged:
             placed.write.partitionBy(self._part).parquet(staged)
 

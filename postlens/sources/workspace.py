@@ -10,16 +10,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.session import is_local
 from postlens.sources.filesystem import FileSystem
 
 Save = Callable[[DataFrame], DataFrame]
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether everything runs in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext

@@ -29,7 +29,7 @@ def daily_sentiment(posts: DataFrame, layout: Layout, classifier: Classifier) ->
     or text go to the rejects, and texts that the classifier refuses count under the label ``N/A``.
     """
     spark, keys = posts.sparkSession, ["company", "day", "Sentimiento"]
-    by_year = Placement("year", F.year("day"))
+    by_year = Placement("year", F.year("day"), ["day"])
     table = KeyedTable(spark, layout.table("daily_sentiment"), DAILY_SENTIMENT, by_year)
     complete = F.isnotnull("id") & F.isnotnull(CREATED_AT) & has_text("text")
 

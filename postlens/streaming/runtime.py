@@ -11,11 +11,12 @@ from pyspark.sql.types import StructType
 
 from postlens.operators import merges
 from postlens.schema import SEARCH_PAGES
+from postlens.session import is_local
 from postlens.sources import pages
 from postlens.sources.filesystem import FileSystem
 from postlens.sources.layout import Layout
 from postlens.sources.tables import KeyedTable, empty_table
-from postlens.sources.workspace import cached, is_local, write_table
+from postlens.sources.workspace import cached, write_table
 
 # A backlog is worked off in batches of this size, so that a stop costs one batch at most.
 BATCH_BYTES = 64 * 2**30

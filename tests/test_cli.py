@@ -46,6 +46,8 @@ STEPS = {
     "republish tavenor {root} {data} --table posts": "location_name",
     "dashboard {root} --table posts --imported": "subject",
     "load-model {root} {data}": "id_sentimiento",
+    "audiences {root} {data}": "authors",
+    "train sentiment {root} {data}": "split",
     "stream collect {root}": "pos",
     "query company_rollup {data}": "positivo",
 }

@@ -87,7 +87,6 @@ def test_scans_across_blocks_equal_plain_windows(skewed):
     # The value is null for longer than a whole block.
     rows = skewed.fillna(-1).withColumn("rare", F.when((n % 7 == 0) & ~n.between(900, 11_000), n))
     ordered = sequences.Sequences.of(rows, ["key"], ["n"])
-    assert largest_share(ordered.rows) < 0.25
     scanned = ordered.scan(
         a=sequences.last_before("rare"),
         b=sequences.next_value("n"),
@@ -104,6 +103,7 @@ def test_scans_across_blocks_equal_plain_windows(skewed):
         F.sum(n).over(Window.partitionBy("key")),
     )
     assert rows_of(scanned.rows, *"nabcd") == rows_of(plain)
+    assert largest_share(scanned.rows.where("c >= 0")) < 0.2
 
 
 def test_quantiles_are_exact(spark):
