@@ -18,7 +18,7 @@ from postlens.operators.ranking import latest_rows, next_row_no, renumber_from
 from postlens.schema import POST_KEY, POST_VALUES, SENTIMENTS
 from postlens.sources import raw_csv
 from postlens.sources.filesystem import escape_name
-from postlens.sources.folders import Folders
+from postlens.sources.folders import replacing_folder
 from postlens.sources.layout import Layout
 from postlens.sources.single_file import export_company_files
 from postlens.sources.tables import CompanyTable, write_by_company
@@ -80,8 +80,8 @@ def score_trial(
     result = scoring.with_sentiment(scored).withColumns(
         {name: F.when(F.isnotnull("id"), F.col(name)) for name in ("Sentimiento", "Polaridad")}
     )
-    with Folders(spark, layout.sentiments).replacing([]) as staged:
-        raw_csv.csv_writer(raw_csv.encode_posts(result)).save(f"{staged}/{escape_name(dataset)}")
+    with replacing_folder(spark, f"{layout.sentiments}/{escape_name(dataset)}") as staged:
+        raw_csv.csv_writer(raw_csv.encode_posts(result)).save(staged)
     return result
 
 

@@ -12,9 +12,10 @@ from postlens.learning.evaluation import agreed_labels
 from postlens.operators.enrichment import attach_topic, with_latest
 from postlens.operators.ranking import next_row_no, renumber_from
 from postlens.schema import POST_KEY, POST_TOPICS
+from postlens.sources.folders import replacing_folder
 from postlens.sources.layout import Layout
-from postlens.sources.tables import CompanyTable, write_by_company
-from postlens.sources.workspace import scratch_tables, write_table
+from postlens.sources.tables import CompanyTable, write_by_company, write_table
+from postlens.sources.workspace import scratch_tables
 
 
 def train_sentiment(posts: DataFrame, hand_labels: DataFrame, layout: Layout) -> DataFrame:
@@ -58,7 +59,8 @@ def _train_and_apply(
     with scratch_tables(examples.sparkSession) as save:
         examples = save(examples.select(*kept, "text", "hashtags"))
         model = supervised.fit(task, examples)
-        model.write().overwrite().save(layout.model(name))
+        with replacing_folder(examples.sparkSession, layout.model(name)) as staged:
+            model.save(staged)
         predicted = F.col("predicted").cast(examples.schema["target"].dataType)
         predictions = write_by_company(
             model.transform(examples).select(*kept, predicted), layout.table(f"{name}_predictions")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import schema
+from postlens.functions.text import empty_to_null, or_missing
 from postlens.sources.folders import Folders
 from postlens.sources.pages import page_writer
 
@@ -53,8 +54,7 @@ def restore_raw_files(records: DataFrame, raw: str) -> None:
     Each file becomes a folder of parts, so that a very large one isn't written by one task.
     """
     segments = F.split("path", "/", 3)
-    lines = records.select(
-        F.get(segments, 1).alias("dataset"), F.get(segments, 2).alias("file"), "record"
-    )
+    dataset = or_missing(empty_to_null(F.get(segments, 1)))
+    lines = records.select(dataset.alias("dataset"), F.get(segments, 2).alias("file"), "record")
     with Folders(records.sparkSession, raw).replacing([]) as staged:
         lines.write.partitionBy("dataset", "file").text(staged)

@@ -29,15 +29,20 @@ class Folders:
 
     def current(self, values: Iterable[str] | None = None) -> dict[str, str]:
         """The folder of each of ``values`` that has one; of every value by default."""
-        folders = {
-            unquote(name.removeprefix(self._prefix)): f"{parent}/{name}"
-            for parent in (self._outgoing, self._path)
-            for name in self.files.children(parent)
-            if name.startswith(self._prefix)
-        }
+        parents = (self._outgoing, self._path)
         if values is None:
-            return folders
-        return {value: folders[value] for value in values if value in folders}
+            return {
+                unquote(name.removeprefix(self._prefix)): f"{parent}/{name}"
+                for parent in parents
+                for name in self.files.children(parent)
+                if name.startswith(self._prefix)
+            }
+        return {
+            value: folder
+            for value in values
+            for parent in parents
+            if self.files.exists(folder := f"{parent}/{self._name(value)}")
+        }
 
     def is_settled(self) -> bool:
         """False during a swap, or after one that was cut short."""
@@ -54,11 +59,11 @@ class Folders:
             yield staged
             self.recover()
             incoming = {
-                self._prefix + name.rpartition("=")[2]: f"{staged}/{name}"
+                self._name(unquote(name.rpartition("=")[2])): f"{staged}/{name}"
                 for name in self.files.children(staged)
             }
             for value in self.current(values):
-                name = self._prefix + escape_name(value)
+                name = self._name(value)
                 if name not in incoming:
                     incoming[name] = f"{staged}/{name}"
                     self.files.make_folder(incoming[name])
@@ -76,6 +81,12 @@ class Folders:
         self.files.make_folder(f"{self._path}/_replaced")
         self.files.rename(self._outgoing, f"{self._path}/_replaced/{stamp}")
 
+    def _name(self, value: str) -> str:
+        name = self._prefix + escape_name(value)
+        if not name or name.startswith(("_", ".")):
+            raise ValueError(f"{value!r} can't name a folder: Spark would take it for a hidden one")
+        return name
+
     def _swap(self, name: str, successor: str) -> None:
         live = f"{self._path}/{name}"
         if self.files.exists(live):
@@ -86,3 +97,12 @@ class Folders:
         except Exception:
             self.recover()
             raise
+
+
+@contextmanager
+def replacing_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A path to write one folder to, which takes the place of ``path`` if the block succeeds."""
+    parent, _, name = path.rpartition("/")
+    column, equals, _ = name.rpartition("=")
+    with Folders(spark, parent, column + equals).replacing([]) as staged:
+        yield f"{staged}/{name}"

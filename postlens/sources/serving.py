@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from postlens.sources.filesystem import FileSystem
 from postlens.sources.folders import Folders
-from postlens.sources.tables import CompanyTable, write_by_company
+from postlens.sources.tables import CompanyTable, write_by_company, write_table
 
 
 class ServingStore(Protocol):
@@ -73,8 +73,7 @@ class CatalogStore:
         if "company" in rows.columns:
             write_by_company(rows, self._location(table), companies)
         else:
-            with self._folders.replacing([table]) as staged:
-                rows.write.parquet(f"{staged}/{checked_name(table)}")
+            write_table(rows, self._location(table))
         self._register(table, rows.schema)
 
     def append(self, table: str, rows: DataFrame) -> None:

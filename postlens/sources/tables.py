@@ -1,6 +1,6 @@
 """Parquet tables of which a job rewrites only the partitions that it changes.
 
-Both kinds use Spark's usual ``column=value`` layout, so any Parquet reader can open them.
+They have Spark's usual ``column=value`` layout, so any Parquet reader can open them.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postlens.sources.folders import Folders
+from postlens.sources.folders import Folders, replacing_folder
 from postlens.sources.layout import Placement
 
 # Each partition of a keyed table is dealt out this many ways before it is written.
@@ -23,6 +23,13 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*columns).where(F.lit(False))
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the undivided table at ``path`` and return them as stored."""
+    with replacing_folder(rows.sparkSession, path) as staged:
+        rows.write.parquet(staged)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class CompanyTable:
     """A table divided by company. Until something is written, it reads as empty."""
 

@@ -47,13 +47,13 @@ def scratch_tables(spark: SparkSession) -> Iterator[Save]:
     """
     parent = shared_folder(spark)
     with FileSystem(spark, parent).staging(parent) as folder:
-        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
 
+        def save(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path`` and return that table."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        yield save
 
 
 @contextmanager

@@ -70,8 +70,10 @@ def upsert_posts(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         runtime.write_batch(batch.where(F.isnull("id")), layout.rejects("enriched_posts"), batch_id)
-        # The bounds reach the scans, which skip the assignments of other periods' posts.
-        nearby = F.col("id").between(*batch.agg(F.min("id"), F.max("id")).first())
+        # Only assignments in the batch's id ranges are shuffled; the bounds also reach the scans.
+        id_range = layout.by_id_range().value
+        *bounds, ranges = batch.agg(F.min("id"), F.max("id"), F.collect_set(id_range)).first()
+        nearby = F.col("id").between(*bounds) & id_range.isin(ranges)
         assignments = (rows.where(nearby) for rows in (post_locations, post_topics))
         enriched = with_latest(latest_rows(batch), *assignments)
         runtime.merge_rows(table, enriched, POST_KEY, merges.if_later("row_no"))

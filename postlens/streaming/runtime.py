@@ -15,8 +15,8 @@ from postlens.session import is_local
 from postlens.sources import pages
 from postlens.sources.filesystem import FileSystem
 from postlens.sources.layout import Layout
-from postlens.sources.tables import KeyedTable, empty_table
-from postlens.sources.workspace import cached, write_table
+from postlens.sources.tables import KeyedTable, empty_table, write_table
+from postlens.sources.workspace import cached
 
 # A backlog is worked off in batches of this size, so that a stop costs one batch at most.
 BATCH_BYTES = 64 * 2**30
@@ -107,7 +107,7 @@ def merge_rows(
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Add a batch to a Parquet table in a folder of its own, which a replay overwrites."""
+    """Add a batch to a Parquet table in a folder of its own, which a replay replaces."""
     return write_table(rows, f"{path}/batch={batch_id}")
 
 

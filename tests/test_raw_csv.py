@@ -61,6 +61,15 @@ def test_missing_values_and_long_ids(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("name", ["", "..", "_replaced"])
+def test_a_dataset_name_cannot_reach_other_folders(spark, tmp_path, name):
+    zone = RawZone(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="can't name a folder"):
+        zone.read([name])
+    with pytest.raises(ValueError, match="can't name a folder"):
+        zone.replace(stored_posts(spark, [{"company": name}]))
+
+
 def test_missing_and_header_only_datasets_are_empty(spark, tmp_path):
     (tmp_path / "bare.csv").write_text(f"{HEADER}\n")
     for datasets in (["bare"], ["absent"], []):
