@@ -29,19 +29,12 @@ class Folders:
 
     def current(self, values: Iterable[str] | None = None) -> dict[str, str]:
         """The folder of each of ``values`` that has one; of every value by default."""
-        parents = (self._outgoing, self._path)
-        if values is None:
-            return {
-                unquote(name.removeprefix(self._prefix)): f"{parent}/{name}"
-                for parent in parents
-                for name in self.files.children(parent)
-                if name.startswith(self._prefix)
-            }
+        wanted = None if values is None else {unquote(self._name(value)) for value in values}
         return {
-            value: folder
-            for value in values
-            for parent in parents
-            if self.files.exists(folder := f"{parent}/{self._name(value)}")
+            unquote(name).removeprefix(self._prefix): f"{parent}/{name}"
+            for parent in (self._outgoing, self._path)
+            for name in self.files.children(parent)
+            if name.startswith(self._prefix) and (wanted is None or unquote(name) in wanted)
         }
 
     def is_settled(self) -> bool:
@@ -59,16 +52,18 @@ class Folders:
             yield staged
             self.recover()
             incoming = {
-                self._name(unquote(name.rpartition("=")[2])): f"{staged}/{name}"
+                unquote(name.rpartition("=")[2]): f"{staged}/{name}"
                 for name in self.files.children(staged)
             }
-            for value in self.current(values):
-                name = self._name(value)
-                if name not in incoming:
-                    incoming[name] = f"{staged}/{name}"
-                    self.files.make_folder(incoming[name])
-            for name, folder in incoming.items():
-                self._swap(name, folder)
+            existing = self.current(None if values is None else [*values, *incoming])
+            # Another tool may have spelt a folder's name without escapes; it keeps that name.
+            names = {value: self._name(value) for value in incoming}
+            names |= {value: folder.rpartition("/")[2] for value, folder in existing.items()}
+            for value, name in names.items():
+                if value not in incoming:
+                    incoming[value] = f"{staged}/{name}"
+                    self.files.make_folder(incoming[value])
+                self._swap(name, incoming[value])
             self.recover()
 
     def recover(self) -> None:

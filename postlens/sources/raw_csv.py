@@ -127,9 +127,9 @@ class RawZone:
 
         ``record_no`` rises within each file, and ``record`` is filled at least where malformed.
         """
+        stored = self._folders.current([*companies, *(f"{name}.csv" for name in companies)])
         scanned, split = {}, {}
         for name in companies:
-            stored = self._folders.current([name, f"{name}.csv"])
             path = stored.get(name) or stored.get(f"{name}.csv")
             if path and self._has_oversized_file(path):
                 split[name] = split_records(read_records(self._spark, path))

@@ -108,7 +108,8 @@ def merge_rows(
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Add a batch to a Parquet table in a folder of its own, which a replay replaces."""
-    return write_table(rows, f"{path}/batch={batch_id}")
+    # Grouped, so that adding one never has to list more than a thousand others.
+    return write_table(rows, f"{path}/thousand={batch_id // 1000}/batch={batch_id}")
 
 
 @dataclass(frozen=True)
@@ -129,7 +130,7 @@ class BatchLog:
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The logged rows, with their ``batch``, of at least the index values in ``rows``."""
-        logged = self.spark.read.schema(self.schema).parquet(self.path)
+        logged = self.spark.read.schema(self.schema).parquet(self.path).drop("thousand")
         wanted = [row[0] for row in rows.select(self.index).distinct().take(LOOKUP_VALUES + 1)]
         if len(wanted) > LOOKUP_VALUES:
             return logged

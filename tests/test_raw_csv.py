@@ -70,6 +70,16 @@ def test_a_dataset_name_cannot_reach_other_folders(spark, tmp_path, name):
         zone.replace(stored_posts(spark, [{"company": name}]))
 
 
+def test_a_folder_named_by_another_tool_is_read_and_replaced(spark, tmp_path):
+    (tmp_path / "it's").mkdir()
+    (tmp_path / "it's" / "1.csv").write_text(RECORD, "utf-8")
+    zone = RawZone(spark, str(tmp_path))
+    assert zone.read(["it's"]).count() == 1
+    zone.replace(stored_posts(spark, [{"company": "it's", "id": 5}]))
+    assert rows_of(zone.read(["it's"]), "id") == [(5,)]
+    assert {name.partition("/")[0] for name in files_under(tmp_path)} == {"it's"}
+
+
 def test_missing_and_header_only_datasets_are_empty(spark, tmp_path):
     (tmp_path / "bare.csv").write_text(f"{HEADER}\n")
     for datasets in (["bare"], ["absent"], []):

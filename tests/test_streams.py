@@ -133,6 +133,14 @@ def test_a_late_page_moves_or_withdraws_an_alert(landing, layout, monkeypatch, l
     assert_replay_changes_nothing(job)
 
 
+def test_a_log_adds_only_the_batch_number_however_long_it_runs(spark, tmp_path):
+    rows = frame(spark, [("c1",)], "crawl_id STRING")
+    log = runtime.BatchLog(spark, str(tmp_path), rows.schema, index="crawl_id")
+    for batch_id in (999, 1000):
+        log.add(rows, batch_id)
+    assert rows_of(log.near(rows)) == [("c1", 999), ("c1", 1000)]
+
+
 def test_daily_figures_count_repeats_once(spark, arrivals, layout):
     job = posts.daily_sentiment(arrivals.stream, layout, keyword_classifier())
     arrivals.deliver(post(1, 1, text="good"), post(2, 1, text="good"), post(3, None, text="good"))
