@@ -4,7 +4,7 @@ An automated author, a viral post or a null id would otherwise send all its rows
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,7 +78,7 @@ class HotKeys:
         """Join with ``left`` spread and ``right`` replicated. Left columns keep their order."""
         joined = self.spread(left, by).join(self.replicated(right), self.join_columns, how)
         added = [name for name in joined.columns if name not in (*left.columns, _SLOT)]
-        return joined.select(*left.columns, *added)
+        return joined.select(_quoted([*left.columns, *added]))
 
 
 def salted_join(
@@ -117,12 +117,17 @@ def has_at_most(rows: DataFrame, count: int) -> bool:
     return len(rows.select(F.lit(1)).take(count + 1)) <= count
 
 
-def join_dimension(rows: DataFrame, dimension: DataFrame, on: str, how: str = "left") -> DataFrame:
-    """Join to a lookup table: by broadcast if it is found to be small, else by a salted shuffle."""
+def join_dimension(
+    rows: DataFrame, dimension: DataFrame, on: str, how: str = "left", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Join to a lookup table: by broadcast if it is found to be small, else by a salted shuffle.
+
+    The salt comes from ``spread_by``, or else from the whole row.
+    """
     if not has_at_most(dimension, BROADCAST_ROWS):
-        return salted_join(rows, dimension, [on], how, spread_by=rows.columns)
+        return salted_join(rows, dimension, [on], how, spread_by or _quoted(rows.columns))
     joined = rows.join(F.broadcast(dimension), on, how)
-    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+    return joined.select(_quoted(dict.fromkeys([*rows.columns, *joined.columns])))
 
 
 def drop_repeats_in_stream(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -143,3 +148,8 @@ def drop_repeats_in_stream(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _key_text(on: Sequence[str]) -> Column:
     return F.struct(*on).cast("string")
+
+
+def _quoted(names: Iterable[str]) -> list[str]:
+    """Column names in a form that keeps their dots from being read as field access."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]
