@@ -23,10 +23,11 @@ MAX_REPEAT_PERCENT = 50
 # The customary cut-off for isolation scores, used where labels can't calibrate one.
 DEFAULT_THRESHOLD = 0.6
 
+_USUAL_WORD_LENGTH = 6
 _CHARACTER_CLASSES = {
     "n_symbols": "#*$%&|<>",
     "n_capitals": string.ascii_uppercase,
-    "n_exclamations": "!?",
+    "n_exclamations": "!",
 }
 STATISTICS = (
     "n_words",
@@ -69,7 +70,7 @@ class QualityModel:
         labels: DataFrame,
         sample_size: int = 16_384,
         trees: int = 200,
-        tree_size: int = 64,
+        tree_size: int = 128,
         seed: int = 0,
     ) -> "QualityModel":
         """Learn from the ``rule_statistics`` of the documents that pass the fixed rules.
@@ -97,17 +98,24 @@ class QualityModel:
 
 
 def _rates() -> Column:
-    """The statistics in forms that don't grow with the text, since length is no defect."""
-    ratios = [
-        ("word_chars", "n_words"),
-        ("n_symbols", "n_words"),
-        ("n_symbols", "word_chars"),
-        ("n_repeat_words", "n_words"),
-        ("n_dup_lines", "n_lines"),
-        ("n_capitals", "word_chars"),
-        ("n_exclamations", "n_words"),
+    """The statistics in forms that don't grow with the text, since length is no defect.
+
+    A forest isolates whatever is rare, even one repeated line. So each rate is clipped from below
+    at what prose may have. It is clipped from above too, or the worst junk would hide the rest.
+    """
+
+    def per(part: str, whole: str) -> Column:
+        return F.col(part) / F.greatest(whole, F.lit(1))
+
+    ranges = [
+        (F.abs(per("word_chars", "n_words") - _USUAL_WORD_LENGTH), 2, 10),
+        (per("n_symbols", "n_words"), 0.05, 0.5),
+        (per("n_repeat_words", "n_words"), 0.4, 1),
+        (per("n_dup_lines", "n_lines"), 0.5, 1),
+        (per("n_capitals", "word_chars"), 0.15, 0.5),
+        (per("n_exclamations", "n_words"), 0.1, 0.5),
     ]
-    return F.array(*(F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in ratios))
+    return F.array([F.least(F.greatest(rate, F.lit(low)), F.lit(high)) for rate, low, high in ranges])
 
 
 def _scores(forest: IsolationForest, rates: Column) -> Column:
