@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.llm.tables import join_narrow, stored, text_of, unused_name
+from postlens.llm.tables import stored, text_of, unused_name
 from postlens.operators.sequences import Sequences, sum_before, sum_overall
 from postlens.operators.skew import join_dimension
 from postlens.sources.workspace import scratch_tables
@@ -111,7 +111,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     key, added = unused_name(), ["epoch", "shard", "position"]
     uses = plan.groupBy(_document().alias(key)).agg(F.collect_list(F.struct(*added)).alias("epoch"))
     keyed = docs.drop(*added).withColumn(key, _document())
-    mixed = join_narrow(keyed, stored(uses, "uses"), key, "inner").withColumn(key, F.explode("epoch"))
+    mixed = keyed.join(uses.hint("shuffle_hash"), key).withColumn(key, F.explode("epoch"))
     mixed = mixed.withColumns({name: F.col(key)[name] for name in added}).drop(key)
     return mixed.repartition("shard").sortWithinPartitions("shard", "position")
 

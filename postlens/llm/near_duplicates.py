@@ -80,10 +80,14 @@ def drop_near_duplicates(
     docs: DataFrame, hashing: MinMaxHash = MinMaxHash(), min_percent: int = 80
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps; of those equal in id and text, just one."""
-    kept = near_duplicate_groups(docs, hashing, min_percent).where("kept").select("doc_id")
+    groups = near_duplicate_groups(docs, hashing, min_percent).dropna(subset="doc_id")
+    by_id = groups.groupBy("doc_id").agg(F.count_if("kept").alias("kept_rows"))
+    affected = stored(by_id.where("kept_rows != 1"), "near-duplicates")
     has_id = F.col("doc_id").isNotNull()
-    survivors = join_narrow(docs.where(has_id), kept, "doc_id", "left_semi")
-    return docs.where(~has_id).unionByName(survivors.dropDuplicates(["doc_id", "text"]))
+    untouched = join_narrow(docs.where(has_id), affected, "doc_id", "left_anti")
+    repeated = join_narrow(docs.where(has_id), affected.where("kept_rows > 1"), "doc_id", "left_semi")
+    once = repeated.dropDuplicates(["doc_id", "text"])
+    return docs.where(~has_id).unionByName(untouched).unionByName(once)
 
 
 def _crowded_buckets(sketches: DataFrame) -> DataFrame:
