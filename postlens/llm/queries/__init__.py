@@ -4,19 +4,34 @@
 result, it lies beside this file as ``<name>.sql``.
 """
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import mixing, vector_search
+from postlens.llm import mixing, sentence_pieces, vector_search
+from postlens.llm.html_extraction import BlockTree, extract_main_text
+from postlens.llm.html_layouts import starter_pages
 from postlens.llm.license_scan import scan_licenses
 from postlens.llm.license_templates import BASE_TEMPLATES
 from postlens.llm.near_duplicates import near_duplicate_groups
 from postlens.llm.quality import QualityModel, rule_statistics
 from postlens.llm.secret_scan import BASE_RULES, BlobLedger, scan_secrets
 from postlens.llm.shingles import MinMaxHash
-from postlens.llm.tables import read_table, stored
+from postlens.llm.tables import read_table, stored, text_of
+from postlens.llm.url_filter import HostReputation, UrlRule, judge_urls, page_outcomes
+from postlens.llm.warc_archive import archived_pages, page_records
+from postlens.llm.warc_source import write_warc
 from postlens.sources.workspace import new_folder
 
+URL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
@@ -65,6 +80,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumn("shards", F.array_join(F.col("shards").cast("array<string>"), ","))
 
 
+def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = sentence_pieces.PieceModel.load()
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return sentence_pieces.decode(sentence_pieces.encode(docs, model), model).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        "token_ids",
+        (F.col("decoded") == text_of("text")).alias("round_trip"),
+    )
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence labels, and where the three base phrases stand in it."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))
@@ -85,7 +112,29 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without menus, adverts, comments and the like."""
+    tree = BlockTree.fit(starter_pages(spark))
+    texts = extract_main_text(read_table(spark, data_dir, "pages"), tree)
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, by a similarity of 80% or more between sets of word pairs."""
     docs = read_table(spark, data_dir, "documents")
     return near_duplicate_groups(docs, MinMaxHash(shingle_words=2))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by ``URL_RULES`` or else by its host's reputation."""
+    pages, docs, labels = (read_table(spark, data_dir, n) for n in ("pages", "documents", "labels"))
+    reputation = HostReputation.fit(page_outcomes(pages, docs, labels))
+    judged = judge_urls(pages.select("page_id", "url"), reputation, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in the shared folder, and describe the records that are read back."""
+    path, now = new_folder(spark, "warc"), f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
+    write_warc(page_records(read_table(spark, data_dir, "pages"), now), path)
+    return archived_pages(spark, path)
