@@ -3,30 +3,48 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
-# Where a block lies: in something marked as a menu, advert or the like; beside a marked article;
-# on a page that marks none, outside or inside the element with most text; in a marked article.
-FURNITURE, OUTSIDE, MARGIN, CORE, ARTICLE = range(5)
+# The zones in which a block can lie:
+#   FURNITURE  in something that is marked as a menu, an advert or the like
+#   OUTSIDE    beside a marked article
+#   MARGIN     beside the element with most text, on a page that marks no article
+#   FLAT       on a page whose structure sets nothing apart
+#   CORE       in the element with most text, on a page that marks no article
+#   ARTICLE    in a marked article
+FURNITURE, OUTSIDE, MARGIN, FLAT, CORE, ARTICLE = range(6)
 
 # HTML elements by their role, and the words in classes, ids and roles that name page furniture.
-_UNSEEN = {*"button canvas iframe noscript object script select style svg template textarea title".split()}
-_TEXT_HOLDERS = {
-    *"address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
-}
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "header", "menu", "nav"}
-_CONTAINERS = _FURNITURE_TAGS | {
-    *"article center details div fieldset form main section summary table td th tr".split()
-}
-_FURNITURE_WORDS = {
-    *"ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments".split(),
-    *"complementary consent contentinfo cookie cookies copyright disclaimer discussion foot".split(),
-    *"footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager".split(),
-    *"pagination popup promo related replies reply share side sidebar signup social sponsor".split(),
-    *"sponsored subscribe toolbar topbar widget".split(),
-}
-_STORY_WORDS = {"article", "entry", "post", "story"}
+_UNSEEN = frozenset("button canvas iframe noscript object select svg template".split())
+_TEXT_HOLDERS = frozenset(
+    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
+)
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+_CONTAINERS = _FURNITURE_TAGS.union(
+    "article center details div fieldset form main section summary table td th tr".split()
+)
+_FURNITURE_WORDS = _FURNITURE_TAGS.union(
+    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright disclaimer foot form gdpr masthead
+    modal navbar navigation newsletter notice pager pagination popup promo related replies reply
+    share side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+)
+_STORY_WORDS = frozenset("article entry post story".split())
+
+# A comment, an element that holds no markup, a tag, or a declaration. Each may run to the end of
+# the page, so no match fails after a long scan, and broken pages take linear time too.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(?P<raw>script|style|textarea|title)(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)>?
+    | <[!?/][^>]*>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to convert numbers with thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{99,};?")
+
 # In finding the core, a headline counts as so many words, and text one level down by this share.
 _HEADLINE_WORDS = 25
 _NESTED_SHARE = 0.6
@@ -44,12 +62,19 @@ class Block(NamedTuple):
 
 def text_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space collapsed and trimmed."""
-    page = _Page()
-    page.feed(html)
-    page.close()
+    page, done = _Page(), 0
+    for markup in _MARKUP.finditer(html):
+        page.add_text(html[done : markup.start()])
+        done = markup.end()
+        if markup["closing"]:
+            page.end_tag(markup["tag"].lower())
+        elif markup["tag"]:
+            page.start_tag(markup["tag"].lower(), markup["attributes"])
+    page.add_text(html[done:])
     page.end_block()
-    _assign_zones(page.elements)
-    return [block._replace(zone=element.zone) for block, element in page.blocks]
+    _assign_zones(page)
+    flat = all(element.zone == CORE for _, element in page.blocks)
+    return [block._replace(zone=FLAT if flat else element.zone) for block, element in page.blocks]
 
 
 @dataclass(eq=False, slots=True)
@@ -61,35 +86,35 @@ class _Element:
     furniture: bool = False
     unseen: bool = False
     holds_headline: bool = False
-    # Unlinked words: all within the element, and those close to it.
-    words: float = 0
-    density: float = 0
+    # All unlinked words within the element.
+    words: int = 0
     zone: int = MARGIN
 
 
-class _Page(HTMLParser):
+class _Page:
+    """The blocks so far, and the elements around them."""
+
     def __init__(self):
-        super().__init__()
         self.elements = [_Element("")]
         self.blocks: list[tuple[Block, _Element]] = []
         self._open, self._open_tags = self.elements[0], Counter()
         self._text, self._link_text, self._in_link = [], [], False
 
-    def handle_starttag(self, tag, attrs):
+    def start_tag(self, tag: str, attributes: str):
         if tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._in_link = "href" in attributes.lower()
         elif tag in ("br", "hr"):
             self.end_block()
-        elif tag in _UNSEEN:
+        elif tag in _UNSEEN and not attributes.endswith("/"):
             self._push(_Element(tag, unseen=True))
         elif tag in _TEXT_HOLDERS or tag in _CONTAINERS:
             self.end_block()
             if self._open.tag == "p" or (self._open.tag == tag and tag in ("li", "td", "th")):
-                self.handle_endtag(self._open.tag)
+                self.end_tag(self._open.tag)
             in_story = self._open_tags["article"] + self._open_tags["main"] > 0
-            self._push(_Element(tag, furniture=_is_furniture(tag, dict(attrs), in_story)))
+            self._push(_Element(tag, furniture=_is_furniture(tag, attributes, in_story)))
 
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str):
         if tag == "a":
             self._in_link = False
         elif self._open_tags[tag]:
@@ -101,11 +126,11 @@ class _Page(HTMLParser):
                 closed, self._open = self._open.tag, self._open.parent
                 self._open_tags[closed] -= 1
 
-    def handle_data(self, data):
-        if not self._open.unseen:
-            self._text.append(data)
+    def add_text(self, text: str):
+        if text and not self._open.unseen:
+            self._text.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
             if self._in_link:
-                self._link_text.append(data)
+                self._link_text.append(self._text[-1])
 
     def end_block(self):
         if not self._text or self._open.unseen:
@@ -119,11 +144,6 @@ class _Page(HTMLParser):
         self.blocks.append((block, element))
         element.words += len(words) - linked
         element.holds_headline |= block.headline
-        credit = (block.words + _HEADLINE_WORDS * block.headline) * (1 - block.link_density)
-        nearest = element.container if element.tag in _TEXT_HOLDERS else element
-        nearest.density += credit
-        if nearest.container:
-            nearest.container.density += _NESTED_SHARE * credit
 
     def _push(self, element: _Element):
         parent = element.parent = self._open
@@ -134,20 +154,34 @@ class _Page(HTMLParser):
         self._open_tags[element.tag] += 1
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], in_story: bool) -> bool:
-    if not attributes and tag in _TEXT_HOLDERS:
-        return False
-    if "hidden" in attributes or re.search(r"display:\s*none", attributes.get("style") or ""):
-        return True
-    named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    words = {tag, *(word.lower() for word in re.findall("[A-Z]?[a-z]+", named))}
+def _is_furniture(tag: str, attributes: str, in_story: bool) -> bool:
+    words = {tag}
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or (name == "style" and re.search(r"display:\s*none", value)):
+            return True
+        if name in ("class", "id", "role"):
+            words.update(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", value))
     if in_story or words & _STORY_WORDS:
         words.discard("header")
-    return tag == "form" or bool(words & _FURNITURE_WORDS or words & _FURNITURE_TAGS)
+    return not words.isdisjoint(_FURNITURE_WORDS)
+
+
+def _core(page: _Page) -> _Element:
+    """The container with most unlinked text in it or just below it."""
+    density = Counter({page.elements[0]: 0})
+    for block, element in page.blocks:
+        if not element.furniture:
+            credit = (block.words + _HEADLINE_WORDS * block.headline) * (1 - block.link_density)
+            nearest = element.container if element.tag in _TEXT_HOLDERS else element
+            density[nearest] += credit
+            if nearest.container:
+                density[nearest.container] += _NESTED_SHARE * credit
+    return max(density, key=density.get)
 
 
-def _assign_zones(elements: list[_Element]) -> None:
-    root, *inner = elements
+def _assign_zones(page: _Page) -> None:
+    root, *inner = page.elements
     for element in reversed(inner):
         element.parent.words += element.words
         element.parent.holds_headline |= element.holds_headline
@@ -157,14 +191,14 @@ def _assign_zones(elements: list[_Element]) -> None:
         if wraps_page and element.tag not in _FURNITURE_TAGS:
             element.furniture = False
         element.furniture |= element.parent.furniture
-    content = [element for element in elements if not element.furniture]
+    content = [element for element in inner if not element.furniture]
     marked = [element for element in content if element.tag == "article" and element.words]
     marked = marked or [element for element in content if element.tag == "main" and element.words]
     if marked:
         root.zone, most = OUTSIDE, max(element.words for element in marked)
         chosen = {part: ARTICLE for part in marked if part.holds_headline or part.words > most / 2}
     else:
-        chosen = {max(content, key=lambda element: element.density): CORE}
+        chosen = {_core(page): CORE}
     root.zone = chosen.get(root, root.zone)
     for element in inner:
         element.zone = FURNITURE if element.furniture else chosen.get(element, element.parent.zone)

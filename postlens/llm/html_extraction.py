@@ -51,7 +51,7 @@ class BlockTree:
     rules: str
 
     @classmethod
-    def fit(cls, labelled: DataFrame, depth: int = 7, leaf_size: int = 12) -> "BlockTree":
+    def fit(cls, labelled: DataFrame, depth: int = 8, leaf_size: int = 12) -> "BlockTree":
         """Learn from all ``blocks`` of a table such as ``label_blocks`` makes, which can't be empty."""
         blocks = F.col("blocks")
 

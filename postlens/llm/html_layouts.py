@@ -11,7 +11,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.llm.html_blocks import ARTICLE, CORE, FURNITURE, MARGIN, OUTSIDE
+from postlens.llm.html_blocks import ARTICLE, CORE, FLAT, FURNITURE, MARGIN, OUTSIDE
 
 
 class _Part(NamedTuple):
@@ -21,6 +21,7 @@ class _Part(NamedTuple):
     words: tuple[int, int]
     link_density: tuple[float, float]
     content: bool = False
+    headline: bool = False
 
 
 _MENU = _Part((2, 6), (1, 3), (1, 1))
@@ -28,8 +29,10 @@ _LINK_LIST = _Part((1, 4), (2, 14), (0.75, 1))
 _NOTICE = _Part((1, 1), (3, 40), (0, 0))
 _SMALL_PRINT = _Part((1, 2), (3, 30), (0, 0.5))
 _COMMENTS = _Part((1, 5), (2, 70), (0, 0))
-_HEADLINE = _Part((1, 1), (1, 16), (0, 0), content=True)
+_SITE_NAME = _Part((1, 1), (1, 6), (0, 0), headline=True)
+_HEADLINE = _Part((1, 1), (1, 16), (0, 0), content=True, headline=True)
 _PARAGRAPHS = _Part((1, 4), (12, 220), (0, 0), content=True)
+_LONG_PROSE = _Part((1, 3), (75, 220), (0, 0.2), content=True)
 _LINKED_PROSE = _Part((1, 2), (6, 90), (0, 0.6), content=True)
 _SHORT_LINES = _Part((1, 3), (1, 12), (0, 0), content=True)
 
@@ -41,21 +44,24 @@ def starter_pages(spark: SparkSession, pages: int = 300, seed: int = 0) -> DataF
 
 
 def _page(chance: random.Random) -> Iterator[dict]:
-    inside, around = chance.choices([(ARTICLE, OUTSIDE), (CORE, MARGIN), (CORE, CORE)], [5, 5, 1])[0]
+    inside, around = chance.choice([(ARTICLE, OUTSIDE), (CORE, MARGIN), (FLAT, FLAT)])
 
     def trimmings(*choices: _Part) -> list[tuple[_Part, int]]:
         parts = chance.choices(choices, k=chance.randint(0, 3))
         return [(part, chance.choice([FURNITURE, around])) for part in parts]
 
-    body = chance.choices(
-        [_PARAGRAPHS, _LINKED_PROSE, _SHORT_LINES, _LINK_LIST], [4, 2, 4, 1], k=chance.randint(0, 3)
-    )
+    prose = [_PARAGRAPHS, _LINKED_PROSE, _SHORT_LINES]
+    body = [(part, inside) for part in chance.choices(prose, k=chance.randint(1, 3))]
+    for insert in ((_NOTICE, FURNITURE), (_LINK_LIST, inside)):
+        if chance.random() < 0.3:
+            body.insert(chance.randint(0, len(body)), insert)
     # On a page without marks, some of the prose may lie outside the element that has most of it.
-    overflow = [(_PARAGRAPHS, around)] if around == MARGIN and chance.random() < 0.3 else []
+    overflow = [(_LONG_PROSE, around)] if around == MARGIN and chance.random() < 0.3 else []
     for part, zone in [
+        *[(_SITE_NAME, FURNITURE)] * chance.randint(0, 1),
         *trimmings(_MENU, _NOTICE),
         (_HEADLINE, chance.choice([inside, around])),
-        *((part, inside) for part in [chance.choice([_PARAGRAPHS, _SHORT_LINES]), *body]),
+        *body,
         *overflow,
         *trimmings(_COMMENTS, _LINK_LIST, _NOTICE, _SMALL_PRINT),
     ]:
@@ -63,7 +69,7 @@ def _page(chance: random.Random) -> Iterator[dict]:
             yield {
                 "words": chance.randint(*part.words),
                 "link_density": chance.uniform(*part.link_density),
-                "headline": part is _HEADLINE,
+                "headline": part.headline,
                 "zone": zone,
                 "content": part.content,
             }
