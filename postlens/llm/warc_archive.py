@@ -82,8 +82,8 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
             headers["refers-to-page-id"].cast("bigint").alias("refers_to"),
         )
 
-    responses = read_warc(spark, path).where(kind == "response")
-    revisits = read_warc(spark, path, payloads=False).where(kind == "revisit")
+    responses = read_warc(spark, path, kind == "response")
+    revisits = read_warc(spark, path, kind == "revisit", payloads=False)
     return described(responses, F.octet_length("payload"), sha1_base32(F.col("payload"))).union(
         described(revisits, headers["payload-length"], F.substring_index("payload_digest", ":", -1))
     )

@@ -59,6 +59,8 @@ def _sized_record(member: bytes) -> Record:
 
     def fetch() -> bytes:
         rest = io.BytesIO(begun + inflater.decompress(inflater.unconsumed_tail))
+        if not inflater.eof:
+            raise ValueError("A WARC record's gzip member doesn't end where it says")
         return _read_exactly(rest, int(headers["content-length"]))
 
     return headers, fetch

@@ -16,7 +16,8 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,14 +49,17 @@ _BATCH_BYTES = 1 << 22
 _BATCH_ROWS = 1 << 10
 
 
-def read_warc(spark: SparkSession, path: str, **options) -> DataFrame:
-    """The records of a WARC file, or of all ``.warc`` and ``.warc.gz`` files under a folder.
+def read_warc(spark: SparkSession, path: str, where: Column | str = "true", **options) -> DataFrame:
+    """The records that meet ``where``, in a WARC file or all ``.warc[.gz]`` files under a folder.
 
     Besides ``HEADER_COLUMNS`` there are ``content_length``, ``other_headers``, and the block in two
     parts: ``http_head``, null unless it is an HTTP message, and ``payload``.
     """
     _register(spark)
-    return spark.read.format("warc").options(**options).load(path)
+    records = spark.read.format("warc").options(**options).load(path).where(where)
+    # Spark 4.1 keeps one reader per ``load``, so filters pushed for one query would also apply to
+    # the next on the same frame. Later filters can't pass this nondeterministic condition.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options) -> None:
