@@ -49,7 +49,8 @@ def source_targets(
     times its source's size, and the excess goes to the others by weight. Null is a source like any
     other. A source without a positive weight gets nothing, and repeated weights add up.
     """
-    weight, limit = F.col("weight"), max_epochs * F.col("source_size")
+    weight = F.col("weight")
+    limit = F.when(weight > 0, max_epochs * F.col("source_size")).otherwise(0)
     listed = sizes.select("source", "size").unionByName(
         weights.select("source", weight.cast("double")), allowMissingColumns=True
     )
