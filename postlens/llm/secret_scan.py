@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.tables import join_narrow, stored, text_of, unused_name
+from postlens.llm.tables import stored, text_of, unused_name
 from postlens.operators.skew import join_dimension
 from postlens.sources.filesystem import FileSystem
 from postlens.sources.workspace import scratch_tables
@@ -114,8 +114,8 @@ class BlobLedger:
             F.coalesce(F.array_except(current, "seen"), current).alias("rule_versions"),
         )
         with scratch_tables(self.spark) as save:
-            due = save(due.where(F.size("rule_versions") > 0))
-            work = join_narrow(texts, due, "version", "inner")
+            # Spark knows the size of a saved table. If little is due, the texts aren't shuffled.
+            work = texts.join(save(due.where(F.size("rule_versions") > 0)), "version")
             scans = work.select("version.blob", "rule_versions", "text").mapInArrow(
                 partial(_scan_batches, rules=self.rules), _LEDGER
             )
