@@ -1,40 +1,28 @@
-"""Exports ``model_terms`` as a model folder, in place of a checkpoint that can't be downloaded.
+"""A made-up ONNX model folder for the tests.
 
-The network is an embedding bag: its logits are the logarithm of 1 plus the summed term weights. Its
-outputs are deliberately not in the library's class order. The ``onnx`` package isn't installed, so
-the few protobuf messages are written by hand, with the field numbers of the public ONNX format.
+The network is an embedding bag: its logits are the logarithm of 1 plus the summed word weights. Its
+outputs are deliberately not in the library's class order. The few protobuf messages are written
+here, with the field numbers of the ONNX format, so that the tests don't need the ``onnx`` package.
 """
 
 import json
+from pathlib import Path
 
 import numpy as np
-from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, processors
 
-from postlens.classifiers.terms import BROADCAST_TERMS
-from postlens.sources.filesystem import FileSystem
-from postlens.sources.workspace import new_folder
-
-OUTPUTS = ("negative", "positive", "neutral")
+OUTPUTS = ("negative", "neutral", "positive")
 SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
 FLOAT, INT64 = 1, 7
 
 
-def export_network(terms: DataFrame) -> str:
-    """Write ``model.onnx``, ``tokenizer.json`` and ``config.json`` to a new shared folder."""
-    listed = terms.select("term", *OUTPUTS).take(BROADCAST_TERMS + 1)
-    if len(listed) > BROADCAST_TERMS:
-        raise ValueError("Too many terms for one embedding table")
-    tokens = [*SPECIAL_TOKENS, *(row[0] for row in listed)]
-    weights = np.array([(0, 0, 0)] * len(SPECIAL_TOKENS) + [row[1:] for row in listed], np.float32)
+def export_network(terms: dict[str, tuple[int, int, int]], folder: Path) -> None:
+    """Write the model for words with a positive, a neutral and a negative weight."""
+    rows = [(0, 0, 0)] * len(SPECIAL_TOKENS) + [weights[::-1] for weights in terms.values()]
     labels = {"id2label": {output: name.upper() for output, name in enumerate(OUTPUTS)}}
-
-    folder = new_folder(terms.sparkSession, "network")
-    files = FileSystem(terms.sparkSession, folder)
-    files.write_bytes(f"{folder}/model.onnx", _embedding_bag(weights))
-    files.write_bytes(f"{folder}/tokenizer.json", _tokenizer(tokens).to_str().encode())
-    files.write_bytes(f"{folder}/config.json", json.dumps(labels).encode())
-    return folder
+    (folder / "model.onnx").write_bytes(_embedding_bag(np.array(rows, np.float32)))
+    _tokenizer([*SPECIAL_TOKENS, *terms]).save(str(folder / "tokenizer.json"))
+    (folder / "config.json").write_text(json.dumps(labels))
 
 
 def _tokenizer(tokens: list[str]) -> Tokenizer:
