@@ -4,40 +4,41 @@ Each class weighs 1 plus its weights over all occurrences of listed words in the
 probability is its weight divided by the total of the three.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame
 
 from postlens.classifiers.batches import Classifier, model_classifier
-from postlens.functions.text import WORD_CHARACTERS, words
-from postlens.operators.skew import salted_join
+from postlens.functions.text import WORD_CHARACTERS
 from postlens.schema import CLASSES
+from postlens.sources.workspace import stored
 
-BROADCAST_TERMS = 500_000
 
-
-def term_classifier(terms: DataFrame, broadcast_terms: int = BROADCAST_TERMS) -> Classifier:
+def term_classifier(terms: DataFrame) -> Classifier:
     """A classifier from rows of a lower-case ``term`` and its weight for each class.
 
-    A vocabulary of up to ``broadcast_terms`` is sent to the executors, which then score rows where
-    they are, with Arrow kernels. That needs no shuffle and is several times faster than the JVM's
-    regular expressions. A larger vocabulary is joined to the words of the texts.
+    Spark writes the weights to files, which each executor fetches once, like any other model. Rows
+    are then scored where they are, in tables and streams alike, with Arrow kernels that are several
+    times faster than the JVM's regular expressions.
     """
-    listed = terms.select("term", *CLASSES).take(broadcast_terms + 1)
-    if len(listed) > broadcast_terms:
-        return partial(_score_by_join, terms)
-    vocabulary = terms.sparkSession.sparkContext.broadcast({row[0]: row[1:] for row in listed})
-    return model_classifier(lambda: _TermModel(vocabulary.value), batch_size=10_000)
+    files = stored(terms.select("term", *CLASSES), "terms").inputFiles()
+    for file in files:
+        terms.sparkSession.sparkContext.addFile(file)
+    names = [file.rpartition("/")[2] for file in files]
+    return model_classifier(partial(_TermModel, names), batch_size=10_000)
 
 
 class _TermModel:
-    def __init__(self, weights: dict[str, tuple[int, ...]]):
-        self._positions = {term: position for position, term in enumerate(weights, start=1)}
-        self._weights = np.array([(0,) * len(CLASSES), *weights.values()], dtype=float)
+    def __init__(self, names: Sequence[str]):
+        terms = pa.concat_tables(pq.ParquetFile(SparkFiles.get(name)).read() for name in names)
+        self._positions = {term: at for at, term in enumerate(terms["term"].to_numpy(), start=1)}
+        self._weights = np.column_stack([np.append(0.0, terms[name]) for name in CLASSES])
 
     def __call__(self, texts: list[str]) -> np.ndarray:
         # Splitting at spaces is cheap. The Unicode pattern then sees each different piece once,
@@ -58,19 +59,3 @@ def _sum_lists(lists: pa.Array, weights: np.ndarray, items: pa.DictionaryArray)
     """For each list, the total of its items' weights."""
     owners, codes = pc.list_parent_indices(lists).to_numpy(), items.indices.to_numpy()
     return np.column_stack([np.bincount(owners, each[codes], len(lists)) for each in weights.T])
-
-
-def _score_by_join(terms: DataFrame, rows: DataFrame, text: Column) -> DataFrame:
-    keyed = rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
-    texts = keyed.select("_digest", text.alias("text")).distinct()
-    occurrences = texts.select("_digest", F.explode(words("text")).alias("term"))
-    totals = (
-        salted_join(occurrences, terms, ["term"], "inner", spread_by=["_digest"])
-        .groupBy("_digest")
-        .agg(F.struct(*(F.sum(name).alias(name) for name in CLASSES)).alias("_totals"))
-    )
-    weights = {name: 1 + F.zeroifnull(F.col("_totals")[name]) for name in CLASSES}
-    shares = [(weight / sum(weights.values())).alias(name) for name, weight in weights.items()]
-    scores = F.struct(*shares, F.lit(None).cast("string").alias("error"))
-    weighed = salted_join(keyed, totals, ["_digest"], "left", spread_by=rows.columns)
-    return weighed.select(*rows.columns, scores.alias("scores"))

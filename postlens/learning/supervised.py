@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,11 @@ from postlens.schema import NEUTRAL
 from postlens.sources.workspace import cached
 
 TRAIN, TEST = "train", "test"
-VOCABULARY_SIZE = 2**17
+# Every word is hashed to one of these, so a model has a fixed size and no word is left out.
+FEATURES = 2**17
 
-# Saved pipelines hold expressions as SQL. Every post has the empty token, so that no vocabulary is
-# ever empty.
+# Saved pipelines hold expressions as SQL. Every post has the empty token, so that none is
+# without features.
 _WORDS = f"array('') || regexp_extract_all(lower(text), r'[{WORD_CHARACTERS}]+', 0)"
 _TAGS = "transform(array_compact(coalesce(hashtags, array())), tag -> '#' || lower(tag))"
 
@@ -50,16 +51,11 @@ def fit(task: Task, posts: DataFrame) -> PipelineModel:
     tokenizer = _adding(task.tokens, "tokens")
     train = tokenizer.transform(posts.where(F.col("split") == TRAIN)).select("tokens", "target")
     with cached(train):
-        size = train.count()
-        if not size:
+        if train.isEmpty():
             return PipelineModel([_adding(task.default, "predicted")])
-        vectorizer = CountVectorizer(
-            inputCol="tokens",
-            outputCol="features",
-            vocabSize=VOCABULARY_SIZE,
-            minDF=min(size, 2),
-            binary=True,
-        ).fit(train)
+        vectorizer = HashingTF(
+            inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True
+        )
         return PipelineModel([tokenizer, vectorizer, *task.learn(vectorizer.transform(train))])
 
 

@@ -4,12 +4,14 @@ Posts are short and in many languages, and LDA on them mostly rediscovers the la
 gives each post a single topic. A word comes either from that topic or, more often, from the usual
 words of the post's language, so topics are left to explain only what language doesn't (after Zhao
 et al., ECIR 2011). It is fitted by expectation maximisation: tasks count over their own posts, and
-Spark sums the counts into a model whose size is bounded by the vocabulary.
+Spark sums the counts.
+
+Words, languages and their pairs are hashed to ``FEATURES`` places each. So all of them count,
+however many there are, and the model still has a bounded size.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,71 +21,99 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import content_words
 from postlens.schema import POST_KEY
-from postlens.sources.workspace import cut_lineage
+from postlens.sources.workspace import stored
 
-VOCABULARY_SIZE = 50_000
-LANGUAGES = 32
-MIN_POSTS = 3
+FEATURES = 2**18
 BACKGROUND_SHARE = 0.85
 LEADING_WORDS = 10
 _SMOOTHING = 0.01
+# In the random first topics, a word counts fully only if it has well over this many uses.
+_FEW_USES = 10
+
+
+@dataclass(frozen=True)
+class _Tally:
+    """The features that occur, in order, and how often each does."""
+
+    features: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, posts: DataFrame, feature: Column) -> "_Tally":
+        counted = posts.select(feature.alias("feature")).groupBy("feature").count().toArrow()
+        return cls(*(column.to_numpy() for column in counted.sort_by("feature").columns))
+
+    def places(self, features: pa.Array) -> np.ndarray:
+        return pc.index_in(features, pa.array(self.features)).to_numpy().astype(np.intp)
 
 
 @dataclass(frozen=True)
 class _Batch:
-    """Posts as arrays: one entry per word in ``words`` and ``owners``, one per post in the rest."""
+    """Posts as arrays. The arithmetic is done once for each *pair* of a word and a language."""
 
-    words: np.ndarray
+    # For each use of a word: its post and its pair.
     owners: np.ndarray
-    languages: np.ndarray
+    uses: np.ndarray
+    # For each pair: its word, its probability in the language, and 0 if it is too common, else 1.
+    words: np.ndarray
+    background: np.ndarray
+    weight: np.ndarray
+    # For each post, a random topic.
     draws: np.ndarray
 
-    @classmethod
-    def of(cls, batch: pa.RecordBatch) -> "_Batch":
-        codes = batch["codes"]
-        columns = codes.flatten(), pc.list_parent_indices(codes), batch["language"], batch["draw"]
-        return cls(*(column.to_numpy().astype(np.intp) for column in columns))
+
+@dataclass(frozen=True)
+class _Corpus:
+    """How often each word, each language, and each word in each language is used."""
+
+    words: _Tally
+    pairs: _Tally
+    languages: _Tally
+    max_uses: float
+
+    def read(self, batch: pa.RecordBatch) -> _Batch:
+        owners = pc.list_parent_indices(batch["codes"]).to_numpy()
+        words, pairs = batch["codes"].flatten(), batch["pairs"].flatten()
+        uses = pc.dictionary_encode(pc.add(pc.multiply(words, FEATURES), pairs)).indices.to_numpy()
+        examples = np.unique(uses, return_index=True)[1]
+        words = self.words.places(words.take(examples))
+        in_language = self.pairs.counts[self.pairs.places(pairs.take(examples))]
+        languages = batch["language"].take(owners[examples])
+        sizes = self.languages.counts[self.languages.places(languages)]
+        weight = self.words.counts[words] <= self.max_uses
+        return _Batch(owners, uses, words, in_language / sizes, weight, batch["draw"].to_numpy())
 
 
 @dataclass
 class _Counts:
-    """For each class, be it a language or a topic: its uses of each word, and its posts."""
+    """For each topic: its uses of each word, and its posts."""
 
     words: np.ndarray
     posts: np.ndarray
 
-    def add(self, batch: _Batch, classes: np.ndarray) -> None:
-        """Count each post, with its words, under its class."""
-        np.add.at(self.words, (classes[batch.owners], batch.words), 1)
-        np.add.at(self.posts, classes, 1)
-
 
 class _Mixture:
-    """Word probabilities by language and by topic, and the probability of each topic."""
+    """Word probabilities by topic, and the probability of each topic."""
 
-    def __init__(self, languages: _Counts, topics: _Counts):
-        self.backgrounds = _probabilities(languages.words)
-        self.topics = _probabilities(topics.words)
-        self.priors = _probabilities(topics.posts)
+    def __init__(self, counts: _Counts):
+        self.topics = _probabilities(counts.words)
+        self.priors = _probabilities(counts.posts)
 
     def expect(self, batch: _Batch, counts: _Counts | None = None) -> np.ndarray:
         """Each topic's probability for each post. The expected uses are added to ``counts``."""
-        # The arithmetic is done once for each word in each language, not for each use of it.
-        pairs = batch.words * LANGUAGES + batch.languages[batch.owners]
-        coded = pa.array(pairs).dictionary_encode()
-        words, languages = np.divmod(coded.dictionary.to_numpy(), LANGUAGES)
-        uses = coded.indices.to_numpy().astype(np.intp)
-        topical = (1 - BACKGROUND_SHARE) * self.topics.take(words, axis=1)
-        either = topical + BACKGROUND_SHARE * self.backgrounds[languages, words]
-
-        fits = [np.bincount(batch.owners, row[uses], len(batch.draws)) for row in np.log(either)]
+        topical = (1 - BACKGROUND_SHARE) * self.topics.take(batch.words, axis=1) * batch.weight
+        either = topical + BACKGROUND_SHARE * batch.background
+        posts, pairs = len(batch.draws), len(batch.words)
+
+        fits = [np.bincount(batch.owners, row[batch.uses], posts) for row in np.log(either)]
         fit = np.log(self.priors)[:, None] + fits
         odds = np.exp(fit - fit.max(axis=0))
         membership = odds / odds.sum(axis=0)
         if counts:
             counts.posts += membership.sum(axis=1)
             for total, member, share in zip(counts.words, membership, topical / either):
-                np.add.at(total, words, share * np.bincount(uses, member[batch.owners], len(words)))
+                expected = share * np.bincount(batch.uses, member[batch.owners], pairs)
+                np.add.at(total, batch.words, expected)
         return membership
 
 
@@ -97,84 +127,79 @@ def discover_topics(
     """Each post's likeliest ``topic_no``, its ``probability`` and the topic's ``leading_words``.
 
     Topics are numbered from 1 by size. Words in over ``max_word_share`` of the posts, such as the
-    companies' names, are ignored. A post without a known word falls in the largest topic.
+    companies' names, belong to no topic. A post without other words falls in the largest topic.
     """
-    texts = cut_lineage(
-        posts.select(*POST_KEY, "lang", F.array_distinct(content_words("text")).alias("words"))
-    )
-    size = texts.count()
-    vocabulary = _commonest(texts, F.explode("words"), VOCABULARY_SIZE, max_word_share * size)
-    languages = _commonest(texts, F.col("lang"), LANGUAGES - 1, size)
-    draw = F.pmod(F.xxhash64(*POST_KEY, F.lit(seed)), F.lit(topics))
-    coded = cut_lineage(_encode(texts, vocabulary, languages).withColumn("draw", draw))
-    count = partial(_count, coded.drop(*POST_KEY), len(vocabulary))
-
-    usual = count(LANGUAGES, lambda batch, counts: counts.add(batch, batch.languages))
-    # Start from random topics in which common words count no more than rare ones.
-    found = count(topics, lambda batch, counts: counts.add(batch, batch.draws))
-    found.words /= found.words.sum(axis=0)
+    texts = posts.select(*POST_KEY, "lang", F.array_distinct(content_words("text")).alias("words"))
+    features = {
+        "codes": F.transform("words", lambda word: _feature(word)),
+        "pairs": F.transform("words", lambda word: _feature("lang", word)),
+        "language": _feature("lang"),
+        "draw": F.pmod(F.xxhash64(*POST_KEY, F.lit(seed)), F.lit(topics)),
+    }
+    coded = stored(texts.withColumns(features), "words")
+    uses = coded.select("language", F.inline(F.arrays_zip("codes", "pairs")))
+    tallies = (_Tally.of(uses, F.col(name)) for name in ("codes", "pairs", "language"))
+    corpus = _Corpus(*tallies, max_word_share * coded.count())
+
+    def deal(batch: _Batch, counts: _Counts) -> None:
+        cells = batch.draws[batch.owners], batch.words[batch.uses]
+        np.add.at(counts.words, cells, batch.weight[batch.uses])
+        np.add.at(counts.posts, batch.draws, 1)
+
+    # Start from random topics in which common words count no more than middling ones.
+    found = _count(coded.select(*features), corpus, topics, deal)
+    found.words /= found.words.sum(axis=0) + _FEW_USES
     for _ in range(iterations):
-        found = count(topics, _Mixture(usual, found).expect)
+        found = _count(coded.select(*features), corpus, topics, _Mixture(found).expect)
 
     by_size = np.argsort(-found.posts, kind="stable")
-    mixture = _Mixture(usual, _Counts(found.words[by_size], found.posts[by_size]))
-    return _assign(coded, mixture, vocabulary)
-
+    found = _Counts(found.words[by_size], found.posts[by_size])
+    described = _leading_words(coded, corpus, found)
+    return _assign(coded.select(*POST_KEY, *features), corpus, _Mixture(found), described)
 
-def _commonest(texts: DataFrame, value: Column, size: int, max_posts: float) -> pa.Array:
-    """Up to ``size`` values that are neither very rare nor in over ``max_posts`` posts."""
-    counted = texts.select(value.alias("value")).groupBy("value").count()
-    usable = counted.where(F.col("count").between(MIN_POSTS, max_posts))
-    return usable.orderBy(F.desc("count"), "value").limit(size).toArrow()["value"].combine_chunks()
 
-
-def _encode(texts: DataFrame, vocabulary: pa.Array, languages: pa.Array) -> DataFrame:
-    """Words and languages as numbers. The rarest languages share the last one."""
-
-    @F.arrow_udf("array<int>")
-    def word_codes(words: pa.Array) -> pa.Array:
-        offsets = np.append(0, np.cumsum(words.value_lengths().fill_null(0))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pc.index_in(words.flatten(), vocabulary))
-
-    @F.arrow_udf("int")
-    def language_code(lang: pa.Array) -> pa.Array:
-        return pc.index_in(lang, languages).fill_null(LANGUAGES - 1)
-
-    codes = F.array_compact(word_codes("words")).alias("codes")
-    return texts.select(*POST_KEY, codes, language_code("lang").alias("language"))
+def _feature(*values: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*values), F.lit(FEATURES))
 
 
 def _count(
-    coded: DataFrame, words: int, classes: int, tally: Callable[[_Batch, _Counts], object]
+    coded: DataFrame, corpus: _Corpus, topics: int, tally: Callable[[_Batch, _Counts], object]
 ) -> _Counts:
     """Let ``tally`` add every batch to its task's counts, and sum those with a shuffle by word."""
-    names = [f"class_{number}" for number in range(classes)]
+    words, names = len(corpus.words.features), [f"topic_{number}" for number in range(topics)]
 
     def counts_in(table: np.ndarray) -> _Counts:
         return _Counts(table[:, :words], table[:, words])
 
     def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((classes, words + 1))
+        table = np.zeros((topics, words + 1))
         for batch in batches:
-            tally(_Batch.of(batch), counts_in(table))
+            tally(corpus.read(batch), counts_in(table))
         used = np.flatnonzero(table.any(axis=0))
         yield pa.record_batch([used, *table[:, used]], ["word", *names])
 
     schema = ", ".join(["word BIGINT", *(f"{name} DOUBLE" for name in names)])
     summed = coded.mapInArrow(count_task, schema).groupBy("word").sum(*names).toArrow()
     used, *sums = (column.to_numpy() for column in summed.columns)
-    total = np.zeros((classes, words + 1))
+    total = np.zeros((topics, words + 1))
     total[:, used] = sums
     return counts_in(total)
 
 
-def _assign(coded: DataFrame, mixture: _Mixture, vocabulary: pa.Array) -> DataFrame:
-    leaders = np.argsort(-mixture.topics, kind="stable")[:, :LEADING_WORDS]
-    described = pa.array([vocabulary.take(at).to_pylist() for at in leaders], pa.list_(pa.string()))
+def _leading_words(coded: DataFrame, corpus: _Corpus, found: _Counts) -> pa.Array:
+    """Each topic's most used features, spelt as the commonest word that each stands for."""
+    places = np.argsort(-found.words, kind="stable")[:, :LEADING_WORDS]
+    leaders = corpus.words.features[places].tolist()
+    words = coded.select(F.inline(F.arrays_zip("codes", "words")))
+    counted = words.where(F.col("codes").isin(sum(leaders, []))).groupBy("codes", "words").count()
+    spelt = dict(counted.groupBy("codes").agg(F.max(F.struct("count", "words")).words).collect())
+    return pa.array([[spelt[code] for code in codes] for codes in leaders], pa.list_(pa.string()))
+
 
+def _assign(coded: DataFrame, corpus: _Corpus, mixture: _Mixture, described: pa.Array) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            membership = mixture.expect(_Batch.of(batch))
+            membership = mixture.expect(corpus.read(batch))
             best = membership.argmax(axis=0).astype(np.int32)
             yield pa.record_batch(
                 {

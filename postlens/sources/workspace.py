@@ -38,6 +38,11 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once, into a Parquet table in the shared folder that outlives the caller."""
+    return _save(rows, new_folder(rows.sparkSession, label))
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Save]:
     """A function that computes a frame once, into a Parquet table that lasts for the block.
@@ -47,13 +52,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Save]:
     """
     parent = shared_folder(spark)
     with FileSystem(spark, parent).staging(parent) as folder:
-
-        def save(rows: DataFrame) -> DataFrame:
-            path = f"{folder}/{uuid.uuid4().hex}"
-            rows.write.parquet(path)
-            return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-        yield save
+        yield lambda rows: _save(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -63,3 +62,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _save(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from postlens.classifiers import model_classifier, term_classifier
+from postlens.classifiers import model_classifier, onnx_classifier, term_classifier
 from postlens.classifiers.pretrained import WindowedModel
 from postlens.operators import scoring
 from postlens.schema import CLASSES, MODEL_TERMS
 from tests.helpers import assert_same_rows, frame, keyword_classifier, plan_of, rows_of
+from tests.tiny_network import export_network
 
 TERMS = {"bueno": (9, 0, 0), "malo": (0, 1, 7), "año": (0, 3, 0), "καλος": (5, 0, 0)}
 
@@ -67,8 +68,8 @@ def test_a_slow_model_can_have_its_rows_spread_over_all_tasks(spark):
     assert rows_of(scored.groupBy(F.spark_partition_id()).count(), "count") == [(10,)] * 8
 
 
-@pytest.mark.parametrize("broadcast_terms", [100, 1], ids=["broadcast", "joined"])
-def test_term_scores_equal_brute_force(spark, broadcast_terms):
+@pytest.mark.parametrize("other_terms", [0, 600_000])
+def test_term_scores_equal_brute_force(spark, other_terms):
     def brute_force(text):
         if not text:
             return None, None, None
@@ -79,11 +80,26 @@ def test_term_scores_equal_brute_force(spark, broadcast_terms):
     values = [None, "", " ", "BUENO,malo_Malo", "AÑO\xa0ano buenos", "ΚΑΛΟΣ", "malo", "malo"]
     values.append("x " * 50_000 + "bueno")
     terms = frame(spark, [(term, *weights) for term, weights in TERMS.items()], MODEL_TERMS)
-    scored = scoring.score_text(texts(spark, *values), term_classifier(terms, broadcast_terms))
+    others = spark.range(other_terms).selectExpr("concat('term', id)", "1", "2", "3")
+    classifier = term_classifier(terms.union(others))
+    stream = spark.readStream.load(format="rate").withColumn("text", F.lit("bueno"))
+    assert scoring.score_text(stream, classifier).isStreaming
+    scored = scoring.score_text(texts(spark, *values), classifier)
     expected = [(n, *brute_force(text)) for n, text in enumerate(values)]
     assert_same_rows(rows_of(scored, "id", *CLASSES), expected)
 
 
+def test_an_exported_network_scores_on_the_executors(spark, tmp_path):
+    export_network(TERMS, tmp_path)
+    rows = texts(spark, "Bueno, malo", "?", None, "año " * 510 + "x " * 510)
+    scored = rows_of(
+        scoring.score_text(rows, onnx_classifier(spark, str(tmp_path))), "id", *CLASSES
+    )
+    assert scored[0][1:] == pytest.approx((0.5, 0.1, 0.4))
+    assert scored[1][1:] == pytest.approx((1 / 3,) * 3) and scored[2][1:] == (None, None, None)
+    assert scored[3][2] == pytest.approx((1531 / 1533 + 1 / 3) / 2)
+
+
 def windowed_model(labels):
     """A made-up network that reads four tokens and is sure of whichever word is commonest."""
     tokenizer = Tokenizer(models.WordLevel({"bad": 0, "good": 1, "?": 2}, unk_token="?"))

@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
 from postlens import schema
+from postlens.learning import supervised
 from postlens.learning.topics import discover_topics
 from postlens.plans import train
 from postlens.queries import learning as queries
@@ -116,6 +118,26 @@ def test_one_training_post_without_words_is_enough(spark, layout):
     assert {row[3] for row in rows_of(train.distill_polarity(posts, sentiments, layout))} == {-0.5}
 
 
+def test_a_word_seen_once_among_very_many_still_counts(spark):
+    filler = " ".join(f"w{n}" for n in range(140_000))
+    rows = [(filler, "a"), (filler, "b"), ("unique", "a"), ("singular", "b")]
+    examples = frame(
+        spark, [(*row, "train") for row in rows], "text STRING, target STRING, split STRING"
+    )
+    model = supervised.fit(supervised.SENTIMENT, examples)
+    predicted = model.transform(examples.where("length(text) < 9"))
+    assert rows_of(predicted, "predicted", "text") == [("a", "unique"), ("b", "singular")]
+
+
+def test_the_rarest_of_very_many_words_still_bear_on_the_topic(spark):
+    commoner = " ".join(map("".join, product("abcdefghijklmnop", repeat=4)))
+    texts = [commoner, commoner, commoner, "unique", ""]
+    posts = stored_posts(spark, [{"id": n, "text": text} for n, text in enumerate(texts)])
+    found = discover_topics(posts.coalesce(1), topics=3, iterations=1, max_word_share=1)
+    *_, (_, with_rare_word), (_, without_words) = rows_of(found, "id", "probability")
+    assert with_rare_word != pytest.approx(without_words)
+
+
 def purity(pairs):
     """The share of posts that have their discovered topic's commonest true topic."""
     counts = Counter(pairs)
@@ -134,13 +156,17 @@ def test_discovered_topics_resemble_the_supplied_ones(spark, data_dir):
     assert purity(pairs) >= commonest_share([topic for _, topic in pairs]) + 0.35
 
 
-def test_planted_topics_are_found_across_languages(spark):
+@pytest.mark.parametrize("dialects", [1, 20])
+def test_planted_topics_are_found_across_languages(spark, dialects):
     rng = random.Random(0)
     words = {stem: [stem + end for end in "abcdefghij"] for stem in ("cloud", "wage", "esp", "eng")}
     planted = [(rng.choice(["cloud", "wage"]), rng.choice(["esp", "eng"])) for _ in range(400)]
     rows = [
-        {"lang": lang, "text": " ".join(rng.sample(words[topic], 3) + rng.sample(words[lang], 8))}
-        for topic, lang in planted
+        {
+            "lang": f"{lang}{n % dialects}",
+            "text": " ".join(rng.sample(words[topic], 3) + rng.sample(words[lang], 8)),
+        }
+        for n, (topic, lang) in enumerate(planted)
     ]
     rows += [{"text": None}, {"text": " "}]
     posts = stored_posts(spark, [{"id": n, **row} for n, row in enumerate(rows)])
