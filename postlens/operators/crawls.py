@@ -33,6 +33,7 @@ def detect_stalls(tails: DataFrame, repeats: int = STALL_REPEATS) -> DataFrame:
         Sequences.of(tails.distinct(), ["crawl_id"], ["page_no"])
         .scan(previous_id=last_before("last_id"), ordinal=sum_before(F.lit(1)))
         .transform(lambda rows: rows.withColumn("moved_at", moved_at))
+        .saved()
         .scan(last_moved_at=last_before("moved_at"))
     )
     repeated = ordinal - F.coalesce("moved_at", "last_moved_at")

@@ -84,6 +84,10 @@ class Sequences:
         """Filter the rows or add columns between two scans."""
         return replace(self, rows=change(self.rows))
 
+    def saved(self) -> "Sequences":
+        """The same rows from a checkpoint, so that the next scan doesn't repeat earlier ones."""
+        return replace(self, rows=cut_lineage(self.rows), placed=False)
+
     def scan(self, **scans: Scan) -> "Sequences":
         """Add one column for each scan."""
         block = [*self.keys, _BLOCK]

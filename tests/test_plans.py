@@ -42,6 +42,10 @@ def test_the_texts_of_a_top_list_are_fetched_without_a_shuffle(spark, data_dir,
     assert "text:string" in plan and "hashpartitioning" not in plan
 
 
+def test_the_second_scan_for_stalls_does_not_repeat_the_first(spark, data_dir):
+    assert len(re.findall(r"\bExchange", plan_of(collection.detect_stalls(spark, data_dir)))) == 3
+
+
 def test_crawl_yield_reads_no_texts(spark, data_dir):
     assert "text:string" not in plan_of(collection.crawl_yield(spark, data_dir))
 
