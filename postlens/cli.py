@@ -3,7 +3,7 @@
 import argparse
 import os
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,17 +11,18 @@ from postlens import classifiers, schema
 from postlens.operators import audits
 from postlens.operators.collection import BLOCKED_LANGUAGES, CollectionRules
 from postlens.operators.companies import company_names
-from postlens.plans import audience, collect, end_to_end, publish, score, train, upsert
+from postlens.plans import audience, collect, end_to_end, publish, repair, score, train, upsert
 from postlens.queries import available_queries
 from postlens.queries.inputs import Inputs
 from postlens.session import build_session
 from postlens.sources.jdbc import JdbcStore
+from postlens.sources.keyed import KeyedTable
 from postlens.sources.layout import Layout
 from postlens.sources.pages import read_search_pages
 from postlens.sources.raw_csv import split_records
 from postlens.sources.records import read_records
 from postlens.sources.serving import CatalogStore, ServingStore
-from postlens.streaming import bursts, pages, posts, runtime
+from postlens.streaming import bursts, pages, posts, runtime, serving
 
 # Read from the environment, so that the password appears in no process list.
 _JDBC_CREDENTIALS = {"user": "POSTLENS_JDBC_USER", "password": "POSTLENS_JDBC_PASSWORD"}
@@ -37,8 +38,7 @@ class Run:
     @property
     def layout(self) -> Layout:
         """The storage root."""
-        names = {field.name for field in fields(Layout)}
-        return Layout(**{key: value for key, value in vars(self.options).items() if key in names})
+        return Layout(self.options.root)
 
     @property
     def inputs(self) -> Inputs:
@@ -90,6 +90,14 @@ class Run:
 
 STREAMS: dict[str, Callable[[Run], runtime.StreamJob]] = {
     "collect": lambda run: pages.collect_posts(run.page_stream(), run.layout, run.rules),
+    "serve": lambda run: serving.serve_posts(
+        run.page_stream(),
+        run.inputs.assignments(),
+        run.layout,
+        run.store,
+        run.rules,
+        run.classifier,
+    ),
     "unique": lambda run: pages.unique_posts(run.page_stream(), run.layout, run.rules),
     "stalls": lambda run: pages.stall_alerts(run.page_stream(), run.layout, run.rules),
     "cursors": lambda run: pages.backfill_cursors(
@@ -107,18 +115,20 @@ STREAMS: dict[str, Callable[[Run], runtime.StreamJob]] = {
 
 # Groups of options: each maps a flag to the keyword arguments of ``add_argument``.
 Options = dict[str, dict]
-_FIXED_PER_ROOT = "how merged tables are divided, fixed for the root's life; default: %(default)s"
 
 ROOT: Options = {"--root": {"required": True, "help": "storage root that the job works in"}}
-PARTITIONS: Options = {
-    "--id-range-bits": {"type": int, "default": Layout.id_range_bits, "help": _FIXED_PER_ROOT},
-    "--hash-partitions": {"type": int, "default": Layout.hash_partitions, "help": _FIXED_PER_ROOT},
-}
 DATA: Options = {"--data": {"help": "archive: a folder of input tables named <table>.parquet"}}
 COMPANIES: Options = {"--companies": {"nargs": "+", "help": "default: all"}}
 TABLE: Options = {"--table": {"default": publish.SERVING_TABLE, "help": "default: %(default)s"}}
 PAGES: Options = {"--pages": {"required": True, "help": "folder of newly landed JSON pages"}}
 MODE: Options = {"--mode": {"choices": publish.MODES, "default": "overwrite"}}
+EXPORT: Options = {
+    "--export": {"choices": score.EXPORTS, "default": "file", "help": "default: %(default)s"}
+}
+COMPACTION: Options = {
+    "path": {"help": "folder of a table that is merged into"},
+    "--keep-snapshots": {"type": int, "default": 2, "help": "default: %(default)s"},
+}
 ROWS: Options = {"--rows": {"type": int, "default": score.TRIAL_ROWS}}
 IMPORTED: Options = {"--imported": {"action": "store_true", "help": "report from a stored copy"}}
 STREAM: Options = {
@@ -170,10 +180,17 @@ def _run(run: Run) -> DataFrame:
     return end_to_end.brand_sentiment(run.spark, run.layout, run.store, run.rules, run.classifier)
 
 
-@command("collect", ROOT | RULES)
+@command("flow", ROOT | COMPANIES | RULES | CLASSIFIER | STORE)
+def _flow(run: Run) -> DataFrame:
+    """Run collect, score, enrich, publish and dashboard, one after another."""
+    steps = run.layout, run.store, run.rules, run.classifier
+    return end_to_end.dashboard_from_pages(run.inputs.assignments(), *steps, run.options.companies)
+
+
+@command("collect", ROOT | COMPANIES | RULES)
 def _collect(run: Run) -> DataFrame:
     """Replace the raw datasets by the posts on the landed pages."""
-    return collect.collect_posts(run.spark, run.layout, run.rules)
+    return collect.collect_posts(run.spark, run.layout, run.rules, run.options.companies).posts
 
 
 @command("resume", ROOT | DATA | PAGES | RULES)
@@ -207,23 +224,47 @@ def _audit_files(run: Run) -> DataFrame:
     return audits.raw_file_audit(run.raw_fields())
 
 
-@command("upsert-posts", ROOT | PARTITIONS | PAGES | RULES)
+@command("locate", ROOT | DATA | COMPANIES)
+def _locate(run: Run) -> DataFrame:
+    """Find locations for raw posts without one in their authors' profiles."""
+    return repair.locate_collected_posts(run.inputs.assignments(), run.layout, run.datasets)
+
+
+@command("repair-parents", ROOT | DATA | COMPANIES)
+def _repair_parents(run: Run) -> DataFrame:
+    """Restore the parent ids that raw files hold as floating-point numbers."""
+    return repair.repair_parent_ids(run.inputs["posts"], run.layout, run.datasets)
+
+
+@command("compact", COMPACTION)
+def _compact(run: Run) -> DataFrame:
+    """Fold a merged table's changes into a snapshot, and list the folders that have expired."""
+    table = KeyedTable.find(run.spark, run.options.path)
+    if not table:
+        raise SystemExit(f"Nothing has been merged into {run.options.path}")
+    return run.spark.createDataFrame(
+        zip(table.compact(run.options.keep_snapshots)), "expired STRING"
+    )
+
+
+@command("upsert-posts", ROOT | PAGES | RULES)
 def _upsert_posts(run: Run) -> DataFrame:
     """Merge the posts on new pages into the post table."""
     landed = read_search_pages(run.spark, run.options.pages)
     return upsert.upsert_posts(landed, run.layout, run.rules)
 
 
-@command("upsert-users", ROOT | PARTITIONS | DATA)
+@command("upsert-users", ROOT | DATA)
 def _upsert_users(run: Run) -> DataFrame:
     """Merge the authors of the stored posts into the user table."""
     return upsert.upsert_users(run.inputs["posts"], run.layout)
 
 
-@command("score", ROOT | COMPANIES | CLASSIFIER)
+@command("score", ROOT | COMPANIES | CLASSIFIER | EXPORT)
 def _score(run: Run) -> DataFrame:
-    """Score the raw datasets and export one CSV file per company."""
-    return score.score_datasets(run.spark, run.layout, run.datasets, run.classifier)
+    """Score the raw datasets, store their sentiments, and export a CSV file or folder for each."""
+    export = run.options.export
+    return score.score_datasets(run.spark, run.layout, run.datasets, run.classifier, export)
 
 
 @command("trial", {"dataset": {}} | ROOT | CLASSIFIER | ROWS)
@@ -247,7 +288,13 @@ def _score_missing(run: Run) -> DataFrame:
 
 @command("enrich", ROOT | DATA | COMPANIES)
 def _enrich(run: Run) -> DataFrame:
-    """Join the stored posts to their locations and topics."""
+    """Join the raw datasets to their locations and topics."""
+    return publish.enrich_datasets(run.inputs.assignments(), run.layout, run.datasets)
+
+
+@command("enrich-stored", ROOT | DATA | COMPANIES)
+def _enrich_stored(run: Run) -> DataFrame:
+    """Join the archive's stored posts to their locations and topics."""
     stored, assigned = run.inputs["posts"], run.inputs.assignments()
     return publish.enrich_companies(stored, assigned, run.layout, run.options.companies)
 
@@ -299,7 +346,7 @@ def _train(run: Run) -> DataFrame:
     return train.predict_topics(current, inputs["post_topics"], inputs["topics"], run.layout)
 
 
-@command("stream", STREAM | ROOT | PARTITIONS | RULES | CLASSIFIER)
+@command("stream", STREAM | ROOT | RULES | CLASSIFIER | STORE)
 def _stream(run: Run) -> DataFrame:
     """Run a streaming job on what has arrived since its last run."""
     job = STREAMS[run.options.name](run)

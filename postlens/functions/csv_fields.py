@@ -11,6 +11,7 @@ DELIMITER = "*"
 
 # Possessive quantifiers keep the match iterative, so long fields can't overflow the stack.
 _FIELD_AND_DELIMITER = r'("[^"]*+(?:""[^"]*+)*+"|[^*]*+)\*'
+_OPEN_FIELD_AT_END = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^*]*+\*)*+"(?:[^"]++|"")*+\z'
 _TAG_LIST = r"^\['([^']*+(?:', '[^']*+)*+)'\]\z"
 
 
@@ -21,6 +22,12 @@ def split_record(record: Column) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, r"\*"))
 
 
+def ends_inside_quotes(line: Column, begins_inside: bool) -> Column:
+    """Whether a record goes on after this line. A quote opens a field only at the field's start."""
+    opened = F.concat(F.lit('"'), line) if begins_inside else line
+    return F.when(line.contains('"'), opened.rlike(_OPEN_FIELD_AT_END)).otherwise(begins_inside)
+
+
 def join_record(fields: Iterable[Column]) -> Column:
     """One record, without a line end, from string fields. Null gives an empty field."""
     return F.concat_ws(DELIMITER, *(F.coalesce(_quote(field), F.lit("")) for field in fields))

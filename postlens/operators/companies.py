@@ -6,9 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Each company has folders and files of its own, so jobs handle the list of names in memory.
-MAX_COMPANIES = 10_000
-
 
 def tag_company(rows: DataFrame, company: str) -> DataFrame:
     """Add the name of the company whose dataset the rows come from."""
@@ -27,8 +24,5 @@ def union_companies(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def company_names(rows: DataFrame) -> list[str]:
-    """The different companies that occur in ``rows``, sorted."""
-    found = rows.select("company").distinct().take(MAX_COMPANIES + 1)
-    if len(found) > MAX_COMPANIES:
-        raise ValueError(f"Over {MAX_COMPANIES:,} companies: run the job on parts of the list")
-    return sorted(row.company for row in found)
+    """The different companies that occur in ``rows``, sorted. Each has folders of its own."""
+    return sorted(row.company for row in rows.select("company").distinct().collect())

@@ -7,10 +7,9 @@ reuse the partitioning of deduplication. The others take stored rows, with repea
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.companies import filter_companies
 from postlens.operators.ranking import latest_rows, with_keys
 from postlens.operators.skew import HotKeys, join_dimension, many_to_many_join, salted_join
 from postlens.schema import POST_KEY
@@ -28,10 +27,14 @@ class Assignments:
 
     def of_companies(self, companies: Sequence[str] | None) -> "Assignments":
         """Only the assignments of those companies; no list means all."""
+        return self if companies is None else self.where(F.col("company").isin(*companies))
+
+    def where(self, condition: Column) -> "Assignments":
+        """Only the assignments of the posts whose company and id meet ``condition``."""
         return replace(
             self,
-            post_locations=filter_companies(self.post_locations, companies),
-            post_topics=filter_companies(self.post_topics, companies),
+            post_locations=self.post_locations.where(condition),
+            post_topics=self.post_topics.where(condition),
         )
 
 
@@ -74,8 +77,9 @@ def enrich_posts(posts: DataFrame, assigned: Assignments) -> DataFrame:
     # The two narrow tables meet first, so that the wide rows are shuffled only once.
     places = latest_rows(assigned.post_locations).drop("row_no")
     both = places.join(latest_rows(assigned.post_topics).drop("row_no"), [*POST_KEY], "full")
+    spread_by = ["row_no"] if "row_no" in posts.columns else POST_KEY
     return (
-        salted_join(posts, both, POST_KEY, "left", spread_by=["row_no"])
+        salted_join(posts, both, POST_KEY, "left", spread_by)
         .transform(attach_location, assigned.locations)
         .transform(attach_topic, assigned.topics)
         .select(*posts.columns, "location_id", "location_name", "id_tema_conversacion", "topic")
@@ -93,19 +97,13 @@ def attach_sentiment(posts: DataFrame, sentiments: DataFrame) -> DataFrame:
 
     The sentiment's ``row_no`` becomes ``output_row_no``.
     """
-    return pair_with_sentiments(posts, sentiments, "left", hot_posts(posts, sentiments))
-
-
-def hot_posts(posts: DataFrame, sentiments: DataFrame) -> tuple[HotKeys, HotKeys]:
-    """The posts that have very many stored rows, and those that have very many sentiments."""
-    return HotKeys.of(posts, POST_KEY), HotKeys.of(with_keys(sentiments, POST_KEY), POST_KEY)
+    return pair_with_sentiments(posts, sentiments, "left")
 
 
-def pair_with_sentiments(
-    posts: DataFrame, sentiments: DataFrame, how: str, hot: tuple[HotKeys, HotKeys]
-) -> DataFrame:
-    """``attach_sentiment`` for tables or streams whose hot keys are known, with ``id`` first."""
+def pair_with_sentiments(posts: DataFrame, sentiments: DataFrame, how: str) -> DataFrame:
+    """``attach_sentiment`` as a left or inner join. A post may be hot on either side."""
     partners = with_keys(sentiments, POST_KEY).withColumnRenamed("row_no", "output_row_no")
+    hot = HotKeys.of(posts, POST_KEY), HotKeys.of(partners, POST_KEY)
     pairs = many_to_many_join(posts, partners, how, hot, spread_by=("row_no", "output_row_no"))
     return pairs.select("id", *(name for name in pairs.columns if name != "id"))
 

@@ -21,6 +21,15 @@ def if_later(column: str) -> Replaces:
     return lambda stored, incoming: stored[column].isNull() | (stored[column] < incoming[column])
 
 
+def if_greater(*columns: str) -> Replaces:
+    """The row that is greater in the first of ``columns`` that differs wins. Null is least."""
+
+    def rank(row: Column) -> Column:
+        return F.struct(*(row[name].alias(name) for name in dict.fromkeys(columns)))
+
+    return lambda stored, incoming: rank(stored) < rank(incoming)
+
+
 def upsert(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], replaces: Replaces = always
 ) -> DataFrame:

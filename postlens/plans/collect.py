@@ -1,31 +1,45 @@
 """Jobs that fill and read the raw zone."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.times import search_expression
-from postlens.operators.backfill import append_posts, backfill_cursor
+from postlens.operators.backfill import backfill_cursor
 from postlens.operators.collection import CollectionRules, ingest_posts
 from postlens.operators.companies import company_names, filter_companies
 from postlens.schema import CREATED_AT
 from postlens.sources.layout import Layout
 from postlens.sources.pages import read_search_pages
 from postlens.sources.raw_csv import RawZone, decode_posts, format_records, malformed_records
-from postlens.sources.tables import CompanyTable, write_by_company
-from postlens.sources.workspace import cut_lineage
+from postlens.sources.tables import write_by_company
+from postlens.sources.workspace import scratch_tables, stored
 
 
-def collect_posts(spark: SparkSession, layout: Layout, rules: CollectionRules) -> DataFrame:
+class Collected(NamedTuple):
+    """Posts with their crawl, page and position, and every company with pages, even empty ones."""
+
+    posts: DataFrame
+    companies: list[str]
+
+
+def collect_posts(
+    spark: SparkSession,
+    layout: Layout,
+    rules: CollectionRules,
+    companies: Sequence[str] | None = None,
+) -> Collected:
     """Replace the raw dataset of each company that has landed pages by the posts on them.
 
-    Returns those posts with their crawl, page and position.
+    ``companies`` restricts the job to some of them. The pages are parsed once.
     """
-    pages = read_search_pages(spark, layout.landing)
-    posts = ingest_posts(pages, rules).drop("fetched_at")
-    RawZone(spark, layout.raw).replace(posts, company_names(pages))
-    return posts
+    with scratch_tables(spark) as save:
+        pages = save(filter_companies(read_search_pages(spark, layout.landing), companies))
+        collected = Collected(stored(ingest_posts(pages, rules), "collected"), company_names(pages))
+    RawZone(spark, layout.raw).replace(*collected)
+    return collected
 
 
 def load_raw_posts(spark: SparkSession, layout: Layout, companies: Sequence[str]) -> DataFrame:
@@ -49,31 +63,27 @@ def resume_collection(
 ) -> DataFrame:
     """Add the posts on newly landed pages to each listed company's raw dataset.
 
-    A dataset is rewritten, which also repairs its damaged values, only if it gains posts; its
-    malformed records move to the rejects. Returns each company's figures before and after, the
-    latter from the saved files, and its next search.
+    The saved history becomes itself plus one folder of new rows, named after the pages. So running
+    again, after a stop or not, adds nothing twice. Malformed records are listed in the rejects.
+    Returns each company's figures before and after, from the saved files, and its next search.
     """
-    spark, listed = pages.sparkSession, company_names(companies)
-    zone = RawZone(spark, layout.raw)
-    history = zone.read(listed).groupBy("company")
-    before = cut_lineage(
-        history.agg(F.count("*").alias("rows_before"), F.min(CREATED_AT).alias("oldest_before"))
-    )
-
-    new = filter_companies(ingest_posts(pages, rules), listed)
-    fields = zone.fields(company_names(new))
-    malformed = malformed_records(fields, ["company"])
-    CompanyTable(spark, layout.rejects("resume"), malformed.schema).append(malformed)
-    zone.replace(append_posts(decode_posts(fields, ["company"]), new))
-
-    saved = zone.read(listed).groupBy("company")
-    after = saved.agg(
+    listed, zone = company_names(companies), RawZone(pages.sparkSession, layout.raw)
+    [digest] = pages.agg(F.sum(F.xxhash64("crawl_id", "page_no").cast("decimal(38, 0)"))).first()
+    delivery = f"pages-{int(digest or 0) % 2**64:016x}"
+    zone.append(filter_companies(ingest_posts(pages, rules), listed), delivery)
+
+    fields = zone.fields(listed).withColumn("earlier", ~F.col("path").contains(f"/{delivery}/"))
+    write_by_company(malformed_records(fields, ["company"]), layout.rejects("resume"), listed)
+    saved = decode_posts(fields, ["company", "earlier"]).groupBy("company")
+    counts = saved.agg(
+        F.count_if("earlier").alias("rows_before"),
         F.count("*").alias("rows_after"),
         F.count_distinct("id").alias("distinct_ids"),
         F.count_distinct("in_reply_to").alias("distinct_parents"),
+        F.min(F.when(F.col("earlier"), F.col(CREATED_AT))).alias("oldest_before"),
         F.min(CREATED_AT).alias("oldest_after"),
     )
-    figures = companies.join(before, "company", "left").join(after, "company", "left").fillna(0)
+    figures = companies.join(counts, "company", "left").fillna(0)
     return figures.select(
         "company",
         "rows_before",

@@ -1,4 +1,6 @@
-"""The whole flow in one job: collect, score, publish, report."""
+"""Jobs that run the whole flow, from landed pages to a report."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,13 +8,12 @@ from pyspark.sql import functions as F
 from postlens.classifiers import Classifier
 from postlens.functions.text import has_text
 from postlens.operators import scoring
-from postlens.operators.collection import CollectionRules, ingest_posts, latest_sightings
-from postlens.plans.publish import write_serving_rows
+from postlens.operators.collection import CollectionRules, latest_sightings
+from postlens.operators.enrichment import Assignments
+from postlens.plans import collect, publish, score
 from postlens.reports.sentiment import sentiment_summary
 from postlens.schema import POST_KEY, POST_VALUES
 from postlens.sources.layout import Layout
-from postlens.sources.pages import read_search_pages
-from postlens.sources.raw_csv import RawZone
 from postlens.sources.serving import ServingStore
 from postlens.sources.tables import write_by_company
 from postlens.sources.workspace import scratch_tables
@@ -33,17 +34,38 @@ def brand_sentiment(
     ``brand_posts`` and the rejects. All are functions of the landed pages alone, so a run that
     follows a stop gives the same outputs. A post is scored once, however often it was fetched.
     """
+    collected = collect.collect_posts(spark, layout, rules).posts
     with scratch_tables(spark) as save:
-        collected = save(ingest_posts(read_search_pages(spark, layout.landing), rules))
-        RawZone(spark, layout.raw).replace(collected)
-
         posts = latest_sightings(collected.where(has_text("text"))).select(*POST_KEY, *POST_VALUES)
         scored = save(scoring.score_text(posts, classifier))
-        textless = collected.where(~has_text("text")).withColumn("error", F.lit(scoring.NO_TEXT))
+        entries = collected.where(~has_text("text")).select(*POST_KEY, "crawl_id", "page_no", "pos")
+        textless = entries.distinct().withColumn("error", F.lit(scoring.NO_TEXT))
         rejects = scoring.scoring_rejects(textless).union(scoring.scoring_rejects(scored))
         write_by_company(rejects, layout.rejects("brand_sentiments"))
 
         rated = scoring.sentiment_table(scored)
         write_by_company(rated.drop(*POST_VALUES), layout.table("brand_sentiments"))
-        serving = write_serving_rows(rated, store, table=BRAND_TABLE)
-    return write_by_company(sentiment_summary(serving).drop("share"), layout.table("brand_report"))
+        store.replace(BRAND_TABLE, rated)
+    summary = sentiment_summary(store.read(BRAND_TABLE)).drop("share")
+    return write_by_company(summary, layout.table("brand_report"))
+
+
+def dashboard_from_pages(
+    assigned: Assignments,
+    layout: Layout,
+    store: ServingStore,
+    rules: CollectionRules,
+    classifier: Classifier,
+    companies: Sequence[str] | None = None,
+) -> DataFrame:
+    """Collect, score, enrich and publish those companies' posts, and refresh the dashboard.
+
+    By default that is every company with landed pages. Each stage is a job of its own, which reads
+    what the earlier ones stored and replaces its own outputs, so any of them can be run again.
+    """
+    spark = assigned.locations.sparkSession
+    collected = collect.collect_posts(spark, layout, rules, companies).companies
+    score.score_datasets(spark, layout, collected, classifier, export=None)
+    publish.enrich_datasets(assigned, layout, collected)
+    publish.publish_posts(spark, layout, store, collected)
+    return publish.refresh_dashboard(layout, store, companies)

@@ -1,20 +1,24 @@
 """Jobs that lead from stored posts and sentiments to the SQL tables and the dashboard."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.classifiers import Classifier
+from postlens.functions.text import has_text
 from postlens.operators import audits, enrichment, scoring
 from postlens.operators.companies import filter_companies
 from postlens.operators.enrichment import Assignments
-from postlens.operators.ranking import latest_rows
+from postlens.operators.ranking import collapse_by_id, latest_rows
 from postlens.operators.relational import ServingModel, serving_model
+from postlens.plans.repair import resolved_locations
 from postlens.plans.score import sentiment_store
 from postlens.reports.dashboard import dashboard_subjects
 from postlens.schema import POST_KEY, PROCESSED_POSTS
 from postlens.sources.layout import Layout
+from postlens.sources.raw_csv import RawZone
 from postlens.sources.serving import ServingStore
 from postlens.sources.tables import CompanyTable, write_by_company
 from postlens.sources.workspace import scratch_tables
@@ -37,6 +41,19 @@ def enrich_companies(
     return processed_store(posts.sparkSession, layout).replace(enriched, companies)
 
 
+def enrich_datasets(assigned: Assignments, layout: Layout, companies: Sequence[str]) -> DataFrame:
+    """Replace those companies' processed posts by the freshest raw copy of each post with text.
+
+    Locations that ``repair.locate_collected_posts`` has resolved count as assigned.
+    """
+    spark = assigned.locations.sparkSession
+    places = assigned.post_locations.unionByName(resolved_locations(spark, layout).read(companies))
+    posts = collapse_by_id(RawZone(spark, layout.raw).read(companies).where(has_text("text")))
+    with scratch_tables(spark) as save:
+        posts = save(posts.withColumn("row_no", F.lit(0).cast("bigint")))
+        return enrich_companies(posts, replace(assigned, post_locations=places), layout, companies)
+
+
 def publish_posts(
     spark: SparkSession,
     layout: Layout,
@@ -67,12 +84,14 @@ def write_serving_rows(
         raise ValueError(f"The write mode must be one of {MODES}, not {mode!r}")
     if mode == "error" and store.exists(table):
         raise FileExistsError(f"The table {table} already exists")
-    audits.require_none(audits.key_violations(rows, POST_KEY, table))
-    if mode == "append" and store.exists(table):
-        published = filter_companies(store.read(table), companies)
-        store.append(table, enrichment.without_partner(rows, published))
-    else:
-        store.replace(table, rows, companies)
+    with scratch_tables(rows.sparkSession) as save:
+        rows = save(rows)
+        audits.require_none(audits.key_violations(rows, POST_KEY, table))
+        if mode == "append" and store.exists(table):
+            published = filter_companies(store.read(table), companies)
+            store.append(table, enrichment.without_partner(rows, published))
+        else:
+            store.replace(table, rows, companies)
     return store.read(table)
 
 

@@ -6,7 +6,7 @@ and rejects from there.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.classifiers import Classifier
@@ -14,17 +14,18 @@ from postlens.functions.text import has_text
 from postlens.operators import scoring
 from postlens.operators.companies import filter_companies, tag_company
 from postlens.operators.enrichment import without_partner
-from postlens.operators.ranking import latest_rows, next_row_no, renumber_from
+from postlens.operators.ranking import collapse_by_id, latest_rows, next_row_no, renumber_from
 from postlens.schema import POST_KEY, POST_VALUES, SENTIMENTS
 from postlens.sources import raw_csv
 from postlens.sources.filesystem import escape_name
-from postlens.sources.folders import replacing_folder
+from postlens.sources.folders import folder_label, replacing_folder
 from postlens.sources.layout import Layout
-from postlens.sources.single_file import export_company_files
+from postlens.sources.single_file import export_company_files, export_company_parts
 from postlens.sources.tables import CompanyTable, write_by_company
 from postlens.sources.workspace import cut_lineage, scratch_tables
 
 TRIAL_ROWS = 100
+EXPORTS = ("file", "parts")
 
 
 def sentiment_store(spark: SparkSession, layout: Layout) -> CompanyTable:
@@ -33,13 +34,21 @@ def sentiment_store(spark: SparkSession, layout: Layout) -> CompanyTable:
 
 
 def score_datasets(
-    spark: SparkSession, layout: Layout, companies: Sequence[str], classifier: Classifier
+    spark: SparkSession,
+    layout: Layout,
+    companies: Sequence[str],
+    classifier: Classifier,
+    export: str | None = "file",
 ) -> DataFrame:
-    """Score those raw datasets and export ``sentiments/<company>_sentiments.csv`` for each.
+    """Score those raw datasets, and store the sentiment of each post's freshest copy.
 
     Rows that fail go to the rejects and rows without an id are dropped. Each row is scored on its
-    own text, so repeated ids stay without multiplying. Returns the exported rows, typed.
+    own text, so repeated ids stay without multiplying. Returns those rows, and exports them as
+    ``export`` says: to the ``file`` ``sentiments/<company>_sentiments.csv``, as ``parts`` in the
+    folder ``sentiments/<company>``, which suits large datasets, or not at all.
     """
+    if export not in (*EXPORTS, None):
+        raise ValueError(f"The export must be one of {EXPORTS}, not {export!r}")
     posts = raw_csv.RawZone(spark, layout.raw).read(companies).select("id", "company", *POST_VALUES)
     # A row without an id is of interest only as a reject, which takes no classifier to find.
     wanted = posts.where(F.isnotnull("id") | ~has_text("text"))
@@ -47,32 +56,40 @@ def score_datasets(
         scoring.score_text(wanted, classifier), layout.table("scored_datasets"), companies
     )
     write_by_company(scoring.scoring_rejects(scored), layout.rejects("scored_datasets"), companies)
+    freshest = collapse_by_id(scored.where(has_text("text")))
+    verdicts = scoring.sentiment_table(freshest).withColumn("row_no", F.lit(0).cast("bigint"))
+    sentiment_store(spark, layout).replace(verdicts, companies)
+
     result = scoring.sentiment_table(scored)
     encoded = raw_csv.encode_posts(result)
-    export_company_files(encoded, layout.sentiments, companies, suffix="_sentiments.csv")
+    if export == "file":
+        export_company_files(encoded, layout.sentiments, companies, suffix="_sentiments.csv")
+    elif export == "parts":
+        export_company_parts(encoded, layout.sentiments, companies)
     return result
 
 
+def first_records(fields: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """The first ``count`` well-formed records in that order, with their ``place`` from 1."""
+    first = raw_csv.well_formed(fields).orderBy(*order).limit(count)
+    return first.withColumn("place", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
 def score_trial(
     spark: SparkSession,
     layout: Layout,
     dataset: str,
     classifier: Classifier,
     rows: int = TRIAL_ROWS,
-    archived_records: DataFrame | None = None,
 ) -> DataFrame:
     """Try a classifier on the first posts of ``raw/<dataset>``, into ``sentiments/<dataset>``.
 
-    They are read from the raw zone, or from ``archived_records`` if given. Rows that fail or lack
-    an id stay, without a sentiment; the failures are also written to the rejects.
+    ``record_no`` counts them through the dataset's files in name order. Rows that fail or lack an
+    id stay, without a sentiment; the failures are also written to the rejects.
     """
-    if archived_records is None:
-        fields, order = raw_csv.RawZone(spark, layout.raw).fields([dataset]), ["path", "record_no"]
-    else:
-        records = archived_records.where(F.col("path").startswith(f"raw/{dataset}/"))
-        fields, order = raw_csv.split_records(records), ["record_no"]
-    first = raw_csv.well_formed(fields).orderBy(*order).limit(rows)
-    posts = raw_csv.decode_posts(first, ["record_no"]).select("id", "record_no", *POST_VALUES)
+    fields = raw_csv.RawZone(spark, layout.raw).fields([dataset])
+    first = raw_csv.decode_posts(first_records(fields, ["path", "record_no"], rows), ["place"])
+    posts = first.select("id", F.col("place").alias("record_no"), *POST_VALUES)
     scored = cut_lineage(scoring.score_text(posts, classifier))
 
     rejects = scoring.scoring_rejects(tag_company(scored, dataset))
@@ -80,7 +97,8 @@ def score_trial(
     result = scoring.with_sentiment(scored).withColumns(
         {name: F.when(F.isnotnull("id"), F.col(name)) for name in ("Sentimiento", "Polaridad")}
     )
-    with replacing_folder(spark, f"{layout.sentiments}/{escape_name(dataset)}") as staged:
+    folder = f"{layout.sentiments}/{escape_name(folder_label(dataset))}"
+    with replacing_folder(spark, folder) as staged:
         raw_csv.csv_writer(raw_csv.encode_posts(result)).save(staged)
     return result
 

@@ -1,7 +1,6 @@
 """Jobs that keep one current row per post and per author."""
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,22 +8,24 @@ from pyspark.sql import functions as F
 from postlens.operators import authors, collection, merges
 from postlens.operators.collection import CollectionRules
 from postlens.schema import COMPANY_POSTS, POST_KEY, POST_VALUES, USERS
+from postlens.sources.keyed import KeyedTable
 from postlens.sources.layout import Layout
-from postlens.sources.tables import CompanyTable, KeyedTable
+from postlens.sources.tables import CompanyTable
+from postlens.sources.workspace import scratch_tables
 
-# Each stored row tells which merge last rewrote its partition, and what that did to the row.
+# Each stored row tells which merge last wrote it, and whether that inserted or updated it.
 _LINEAGE = "action STRING, merge_id STRING"
 
 
 def post_table(spark: SparkSession, layout: Layout) -> KeyedTable:
     """The table ``current_posts``."""
     schema = f"{COMPANY_POSTS}, {_LINEAGE}"
-    return KeyedTable(spark, layout.table("current_posts"), schema, layout.by_id_range())
+    return KeyedTable(spark, layout.table("current_posts"), schema, ["id", "company"])
 
 
 def user_table(spark: SparkSession, layout: Layout) -> KeyedTable:
     """The table ``users``."""
-    return KeyedTable(spark, layout.table("users"), f"{USERS}, {_LINEAGE}", layout.by_hash("id"))
+    return KeyedTable(spark, layout.table("users"), f"{USERS}, {_LINEAGE}", ["id"])
 
 
 def initial_load(table: KeyedTable, rows: DataFrame) -> None:
@@ -43,8 +44,7 @@ def upsert_posts(pages: DataFrame, layout: Layout, rules: CollectionRules) -> Da
     rejects = CompanyTable(spark, layout.rejects("current_posts"), nameless.schema)
     rejects.append(nameless.join(rejects.read(), ["crawl_id", "page_no", "pos"], "left_anti"))
     incoming = collection.latest_sightings(collected).select(*POST_KEY, *POST_VALUES)
-    ids = collected.where(F.isnotnull("id"))
-    return _merge(post_table(spark, layout), incoming, ids, POST_KEY, merges.always)
+    return _merge(post_table(spark, layout), incoming, merges.always)
 
 
 def upsert_users(posts: DataFrame, layout: Layout) -> DataFrame:
@@ -53,22 +53,15 @@ def upsert_users(posts: DataFrame, layout: Layout) -> DataFrame:
     Returns the whole table, with each ``action``.
     """
     table, incoming = user_table(posts.sparkSession, layout), authors.last_seen_users(posts)
-    return _merge(table, incoming, incoming, ["id"], merges.if_later("seen_at"))
+    return _merge(table, incoming, merges.if_later("seen_at"))
 
 
-def _merge(
-    table: KeyedTable,
-    incoming: DataFrame,
-    changed_keys: DataFrame,
-    keys: Sequence[str],
-    replaces: merges.Replaces,
-) -> DataFrame:
+def _merge(table: KeyedTable, incoming: DataFrame, replaces: merges.Replaces) -> DataFrame:
     merge_id = uuid.uuid4().hex
-
-    def combine(stored: DataFrame) -> DataFrame:
-        merged = merges.upsert(stored, incoming, keys, replaces)
-        return merged.withColumn("merge_id", F.lit(merge_id))
-
-    table.merge(changed_keys, combine)
+    with scratch_tables(incoming.sparkSession) as save:
+        incoming = save(incoming)
+        merged = merges.upsert(table.read(incoming), incoming, table.keys, replaces)
+        changed = merged.where(F.col("action") != merges.KEPT)
+        table.upsert(changed.withColumn("merge_id", F.lit(merge_id)))
     action = F.when(F.col("merge_id") == merge_id, F.col("action")).otherwise(merges.KEPT)
     return table.read().select(*incoming.columns, action.alias("action"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import backfill, collection, crawls, search
 from postlens.operators.enrichment import fetch_columns
-from postlens.plans import collect, upsert
+from postlens.plans import collect, repair, upsert
 from postlens.queries.inputs import RULES, Inputs, new_layout
 from postlens.schema import CREATED_AT, POST_KEY
 from postlens.sources.archive import restore_pages, restore_raw_files
@@ -24,7 +24,15 @@ def collect_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filtered, cleaned posts of the landed pages, which also become the raw datasets."""
     layout = new_layout(spark)
     restore_pages(Inputs(spark, data_dir)["search_pages"], layout.landing)
-    return collect.collect_posts(spark, layout, RULES)
+    return collect.collect_posts(spark, layout, RULES).posts.drop("fetched_at")
+
+
+def locate_collected_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each collected post's location: the assigned one, or else that in its author's profile."""
+    inputs, layout = Inputs(spark, data_dir), new_layout(spark)
+    restore_pages(inputs["search_pages"], layout.landing)
+    companies = collect.collect_posts(spark, layout, RULES).companies
+    return repair.locate_collected_posts(inputs.assignments(), layout, companies)
 
 
 def resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:

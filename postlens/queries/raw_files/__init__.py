@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import audits, ranking
 from postlens.operators.companies import company_names
-from postlens.plans import collect
+from postlens.plans import collect, repair
 from postlens.queries.inputs import Inputs, new_layout
 from postlens.sources import raw_csv
 from postlens.sources.archive import restore_raw_files
@@ -22,6 +22,13 @@ def collapse_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.collapse_by_id(read_raw_csv(spark, data_dir))
 
 
+def repair_parent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw posts, with the parent ids restored that restarts saved as floating-point numbers."""
+    inputs, layout = Inputs(spark, data_dir), new_layout(spark)
+    restore_raw_files(inputs["csv_records"], layout.raw)
+    return repair.repair_parent_ids(inputs["posts"], layout, company_names(inputs["companies"]))
+
+
 def export_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of each stored row, after writing them all as raw files."""
     return collect.export_raw_posts(Inputs(spark, data_dir)["posts"], new_layout(spark))

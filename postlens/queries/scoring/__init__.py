@@ -8,7 +8,8 @@ from postlens.operators.companies import company_names
 from postlens.plans import score
 from postlens.queries.inputs import Inputs, new_layout
 from postlens.schema import CLASSES, CREATED_AT, POST_KEY
-from postlens.sources.archive import restore_raw_files
+from postlens.sources.archive import restore_in_order, restore_raw_files
+from postlens.sources.raw_csv import split_records
 
 TRIAL_DATASET = "quibrex"
 
@@ -24,10 +25,14 @@ def score_posts_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_posts_sample(
     spark: SparkSession, data_dir: str, dataset: str = TRIAL_DATASET
 ) -> DataFrame:
-    """A trial run on the first 100 posts of one raw dataset, failures included."""
+    """A trial run on the first 100 posts of one raw dataset, under their numbers in the archive."""
     inputs, layout = Inputs(spark, data_dir), new_layout(spark)
-    records = inputs["csv_records"]
-    return score.score_trial(spark, layout, dataset, inputs.classifier(), archived_records=records)
+    records = inputs["csv_records"].where(F.col("path").startswith(f"raw/{dataset}/"))
+    restore_in_order(records, layout.raw, dataset)
+    trial = score.score_trial(spark, layout, dataset, inputs.classifier())
+    archived = score.first_records(split_records(records), ["record_no"], score.TRIAL_ROWS)
+    numbered = trial.withColumnRenamed("record_no", "place")
+    return numbered.join(archived.select("place", "record_no"), "place").select(*trial.columns)
 
 
 def score_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,14 @@ def brand_sentiment_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.brand_sentiment(spark, layout, store, RULES, inputs.classifier())
 
 
+def dashboard_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's four subjects, all the way from the landed pages."""
+    inputs, layout = Inputs(spark, data_dir), new_layout(spark)
+    restore_pages(inputs["search_pages"], layout.landing)
+    store, classifier = CatalogStore(spark, layout.serving), inputs.classifier()
+    return end_to_end.dashboard_from_pages(inputs.assignments(), layout, store, RULES, classifier)
+
+
 def enrich_company_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row with its location and topic."""
     inputs = Inputs(spark, data_dir)

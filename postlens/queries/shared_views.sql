@@ -184,6 +184,38 @@ text_sentiments AS (
     FROM text_scores
 ),
 
+-- From landed pages, by way of the raw files, to the serving table.
+saved_posts AS (
+    SELECT company, id, * EXCLUDE (company, id, crawl_id, page_no, fetched_at, pos) REPLACE (
+        nullif(username, '') AS username,
+        nullif(text, '') AS text,
+        nullif(lang, 'N/A') AS lang,
+        nullif(location, 'N/A') AS location,
+        nullif([tag FOR tag IN hashtags IF tag IS NOT NULL], []) AS hashtags,
+        nullif(quote, '') AS quote
+    )
+    FROM collected
+    WHERE id IS NOT NULL
+),
+ranked_copies AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY company, id
+        ORDER BY view_count DESC, user_id DESC, username DESC, created_at_datetime DESC, text DESC,
+                 lang DESC, reply_count DESC, retweet_count DESC, favorite_count DESC,
+                 location DESC, hashtags DESC, in_reply_to DESC, quote DESC, quote_count DESC
+    ) AS staleness
+    FROM saved_posts
+),
+served_pages AS (
+    SELECT p.* EXCLUDE (staleness), location_id, location_name, id_tema_conversacion, topic,
+           Sentimiento, Polaridad
+    FROM ranked_copies AS p
+    JOIN text_sentiments USING (text)
+    LEFT JOIN current_locations USING (company, id)
+    LEFT JOIN current_topics USING (company, id)
+    QUALIFY staleness = min(staleness) OVER (PARTITION BY company, id)
+),
+
 -- Conversations.
 threads AS (
     SELECT company, id, id AS root_id, 0 AS depth,

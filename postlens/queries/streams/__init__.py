@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.operators.enrichment import hot_posts
 from postlens.queries.inputs import RULES, Inputs, new_layout
-from postlens.streaming import bursts, pages, posts
+from postlens.sources.serving import CatalogStore
+from postlens.streaming import bursts, pages, posts, serving
 from postlens.streaming.replay import Replay
 
 
@@ -15,6 +15,15 @@ def stream_collect_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.through(pages.collect_posts(landed, replay.layout, RULES))
 
 
+def stream_serving_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SQL serving table, kept current as the pages land."""
+    inputs, replay = Inputs(spark, data_dir), Replay(spark, new_layout(spark))
+    landed, store = replay.pages(inputs["search_pages"]), CatalogStore(spark, replay.layout.serving)
+    assigned, classifier = inputs.assignments(), inputs.classifier()
+    job = serving.serve_posts(landed, assigned, replay.layout, store, RULES, classifier)
+    return replay.through(job)
+
+
 def stream_unique_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collected post once, from the batch in which it first appeared."""
     inputs, replay = Inputs(spark, data_dir), Replay(spark, new_layout(spark))
@@ -57,8 +66,7 @@ def stream_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, replay = Inputs(spark, data_dir), Replay(spark, new_layout(spark))
     stored = replay.rows("posts", inputs["posts"])
     responses = replay.rows("model_outputs", inputs["model_outputs"])
-    hot = hot_posts(inputs["posts"], inputs.sentiments())
-    return replay.through(posts.match_scores(stored, responses, replay.layout, hot))
+    return replay.through(posts.match_scores(stored, responses, replay.layout))
 
 
 def stream_author_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

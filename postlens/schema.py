@@ -38,10 +38,8 @@ COMPANY_POSTS = f"company STRING, {POST}"
 
 # ``row_no`` is the arrival order within one table; of a post's rows, the last one counts.
 STORED_POSTS = f"row_no BIGINT, {COMPANY_POSTS}"
-PROCESSED_POSTS = (
-    f"{STORED_POSTS}, location_id BIGINT, location_name STRING, "
-    "id_tema_conversacion BIGINT, topic STRING"
-)
+_ASSIGNED = "location_id BIGINT, location_name STRING, id_tema_conversacion BIGINT, topic STRING"
+PROCESSED_POSTS = f"{STORED_POSTS}, {_ASSIGNED}"
 ENRICHED_POSTS = ", ".join(
     [
         "company STRING, id BIGINT, row_no BIGINT",
@@ -52,6 +50,13 @@ ENRICHED_POSTS = ", ".join(
 
 _ABOUT_POST = "row_no BIGINT, company STRING, id BIGINT"
 SENTIMENT = "Sentimiento STRING, Polaridad DOUBLE"
+SERVING_POSTS = ", ".join(
+    [
+        "company STRING, id BIGINT",
+        *(f"{name} {POST_TYPES[name]}" for name in POST_VALUES),
+        f"{_ASSIGNED}, {SENTIMENT}",
+    ]
+)
 SENTIMENTS = f"{_ABOUT_POST}, {SENTIMENT}"
 MODEL_OUTPUTS = f"{_ABOUT_POST}, raw ARRAY<ARRAY<STRUCT<label STRING, score DOUBLE>>>"
 POST_LOCATIONS = f"{_ABOUT_POST}, location_id BIGINT"

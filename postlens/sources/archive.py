@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import schema
-from postlens.functions.text import empty_to_null, or_missing
-from postlens.sources.folders import Folders
+from postlens.functions.text import or_missing
+from postlens.sources.filesystem import escape_name
+from postlens.sources.folders import Folders, folder_label, replacing_folder, with_folder_labels
 from postlens.sources.pages import page_writer
 
 SCHEMAS = {
@@ -54,7 +55,14 @@ def restore_raw_files(records: DataFrame, raw: str) -> None:
     Each file becomes a folder of parts, so that a very large one isn't written by one task.
     """
     segments = F.split("path", "/", 3)
-    dataset = or_missing(empty_to_null(F.get(segments, 1)))
-    lines = records.select(dataset.alias("dataset"), F.get(segments, 2).alias("file"), "record")
+    dataset = or_missing(F.get(segments, 1))
+    lines = records.select(dataset.alias("company"), F.get(segments, 2).alias("file"), "record")
     with Folders(records.sparkSession, raw).replacing([]) as staged:
-        lines.write.partitionBy("dataset", "file").text(staged)
+        with_folder_labels(lines).write.partitionBy("company", "file").text(staged)
+
+
+def restore_in_order(records: DataFrame, raw: str, dataset: str) -> None:
+    """Make archived CSV records one raw dataset, whose files hold them by ``record_no``."""
+    path = f"{raw}/{escape_name(folder_label(dataset))}"
+    with replacing_folder(records.sparkSession, path) as staged:
+        records.orderBy("record_no").select("record").write.text(staged)

@@ -7,16 +7,38 @@ its name. Old folders end up in ``_replaced`` and are never deleted: expire them
 rule. A directory has one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.sources.filesystem import FileSystem, escape_name
 
+# Spark reads an empty partition value as null, and skips folders that begin with "_" or ".". Such
+# company names, and those that begin with the mark itself, get a mark in front in folder names.
+_MARK = "~"
+_NEEDS_MARK = r"^(?=[_.~]|(?![\s\S]))"
+
+
+def folder_label(company: str) -> str:
+    """What stands for a company in folder names."""
+    return re.sub(_NEEDS_MARK, _MARK, company)
+
+
+def with_folder_labels(rows: DataFrame, name: str = "company") -> DataFrame:
+    """Put each company's ``folder_label`` in the column ``name``, to divide the rows by."""
+    return rows.withColumn(name, F.regexp_replace("company", _NEEDS_MARK, _MARK))
+
+
+def company_of(label: Column | str) -> Column:
+    """The company that a ``folder_label`` stands for."""
+    return F.regexp_replace(label, f"^{_MARK}", "")
+
 
 class Folders:
     """A directory with one folder, ``<prefix><value>``, for each value of some column."""

@@ -7,7 +7,7 @@ from contextlib import closing, contextmanager
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.schema import POST_TYPES
+from postlens.schema import POST_KEY, POST_TYPES
 from postlens.sources.serving import checked_name
 
 
@@ -59,7 +59,7 @@ class JdbcStore:
 
     def replace(self, table: str, rows: DataFrame, companies: Sequence[str] | None = None) -> None:
         """Replace the rows of ``companies``, by default all rows, in one transaction."""
-        with self._loading(table, rows) as connection:
+        with self._loading(table, rows) as (connection, _):
             if companies is None:
                 _execute(connection, f"DELETE FROM {table}")
             else:
@@ -71,9 +71,18 @@ class JdbcStore:
         """Add rows in one transaction."""
         self.replace(table, rows, companies=[])
 
+    def merge(self, table: str, rows: DataFrame) -> None:
+        """Insert posts, or replace those with their company and id, in one transaction."""
+        with self._loading(table, rows) as (connection, staging):
+            same = " AND ".join(
+                f"{staging}.{key} = {table}.{key}" for key in self._quoted(POST_KEY)
+            )
+            superseded = f"EXISTS (SELECT 1 FROM {staging} WHERE {same})"
+            _execute(connection, f"DELETE FROM {table} WHERE {superseded}")
+
     @contextmanager
     def _loading(self, table: str, rows: DataFrame) -> Iterator:
-        """A transaction that ends by inserting ``rows``.
+        """A transaction that ends by inserting ``rows``, and the table that holds them until then.
 
         Tasks commit one by one, so they fill a staging table that readers of ``table`` never see.
         """
@@ -90,7 +99,7 @@ class JdbcStore:
             if staged != rows.count():
                 raise RuntimeError(f"Loading {table} repeated rows; the table was left as it is")
             with self._connect() as connection:
-                yield connection
+                yield connection, staging
                 insert = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
                 _execute(connection, insert)
         finally:

@@ -1,11 +1,12 @@
 """The raw zone's CSV: ``*`` between fields, doubled quotes, ``N/A`` for some missing values.
 
-Reading takes two steps. Files or whole records first become *fields*: the 15 post columns as
+Reading takes two steps. Whole records first become *fields*: the 15 post columns as
 strings, with ``path``, ``record_no``, ``record`` and the flags ``is_header``, ``malformed`` and
 ``multi_line``. Audits work on those. ``decode_posts`` then types the well-formed ones.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +14,12 @@ from pyspark.sql import functions as F
 from postlens.functions import csv_fields
 from postlens.functions.text import empty_to_null, or_missing
 from postlens.functions.times import format_timestamp, parse_timestamp
-from postlens.operators.companies import union_companies
-from postlens.schema import CREATED_AT, MISSING, POST_COLUMNS
-from postlens.sources.folders import Folders
+from postlens.schema import CREATED_AT, CSV_RECORDS, MISSING, POST_COLUMNS
+from postlens.sources.filesystem import escape_name
+from postlens.sources.folders import Folders, company_of, folder_label, with_folder_labels
 from postlens.sources.records import read_records
 from postlens.sources.tables import empty_table
 
-# Spark's CSV reader gives each multi-line file to one task. A dataset with a file above this size
-# goes through ``read_records`` instead, which shuffles but uses all tasks.
-MAX_FILE_BYTES = 2**30
-
 _DIALECT = {
     "sep": csv_fields.DELIMITER,
     "escape": '"',
@@ -33,13 +30,10 @@ _READING = {
     "multiLine": "true",
     # Left to guess, the parser takes a file's first line break for its line end, even a quoted one.
     "lineSep": "\n",
-    # With column pruning the parser wouldn't notice a wrong number of fields.
-    "columnPruning": "false",
     # The default is U+0000, which would then vanish from quoted fields.
     "charToEscapeQuoteEscaping": '"',
     "recursiveFileLookup": "true",
 }
-_SCANNED = ", ".join(f"{name} STRING" for name in (*POST_COLUMNS, "record"))
 
 _IDS = ("user_id", "id", "in_reply_to")
 _COUNTERS = ("reply_count", "retweet_count", "favorite_count", "view_count", "quote_count")
@@ -64,7 +58,7 @@ def split_records(records: DataFrame) -> DataFrame:
         "path",
         "record",
         *(empty_to_null(F.get(fields, at)).alias(name) for at, name in enumerate(POST_COLUMNS)),
-        _is_header(F.get(fields, 0)).alias("is_header"),
+        F.get(fields, 0).eqNullSafe(POST_COLUMNS[0]).alias("is_header"),
         (F.size(fields) != len(POST_COLUMNS)).alias("malformed"),
         csv_fields.has_line_break(F.col("record")).alias("multi_line"),
     )
@@ -109,6 +103,15 @@ def encode_posts(posts: DataFrame) -> DataFrame:
     )
 
 
+def as_saved(posts: DataFrame) -> DataFrame:
+    """``company`` and the post columns with the values that reading their raw files would give."""
+    fields = encode_posts(posts).select(
+        "company", *(empty_to_null(n).alias(n) for n in POST_COLUMNS)
+    )
+    flags = {"is_header": F.lit(False), "malformed": F.lit(False)}
+    return decode_posts(fields.withColumns(flags), keep=["company"])
+
+
 def format_records(posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each post's ``record`` exactly as it stands in a file, after the columns in ``keep``."""
     record = csv_fields.join_record(F.col(name) for name in POST_COLUMNS)
@@ -120,24 +123,16 @@ class RawZone:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
+        self._path = path
         self._folders = Folders(spark, path)
 
     def fields(self, companies: Sequence[str]) -> DataFrame:
-        """The fields of those datasets, with a ``company`` column. A missing dataset is empty.
-
-        ``record_no`` rises within each file, and ``record`` is filled at least where malformed.
-        """
-        stored = self._folders.current([*companies, *(f"{name}.csv" for name in companies)])
-        scanned, split = {}, {}
-        for name in companies:
-            path = stored.get(name) or stored.get(f"{name}.csv")
-            if path and self._has_oversized_file(path):
-                split[name] = split_records(read_records(self._spark, path))
-            elif path:
-                scanned[name] = _scan(self._spark, path)
-        scanned = scanned or {"": empty_table(self._spark, f"{_SCANNED}, path STRING")}
-        fields = _as_fields(union_companies(scanned))
-        return fields.unionByName(union_companies(split)) if split else fields
+        """The fields of those datasets, from one scan, with ``company``. A missing one is empty."""
+        paths = list(self._datasets([folder_label(name) for name in companies]).values())
+        records = read_records(self._spark, paths) if paths else empty_table(
+            self._spark, CSV_RECORDS
+        )
+        return split_records(records).withColumn("company", self._company_of_path())
 
     def read(self, companies: Sequence[str]) -> DataFrame:
         """``company`` and the 15 typed columns of those datasets' well-formed records."""
@@ -148,36 +143,49 @@ class RawZone:
 
         ``posts`` may be read from this zone: the old files stay until the new ones are complete.
         """
-        encoded = encode_posts(posts.select("company", *POST_COLUMNS))
-        with self._folders.replacing(companies) as staged:
-            csv_writer(encoded).partitionBy("company").save(staged)
-
-    def _has_oversized_file(self, path: str) -> bool:
-        if self._folders.files.size(path) <= MAX_FILE_BYTES:
-            return False
-        listing = self._spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-        return not listing.where(F.col("length") > MAX_FILE_BYTES).isEmpty()
-
+        with self._folders.replacing([folder_label(name) for name in companies]) as staged:
+            _write_by_company(posts, staged)
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    reader = spark.read.options(**_DIALECT, **_READING, columnNameOfCorruptRecord="record")
-    scan = reader.csv(path, schema=_SCANNED, mode="PERMISSIVE")
-    return scan.withColumn("path", F.col("_metadata.file_path"))
+    def append(self, posts: DataFrame, delivery: str) -> None:
+        """Add ``posts`` to their companies' datasets, each in a folder named ``delivery``.
 
-
-def _as_fields(scanned: DataFrame) -> DataFrame:
-    return scanned.withColumns(
-        {
-            **{name: empty_to_null(name) for name in POST_COLUMNS},
-            # In a file with Windows line ends, the last field ends in a carriage return.
-            POST_COLUMNS[-1]: empty_to_null(F.rtrim(POST_COLUMNS[-1], F.lit("\r"))),
-            "record_no": F.monotonically_increasing_id(),
-            "is_header": _is_header(F.col("user_id")),
-            "malformed": F.isnotnull("record"),
-            "multi_line": csv_fields.has_line_break(F.concat_ws("", "record", *POST_COLUMNS)),
-        }
-    )
-
-
-def _is_header(first_field: Column) -> Column:
-    return first_field.eqNullSafe(POST_COLUMNS[0])
+        A dataset that has such a folder is skipped, so a stopped delivery can be made again.
+        """
+        files = self._folders.files
+        with files.staging(self._path) as staged:
+            _write_by_company(posts, staged)
+            incoming = {unquote(name.partition("=")[2]): name for name in files.children(staged)}
+            for label, folder in self._as_folders(list(incoming)).items():
+                if not files.exists(f"{folder}/{delivery}"):
+                    files.rename(f"{staged}/{incoming[label]}", f"{folder}/{delivery}")
+
+    def _datasets(self, labels: Sequence[str]) -> dict[str, str]:
+        stored = self._folders.current([*labels, *(f"{label}.csv" for label in labels)])
+        found = {label: stored.get(label) or stored.get(f"{label}.csv") for label in labels}
+        return {label: path for label, path in found.items() if path}
+
+    def _as_folders(self, labels: Sequence[str]) -> dict[str, str]:
+        """Give each dataset a folder, which starts with the records of its single file, if any."""
+        lacking = list(set(labels) - set(self._folders.current(labels)))
+        with self._folders.replacing([]) as staged:
+            for label in lacking:
+                self._folders.files.make_folder(f"{staged}/{escape_name(label)}")
+            for label, file in self._datasets(lacking).items():
+                records = read_records(self._spark, file).orderBy("record_no").select("record")
+                records.write.text(f"{staged}/{escape_name(label)}/0")
+        return self._folders.current(labels)
+
+    def _company_of_path(self) -> Column:
+        """A path is a URI, so names that are escaped on disk are escaped twice in it."""
+
+        def decoded(name: Column) -> Column:
+            return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+        depth = len([part for part in self._folders.files.qualified(self._path).split("/") if part])
+        folder_or_file = rf"^(?:[^/]+/+){{{depth}}}(?:_outgoing/)?([^/]+(?=/)|[^/]+(?=\.csv\z))"
+        return company_of(decoded(decoded(F.regexp_extract("path", folder_or_file, 1))))
+
+
+def _write_by_company(posts: DataFrame, path: str) -> None:
+    encoded = with_folder_labels(encode_posts(posts.select("company", *POST_COLUMNS)))
+    csv_writer(encoded).partitionBy("company").save(path)

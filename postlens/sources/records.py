@@ -1,37 +1,113 @@
 """Cutting CSV files into records on many tasks, however large each file is.
 
 Spark's CSV reader gives a file to a single task once fields may hold line breaks, because no task
-can tell whether its split begins inside quotes. But a line break ends a record exactly when an even
-number of quotes precedes it in the file, and a running count can be computed in parallel.
+can tell whether its split begins inside quotes. Here each task follows both possibilities through
+its lines. One summary row per split then settles which is true. Only the lines of records that have
+several are shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators.sequences import Sequences, sum_before
+from postlens.functions.csv_fields import ends_inside_quotes
+from postlens.operators.skew import join_dimension
+from postlens.sources.workspace import stored
+
+# Whether a line begins and ends inside quotes, and how many records of its split end before it.
+_READING = "STRUCT<continues: BOOLEAN, open: BOOLEAN, earlier: BIGINT>"
+
 
+def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Each ``record`` of the files at ``paths``, with its ``path`` and ``record_no`` in that file.
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` of the files at ``path``, with its ``path`` and its ``record_no`` from 1."""
-    text = F.col("value")
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        text,
-        F.regexp_count(text, F.lit('"')).alias("quotes"),
+    Records are numbered from 1, whatever the split size. Empty ones count but aren't returned.
+    """
+    text, split = F.col("value"), F.struct("_metadata.file_path", "_metadata.file_block_start")
+    follow = F.arrow_udf(_follow_quotes, f"line BIGINT, outside {_READING}, inside {_READING}")
+    endings = (ends_inside_quotes(text, begins_inside) for begins_inside in (False, True))
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    lines = lines.select(
+        split.alias("split"), text, follow(F.xxhash64(split), *endings).alias("if")
     )
-    ends_record = (F.col("quotes_before") + F.col("quotes")) % 2 == 0
-    numbered = (
-        Sequences.of(lines, ["path"], ["split", "line"])
-        .scan(quotes_before=sum_before(F.col("quotes")))
-        .scan(records_before=sum_before(ends_record.cast("int")))
+    lines = stored(lines.select("split", text, "if.*"), "lines")
+
+    settled = join_dimension(
+        lines, stored(_settle_splits(lines), "splits"), "split", "inner", ["line"]
     )
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line", text)))["value"]
-    # In a file with Windows line ends, each record ends in a carriage return.
-    record = F.rtrim(F.array_join(in_order, "\n"), F.lit("\r"))
-    return (
-        numbered.rows.groupBy((F.col("records_before") + 1).alias("record_no"), "path")
-        .agg(record.alias("record"))
-        .where(F.col("record") != "")
+    reading = F.when(F.col("begins_inside"), F.col("inside")).otherwise(F.col("outside"))
+    numbered = settled.select(
+        (F.col("records_before") + reading.earlier + 1).alias("record_no"),
+        F.col("split.file_path").alias("path"),
+        F.struct("split.file_block_start", "line", text).alias("part"),
+        (reading.continues | reading.open).alias("partial"),
     )
+    whole = numbered.where("NOT partial").select("record_no", "path", "part.value")
+    joined = F.array_join(F.sort_array(F.collect_list("part")).value, "\n")
+    records = whole.union(numbered.where("partial").groupBy("record_no", "path").agg(joined))
+    # In a file with Windows line ends, each record ends in a carriage return.
+    record = F.rtrim(text, F.lit("\r")).alias("record")
+    return records.select("record_no", "path", record).where(F.col("record") != "")
+
+
+def _settle_splits(lines: DataFrame) -> DataFrame:
+    """For each ``split``: whether it ``begins_inside`` quotes, and the ``records_before`` it."""
+
+    def outcome(reading: str) -> Column:
+        left_open = F.max_by(F.col(reading).open, "line")
+        records = F.max(F.col(reading).earlier) + (~left_open).cast("int")
+        return F.struct(left_open.alias("open"), records.alias("records")).alias(reading)
+
+    def state(inside: Column, records: Column) -> Column:
+        return F.struct(
+            inside.alias("begins_inside"), records.cast("bigint").alias("records_before")
+        )
+
+    def carry(states: Column, split: Column) -> Column:
+        before = F.element_at(states, -1)
+        after = F.when(before.begins_inside, split.inside).otherwise(split.outside)
+        return F.array_append(states, state(after.open, before.records_before + after.records))
+
+    splits = lines.groupBy("split").agg(outcome("outside"), outcome("inside"))
+    in_order = F.sort_array(F.collect_list(F.struct(*splits.columns))).alias("splits")
+    states = F.aggregate("splits", F.array(state(F.lit(False), F.lit(0))), carry)
+    files = splits.groupBy("split.file_path").agg(in_order).withColumn("states", states)
+    pairs = files.select(F.inline(F.arrays_zip("splits", "states")))
+    return pairs.where(F.isnotnull("splits")).select("splits.split", "states.*")
+
+
+def _follow_quotes(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Number each split's lines and read them both ways. A scan delivers them in order."""
+    current = None
+    for batch in batches:
+        splits, opens, stays = (column.to_numpy(zero_copy_only=False) for column in batch)
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(splits)) + 1, len(splits)]):
+            if splits[start] != current:
+                current, lines, readers = splits[start], 0, (_Reader(False), _Reader(True))
+            readings = [reader.read(opens[start:stop], stays[start:stop]) for reader in readers]
+            numbers = lines + np.arange(stop - start)
+            lines += stop - start
+            yield pa.StructArray.from_arrays([numbers, *readings], ["line", "outside", "inside"])
+
+
+class _Reader:
+    """One possibility for a split: whether a quote is open, and how many records have ended."""
+
+    def __init__(self, inside: bool):
+        self.inside, self.records = inside, 0
+
+    def read(self, opens: np.ndarray, stays: np.ndarray) -> pa.StructArray:
+        """Go on through lines, given how each would end if it began outside or inside quotes."""
+        # A line either ends the same way in both cases, or keeps the state, or flips it.
+        opens, stays = np.append(self.inside, opens), np.append(self.inside, stays)
+        flipped = np.logical_xor.accumulate(opens & ~stays)
+        certain = np.maximum.accumulate(np.arange(len(opens)) * (opens == stays))
+        inside = opens[certain] ^ flipped[certain] ^ flipped
+        ended = self.records + np.append(0, np.cumsum(~inside[1:]))
+        self.inside, self.records = inside[-1], ended[-1]
+        fields = {"continues": inside[:-1], "open": inside[1:], "earlier": ended[:-1]}
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postlens.operators.companies import filter_companies
 from postlens.sources.filesystem import FileSystem
-from postlens.sources.folders import Folders
+from postlens.sources.folders import Folders, company_of, replacing_folder
+from postlens.sources.keyed import KeyedTable
 from postlens.sources.tables import CompanyTable, write_by_company, write_table
 
 
@@ -29,6 +31,9 @@ class ServingStore(Protocol):
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table that has a ``company`` column."""
 
+    def merge(self, table: str, rows: DataFrame) -> None:
+        """Insert posts, or replace those with their company and id. Others aren't rewritten."""
+
 
 def checked_name(name: str) -> str:
     """A table or database name that is safe to put into SQL unquoted."""
@@ -41,6 +46,7 @@ class CatalogStore:
     """A database of external Parquet tables under ``path``, divided by company if they have one.
 
     The files are the truth: a session whose catalog lacks a table registers it on first use.
+    A table that is merged into is a ``KeyedTable``, and a view in the catalog.
     Without a ``database`` name, one is derived from the path so that two stores never collide.
     """
 
@@ -58,28 +64,78 @@ class CatalogStore:
     def read(self, table: str) -> DataFrame:
         """The live table, with ``company`` as its first column."""
         folder = self._folders.current().get(table, self._location(table))
+        merged = KeyedTable.find(self._spark, folder)
         if not self._spark.catalog.tableExists(self._name(table)):
-            self._register(table, self._stored_schema(folder))
+            self._register(table, merged or self._stored_schema(folder))
+        if merged:
+            return merged.read()
         rows = self._spark.table(self._name(table))
         # The catalog doesn't know of folders that have stepped aside for a swap.
-        if folder != self._location(table):
-            rows = self._spark.read.parquet(folder)
-        elif not Folders(self._spark, folder).is_settled():
+        if not Folders(self._spark, folder).is_settled():
             rows = CompanyTable(self._spark, folder, rows.schema).read()
+        else:
+            rows = rows if folder == self._location(table) else self._spark.read.parquet(folder)
+            rows = rows.withColumns({n: company_of(n) for n in rows.columns if n == "company"})
         return rows.select(*sorted(rows.columns, key=lambda name: name != "company"))
 
     def replace(self, table: str, rows: DataFrame, companies: Sequence[str] | None = None) -> None:
-        """Replace the rows of ``companies``, by default all rows. No other file is rewritten."""
-        if "company" in rows.columns:
-            write_by_company(rows, self._location(table), companies)
+        """Replace the rows of ``companies``, by default all rows. No other file is rewritten.
+
+        Only replacing all rows may change the table's columns.
+        """
+        location = self._location(table)
+        merged = KeyedTable.find(self._spark, location)
+        if companies is None and (merged or not self._fits(table, rows)):
+            with replacing_folder(self._spark, location) as staged:
+                (write_by_company if "company" in rows.columns else write_table)(rows, staged)
+                self._forget(table)
+        elif merged:
+            self._require_fit(table, rows)
+            merged.rewrite(filter_companies(merged.read(), companies), rows)
+            return
+        elif "company" in rows.columns:
+            self._require_fit(table, rows)
+            write_by_company(rows, location, companies)
         else:
-            write_table(rows, self._location(table))
+            write_table(rows, location)
         self._register(table, rows.schema)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table that has a ``company`` column."""
-        CompanyTable(self._spark, self._location(table), rows.schema).append(rows)
-        self._register(table, rows.schema)
+        if KeyedTable.find(self._spark, self._location(table)):
+            self.merge(table, rows)
+        else:
+            self._require_fit(table, rows)
+            CompanyTable(self._spark, self._location(table), rows.schema).append(rows)
+            self._register(table, rows.schema)
+
+    def merge(self, table: str, rows: DataFrame) -> None:
+        """Insert or replace posts. Only the first merge into a table rewrites what it holds."""
+        self._folders.recover()
+        self._require_fit(table, rows)
+        location, keys = self._location(table), ["id", "company"]
+        if not KeyedTable.find(self._spark, location):
+            earlier = self.read(table) if self.exists(table) else rows.limit(0)
+            with replacing_folder(self._spark, location) as staged:
+                KeyedTable(self._spark, staged, rows.schema, keys).replace(earlier)
+                self._forget(table)
+        merged = KeyedTable(self._spark, location, rows.schema, keys)
+        merged.upsert(rows)
+        self._register(table, merged)
+
+    def _fits(self, table: str, rows: DataFrame) -> bool:
+        return not self.exists(table) or dict(self.read(table).dtypes) == dict(rows.dtypes)
+
+    def _require_fit(self, table: str, rows: DataFrame) -> None:
+        if not self._fits(table, rows):
+            raise ValueError(f"{table} has other columns; replace all its rows to change them")
+
+    def _forget(self, table: str) -> None:
+        """Take a table out of the catalog. It is external, so its files stay."""
+        name, catalog = self._name(table), self._spark.catalog
+        if catalog.tableExists(name):
+            is_view = catalog.getTable(name).tableType == "VIEW"
+            self._spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")
 
     def _stored_schema(self, folder: str) -> StructType:
         stored = self._spark.read.parquet(folder)
@@ -87,13 +143,17 @@ class CatalogStore:
             stored = stored.withColumn("company", F.col("company").cast("string"))
         return stored.schema
 
-    def _register(self, table: str, schema: StructType) -> None:
-        name, partitioned = self._name(table), "company" in schema.names
+    def _register(self, table: str, form: StructType | KeyedTable) -> None:
+        name = self._name(table)
         self._spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :path", {"path": self._path}
         )
+        if isinstance(form, KeyedTable):
+            self._spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {form.statement()}")
+            return
+        partitioned = "company" in form.names
         self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {name} ({form.toNullable().toDDL()}) USING parquet "
             f"{'PARTITIONED BY (company)' if partitioned else ''} LOCATION :path",
             {"path": self._location(table)},
         )

@@ -1,15 +1,21 @@
-"""One named CSV file per company, for consumers that can't open a folder of parts."""
+"""CSV exports by company: a folder of parts, or one file for consumers that can't open that."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from postlens.functions.csv_fields import DELIMITER
 from postlens.sources.filesystem import FileSystem, escape_name
+from postlens.sources.folders import Folders, folder_label, with_folder_labels
 from postlens.sources.raw_csv import csv_writer
 
 
+def export_company_parts(rows: DataFrame, directory: str, companies: Sequence[str]) -> None:
+    """Replace each company's folder ``<directory>/<company>`` by parts that all tasks write."""
+    with Folders(rows.sparkSession, directory).replacing([*map(folder_label, companies)]) as staged:
+        csv_writer(with_folder_labels(rows, "folder")).partitionBy("folder").save(staged)
+
+
 def export_company_files(
     rows: DataFrame, directory: str, companies: Sequence[str], suffix: str
 ) -> list[str]:
@@ -21,7 +27,7 @@ def export_company_files(
     """
     files = FileSystem(rows.sparkSession, directory)
     joinable = files.can_concatenate(directory)
-    filed = rows.withColumn("file", F.col("company"))
+    filed = with_folder_labels(rows, "file")
     if joinable:
         writer = csv_writer(filed, header=False)
     else:
@@ -30,7 +36,7 @@ def export_company_files(
     exported = []
     with files.staging(directory) as staged:
         writer.partitionBy("file").save(staged)
-        for name in map(escape_name, dict.fromkeys(companies)):
+        for name in (escape_name(folder_label(company)) for company in dict.fromkeys(companies)):
             folder = f"{staged}/file={name}"
             parts = [f"{folder}/{part}" for part in files.children(folder)]
             if joinable or not parts:

@@ -3,18 +3,20 @@
 They have Spark's usual ``column=value`` layout, so any Parquet reader can open them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postlens.sources.folders import Folders, replacing_folder
-from postlens.sources.layout import Placement
-
-# Each partition of a keyed table is dealt out this many ways before it is written.
-_MIN_WRITERS = 8
+from postlens.sources.folders import (
+    Folders,
+    company_of,
+    folder_label,
+    replacing_folder,
+    with_folder_labels,
+)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -42,7 +44,7 @@ class CompanyTable:
     def read(self, companies: Sequence[str] | None = None) -> DataFrame:
         """The rows of ``companies``, all by default. Other companies' files aren't even listed."""
         by_parent: dict[str, list[str]] = {}
-        for folder in self._folders.current(companies).values():
+        for folder in self._folders.current(_labels(companies)).values():
             by_parent.setdefault(folder.rpartition("/")[0], []).append(folder)
         scans = [
             self._spark.read.schema(self._schema).option("basePath", parent).parquet(*folders)
@@ -50,19 +52,26 @@ class CompanyTable:
         ]
         if not scans:
             return empty_table(self._spark, self._schema)
-        return reduce(DataFrame.unionByName, scans).select(*self._schema.names)
+        rows = reduce(DataFrame.unionByName, scans)
+        return rows.withColumn("company", company_of("company")).select(*self._schema.names)
 
     def replace(self, rows: DataFrame, companies: Sequence[str] | None = None) -> DataFrame:
         """Make ``rows`` all that ``companies`` have (by default, the whole table); return them."""
-        with self._folders.replacing(companies) as staged:
-            rows.select(*self._schema.names).write.partitionBy("company").parquet(staged)
+        with self._folders.replacing(_labels(companies)) as staged:
+            self._writer(rows).parquet(staged)
         return self.read(companies)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
         self._folders.recover()
-        writer = rows.select(*self._schema.names).write.mode("append")
-        writer.partitionBy("company").parquet(self._path)
+        self._writer(rows).mode("append").parquet(self._path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return with_folder_labels(rows.select(*self._schema.names)).write.partitionBy("company")
+
+
+def _labels(companies: Sequence[str] | None) -> list[str] | None:
+    return None if companies is None else [folder_label(name) for name in companies]
 
 
 def write_by_company(
@@ -72,46 +81,5 @@ def write_by_company(
     return CompanyTable(rows.sparkSession, path, rows.schema).replace(rows, companies)
 
 
-class KeyedTable:
-    """A table that changes are merged into. Until something is written, it reads as empty."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, placement: Placement
-    ):
-        self._spark = spark
-        self._schema = _struct(schema)
-        self._part = placement.name
-        self._placement = placement.value.cast("string").alias(placement.name)
-        self._writer = F.pmod(F.hash(*placement.keys), F.lit(_MIN_WRITERS)).alias("writer")
-        self._folders = Folders(spark, path, f"{placement.name}=")
-        for name in self._folders.files.children(path):
-            if not name.startswith(f"{placement.name}="):
-                raise ValueError(f"{path} holds {name}, so it isn't divided by {placement.name}")
-
-    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, all by default."""
-        folders = self._folders.current(parts).values()
-        if not folders:
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def replace(self, rows: DataFrame, parts: Sequence[str] | None = None) -> None:
-        """Make ``rows`` the content of the given partitions, by default of the whole table."""
-        # Rebalancing gives a small partition a few files and splits a large one over many tasks.
-        labelled = rows.select(*self._schema.names, self._placement, self._writer)
-        placed = labelled.hint("rebalance", self._part, "writer").drop("writer")
-        with self._folders.replacing(parts) as staged:
-            placed.write.partitionBy(self._part).parquet(staged)
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that the keys in ``changes`` fall in, and no others.
-
-        ``combine`` gets the stored rows of those partitions and returns their new content.
-        """
-        parts = [row[0] for row in changes.select(self._placement).distinct().collect()]
-        if parts:
-            self.replace(combine(self.read(parts)), parts)
-
-
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -3,10 +3,10 @@
 Spark's session windows need a watermark, and keyed state would hold a busy author in one task.
 Instead each batch is added to a log, and only the sessions around its rows are computed again.
 
-The table keeps every session of ``BURST_POSTS`` or more rows. Any other session is too short to
-reach far, so the rows that a new one can be joined to lie within ``_REACH`` of it or in a stored
-session that comes that close. The work for a batch thus follows the days it touches, not the length
-of the history.
+The table keeps every session of ``BURST_POSTS`` or more rows, under each day that it spans. Any
+other session is too short to reach far, so the rows that a new one can be joined to lie within
+``_REACH`` of it or in a stored session that comes that close. The work for a batch thus follows the
+days it touches, not the length of the history.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +17,8 @@ from postlens.operators import sessions
 from postlens.operators.sessions import AUTHOR, BURST_GAP, BURST_POSTS
 from postlens.operators.skew import salted_join
 from postlens.schema import CREATED_AT
+from postlens.sources.keyed import KeyedTable
 from postlens.sources.layout import Layout
-from postlens.sources.tables import KeyedTable
 from postlens.sources.workspace import scratch_tables
 from postlens.streaming.runtime import BatchLog, StreamJob
 
@@ -31,48 +31,46 @@ _AUTHOR_DAY = [*AUTHOR, "day"]
 def author_bursts(posts: DataFrame, layout: Layout) -> StreamJob:
     """Keep each author's bursts in ``sessions``. A late row can extend or join sessions."""
     spark = posts.sparkSession
-    table = KeyedTable(spark, layout.table("sessions"), SESSIONS, layout.by_hash(*AUTHOR))
+    keys = ["day", *AUTHOR, "first_at"]
+    table = KeyedTable(spark, layout.table("sessions"), f"{SESSIONS}, day DATE", keys)
     activity = sessions.activity(posts).withColumn("day", utc_day(CREATED_AT))
     log = BatchLog(spark, layout.table("activity"), activity.schema, index="day")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         new = log.add(batch, batch_id)
         with scratch_tables(spark) as save:
-            days = save(_affected_days(new, table.read()))
+            near = save(_days_within_reach(new))
+            days = save(near.union(table.read(near).select(*AUTHOR, _span())).distinct())
             nearby = salted_join(log.near(days), days, _AUTHOR_DAY, "inner", ["id", CREATED_AT])
             members = sessions.with_session(save(nearby))
             # A session without a new row is unchanged, and may be cut off by the days read.
             is_new = F.max(F.col("batch") == batch_id).alias("changed")
             changed = save(sessions.summarize(members, is_new).where("changed").drop("changed"))
-            table.merge(changed, lambda stored: _supersede(stored, changed))
+            table.rewrite(_swallowed(table.read(days), changed), changed.select("*", _span()))
 
     def bursts() -> DataFrame:
-        return table.read().where(F.col("posts") >= BURST_POSTS)
+        once = table.read().where(F.col("day") == utc_day("first_at")).drop("day")
+        return once.where(F.col("posts") >= BURST_POSTS)
 
     writer = activity.writeStream.foreachBatch(refresh)
     return StreamJob(spark, {layout.checkpoint("sessions"): writer}, bursts)
 
 
-def _affected_days(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each author's days that hold all of every session that a new row belongs to."""
+def _span(first: Column | str = "first_at", last: Column | str = "last_at") -> Column:
+    return F.explode(F.sequence(utc_day(first), utc_day(last))).alias("day")
 
-    def days(first: Column | str, last: Column | str) -> Column:
-        return F.explode(F.sequence(utc_day(first), utc_day(last))).alias("day")
 
+def _days_within_reach(new: DataFrame) -> DataFrame:
     seconds, reach = F.unix_seconds(CREATED_AT), int(_REACH.total_seconds())
-    around = days(F.timestamp_seconds(seconds - reach), F.timestamp_seconds(seconds + reach))
-    near = new.select(*AUTHOR, around).distinct()
-    span = days("first_at", "last_at")
-    reached = stored.withColumn("day", span).join(near, _AUTHOR_DAY, "left_semi")
-    return near.union(reached.drop("day").distinct().select(*AUTHOR, span)).distinct()
+    around = _span(F.timestamp_seconds(seconds - reach), F.timestamp_seconds(seconds + reach))
+    return new.select(*AUTHOR, around).distinct()
 
 
-def _supersede(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    """The changed sessions, and the stored ones that they haven't swallowed.
+def _swallowed(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stored sessions that are now part of a changed one.
 
     An author's sessions never share a slot, so it is enough to look at a stored one's first slot.
     """
     first, last = sessions.slot_of("first_at"), sessions.slot_of("last_at")
     taken = changed.select(*AUTHOR, F.explode(F.sequence(first, last)).alias("slot"))
-    kept = stored.withColumn("slot", first).join(taken, taken.columns, "left_anti")
-    return changed.unionByName(kept.drop("slot"))
+    return stored.withColumn("slot", first).join(taken, taken.columns, "left_semi")

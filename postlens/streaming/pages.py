@@ -9,8 +9,9 @@ from postlens.operators.collection import CollectionRules, ingest_posts
 from postlens.operators.crawls import detect_stalls, page_tails
 from postlens.operators.skew import drop_repeats_in_stream, join_dimension, salted_join
 from postlens.schema import POST_KEY
+from postlens.sources.keyed import KeyedTable
 from postlens.sources.layout import Layout
-from postlens.sources.tables import KeyedTable
+from postlens.sources.raw_csv import RawZone
 from postlens.streaming import runtime
 from postlens.streaming.runtime import StreamJob
 
@@ -19,8 +20,19 @@ ALERTS = "crawl_id STRING, page_no BIGINT, tail_id BIGINT"
 
 
 def collect_posts(pages: DataFrame, layout: Layout, rules: CollectionRules) -> StreamJob:
-    """Filter and clean each page's posts into the table ``collected``. Keeps no state."""
-    return runtime.append_job(ingest_posts(pages, rules).drop("fetched_at"), layout, "collected")
+    """Filter and clean each page's posts, and add them to the raw datasets. Keeps no state.
+
+    The table ``collected`` has the same posts, typed and with their crawl, page and position.
+    """
+    spark, path = pages.sparkSession, layout.table("collected")
+    posts = ingest_posts(pages, rules).drop("fetched_at")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        saved = runtime.write_batch(batch, path, batch_id)
+        RawZone(spark, layout.raw).append(saved, runtime.delivery_name(batch, batch_id))
+
+    writers = {layout.checkpoint("collected"): posts.writeStream.foreachBatch(store)}
+    return StreamJob(spark, writers, lambda: runtime.read_appended(spark, path, posts.schema))
 
 
 def unique_posts(pages: DataFrame, layout: Layout, rules: CollectionRules) -> StreamJob:
@@ -39,7 +51,7 @@ def backfill_cursors(
 ) -> StreamJob:
     """Keep each company's oldest day and next search in ``cursors``. State: a row per company."""
     spark = pages.sparkSession
-    table = KeyedTable(spark, layout.table("cursors"), CURSORS, layout.by_hash("company"))
+    table = KeyedTable(spark, layout.table("cursors"), CURSORS, ["company"])
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         day = backfill_cursor("oldest_at")
@@ -49,7 +61,7 @@ def backfill_cursors(
             day.alias("cursor_day"),
             search_expression("keyword", day).alias("next_search"),
         )
-        runtime.merge_rows(table, cursors, ["company"])
+        table.upsert(cursors)
 
     oldest = oldest_posts(ingest_posts(pages, rules))
     writer = oldest.writeStream.outputMode("update").foreachBatch(publish)
@@ -63,19 +75,14 @@ def stall_alerts(pages: DataFrame, layout: Layout, rules: CollectionRules) -> St
     computed again from a log of page tails; keyed state would hold a long crawl in one task.
     """
     spark, tails = pages.sparkSession, page_tails(pages, rules)
-    table = KeyedTable(spark, layout.table("stall_alerts"), ALERTS, layout.by_hash("crawl_id"))
+    table = KeyedTable(spark, layout.table("stall_alerts"), ALERTS, ["crawl_id", "page_no"])
     log = runtime.BatchLog(spark, layout.table("page_tails"), tails.schema, index="crawl_id")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         crawls = log.add(batch, batch_id).select("crawl_id").distinct()
         history = salted_join(log.near(crawls), crawls, ["crawl_id"], "left_semi", ["page_no"])
         alerts = detect_stalls(history.drop("batch")).where("stalled")
-
-        def combine(stored: DataFrame) -> DataFrame:
-            others = salted_join(stored, crawls, ["crawl_id"], "left_anti", ["page_no"])
-            return others.union(alerts.select(*others.columns))
-
-        table.merge(crawls, combine)
+        table.rewrite(table.read(crawls), alerts)
 
     writer = tails.writeStream.foreachBatch(refresh)
     return StreamJob(spark, {layout.checkpoint("stall_alerts"): writer}, table.read)

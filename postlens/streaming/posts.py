@@ -4,51 +4,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.classifiers import Classifier
-from postlens.functions.text import has_text, or_missing
+from postlens.functions.text import has_text
 from postlens.functions.times import utc_day
 from postlens.operators import merges, scoring
 from postlens.operators.enrichment import pair_with_sentiments, with_latest
 from postlens.operators.ranking import latest_rows
-from postlens.operators.skew import HotKeys, drop_repeats_in_stream
-from postlens.reports import measures
-from postlens.schema import CREATED_AT, ENRICHED_POSTS, POST_KEY
-from postlens.sources.layout import Layout, Placement
-from postlens.sources.tables import KeyedTable
+from postlens.operators.skew import drop_repeats_in_stream
+from postlens.schema import CREATED_AT, ENRICHED_POSTS, POST_KEY, SENTIMENT
+from postlens.sources.keyed import KeyedTable
+from postlens.sources.layout import Layout
+from postlens.sources.workspace import scratch_tables
 from postlens.streaming import runtime
-from postlens.streaming.runtime import StreamJob
+from postlens.streaming.runtime import BatchLog, StreamJob
 
-DAILY_SENTIMENT = "company STRING, day DATE, Sentimiento STRING, posts BIGINT, mean_polarity DOUBLE"
-
-NO_HOT_POSTS = HotKeys(POST_KEY), HotKeys(POST_KEY)
+_DAILY_COUNTS = "company STRING, day DATE, Sentimiento STRING, posts BIGINT"
+DAILY_SENTIMENT = f"{_DAILY_COUNTS}, mean_polarity DOUBLE"
+MATCHED_SCORES = (
+    "row_no BIGINT, output_row_no BIGINT, company STRING, id BIGINT, "
+    f"{CREATED_AT} TIMESTAMP, {SENTIMENT}"
+)
 
 
 def daily_sentiment(posts: DataFrame, layout: Layout, classifier: Classifier) -> StreamJob:
     """Keep posts and mean polarity per company, day and label in ``daily_sentiment``.
 
     Rows equal in company, id, time and text are scored and counted once. Rows without an id, time
-    or text go to the rejects, and texts that the classifier refuses count under the label ``N/A``.
+    or text go to the rejects of that name, and refused texts to the rejects ``daily_scores``.
     """
-    spark, keys = posts.sparkSession, ["company", "day", "Sentimiento"]
-    by_year = Placement("year", F.year("day"), ["day"])
-    table = KeyedTable(spark, layout.table("daily_sentiment"), DAILY_SENTIMENT, by_year)
+    spark, keys = posts.sparkSession, ["day", "company", "Sentimiento"]
+    table = KeyedTable(spark, layout.table("daily_sentiment"), DAILY_SENTIMENT, keys)
+    log = BatchLog(spark, layout.table("daily_sums"), f"{_DAILY_COUNTS}, polarity DOUBLE", "day")
     complete = F.isnotnull("id") & F.isnotnull(CREATED_AT) & has_text("text")
 
     # The state remembers a digest of each text, not the text.
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     texts = posts.where(complete).select(*POST_KEY, CREATED_AT, "text", digest)
-    figures = (
-        drop_repeats_in_stream(texts, [*POST_KEY, CREATED_AT, "digest"])
-        .transform(scoring.score_text, classifier)
-        .transform(scoring.with_sentiment)
-        .withColumns({"day": utc_day(CREATED_AT), "Sentimiento": or_missing("Sentimiento")})
-        .groupBy(*keys)
-        .agg(measures.posts(), measures.mean_polarity())
-    )
-
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        runtime.merge_rows(table, changed, keys)
-
-    counting = figures.writeStream.outputMode("update").foreachBatch(publish)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with scratch_tables(spark) as save:
+            scored = save(scoring.score_text(batch, classifier).drop("text", "digest"))
+            refused = scoring.scoring_rejects(scored)
+            runtime.write_batch(refused, layout.rejects("daily_scores"), batch_id)
+            rated = scoring.sentiment_table(scored).withColumn("day", utc_day(CREATED_AT))
+            sums = F.count("*").alias("posts"), F.sum("Polaridad").alias("polarity")
+            new = log.add(rated.groupBy(*keys).agg(*sums), batch_id)
+        mean = (F.sum("polarity") / F.sum("posts")).alias("mean_polarity")
+        changed = log.near(new).join(new.select(*keys), keys, "left_semi")
+        table.upsert(changed.groupBy(*keys).agg(F.sum("posts").alias("posts"), mean))
+
+    distinct = drop_repeats_in_stream(texts, [*POST_KEY, CREATED_AT, "digest"])
+    counting = distinct.writeStream.foreachBatch(publish)
     setting_aside = runtime.append_writer(posts.where(~complete), layout.rejects("daily_sentiment"))
     writers = {
         layout.checkpoint("daily_sentiment"): counting,
@@ -66,37 +71,49 @@ def upsert_posts(
     matters. Rows without an id go to the rejects.
     """
     spark = posts.sparkSession
-    table = KeyedTable(spark, layout.table("enriched_posts"), ENRICHED_POSTS, layout.by_id_range())
+    table = KeyedTable(spark, layout.table("enriched_posts"), ENRICHED_POSTS, ["id", "company"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         runtime.write_batch(batch.where(F.isnull("id")), layout.rejects("enriched_posts"), batch_id)
-        # Only assignments in the batch's id ranges are shuffled; the bounds also reach the scans.
-        id_range = layout.by_id_range().value
-        *bounds, ranges = batch.agg(F.min("id"), F.max("id"), F.collect_set(id_range)).first()
-        nearby = F.col("id").between(*bounds) & id_range.isin(ranges)
+        # Ids grow with time, so the batch's range keeps most assignments from being read.
+        nearby = F.col("id").between(*batch.agg(F.min("id"), F.max("id")).first())
         assignments = (rows.where(nearby) for rows in (post_locations, post_topics))
-        enriched = with_latest(latest_rows(batch), *assignments)
-        runtime.merge_rows(table, enriched, POST_KEY, merges.if_later("row_no"))
+        with scratch_tables(spark) as save:
+            enriched = save(with_latest(latest_rows(batch), *assignments))
+            table.upsert(enriched, merges.if_later("row_no"))
 
     writer = posts.writeStream.foreachBatch(merge)
     return StreamJob(spark, {layout.checkpoint("enriched_posts"): writer}, table.read)
 
 
-def match_scores(
-    posts: DataFrame,
-    model_outputs: DataFrame,
-    layout: Layout,
-    hot: tuple[HotKeys, HotKeys] = NO_HOT_POSTS,
-) -> StreamJob:
+def match_scores(posts: DataFrame, model_outputs: DataFrame, layout: Layout) -> StreamJob:
     """Append to ``matched_scores`` each pair of a post row and a usable response to that post.
 
-    Either may arrive first and wait without limit, so the state holds a few columns of every row.
-    ``hot`` names the posts known to repeat heavily in either stream. State is laid out by it, so
-    it must stay the same for the life of the checkpoint.
+    Either may arrive first and wait without limit, so a few columns of every row are logged. Each
+    batch is joined to the other side's log and finds its own hot posts. A stateful join couldn't:
+    it has to keep a post in the same task for life.
     """
-    waiting = posts.select("row_no", *POST_KEY, CREATED_AT)
-    sentiments = scoring.sentiment_table(scoring.read_responses(model_outputs))
-    pairs = pair_with_sentiments(waiting, sentiments, "inner", hot).select(
-        "row_no", "output_row_no", *POST_KEY, CREATED_AT, "Sentimiento", "Polaridad"
-    )
-    return runtime.append_job(pairs, layout, "matched_scores")
+    spark, path = posts.sparkSession, layout.table("matched_scores")
+    sides = {
+        "waiting_posts": posts.select("row_no", *POST_KEY, CREATED_AT),
+        "waiting_scores": scoring.sentiment_table(scoring.read_responses(model_outputs)),
+    }
+    post_log, score_log = (BatchLog(spark, layout.table(n), sides[n].schema, "id") for n in sides)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        def arrived(side: str) -> DataFrame:
+            return batch.select(f"{side}.*").where(F.isnotnull("id"))
+
+        new_posts = post_log.add(arrived("waiting_posts"), batch_id)
+        new_scores = score_log.add(arrived("waiting_scores"), batch_id)
+        all_scores = score_log.near(new_posts).drop("batch")
+        old_posts = post_log.near(new_scores).where(F.col("batch") < batch_id).drop("batch")
+        pairs = pair_with_sentiments(new_posts, all_scores, "inner").unionByName(
+            pair_with_sentiments(old_posts, new_scores, "inner")
+        )
+        runtime.write_batch(pairs, path, batch_id)
+
+    left, right = (rows.select(F.struct("*").alias(name)) for name, rows in sides.items())
+    writer = left.unionByName(right, allowMissingColumns=True).writeStream.foreachBatch(match)
+    writers = {layout.checkpoint("matched_scores"): writer}
+    return StreamJob(spark, writers, lambda: runtime.read_appended(spark, path, MATCHED_SCORES))

@@ -1,6 +1,6 @@
 """Sources, sinks and settings that the streams share."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from postlens.operators import merges
 from postlens.schema import SEARCH_PAGES
 from postlens.session import is_local
 from postlens.sources import pages
 from postlens.sources.filesystem import FileSystem
+from postlens.sources.folders import company_of, with_folder_labels
 from postlens.sources.layout import Layout
-from postlens.sources.tables import KeyedTable, empty_table, write_table
-from postlens.sources.workspace import cached
+from postlens.sources.tables import empty_table, write_table
 
 # A backlog is worked off in batches of this size, so that a stop costs one batch at most.
 BATCH_BYTES = 64 * 2**30
@@ -80,7 +79,16 @@ def stream_rows(
 
 def append_writer(rows: DataFrame, path: str) -> DataStreamWriter:
     """Append each row exactly once to a Parquet table that is divided by company."""
-    return rows.writeStream.format("parquet").partitionBy("company").option("path", path)
+    writer = with_folder_labels(rows).writeStream.format("parquet")
+    return writer.partitionBy("company").option("path", path)
+
+
+def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """What ``append_writer`` or ``write_batch`` has stored at ``path``, if anything."""
+    empty = empty_table(spark, schema)
+    if not FileSystem(spark, path).children(path):
+        return empty
+    return spark.read.schema(schema).parquet(path).select(*empty.columns)
 
 
 def append_job(rows: DataFrame, layout: Layout, name: str) -> StreamJob:
@@ -88,22 +96,15 @@ def append_job(rows: DataFrame, layout: Layout, name: str) -> StreamJob:
     spark, path = rows.sparkSession, layout.table(name)
 
     def result() -> DataFrame:
-        if not FileSystem(spark, path).children(path):
-            return empty_table(spark, rows.schema)
-        return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        return read_appended(spark, path, rows.schema).withColumn("company", company_of("company"))
 
     return StreamJob(spark, {layout.checkpoint(name): append_writer(rows, path)}, result)
 
 
-def merge_rows(
-    table: KeyedTable,
-    rows: DataFrame,
-    keys: Sequence[str],
-    replaces: merges.Replaces = merges.always,
-) -> None:
-    """Upsert a batch that has one row per key. Doing so twice changes nothing."""
-    with cached(rows):
-        table.merge(rows, lambda stored: merges.upsert(stored, rows, keys, replaces))
+def delivery_name(batch: DataFrame, batch_id: int) -> str:
+    """A name for the batch being written, which its replays share and no other batch has."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream-{stream}-{batch_id:09}"
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
@@ -121,7 +122,7 @@ class BatchLog:
 
     spark: SparkSession
     path: str
-    schema: StructType
+    schema: StructType | str
     index: str
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -133,7 +134,8 @@ class BatchLog:
         logged = self.spark.read.schema(self.schema).parquet(self.path).drop("thousand")
         wanted = [row[0] for row in rows.select(self.index).distinct().take(LOOKUP_VALUES + 1)]
         if len(wanted) > LOOKUP_VALUES:
-            return logged
+            bounds = rows.agg(F.min(self.index), F.max(self.index)).first()
+            return logged.where(F.col(self.index).between(*bounds))
         return logged.where(F.col(self.index).isin(wanted))
 
 

@@ -105,6 +105,18 @@ def killed_after(renames):
         yield
 
 
+def assert_replay_changes_nothing(job):
+    """As if the job had been stopped after writing its last batch, but before noting that."""
+    before = rows_of(job.result())
+    for checkpoint in job.writers:
+        commits = Path(checkpoint, "commits")
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+    job.catch_up()
+    assert rows_of(job.result()) == before
+
+
 def files_under(folder):
     """Name and modification time of every visible file."""
     found = (path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file())

@@ -29,19 +29,24 @@ def shown(capsys, layout, archive):
 
 STEPS = {
     "run {root} {data} --namesake-term ondrela --allowed-handles ondrelanews": "mean_polarity",
+    "flow {root} {data} --companies quibrex": "subject",
     "collect {root} --blocked-languages": "crawl_id",
     "export-raw {root} {data}": "record",
     "resume {root} {data} --pages {layout.landing}": "next_search",
     "load-raw {root} {data}": "hashtags",
     "audit-ids {layout.raw}": "idNull",
     "audit-files {layout.raw}": "malformed",
-    "score {root} {data} --companies quibrex": "Polaridad",
+    "locate {root} {data}": "status",
+    "repair-parents {root} {data}": "parent_status",
+    "score {root} {data} --companies quibrex --export parts": "Polaridad",
     "trial quibrex {root} {data} --rows 5": "record_no",
     "upsert-posts {root} --pages {layout.landing}": "action",
     "upsert-users {root} {data}": "seen_at",
+    "compact {layout.root}/tables/users --keep-snapshots 1": "expired",
     "load-sentiments {root} {data}": "Sentimiento",
     "score-missing {root} {data}": "Sentimiento",
     "enrich {root} {data}": "topic",
+    "enrich-stored {root} {data}": "topic",
     "publish {root} --table posts --mode append": "location_name",
     "republish tavenor {root} {data} --table posts": "location_name",
     "dashboard {root} --table posts --imported": "subject",

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens import schema
+from postlens.operators.backfill import append_posts
 from postlens.operators.collection import CollectionRules
 from postlens.operators.companies import union_companies
 from postlens.plans import collect, end_to_end, score, upsert
@@ -19,6 +20,7 @@ from tests.helpers import (
     files_under,
     frame,
     keyword_classifier,
+    killed_after,
     numbered,
     page,
     response,
@@ -87,6 +89,11 @@ def test_company_datasets_combine_by_column_name(spark):
     assert combined == [("a", 1, None), ("a", 1, None), ("b", None, "x")]
 
 
+def test_appending_keeps_repeats_and_the_columns_of_the_history(spark):
+    history, new = frame(spark, [(1,)], "id INT"), frame(spark, [(0, 1)], "pos INT, id INT")
+    assert rows_of(append_posts(history, new)) == [(1,), (1,)]
+
+
 def test_resuming_keeps_long_ids_and_survives_a_failure(spark, layout):
     companies = frame(spark, [("acme", "Acme"), ("idle", "Idle")], schema.COMPANIES)
     write_raw(spark, layout, [{"id": 1, "in_reply_to": LONG_ID}, {"id": 2, "company": "idle"}])
@@ -102,7 +109,19 @@ def test_resuming_keeps_long_ids_and_survives_a_failure(spark, layout):
     saved = RawZone(spark, layout.raw).read(["acme"])
     assert rows_of(saved, "id", "in_reply_to") == [(1, LONG_ID), (LONG_ID, None)]
     assert files_under(Path(layout.raw, "idle")) == idle
-    assert set(rejects(spark, layout, "resume", "record")) == {("made*up*scrap",)}
+    assert rejects(spark, layout, "resume", "record") == [("made*up*scrap",)]
+
+
+def test_resuming_again_after_a_stop_between_companies_adds_each_post_once(spark, layout):
+    companies = frame(spark, [("acme", "Acme"), ("zeta", "Zeta")], schema.COMPANIES)
+    write_raw(spark, layout, [{"id": 1}, {"id": 1, "company": "zeta"}])
+    landed = pages(spark, page(1, [entry(2)]), page(1, [entry(2)], "c2", "zeta"))
+    with killed_after(1):
+        collect.resume_collection(landed, companies, layout, RULES)
+    assert RawZone(spark, layout.raw).read(["acme", "zeta"]).count() == 3
+
+    figures = collect.resume_collection(landed, companies, layout, RULES)
+    assert rows_of(figures, "rows_before", "rows_added", "rows_after") == [(1, 1, 2)] * 2
 
 
 def test_scoring_exports_one_file_per_company(spark, layout):
@@ -124,6 +143,23 @@ def test_scoring_exports_one_file_per_company(spark, layout):
     assert csv_rows(exported[0]) == [header, *records]
 
 
+def test_scoring_can_export_parts_from_many_tasks(spark, layout):
+    rows = [{"id": n, "text": "good"} for n in range(40)]
+    RawZone(spark, layout.raw).replace(stored_posts(spark, rows).repartition(4))
+    result = score.score_datasets(spark, layout, ["acme"], keyword_classifier(), export="parts")
+    parts = [csv_rows(Path(layout.sentiments, name)) for name in files_under(layout.sentiments)]
+    assert len(parts) > 1 and all(part[0] == result.columns for part in parts)
+    assert sorted(int(record[0]) for part in parts for record in part[1:]) == list(range(40))
+
+
+def test_a_trial_numbers_its_records_across_files(spark, layout):
+    zone = RawZone(spark, layout.raw)
+    for delivery, ids in (("a", (9, 8)), ("b", (7, 6))):
+        zone.append(stored_posts(spark, [{"id": n} for n in ids]).coalesce(1), delivery)
+    trial = score.score_trial(spark, layout, "acme", keyword_classifier(), rows=3)
+    assert rows_of(trial, "record_no", "id") == [(1, 9), (2, 8), (3, 7)]
+
+
 def test_a_trial_scores_only_its_rows_and_replaces_the_last_trial(spark, layout):
     first = [{"id": 9, "text": "good"}, {"id": None, "text": "bad"}, {"id": 8, "text": ""}]
     write_raw(spark, layout, [*first, *({"id": n, "text": "later"} for n in range(5))])
@@ -197,7 +233,9 @@ def test_an_older_post_never_overwrites_a_newer_handle(spark, layout):
 
 def test_the_whole_flow_gives_the_same_outputs_after_a_stop(spark, layout, monkeypatch):
     first = page(1, [entry(1, "bad"), entry(2, "reject"), entry(3, "\U0001f600")])
-    restore_pages(pages(spark, first, page(2, [entry(1, "good!")])), layout.landing)
+    landed = first, first, page(2, [entry(1, "good!")]), page(1, [], "c2", "quiet")
+    restore_pages(pages(spark, *landed), layout.landing)
+    write_raw(spark, layout, [{"id": 9, "company": "quiet"}])
     store = CatalogStore(spark, layout.serving)
 
     def run():
@@ -208,7 +246,7 @@ def test_the_whole_flow_gives_the_same_outputs_after_a_stop(spark, layout, monke
         run()
 
     assert rows_of(run()) == [("acme", "Positivo", 1, 1.0)]
-    assert RawZone(spark, layout.raw).read(["acme"]).count() == 4
+    assert RawZone(spark, layout.raw).read(["acme", "quiet"]).count() == 7
     assert rows_of(spark.read.parquet(layout.table("brand_sentiments")), "id") == [(1,)]
     assert rows_of(store.read(end_to_end.BRAND_TABLE), "id", "text") == [(1, "good")]
     assert rejects(spark, layout, "brand_sentiments", "id") == [(2,), (3,)]

@@ -1,5 +1,6 @@
 """Raw files survive awkward values. All records here, damaged ones included, are made up."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -61,13 +62,14 @@ def test_missing_values_and_long_ids(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("name", ["", "..", "_replaced"])
-def test_a_dataset_name_cannot_reach_other_folders(spark, tmp_path, name):
-    zone = RawZone(spark, str(tmp_path))
-    with pytest.raises(ValueError, match="can't name a folder"):
-        zone.read([name])
-    with pytest.raises(ValueError, match="can't name a folder"):
-        zone.replace(stored_posts(spark, [{"company": name}]))
+def test_any_name_makes_a_dataset_and_none_reaches_other_folders(spark, tmp_path):
+    names = ["", "..", "_replaced", "~", "a b+c", "x/y=z", "50%41", "é*?[1]", "a.csv"]
+    zone = RawZone(spark, str(tmp_path / "raw zone"))
+    posts = stored_posts(spark, [{"company": name, "text": f"of {name}"} for name in names])
+    zone.replace(posts)
+    zone.append(posts, "later")
+    assert rows_of(zone.read(names), "company", "text") == sorted((n, f"of {n}") for n in names * 2)
+    assert [path.name for path in tmp_path.iterdir()] == ["raw zone"]
 
 
 def test_a_folder_named_by_another_tool_is_read_and_replaced(spark, tmp_path):
@@ -89,9 +91,7 @@ def test_missing_and_header_only_datasets_are_empty(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n\n"])
-@pytest.mark.parametrize("max_file_bytes", [10**6, 10], ids=["small", "oversized"])
-def test_a_dataset_may_be_one_file(spark, tmp_path, monkeypatch, line_end, max_file_bytes):
-    monkeypatch.setattr(raw_csv, "MAX_FILE_BYTES", max_file_bytes)
+def test_a_dataset_may_be_one_file(spark, tmp_path, line_end):
     (tmp_path / "acme.csv").write_bytes(line_end.join([HEADER, RECORD, HEADER, RECORD]).encode())
     posts = RawZone(spark, str(tmp_path)).read(["acme"])
     expected = (1790000000000000123, at(), 120, ["IA"], 0)
@@ -99,19 +99,40 @@ def test_a_dataset_may_be_one_file(spark, tmp_path, monkeypatch, line_end, max_f
     assert rows_of(posts, *shown) == [expected, expected]
 
 
-def test_an_oversized_file_is_read_in_splits(spark, awkward_dir, tmp_path, configure, monkeypatch):
+def test_large_files_are_read_in_splits_by_one_scan(spark, awkward_dir, tmp_path, configure):
     posts = Archive(spark, awkward_dir)["posts"]
     companies, zone = company_names(posts), RawZone(spark, str(tmp_path))
     zone.replace(posts.coalesce(1))
-    by_one_task = rows_of(zone.read(companies))
 
-    # Some texts have hundreds of lines and are longer than a split. Only one file is oversized.
-    sizes = sorted((tmp_path / name).stat().st_size for name in files_under(tmp_path))
-    monkeypatch.setattr(raw_csv, "MAX_FILE_BYTES", sizes[-2])
+    # Some texts have hundreds of lines and are longer than a split.
     configure({**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": "4000"})
     in_splits = zone.read(companies)
-    assert plan_of(in_splits).count("FileScan csv") == len(companies) - 1
-    assert rows_of(in_splits) == by_one_task
+    assert plan_of(in_splits).count("FileScan") == plan_of(
+        zone.read(companies[:1])
+    ).count("FileScan")
+    assert rows_of(in_splits) == rows_of(raw_csv.as_saved(posts))
+
+
+@pytest.mark.parametrize("split_bytes", ["150", "1000000"])
+def test_stray_quotes_cost_no_record_at_any_split_size(spark, tmp_path, configure, split_bytes):
+    fields = ["plain", '5" disk', '"a\n""b""\n*"', '"\n"', '""', '"*"', '"x"y"', '"\n\n\nz"']
+    chance = random.Random(0)
+    records = ["*".join(chance.choices(fields, k=3)) for _ in range(200)]
+    (tmp_path / "acme.csv").write_text("\n".join(records))
+    assert len(csv_rows(tmp_path / "acme.csv")) == len(records)
+
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    found = rows_of(read_records(spark, str(tmp_path)), "record_no", "record")
+    assert found == list(enumerate(records, start=1))
+
+
+def test_adding_to_a_single_file_keeps_its_records(spark, tmp_path):
+    (tmp_path / "acme.csv").write_text(f"{HEADER}\n{RECORD}", "utf-8")
+    zone = RawZone(spark, str(tmp_path))
+    for _ in range(2):
+        zone.append(stored_posts(spark, [{"id": 5}]), "later")
+    assert rows_of(zone.read(["acme"]), "id") == [(5,), (1790000000000000123,)]
 
 
 def test_a_quoted_carriage_return_is_not_taken_for_the_line_end(spark, tmp_path):

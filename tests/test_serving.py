@@ -65,6 +65,28 @@ def test_appending_twice_adds_only_new_posts(spark, store):
     assert rows_of(table) == [*OLD, ("zeta", 2, "new")]
 
 
+def test_merging_and_replacing_can_follow_each_other(spark, store):
+    for _ in range(2):
+        store.merge(TABLE, frame(spark, [("acme", 2, None), ("zeta", 1, "new")], DDL))
+    assert rows_of(store.read(TABLE)) == [OLD[0], ("acme", 2, None), OLD[2], ("zeta", 1, "new")]
+    store.replace(TABLE, frame(spark, [("acme", 3, "new")], DDL), ["acme", "zeta"])
+    assert rows_of(store.read(TABLE)) == [("acme", 3, "new"), OLD[2]]
+    store.replace(TABLE, frame(spark, OLD, DDL))
+    assert rows_of(store.read(TABLE)) == OLD
+
+
+def test_only_replacing_everything_changes_the_columns(spark, layout):
+    store = CatalogStore(spark, layout.serving)
+    store.replace(TABLE, frame(spark, OLD, DDL))
+    wider = frame(spark, [("", 1, "new", "pay")], f"{DDL}, topic STRING")
+    with pytest.raises(ValueError, match="other columns"):
+        store.replace(TABLE, wider, [""])
+    with pytest.raises(ValueError, match="other columns"):
+        store.append(TABLE, wider)
+    store.replace(TABLE, wider)
+    assert rows_of(store.read(TABLE)) == rows_of(wider)
+
+
 def test_a_refused_or_failed_write_keeps_the_old_rows(spark, store):
     rows = frame(spark, [("acme", 5, "new")], DDL)
     with pytest.raises(FileExistsError):

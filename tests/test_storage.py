@@ -1,6 +1,5 @@
 """Tables are replaced part by part, and no stop loses one."""
 
-from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +7,8 @@ import pytest
 from postlens.operators import merges
 from postlens.sources import workspace
 from postlens.sources.filesystem import FileSystem
-from postlens.sources.tables import CompanyTable, KeyedTable
+from postlens.sources.keyed import KeyedTable
+from postlens.sources.tables import CompanyTable
 from tests.helpers import failing, files_under, frame, killed_after, rows_of
 
 DDL = "company STRING, id BIGINT"
@@ -40,7 +40,7 @@ def test_a_company_without_new_rows_loses_its_old_ones(spark, table):
 
 
 def test_odd_company_names(spark, table):
-    names = ["007", "a b", "x/y=z", "50%", "é*?[1]{2}", "a+b", "_hidden", "it's"]
+    names = ["007", "a b", "x/y=z", "50%", "é*?[1]{2}", "a+b", "_hidden", "it's", "", "~", "~_"]
     table.replace(frame(spark, [(name, 1) for name in names], DDL))
     assert rows_of(table.read(names), "company") == sorted((name,) for name in names)
     table.replace(frame(spark, [], DDL), names[1:])
@@ -65,19 +65,39 @@ def test_a_stop_between_any_two_renames_loses_no_company(spark, table, renames):
     assert rows_of(table.read()) == sorted([*survivors, ("a", 99)])
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, layout, tmp_path):
-    ddl, far = "id BIGINT, text STRING", 2**60
-    table = KeyedTable(spark, str(tmp_path), ddl, layout.by_id_range())
-    table.replace(frame(spark, [(1, "old"), (2, "old"), (far, "old")], ddl))
-    untouched = files_under(tmp_path / "id_range_54=64")
+def test_a_merge_writes_only_its_own_changes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT, seen BIGINT", ["id"])
+    table.replace(spark.range(8000).selectExpr("id", "5L AS seen"))
+    before = files_under(tmp_path)
+    changes = spark.range(0, 8200, 200).selectExpr("id", "if(id = 0, 4L, 6L) AS seen")
+    for _ in range(2):
+        table.upsert(changes, merges.if_later("seen"))
 
-    changes = frame(spark, [(2, None), (3, "new")], ddl)
-    table.merge(changes, lambda stored: merges.upsert(stored, changes, ["id"]))
-    assert rows_of(table.read()) == [(1, "old"), (2, None), (3, "new"), (far, "old")]
-    assert untouched and files_under(tmp_path / "id_range_54=64") == untouched
+    assert rows_of(table.read().groupBy("seen").count()) == [(5, 7961), (6, 40)]
+    assert files_under(tmp_path).items() > before.items()
+    assert spark.read.parquet(str(tmp_path)).count() == 8040
 
-    with pytest.raises(ValueError, match="isn't divided by id_range_48"):
-        KeyedTable(spark, str(tmp_path), ddl, replace(layout, id_range_bits=48).by_id_range())
+
+def test_compaction_keeps_the_rows_and_names_what_has_expired(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), DDL, ["id"])
+    table.upsert(frame(spark, [("old", 1), ("old", 2), ("old", 3)], DDL))
+    assert table.compact() == []
+    table.rewrite(table.read(spark.range(2, 4)), frame(spark, [(None, 3), ("new", 4)], DDL))
+    with killed_after(0):
+        table.upsert(frame(spark, [("lost", 1)], DDL))
+    expected = [(None, 3), ("new", 4), ("old", 1)]
+    assert rows_of(table.read()) == rows_of(spark.sql(table.statement())) == expected
+
+    found = KeyedTable.find(spark, str(tmp_path))
+    assert len(found.compact(keep_snapshots=2)) == 1
+    expired = found.compact(keep_snapshots=1)
+    assert len(expired) == 3 and rows_of(found.read()) == expected
+    assert not any(folder in file for folder in expired for file in table.read().inputFiles())
+
+
+def test_another_kind_of_table_is_not_merged_into(spark, table, tmp_path):
+    with pytest.raises(ValueError, match="isn't a table of merged changes"):
+        KeyedTable(spark, str(tmp_path), DDL, ["id"])
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):

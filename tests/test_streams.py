@@ -1,21 +1,21 @@
 """Each stream after each delivery, across restarts and after a batch that was cut short."""
 
 import random
-from dataclasses import replace
 from datetime import date
 from itertools import accumulate, pairwise
-from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from postlens import schema
 from postlens.operators.collection import CollectionRules
 from postlens.operators.sessions import author_bursts
-from postlens.operators.skew import HotKeys
 from postlens.queries.streams import stream_unique_posts
 from postlens.sources.archive import restore_pages
 from postlens.streaming import bursts, pages, posts, runtime
+from tests.conftest import AS_IF_LARGE
 from tests.helpers import (
+    assert_replay_changes_nothing,
     at,
     entry,
     frame,
@@ -68,17 +68,6 @@ def caught_up(job, *columns):
     return rows_of(job.result(), *columns)
 
 
-def assert_replay_changes_nothing(job):
-    """As if the job had been stopped after writing its last batch, but before noting that."""
-    before = rows_of(job.result())
-    for checkpoint in job.writers:
-        commits = Path(checkpoint, "commits")
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        for name in (str(last), f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-    assert caught_up(job) == before
-
-
 def dated(post_id, day):
     return entry(post_id, created_at_datetime=f"2024-01-{day:02} 10:00:00+00:00")
 
@@ -124,7 +113,7 @@ def test_the_cursor_only_moves_back(spark, landing, layout):
 @pytest.mark.parametrize("lookup_values", [1000, 1], ids=["filtered log", "whole log"])
 def test_a_late_page_moves_or_withdraws_an_alert(landing, layout, monkeypatch, lookup_values):
     monkeypatch.setattr(runtime, "LOOKUP_VALUES", lookup_values)
-    job = pages.stall_alerts(landing.stream, replace(layout, hash_partitions=1), RULES)
+    job = pages.stall_alerts(landing.stream, layout, RULES)
     crawls = ("c1", "c2", "c3")
     landing.deliver(*(page(n, [entry(7)], crawl) for n in (1, 4, 5, 6) for crawl in crawls))
     assert caught_up(job) == [(crawl, 6, 7) for crawl in crawls]
@@ -146,14 +135,16 @@ def test_daily_figures_count_repeats_once(spark, arrivals, layout):
     arrivals.deliver(post(1, 1, text="good"), post(2, 1, text="good"), post(3, None, text="good"))
     assert caught_up(job, "Sentimiento", "posts") == [("Positivo", 1)]
 
-    months_late = post(7, 3, text="reject", created_at_datetime=at(days=-121))
+    months_late = post(7, 3, text="bad", created_at_datetime=at(days=-121))
     arrivals.deliver(post(4, 1, text="good"), post(5, 2, text="good"), post(6, 4), months_late)
+    arrivals.deliver(post(8, 5, text="reject"))
     assert caught_up(job, "day", "Sentimiento", "posts") == [
-        (date(2024, 1, 1), "N/A", 1),
+        (date(2024, 1, 1), "Negativo", 1),
         (date(2024, 5, 1), "Positivo", 2),
     ]
     assert_replay_changes_nothing(job)
     assert rows_of(spark.read.parquet(layout.rejects("daily_sentiment")), "row_no") == [(3,), (6,)]
+    assert rows_of(spark.read.parquet(layout.rejects("daily_scores")), "id") == [(5,)]
 
 
 def test_an_earlier_row_never_overwrites_a_later_one(spark, arrivals, layout):
@@ -169,11 +160,9 @@ def test_an_earlier_row_never_overwrites_a_later_one(spark, arrivals, layout):
     assert rows_of(spark.read.parquet(layout.rejects("enriched_posts")), "row_no") == [(8,), (9,)]
 
 
-@pytest.mark.parametrize("hot_ids", [(), (1, 2)], ids=["plain", "salted"])
-def test_posts_and_responses_match_in_either_order(spark, arrivals, layout, hot_ids):
+def test_posts_and_responses_match_in_either_order(spark, arrivals, layout):
     responses = Feed(spark, layout.arrivals("model_outputs"), schema.MODEL_OUTPUTS)
-    hot = [HotKeys(schema.POST_KEY, [f"{{acme, {n}}}"]) for n in hot_ids] or posts.NO_HOT_POSTS
-    job = posts.match_scores(arrivals.stream, responses.stream, layout, hot)
+    job = posts.match_scores(arrivals.stream, responses.stream, layout)
     good = response(1.0, 0.0, 0.0)
 
     arrivals.deliver(post(1, 1), post(2, None))
@@ -185,6 +174,18 @@ def test_posts_and_responses_match_in_either_order(spark, arrivals, layout, hot_
     assert_replay_changes_nothing(job)
 
 
+def test_a_post_that_turns_hot_later_is_spread_over_tasks(spark, arrivals, layout, configure):
+    configure({**AS_IF_LARGE, "spark.sql.shuffle.partitions": "8"})
+    responses = Feed(spark, layout.arrivals("model_outputs"), schema.MODEL_OUTPUTS)
+    job = posts.match_scores(arrivals.stream, responses.stream, layout)
+    responses.deliver({"row_no": 1, "id": 1, "raw": response(1.0, 0.0, 0.0)})
+    job.catch_up()
+    arrivals.deliver(*(post(row_no, 1) for row_no in range(4000)))
+    job.catch_up()
+    per_task = [n for (n,) in rows_of(job.result().groupBy(F.input_file_name()).count(), "count")]
+    assert sum(per_task) == 4000 and max(per_task) < 1200
+
+
 def test_a_late_row_joins_two_sessions(arrivals, layout):
     def posted(minute, post_id, **values):
         return post(minute, post_id, created_at_datetime=at(minutes=minute), **values)
