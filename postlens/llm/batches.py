@@ -42,6 +42,13 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts without nulls, end to end, and the ``offsets_of`` the texts in them."""
+    bounds = offsets_of(pc.binary_length(texts).to_numpy())
+    *_, content = pa.concat_arrays([texts]).buffers()
+    return np.frombuffer(content, np.uint8, bounds[-1]), bounds
+
+
 def lists_of(lengths: np.ndarray, items: np.ndarray | pa.Array) -> pa.ListArray:
     """Cut ``items`` into lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), items)

@@ -1,8 +1,8 @@
 """Extracting a page's main text by classifying its flat text blocks with a decision tree.
 
-As in Kohlschütter, Fankhauser and Nejdl, "Boilerplate Detection using Shallow Text Features" (2010),
-the tree sees the word count and link density of a block and of its two neighbours. Those can't tell
-a one-line advert from a one-line paragraph, so it also sees which zone of the page each lies in.
+As in Kohlschütter et al., "Boilerplate Detection using Shallow Text Features" (2010), the tree sees
+the word count and link density of a block and of its two neighbours. Those can't tell a one-line
+advert from a one-line paragraph, so it also sees which zone of the page each lies in.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,13 @@ from postlens.llm.tables import text_of, unused_name
 _BLOCKS = """array<struct<
     text: string, words: int, link_density: double, headline: boolean, zone: int>>"""
 _BLOCK = pa.struct(
-    {"text": "string", "words": "int32", "link_density": "double", "headline": "bool", "zone": "int32"}
+    {
+        "text": "string",
+        "words": "int32",
+        "link_density": "double",
+        "headline": "bool",
+        "zone": "int32",
+    }
 )
 
 
@@ -35,8 +41,9 @@ def blocks_of(html: str = "html") -> Column:
 
 
 def label_blocks(pages: DataFrame, html: str = "html", main_text: str = "text") -> DataFrame:
-    """A training table from pages with a known main text: a block is content if it is a line of it."""
-    parsed = pages.select(blocks_of(html).alias("blocks"), F.split(text_of(main_text), "\n").alias("lines"))
+    """A training table from pages with a known main text, whose lines are the content blocks."""
+    lines = F.split(text_of(main_text), "\n").alias("lines")
+    parsed = pages.select(blocks_of(html).alias("blocks"), lines)
 
     def labelled(block: Column) -> Column:
         return block.withField("content", F.array_contains("lines", block.text)).dropFields("text")
@@ -52,7 +59,7 @@ class BlockTree:
 
     @classmethod
     def fit(cls, labelled: DataFrame, depth: int = 8, leaf_size: int = 12) -> "BlockTree":
-        """Learn from all ``blocks`` of a table such as ``label_blocks`` makes, which can't be empty."""
+        """Learn from all ``blocks`` of a non-empty table such as ``label_blocks`` makes."""
         blocks = F.col("blocks")
 
         def example(block: Column, at: Column) -> Column:
@@ -71,9 +78,8 @@ class BlockTree:
         def subtree(lines: Iterator[str]) -> Column:
             match next(lines).strip(" )").split():
                 case ["If", "(feature", number, "<=", cut]:
-                    below = subtree(lines)
-                    next(lines)
-                    return F.when(features[int(number)] <= float(cut), below).otherwise(subtree(lines))
+                    below, _, above = subtree(lines), next(lines), subtree(lines)
+                    return F.when(features[int(number)] <= float(cut), below).otherwise(above)
                 case ["Predict:", label]:
                     return F.lit(float(label) > 0)
                 case line:

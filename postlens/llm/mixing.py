@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.llm.tables import stored, text_of, unused_name
+from postlens.llm.tables import text_of, unused_name
 from postlens.operators.sequences import Sequences, sum_before, sum_overall
 from postlens.operators.skew import join_dimension
-from postlens.sources.workspace import scratch_tables
+from postlens.sources.workspace import scratch_tables, stored
 
 # A node of the tree holds one quota for each pool. Every source is a pool of its own up to this
 # many; further sources share the pools, and the permutation of a pool's blocks mixes them.
@@ -27,9 +27,10 @@ _WIDE = "decimal(38, 0)"
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``: the words of the whole text, 0 if it is null or empty."""
+    """``doc_id``, ``source`` and ``size``: the words of the whole text, 0 if null or empty."""
     size = F.regexp_count(text_of("text"), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
-    return stored(docs.select("doc_id", F.col("source").cast("string"), size.alias("size")), "sizes")
+    sizes = docs.select("doc_id", F.col("source").cast("string"), size.alias("size"))
+    return stored(sizes, "sizes")
 
 
 def rotating_weights(sizes: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
@@ -192,7 +193,8 @@ def hypergeometric(total: Column, marked: Column, draws: Column, seed: Column) -
     def step(state: Column, count: Column) -> Column:
         chance = F.shiftrightunsigned(F.xxhash64(seed, count), 11) / float(2**53)
         seen = state.seen + state.weight
-        odds = (marked - count) / (count + 1) * (draws - count) / (total - marked - draws + count + 1)
+        unmarked_left = total - marked - draws + count
+        odds = (marked - count) / (count + 1) * (draws - count) / (unmarked_left + 1)
         pick = F.when(chance * seen < state.weight, count).otherwise(state.pick)
         return _struct(weight=state.weight * odds, seen=seen, pick=pick)
 

@@ -4,7 +4,7 @@ A bucket may hold a third of the corpus, so its pairs are never listed:
 
 1. Documents with equal sets are folded into one.
 2. Each set that shares a bucket is compared with one *leader*, the most central set that it meets.
-   If they are alike it joins the leader's *clan*. That settles a crowd of near copies in linear time.
+   If they are alike it joins the leader's *clan*. That settles most near copies in linear time.
 3. Only buckets that still hold several clans can hide a link. Their sets are compared across clans,
    in tiles of bounded size, and each tile reports a spanning forest of what it found.
 4. The connected components of all those links are the groups.
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from postlens.llm.batches import codes_of, offsets_of
 from postlens.llm.shingles import MinMaxHash
-from postlens.llm.tables import join_narrow, stored, text_of, with_group_values
+from postlens.llm.tables import join_narrow, text_of, with_group_values
 from postlens.operators.graphs import connected_components
 from postlens.operators.skew import salted_join
-from postlens.sources.workspace import Save, scratch_tables
+from postlens.sources.workspace import Save, scratch_tables, stored
 
 # Each side of a tile has about this many shingles, and a set counts as this many at least.
 TILE_SHINGLES = 1 << 19
@@ -64,8 +64,8 @@ def near_duplicate_groups(
         bridges = tiles.groupBy("home", "tile").applyInArrow(bridge, "one bigint, other bigint")
         links = bridges.union(clans.select("doc_id", "clan"))
         links = links.union(folded.where(is_copy).select("doc_id", "original"))
-        edges = links.select(F.greatest("one", "other"), F.least("one", "other")).toDF("high", "low")
-        components = connected_components(edges.where("high > low")).toDF("doc_id", "least")
+        ends = links.select(F.greatest("one", "other"), F.least("one", "other")).toDF("high", "low")
+        components = connected_components(ends.where("high > low")).toDF("doc_id", "least")
         component = F.coalesce("least", "doc_id")
         groups = sketches.join(components, "doc_id", "left").select(
             "doc_id",
@@ -85,7 +85,8 @@ def drop_near_duplicates(
     affected = stored(by_id.where("kept_rows != 1"), "near-duplicates")
     has_id = F.col("doc_id").isNotNull()
     untouched = join_narrow(docs.where(has_id), affected, "doc_id", "left_anti")
-    repeated = join_narrow(docs.where(has_id), affected.where("kept_rows > 1"), "doc_id", "left_semi")
+    repeated_ids = affected.where("kept_rows > 1")
+    repeated = join_narrow(docs.where(has_id), repeated_ids, "doc_id", "left_semi")
     once = repeated.dropDuplicates(["doc_id", "text"])
     return docs.where(~has_id).unionByName(untouched).unionByName(once)
 

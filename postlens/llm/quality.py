@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.batches import Words, codes_of, map_slices, struct_of
+from postlens.llm.batches import Words, bytes_of, codes_of, map_slices, struct_of
 from postlens.llm.isolation_forest import IsolationForest
 from postlens.llm.tables import text_of, with_fields
 from postlens.sources.workspace import scratch_tables
@@ -76,8 +76,8 @@ class QualityModel:
         """Learn from the ``rule_statistics`` of the documents that pass the fixed rules.
 
         The forest grows on at most ``sample_size`` of them, labelled ones first. The threshold is
-        the one that makes the fewest errors on all labelled ones, or ``DEFAULT_THRESHOLD`` if there
-        is none. ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Null ids and
+        the one that makes the fewest errors on all labelled ones, or ``DEFAULT_THRESHOLD`` if none
+        is good. ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Null ids and
         labels are ignored, and of conflicting labels the good one counts.
         """
         verdicts = labels.groupBy("doc_id").agg((F.max("quality").cast("int") > 0).alias("good"))
@@ -115,7 +115,7 @@ def _rates() -> Column:
         (per("n_capitals", "word_chars"), 0.15, 0.5),
         (per("n_exclamations", "n_words"), 0.1, 0.5),
     ]
-    return F.array([F.least(F.greatest(rate, F.lit(low)), F.lit(high)) for rate, low, high in ranges])
+    return F.array([F.least(F.greatest(x, F.lit(low)), F.lit(high)) for x, low, high in ranges])
 
 
 def _scores(forest: IsolationForest, rates: Column) -> Column:
@@ -128,7 +128,7 @@ def _scores(forest: IsolationForest, rates: Column) -> Column:
 def _calibrate(forest: IsolationForest, labelled: DataFrame) -> float:
     step = F.ceil(_scores(forest, F.col("rates")) * _SCORE_STEPS).alias("step")
     histogram = labelled.select(step, "good").groupBy("good", "step").count().collect()
-    if not histogram:
+    if not any(row.good for row in histogram):
         return DEFAULT_THRESHOLD
     counts = np.zeros((2, _SCORE_STEPS + 1), np.int64)
     for good, step, count in histogram:
@@ -173,12 +173,11 @@ def _in_repeated_window(words: Words) -> np.ndarray:
 
 
 def _character_counts(texts: pa.Array) -> dict[str, np.ndarray]:
-    _, offsets, content = texts.cast(pa.large_binary()).take(np.arange(len(texts))).buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    content, bounds = bytes_of(texts)
     table = np.zeros(256, np.uint8)
     for number, members in enumerate(_CHARACTER_CLASSES.values(), 1):
         table[list(members.encode())] = number
-    classes = np.frombuffer(content.to_pybytes().translate(table), np.uint8)
+    classes = np.frombuffer(content.tobytes().translate(table), np.uint8)
     return {
         name: np.diff(np.searchsorted(np.flatnonzero(classes == number), bounds))
         for number, name in enumerate(_CHARACTER_CLASSES, 1)

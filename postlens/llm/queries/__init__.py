@@ -18,11 +18,11 @@ from postlens.llm.near_duplicates import near_duplicate_groups
 from postlens.llm.quality import QualityModel, rule_statistics
 from postlens.llm.secret_scan import BASE_RULES, BlobLedger, scan_secrets
 from postlens.llm.shingles import MinMaxHash
-from postlens.llm.tables import read_table, stored, text_of
+from postlens.llm.tables import read_table, text_of
 from postlens.llm.url_filter import HostReputation, UrlRule, judge_urls, page_outcomes
 from postlens.llm.warc_archive import archived_pages, page_records
 from postlens.llm.warc_source import write_warc
-from postlens.sources.workspace import new_folder
+from postlens.sources.workspace import new_folder, stored
 
 URL_RULES = (
     UrlRule("allow", "com", "/"),

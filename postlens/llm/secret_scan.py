@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.tables import stored, text_of, unused_name
+from postlens.llm.tables import text_of, unused_name
 from postlens.operators.skew import join_dimension
 from postlens.sources.filesystem import FileSystem
-from postlens.sources.workspace import scratch_tables
+from postlens.sources.workspace import scratch_tables, stored
 
 
 @dataclass(frozen=True)
@@ -166,7 +166,8 @@ def redact(text: Column, findings: Column, mask: str = "[SECRET]") -> Column:
 
     def hide(state: Column, secret: Column) -> Column:
         start, end = secret[0], secret[1]
-        masked = F.concat(state.output, text.substr(state.done + 1, start - state.done), F.lit(mask))
+        before = text.substr(state.done + 1, start - state.done)
+        masked = F.concat(state.output, before, F.lit(mask))
         output = F.when(start >= state.done, masked).otherwise(state.output)
         return progress(output, F.greatest(state.done, end))
 
@@ -197,4 +198,5 @@ def _scan_batches(
                 if version in batch["rule_versions"][row].as_py():
                     spans = rule.spans(batch["text"][row].as_py())
                     matches[row] += [(version, *span) for span in spans]
-        yield batch.drop_columns("text").append_column("matches", pa.array(matches, pa.list_(_MATCH)))
+        found = pa.array(matches, pa.list_(_MATCH))
+        yield batch.drop_columns("text").append_column("matches", found)

@@ -42,7 +42,7 @@ class MinMaxHash:
 
     def sketch(self, text: Column) -> Column:
         """The set's size ``n_shingles``, its 128-bit ``fingerprint`` and its band ``buckets``."""
-        returns = "n_shingles bigint, fingerprint struct<a: bigint, b: bigint>, buckets array<bigint>"
+        returns = "n_shingles long, fingerprint struct<a: long, b: long>, buckets array<long>"
         return map_slices(text, self._sketches_of, returns)
 
     def sets_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,11 +82,11 @@ class MinMaxHash:
             buckets = _scramble(buckets) + part
 
         def set_sums(values: np.ndarray) -> np.ndarray:
-            return np.diff(offsets_of(values.view(np.int64))[offsets_of(sizes)])
+            return np.diff(offsets_of(_scramble(values).view(np.int64))[offsets_of(sizes)])
 
         return struct_of(
             n_shingles=sizes,
-            fingerprint=struct_of(a=set_sums(_scramble(shingles)), b=set_sums(_scramble(~shingles))),
+            fingerprint=struct_of(a=set_sums(shingles), b=set_sums(~shingles)),
             buckets=lists_of(np.full(len(sizes), self.bands), buckets.view(np.int64).ravel()),
         )
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.skew import BROADCAST_ROWS, has_at_most
-from postlens.sources.workspace import new_folder
 
 # One bit of a long for each.
 _SALTS = 64
@@ -21,13 +20,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder that outlives the caller."""
-    path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def text_of(name: str) -> Column:
     """A text column as valid UTF-8, with null as the empty text."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))

@@ -14,8 +14,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.tables import stored, text_of, unused_name
+from postlens.llm.tables import text_of, unused_name
 from postlens.operators.skew import join_dimension
+from postlens.sources.workspace import stored
 
 # Common public suffixes of more than one label. Any last label is a suffix too.
 SUFFIXES = (
@@ -37,7 +38,7 @@ class UrlRule:
 
 
 def host_of(url: str) -> Column:
-    """From the first ``://`` to ``/``, ``?`` or ``#``, A-Z in lower case; empty if there is none."""
+    """From the first ``://`` to ``/``, ``?`` or ``#``, A-Z in lower case; else empty."""
     host = F.regexp_extract(text_of(url), "://([^/?#]*)", 1)
     return F.translate(host, ascii_uppercase, ascii_lowercase)
 
@@ -49,7 +50,7 @@ def path_of(url: str) -> Column:
 
 @dataclass(frozen=True)
 class HostReputation:
-    """For each of ``LEVELS``, a table of posteriors (``alpha``, ``beta``) and the prior's strength."""
+    """For each of ``LEVELS``, a table of posteriors (``alpha``, ``beta``) and a prior strength."""
 
     posteriors: dict[str, DataFrame]
     strengths: dict[str, float]
@@ -88,7 +89,7 @@ class HostReputation:
     def assess(self, hosts: DataFrame, confidence: float = 0.95) -> DataFrame:
         """Each ``host`` with its posterior mean ``bad_rate`` and a lower bound, ``bad_rate_bound``.
 
-        The bound is Wilson's, on the posterior's pseudo-counts, which is close to the beta quantile.
+        The bound is Wilson's, on the posterior's pseudo-counts, and close to the beta quantile.
         """
         rate, weight = F.col("bad_rate"), F.col("weight")
         rows = hosts.select("host", F.lit(self.overall_rate).alias("bad_rate"))
@@ -113,11 +114,12 @@ def judge_urls(
     max_bad_rate: float = 0.5,
     url: str = "url",
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``bad_rate``, ``bad_rate_bound`` and ``verdict`` to each row.
+    """Add ``host``, ``path``, ``rule``, ``bad_rate``, ``bad_rate_bound`` and ``verdict``.
 
     The longest fitting rule decides; of equally long ones, the first. Without one, a URL is blocked
     if its host's share of bad pages is credibly above ``max_bad_rate``. Null and malformed URLs
-    have the empty host, which earns a reputation like any other. With no labels nothing is blocked.
+    have the empty host, which earns a reputation like any other. With no labels, only rules block.
+    URLs of any length are read whole, and repeated rows get the same verdict.
     """
     host, path, fit = F.col("host"), F.col("path"), unused_name()
     located = pages.withColumns({"host": host_of(url), "path": path_of(url)})
@@ -130,7 +132,8 @@ def judge_urls(
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
     earned = F.when(F.col("bad_rate_bound") > max_bad_rate, "block").otherwise("allow")
-    rated = join_dimension(located.drop("bad_rate", "bad_rate_bound"), hosts, "host")
+    unrated = located.drop("bad_rate", "bad_rate_bound")
+    rated = join_dimension(unrated, hosts, "host", spread_by=[url])
     judged = rated.withColumn(fit, F.coalesce(*fits, F.array(F.lit(None), earned)))
     return judged.withColumns({"rule": F.col(fit)[0], "verdict": F.col(fit)[1]}).drop(fit)
 
@@ -145,7 +148,9 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
     def longest_paragraph(content: str, breaks: str) -> Column:
         # Characters that HTML may escape are left out on both sides.
         plain = F.regexp_replace(text_of(content), r"""&#?\w+;|[&"']""", "")
-        sized = F.transform(F.split(plain, breaks), lambda part: F.struct(F.octet_length(part), part))
+        sized = F.transform(
+            F.split(plain, breaks), lambda part: F.struct(F.octet_length(part), part)
+        )
         return F.xxhash64(F.array_max(sized)).alias("paragraph")
 
     verdicts = labels.groupBy("doc_id").agg(F.max("quality").alias("quality")).dropna()
@@ -157,7 +162,7 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
 
 
 def _lineage(suffixes: Sequence[str]) -> dict[str, Column]:
-    """The ``LEVELS`` of ``host``, less any login, port or final dot. An address is its own domain."""
+    """The ``LEVELS`` of ``host``, less login, port and final dot. An address is its own domain."""
     site = F.regexp_replace("host", r"^.*@|\.?(:\d*)?$", "")
 
     def last(labels: Column | int) -> Column:

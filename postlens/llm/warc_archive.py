@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.tables import join_narrow, stored, text_of, with_group_values
+from postlens.llm.tables import join_narrow, text_of, with_group_values
 from postlens.llm.warc_source import read_warc
-from postlens.sources.workspace import scratch_tables
+from postlens.sources.workspace import scratch_tables, stored
 
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 # The standard's name for a revisit of an identical payload.
@@ -15,8 +15,12 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 def sha1_base32(content: Column) -> Column:
     """The SHA-1 of ``content`` in the upper-case base 32 of RFC 4648."""
     chunks = F.regexp_extract_all(F.sha1(content), F.lit(".{10}"), 0)
-    digits = F.array_join(F.transform(chunks, lambda chunk: F.lpad(F.conv(chunk, 16, 32), 8, "0")), "")
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    digits = F.array_join(
+        F.transform(chunks, lambda chunk: F.lpad(F.conv(chunk, 16, 32), 8, "0")), ""
+    )
+    return F.translate(
+        digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    )
 
 
 def page_records(pages: DataFrame, date: str, min_revisit_bytes: int = 0) -> DataFrame:
@@ -32,14 +36,18 @@ def page_records(pages: DataFrame, date: str, min_revisit_bytes: int = 0) -> Dat
     page = F.struct(page_id, F.unhex(F.sha2(payload, 256)).alias("content")).alias("page")
     with scratch_tables(pages.sparkSession) as save:
         large = pages.where(F.octet_length(payload) >= min_revisit_bytes).select(page)
-        grouped = with_group_values(save(large.select("page.*")), "content", "page_id", first=F.min(page_id))
+        grouped = with_group_values(
+            save(large.select("page.*")), "content", "page_id", first=F.min(page_id)
+        )
         later = grouped.where(~page_id.eqNullSafe(F.col("first")))
         later = later.select(F.struct(page_id, "content").alias("page"), "first").distinct()
         revisits = stored(later, "revisits")
 
     def record_id(of_page: Column) -> Column:
         digest = F.md5(F.to_json(F.struct(of_page.alias("id"), "page.content")))
-        return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+        return F.regexp_replace(
+            digest, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+        )
 
     first, is_revisit = F.col("first"), F.col("first").isNotNull()
     others = {

@@ -18,7 +18,9 @@ LABELS = "doc_id BIGINT, quality INT"
 def prose(seed, length=80):
     """A text of nonsense words that looks like ordinary prose to the quality rules."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices("aeghinorstu", k=chance.randint(3, 8))) for _ in range(length))
+    return " ".join(
+        "".join(chance.choices("aeghinorstu", k=chance.randint(3, 8))) for _ in range(length)
+    )
 
 
 def words_of(text):

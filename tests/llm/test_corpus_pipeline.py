@@ -4,7 +4,7 @@ from collections import Counter
 
 import corpus_pipeline
 from postlens.llm.sentence_pieces import PieceModel, decode
-from postlens.llm.tables import stored
+from postlens.sources.workspace import stored
 from tests.helpers import frame, rows_of
 from tests.llm.helpers import DOCUMENTS, LABELS, prose, with_clashes
 
@@ -24,7 +24,9 @@ def test_stage_by_stage(spark, corpus):
     assert [n for n, in rows_of(filtered, "doc_id")] == [None, 0, 1, 2, *range(2, 33)]
     assert [n for n, in rows_of(unique, "doc_id")] == [None, *range(30), 32]
     cleaned = texts[32].replace("madeup", "[SECRET]")
-    assert rows_of(masked.exceptAll(unique), "doc_id", "text", "n_chars") == [(32, cleaned, len(cleaned))]
+    assert rows_of(masked.exceptAll(unique), "doc_id", "text", "n_chars") == [
+        (32, cleaned, len(cleaned))
+    ]
     # The null source would get two thirds of 3,200 words, but stops at three times its 200.
     assert Counter(rows_of(mixed, "source")) == {(None,): 6, ("web",): 26}
     decoded = decode(encoded, PieceModel.load())

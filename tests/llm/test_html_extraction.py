@@ -19,10 +19,12 @@ LAYOUTS = {
         </section></main><form><label>{note}</label></form><footer>{note}</footer>""",
     "classes": """<div class="page with-sidebar"><div id="mainMenu">{menu}</div>
         <div class="cookie-bar">{note}</div><div class="post">{title}<div class="ad">{note}</div>
-        {body}</div><div class="sidebar">{note}</div><div class="comment"><p>{comment}</div></div>""",
+        {body}</div><div class="sidebar">{note}</div>
+        <div class="comment"><p>{comment}</div></div>""",
     "bare": """<div>{menu}</div><div>{note}</div><div>{title}{body}</div><div>{menu}</div>
         <div><div><p>{comment}</div><div><p>{note}</div></div><div>{note}</div>""",
-    "table": """<form><table><tr><td>{menu}<td>{title}{body}<td>{note}<tr><td>{note}</table></form>""",
+    "table": """<form><table><tr><td>{menu}<td>{title}{body}<td>{note}
+        <tr><td>{note}</table></form>""",
     "title apart": "<div>{menu}</div>{title}<div>{body}</div><p hidden>{comment}<p>{note}",
 }
 
@@ -60,7 +62,9 @@ def test_crawled_pages_give_exactly_their_article(spark, data_dir):
         lines = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
         return "\n".join(filter(None, lines))
 
-    texts = [(row["page_id"], row["url"], article(row["html"])) for row in records_of(data_dir, "pages")]
+    texts = [
+        (row["page_id"], row["url"], article(row["html"])) for row in records_of(data_dir, "pages")
+    ]
     assert rows_of(main_texts(spark, data_dir)) == sorted((*row, len(row[2])) for row in texts)
 
 
@@ -77,7 +81,9 @@ def test_blocks_have_clean_text_and_their_link_density():
 def test_a_tree_learns_what_its_labels_say(spark):
     pages = [page("bare", seed) for seed in range(40)]
     untitled = [(markup, text.partition("\n")[2]) for markup, text in pages]
-    tree = BlockTree.fit(label_blocks(frame(spark, untitled[:30], "html STRING, text STRING").coalesce(1)))
+    tree = BlockTree.fit(
+        label_blocks(frame(spark, untitled[:30], "html STRING, text STRING").coalesce(1))
+    )
     held_out, expected = zip(*untitled[30:])
     assert extracted(spark, tree, held_out) == list(expected)
 

@@ -27,7 +27,9 @@ def brute_force(text):
 
 
 def test_base_phrases_equal_brute_force(spark, corpus, data_dir):
-    parts = ["CC ", "by", " ", "_", "-\n", "General Public ", "license", "LİCENSE", "é", "All rights "]
+    parts = [
+        "CC ", "by", " ", "_", "-\n", "General Public ", "license", "LİCENSE", "é", "All rights "
+    ]
     chance = random.Random(0)
     texts = ["".join(chance.choices([*parts, "reserved.", "2"], k=40)) for _ in range(300)]
     texts += [None, "", "...", "by", "license", "cc by " * 3000, "x " * 300_000 + "CC-BY"]
@@ -50,7 +52,9 @@ def test_each_template_finds_its_own_wording(spark):
 
 
 def test_key_phrases_are_mandatory_and_must_stand_in_their_places(spark):
-    template = Template("made-up", "[Whoever copies it] owes everlasting gratitude to [the gardeners]")
+    template = Template(
+        "made-up", "[Whoever copies it] owes everlasting gratitude to [the gardeners]"
+    )
     scores = {
         "so: whoever copies it owes everlasting gratitude to the gardeners": [1.0],
         "whoever copies it, or a part, owes everlasting gratitude to the gardeners": [1.0],

@@ -32,7 +32,9 @@ def water_filled(sizes):
 def test_sources_reach_their_water_filled_targets(spark, corpus):
     chance = random.Random(0)
     counts = {"hot": 900, "B": 3, "a": 60, "": 25, "\uffee": 200, "\U0001f600": 90, None: 70}
-    rows = [("w\t" * chance.randrange(200), source) for source, n in counts.items() for _ in range(n)]
+    rows = [
+        ("w\t" * chance.randrange(200), source) for source, n in counts.items() for _ in range(n)
+    ]
     rows += [(None, "wordless"), (" ", "wordless"), ("long " * 20_000, "hot"), ("a\xa0b", "a")]
     folder = corpus("documents", [(n, t, None, s) for n, (t, s) in enumerate(rows)], DOCUMENTS)
     found = source_mix(spark, folder).orderBy("doc_id").collect()
@@ -44,7 +46,9 @@ def test_sources_reach_their_water_filled_targets(spark, corpus):
     sizes = {source: sum(row.size for row in own) for source, own in by_source.items()}
     for source, target in water_filled(sizes).items():
         own = by_source[source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        assert all(
+            (row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own
+        )
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
         uses = {row.taken / row.size for row in own if row.size}
         assert uses <= {0, 1, 2, 3} and max(uses, default=0) - min(uses, default=0) <= 1
@@ -52,7 +56,9 @@ def test_sources_reach_their_water_filled_targets(spark, corpus):
 
 def test_the_mix_follows_its_plan_whatever_the_partitioning(spark, monkeypatch):
     monkeypatch.setattr(mixing, "POOLS", 2)
-    rows = [(n, "one two", None, "abcd"[n % 4]) for n in range(400)] + [(None, "one", None, None)] * 2
+    rows = [(n, "one two", None, "abcd"[n % 4]) for n in range(400)] + [
+        (None, "one", None, None)
+    ] * 2
     docs = with_clashes(frame(spark, rows, DOCUMENTS), "size", "shard", "epoch")
     sizes = mixing.document_sizes(docs)
     weights = frame(spark, [("a", 4), ("b", 3), ("c", 1), (None, 9)], "source STRING, weight INT")
@@ -89,11 +95,15 @@ def test_draws_are_hypergeometric(spark, total, marked, draws):
     sizes = (F.lit(size).cast("bigint") for size in (total, marked, draws))
     drawn = spark.range(20_000).select(mixing.hypergeometric(*sizes, F.col("id")).alias("k"))
     for k, times in drawn.groupBy("k").count().collect():
-        chance = math.comb(draws, k) * math.comb(total - draws, marked - k) / math.comb(total, marked)
+        chance = math.comb(draws, k) * math.comb(
+            total - draws, marked - k
+        ) / math.comb(total, marked)
         assert chance > 0 and times / 20_000 == pytest.approx(chance, abs=0.012)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "no words"])
 def test_nothing_to_mix(spark, corpus, rows):
-    found = rows_of(source_mix(spark, corpus("documents", rows, DOCUMENTS)), "size", "target", "taken")
+    found = rows_of(
+        source_mix(spark, corpus("documents", rows, DOCUMENTS)), "size", "target", "taken"
+    )
     assert found == [(0, 0.0, 0)] * len(rows)

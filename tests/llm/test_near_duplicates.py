@@ -17,7 +17,9 @@ from tests.llm.helpers import DOCUMENTS, assert_equals_statement, documents, pro
 def brute_force(texts, width):
     def shingles(text):
         words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+        return {
+            tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))
+        }
 
     sets, groups = list(map(shingles, texts)), list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
@@ -39,7 +41,9 @@ def test_the_query_equals_its_statement(spark, data_dir):
 
 
 @pytest.mark.parametrize("width, tile_shingles", [(2, 5000), (5, near_duplicates.TILE_SHINGLES)])
-def test_crowds_chains_and_shared_passages_equal_brute_force(spark, monkeypatch, width, tile_shingles):
+def test_crowds_chains_and_shared_passages_equal_brute_force(
+    spark, monkeypatch, width, tile_shingles
+):
     monkeypatch.setattr(tables, "BROADCAST_ROWS", 10)
     chance = random.Random(width)
     texts = [edited(prose(0), chance.randrange(9), chance) for _ in range(150)]
@@ -48,7 +52,9 @@ def test_crowds_chains_and_shared_passages_equal_brute_force(spark, monkeypatch,
         texts.append(edited(texts[-1], 2, chance))
     texts += [None, "", " ", "One", "one\n", "É", "é", "a b", "A  b", "a b a b a b a"]
     # The first two are exactly 80% alike, and the next two just miss that.
-    texts += [prose(-200, n + width - 1) for n in (40, 50)] + [prose(-300, n + width - 1) for n in (39, 50)]
+    texts += [prose(-200, n + width - 1) for n in (40, 50)] + [
+        prose(-300, n + width - 1) for n in (39, 50)
+    ]
     texts += [prose(-400, 120_000), prose(-400, 110_000)]
     chance.shuffle(texts)
     found = near_duplicate_groups(documents(spark, texts), MinMaxHash(width), 80, tile_shingles)
@@ -84,7 +90,11 @@ def test_an_empty_table(spark):
 
 def test_both_extremes_estimate_similarity_without_bias_and_beat_two_minima():
     hashing = MinMaxHash(shingle_words=1, bands=16, band_permutations=2)
-    texts = [" ".join(f"{pair}-{n}" for n in range(first, first + 3)) for pair in range(2000) for first in (0, 1)]
+    texts = [
+        " ".join(f"{pair}-{n}" for n in range(first, first + 3))
+        for pair in range(2000)
+        for first in (0, 1)
+    ]
     signatures = hashing.signatures_of(*hashing.sets_of(pa.array(texts)))
     agreement = signatures[::2] == signatures[1::2]
     np.testing.assert_allclose(agreement.mean(axis=(0, 1)), 0.5, atol=0.01)

@@ -41,18 +41,24 @@ def test_statistics_equal_brute_force(spark, corpus):
 
 
 def test_held_out_documents_are_judged_like_their_labels(spark, data_root):
-    docs, labels = (read_table(spark, data_root / "sf0.1", name) for name in ("documents", "labels"))
+    docs, labels = (
+        read_table(spark, data_root / "sf0.1", name) for name in ("documents", "labels")
+    )
     model = QualityModel.fit(rule_statistics(docs.where("doc_id % 2 = 0")), labels)
     held_out = model.judge(rule_statistics(docs.where("doc_id % 2 = 1")))
     assert "Exchange" not in plan_of(held_out)
-    verdicts = Counter(rows_of(held_out.where("NOT base_failed").join(labels, "doc_id"), "quality", "kept"))
+    verdicts = Counter(
+        rows_of(held_out.where("NOT base_failed").join(labels, "doc_id"), "quality", "kept")
+    )
     assert verdicts[1, False] < 0.005 * verdicts[1, True]
     assert verdicts[0, True] < 0.03 * verdicts[0, False]
 
 
 def test_labels_move_the_threshold_and_odd_rows_get_verdicts(spark):
     rows = [(n, prose(n)) for n in range(60)] + [(60, prose(60).upper())] * 2 + [(None, prose(0))]
-    docs = with_clashes(frame(spark, rows, DOCUMENTS).coalesce(1), "n_words", "kept", "rates", "good")
+    docs = with_clashes(
+        frame(spark, rows, DOCUMENTS).coalesce(1), "n_words", "kept", "rates", "good"
+    )
 
     def rejected(*labels):
         model = QualityModel.fit(rule_statistics(docs), frame(spark, labels, LABELS))

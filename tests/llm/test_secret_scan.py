@@ -24,7 +24,11 @@ def ledger(spark, tmp_path):
 
 
 def base_spans(text):
-    kinds = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    kinds = [
+        ("assign", ASSIGN, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = [
         (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(kinds)
@@ -35,7 +39,20 @@ def base_spans(text):
 
 
 def test_base_findings_equal_brute_force(spark, corpus, data_dir):
-    parts = ["Token", "api_key", "ſecret", ":", " = ", '"', "abcde", "\U0001f600", " ", "AKIA", "Z" * 15, HEX]
+    parts = [
+        "Token",
+        "api_key",
+        "ſecret",
+        ":",
+        " = ",
+        '"',
+        "abcde",
+        "\U0001f600",
+        " ",
+        "AKIA",
+        "Z" * 15,
+        HEX,
+    ]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=30)) for _ in range(300)]
     texts += [None, "", "token: token: abcdefgh", HEX[1:], "é " * 500_000 + HEX, HEX, HEX]

@@ -9,7 +9,9 @@ from tests.helpers import plan_of, rows_of
 
 
 def test_a_hot_group_gets_its_aggregate_without_meeting_in_one_task(spark, as_if_large):
-    rows = spark.range(6000).withColumn("key", F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(-1))
+    rows = spark.range(6000).withColumn(
+        "key", F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(-1)
+    )
     counted = tables.with_group_values(rows, "key", "id", F.col("n") > 1, n=F.count("*"))
     tasks = rows_of(counted.groupBy(F.spark_partition_id(), "n").count(), "n", "count")
     assert {size for size, _ in tasks} == {3000} == {sum(count for _, count in tasks)}

@@ -14,7 +14,11 @@ OUTCOMES = "url STRING, bad BOOLEAN"
 
 def fitted(spark, counts):
     """From each host's bad and good pages."""
-    rows = [(f"http://{host}/", n < bad) for host, (bad, good) in counts.items() for n in range(bad + good)]
+    rows = [
+        (f"http://{host}/", n < bad)
+        for host, (bad, good) in counts.items()
+        for n in range(bad + good)
+    ]
     return HostReputation.fit(frame(spark, [*rows, ("http://unlabelled.org/", None)], OUTCOMES))
 
 
@@ -41,7 +45,9 @@ def test_the_longest_fitting_rule_decides(spark):
     reputation = fitted(spark, {})
     judged = judge_urls(table.union(table), reputation, [*URL_RULES, UrlRule("block", "com")])
     found = rows_of(judged, "page_id", "host", "path", "rule", "verdict", "site")
-    assert found[::2] == found[1::2] == [(n, *row, "extra") for n, row in enumerate(expected.values())]
+    assert found[::2] == found[1::2] == [
+        (n, *row, "extra") for n, row in enumerate(expected.values())
+    ]
     assert judge_urls(pages(spark, []), reputation).isEmpty()
 
 
@@ -84,7 +90,11 @@ def test_labels_reach_the_pages_that_their_documents_came_from(spark):
 
 
 def test_every_crawled_page_gets_a_verdict(spark, data_dir):
-    found = rows_of(url_verdicts(spark, data_dir), "page_id", "verdict", "bad_rate", "bad_rate_bound")
-    assert [row[0] for row in found] == sorted(row["page_id"] for row in records_of(data_dir, "pages"))
+    found = rows_of(
+        url_verdicts(spark, data_dir), "page_id", "verdict", "bad_rate", "bad_rate_bound"
+    )
+    assert [row[0] for row in found] == sorted(
+        row["page_id"] for row in records_of(data_dir, "pages")
+    )
     assert {row[1] for row in found} == {"allow", "block"}
     assert all(0 <= bound < rate < 0.5 for *_, rate, bound in found)

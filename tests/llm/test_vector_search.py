@@ -37,7 +37,11 @@ def test_the_query_equals_its_statement(spark, data_dir):
 SPREAD = np.random.default_rng(0).normal(size=(120, 6)).tolist()
 ODD = [None, [], [1.0, None], [math.nan], [-math.inf], [0.0] * 6, [1e30, 2.0], [-1e30], [0.5] * 700]
 TABLES = {
-    "ties and odd rows": [*enumerate([*SPREAD, *[SPREAD[0]] * 60, *ODD]), (None, [1.0]), (3, SPREAD[3])],
+    "ties and odd rows": [
+        *enumerate([*SPREAD, *[SPREAD[0]] * 60, *ODD]),
+        (None, [1.0]),
+        (3, SPREAD[3]),
+    ],
     "fewer than k": [(1, [1.0]), (2, [-1.0])],
     "alone": [(1, [1.0])],
     "empty": [],

@@ -31,8 +31,13 @@ def read_all(folder, *filters):
 
 
 def test_the_round_trip_equals_its_statement(spark, corpus, data_dir):
-    odd = [None, "", "é\U0001f600\x00", "\r\n\r\nWARC/1.1\r\n\r\n", prose(0, 200_000), *["copy"] * 300]
-    rows = [(-n, "http://a/\r\nWARC-Type: forged" if n % 2 else None, page) for n, page in enumerate(odd, 1)]
+    odd = [
+        None, "", "é\U0001f600\x00", "\r\n\r\nWARC/1.1\r\n\r\n", prose(0, 200_000), *["copy"] * 300
+    ]
+    rows = [
+        (-n, "http://a/\r\nWARC-Type: forged" if n % 2 else None, page)
+        for n, page in enumerate(odd, 1)
+    ]
     folder = corpus("pages", [*rows, *records_of(data_dir, "pages")], PAGES)
     assert_equals_statement(spark, warc_round_trip, folder, "pages")
 
@@ -40,7 +45,9 @@ def test_the_round_trip_equals_its_statement(spark, corpus, data_dir):
 def test_odd_rows_read_back_and_filters_reach_the_reader(spark, tmp_path):
     rows = [(None, "a", "large"), (1, None, "large"), (2, "b", "large"), (2, "b", "large")]
     pages = frame(spark, [*rows, (3, "c", "tiny"), (4, "d", "tiny")], PAGES).coalesce(1)
-    records = page_records(with_clashes(pages, "page", "first", "payload"), DATE, min_revisit_bytes=5)
+    records = page_records(
+        with_clashes(pages, "page", "first", "payload"), DATE, min_revisit_bytes=5
+    )
     write_warc(records, str(tmp_path), file_bytes=1)
     assert len(list(tmp_path.iterdir())) == 6
 
@@ -65,7 +72,11 @@ def test_plain_gzipped_and_sized_files_hold_the_same_records(tmp_path):
     sized = b"".join(member("resource", block, ("Note", "long " * 500)) for block in blocks)
     plain = gzip.decompress(sized)
     assert plain.startswith(b"WARC/1.1\r\nWARC-Type: resource\r\n")
-    for name, content in {"a.warc.gz": sized, "b.warc": plain, "c.warc.gz": gzip.compress(plain)}.items():
+    for name, content in {
+        "a.warc.gz": sized,
+        "b.warc": plain,
+        "c.warc.gz": gzip.compress(plain),
+    }.items():
         (tmp_path / name).write_bytes(content)
     assert len(WarcReader(str(tmp_path), COLUMNS, 1).partitions()) == 3
     assert read_all(tmp_path) == sorted(("resource", block) for block in blocks * 3)
