@@ -12,8 +12,8 @@ from postlens.llm.near_duplicates import drop_near_duplicates
 from postlens.llm.quality import QualityModel, rule_statistics
 from postlens.llm.secret_scan import BlobLedger, redact, scan_secrets
 from postlens.llm.sentence_pieces import PieceModel, encode
-from postlens.llm.tables import read_table, stored
-from postlens.sources.workspace import new_folder
+from postlens.llm.tables import read_table
+from postlens.sources.workspace import new_folder, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -37,7 +37,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and correct ``n_chars``. Rows without one, null texts too, are unchanged."""
+    """Mask every secret and correct ``n_chars``. Other rows, null texts too, are unchanged."""
     scanned = scan_secrets(docs.select(COLUMNS), BlobLedger(spark, new_folder(spark, "ledger")))
     masked = scanned.withColumn("text", redact(F.col("text"), F.col("findings")))
     length = F.when(F.size("findings") > 0, F.length("text")).otherwise(F.col("n_chars"))
