@@ -1,11 +1,15 @@
 """A double-array trie (Aoe, 1989): each step through it is one addition and one comparison."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import groupby
 
-ROOT = 0
+import numpy as np
+
 NOTHING = -1
+_ROOT = 0
+# Slots kept free after the last used one, so that no step leaves the arrays.
+_HEADROOM = 512
 
 
 @dataclass(frozen=True)
@@ -15,31 +19,21 @@ class DoubleArrayTrie:
     ``value[node]`` belongs to the key that ends at the node, or is ``NOTHING``.
     """
 
-    base: list[int]
-    check: list[int]
-    value: list[int]
+    base: np.ndarray
+    check: np.ndarray
+    value: np.ndarray
 
     @classmethod
     def of(cls, entries: Mapping[bytes, int]) -> "DoubleArrayTrie":
         """Place each node's children in the first gaps that fit them."""
-        trie, taken = cls([], [], []), bytearray()
-
-        def reserve(size: int) -> None:
-            missing = size - len(taken)
-            if missing > 0:
-                taken.extend(bytes(missing))
-                trie.base.extend([0] * missing)
-                trie.check.extend([NOTHING] * missing)
-                trie.value.extend([NOTHING] * missing)
-
-        reserve(512)
+        base, check, value, taken = {}, {}, {}, bytearray(_HEADROOM)
         # Gaps that didn't fit a family are not tried again for families of the same size.
         searched = {}
-        pending = [(ROOT, 0, sorted(entries))]
+        pending = [(_ROOT, 0, sorted(entries))]
         while pending:
             node, depth, keys = pending.pop()
             if keys and len(keys[0]) == depth:
-                trie.value[node] = entries[keys.pop(0)]
+                value[node] = entries[keys.pop(0)]
             family = {byte: list(below) for byte, below in groupby(keys, lambda key: key[depth])}
             if not family:
                 continue
@@ -47,10 +41,31 @@ class DoubleArrayTrie:
             slot = taken.index(0, max(searched.get(len(family), 1), eldest))
             while any(taken[slot - eldest + byte] for byte in family):
                 slot = taken.index(0, slot + 1)
-            reserve(slot + 512)
-            searched[len(family)], trie.base[node] = slot, slot - eldest
+            taken.extend(bytes(max(0, slot + _HEADROOM - len(taken))))
+            searched[len(family)], base[node] = slot, slot - eldest
             for byte, below in family.items():
-                child = trie.base[node] + byte
-                taken[child], trie.check[child] = 1, node
+                child = base[node] + byte
+                taken[child], check[child] = 1, node
                 pending.append((child, depth + 1, below))
-        return trie
+
+        def dense(cells: dict[int, int], default: int) -> np.ndarray:
+            return np.array([cells.get(slot, default) for slot in range(len(taken))])
+
+        return cls(dense(base, 0), dense(check, NOTHING), dense(value, NOTHING))
+
+    def matches(
+        self, content: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Walk from all ``starts`` in ``content`` at once, never past a place marked in ``stops``.
+
+        Yields each length with the starts at which a key of that length stands, and its values.
+        """
+        nodes, length = np.full(len(starts), _ROOT), 0
+        while len(starts):
+            children = self.base[nodes] + content[starts + length]
+            alive = np.flatnonzero(self.check[children] == nodes)
+            starts, nodes, length = starts[alive], children[alive], length + 1
+            found = np.flatnonzero(self.value[nodes] != NOTHING)
+            yield length, starts[found], self.value[nodes[found]]
+            onward = np.flatnonzero(~stops[starts + length])
+            starts, nodes = starts[onward], nodes[onward]

@@ -4,11 +4,10 @@ Nothing is normalised, and a character without a piece falls back on its UTF-8 b
 gives back exactly the text that was encoded.
 """
 
-import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from postlens.llm.batches import lists_of, map_slices, offsets_of, slices
-from postlens.llm.double_array import NOTHING, ROOT, DoubleArrayTrie
+from postlens.llm.batches import bytes_of, lists_of, map_slices, offsets_of, slices
+from postlens.llm.double_array import NOTHING, DoubleArrayTrie
 from postlens.llm.tables import text_of
 
 MARKER = "▁"
@@ -26,14 +25,13 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # How far a character without a piece scores below the least likely piece.
 _FALLBACK_PENALTY = 10.0
-# Each task remembers the segmentations of so many words, up to this length in bytes.
-_CACHED_WORDS = 1 << 18
-_CACHED_LENGTH = 32
+# Each distinct word is segmented once for so many bytes of text.
+_SLICE_BYTES = 1 << 23
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary. By id, the bytes that a piece stands for, with spaces for markers, and its score."""
+    """A vocabulary: by id, each piece's bytes, with spaces for markers, and its log score."""
 
     surfaces: list[bytes]
     scores: list[float]
@@ -75,34 +73,53 @@ class PieceModel:
         byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         return cls.of(pieces, [number for number in byte_ids if model.is_byte(number)])
 
-    def segment(self, word: bytes) -> list[int]:
-        """The ids with the highest total score that spell ``word``; ties go to longer last pieces."""
-        base, check, value, scores = self.trie.base, self.trie.check, self.trie.value, self.scores
-        # For each prefix: its best score, and where the last piece starts and what it is.
-        best, last = [0.0] + [-math.inf] * len(word), [(0, NOTHING)] * (len(word) + 1)
-        for start, lead in enumerate(word):
-            if 0x80 <= lead < 0xC0:
-                continue
-            node, before = ROOT, best[start]
-            for end in range(start + 1, len(word) + 1):
-                child = base[node] + word[end - 1]
-                if check[child] != node:
-                    break
-                node, piece = child, value[child]
-                if piece != NOTHING and before + scores[piece] > best[end]:
-                    best[end], last[end] = before + scores[piece], (start, piece)
-            end = start + 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)
-            if before + self.fallback_score > best[end]:
-                best[end], last[end] = before + self.fallback_score, (start, NOTHING)
-        backwards, end = [], len(word)
-        while end:
-            start, piece = last[end]
-            if piece == NOTHING:
-                backwards += (self.byte_ids[byte] for byte in reversed(word[start:end]))
-            else:
-                backwards.append(piece)
-            end = start
-        return backwards[::-1]
+    def segment(self, words: pa.Array) -> pa.ListArray:
+        """The ids with the highest total score that spell each word; ties go to longer last pieces.
+
+        All words advance side by side, one byte position at a time.
+        """
+        content, bounds = bytes_of(words)
+        starts, lengths, pieces = self._lattice(content, bounds)
+        places = (np.arange(len(content)) - np.repeat(bounds[:-1], np.diff(bounds)))[starts]
+        order = np.argsort(places.astype(np.min_scalar_type(places.max())), kind="stable")
+        scores = np.append(self.scores, self.fallback_score)
+        # For each byte: the best score of its word up to it, and the last edge of that path.
+        best, last = np.full(len(content), -np.inf), np.zeros(len(content), np.intp)
+        for first, stop in pairwise(np.unique(offsets_of(np.bincount(places)))):
+            edges = order[first:stop]
+            previous = starts[edges] - 1
+            totals = scores[pieces[edges]] + (best[previous] if first else 0)
+            ends = previous + lengths[edges]
+            better = np.flatnonzero(totals > best[ends])
+            best[ends[better]], last[ends[better]] = totals[better], edges[better]
+
+        # A piece's id goes to its first byte. Bytes that no piece covers stand for themselves.
+        ids, cover = np.array(self.byte_ids, np.int32)[content], np.zeros(len(content) + 1, np.int8)
+        ends = bounds[1:]
+        while len(ends):
+            edges = last[ends - 1]
+            known = edges[pieces[edges] != NOTHING]
+            ids[starts[known]] = pieces[known]
+            cover[starts[known] + 1] += 1
+            cover[starts[known] + lengths[known]] -= 1
+            ends = starts[edges[places[edges] > 0]]
+        tokens = np.flatnonzero(cover[:-1].cumsum() == 0)
+        return lists_of(np.diff(np.searchsorted(tokens, bounds)), ids[tokens])
+
+    def _lattice(self, content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start, length and id of each piece in the words, and of each character that has none."""
+        stops = np.zeros(len(content) + 1, bool)
+        stops[bounds] = True
+        characters = np.flatnonzero(content & 0xC0 != 0x80)
+        unmatched = np.zeros(len(content), np.intp)
+        unmatched[characters] = np.diff(characters, append=len(content))
+        edges = []
+        for length, starts, pieces in self.trie.matches(content, characters, stops):
+            edges.append((starts, np.full(len(starts), length), pieces))
+            unmatched[starts[unmatched[starts] == length]] = 0
+        starts = np.flatnonzero(unmatched)
+        edges.append((starts, unmatched[starts], np.full(len(starts), NOTHING)))
+        return tuple(map(np.concatenate, zip(*edges)))
 
 
 def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
@@ -110,26 +127,19 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
 
     A text is encoded with one marker before it. Null and empty texts have no tokens.
     """
-    # A vocabulary has a fixed size, whatever the corpus.
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segment = shared.value.segment
-        remembered = lru_cache(_CACHED_WORDS)(lambda word: tuple(segment(word)))
-        for batch in batches:
-            for texts in slices(batch, 1 << 21):
-                words, counts = _split_before_spaces(texts)
-                distinct = pc.dictionary_encode(words)
-                pieces = [
-                    remembered(word) if len(word) <= _CACHED_LENGTH else segment(word)
-                    for word in distinct.dictionary.to_numpy(zero_copy_only=False)
-                ]
-                by_word = pa.array(pieces, pa.list_(pa.int32())).take(distinct.indices)
-                bounds = by_word.offsets.to_numpy()[offsets_of(counts)]
-                yield lists_of(np.diff(bounds), by_word.flatten())
-
-    token_ids = F.arrow_udf(apply, "array<int>").asNondeterministic()
-    return docs.withColumn("token_ids", token_ids(text_of(text)))
+
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        words, counts = _split_before_spaces(texts)
+        distinct = pc.dictionary_encode(words)
+        segmented = map(model.segment, slices(distinct.dictionary, 1 << 16))
+        by_word = pa.chunked_array(segmented, pa.list_(pa.int32())).combine_chunks()
+        by_word = by_word.take(distinct.indices)
+        lengths = pc.list_value_length(by_word).to_numpy()
+        return lists_of(np.diff(offsets_of(lengths)[offsets_of(counts)]), by_word.flatten())
+
+    marked = F.when(F.col(text) != "", F.concat(F.lit(" "), text_of(text))).otherwise("")
+    token_ids = map_slices(marked, encode_texts, "array<int>", _SLICE_BYTES)
+    return docs.withColumn("token_ids", token_ids)
 
 
 def decode(rows: DataFrame, model: PieceModel, token_ids: str = "token_ids") -> DataFrame:
@@ -152,10 +162,9 @@ def decode(rows: DataFrame, model: PieceModel, token_ids: str = "token_ids") ->
 
 
 def _split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words with their leading spaces, and the number in each text. No piece spans such a cut."""
-    marked = [text and b" " + text for text in texts.cast(pa.large_binary()).to_pylist()]
-    content, bounds = b"".join(marked), offsets_of([len(text) for text in marked])
-    is_space = np.frombuffer(content, np.uint8) == ord(" ")
+    """All words with their leading spaces, and the number in each text. No piece spans two."""
+    content, bounds = bytes_of(texts)
+    is_space = content == ord(" ")
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
     is_cut[bounds] = True

@@ -5,18 +5,22 @@ import random
 import struct
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from postlens.llm.double_array import NOTHING, ROOT, DoubleArrayTrie
+from postlens.llm.double_array import DoubleArrayTrie
 from postlens.llm.queries import piece_tokens
 from postlens.llm.sentence_pieces import MARKER, PieceModel, decode, encode
 from tests.helpers import frame, plan_of, rows_of
 from tests.llm.helpers import DOCUMENTS, documents, records_of, with_clashes
 
-SCORES = {"▁": -2.1, "a": -3.3, "b": -2.9, "ab": -3.1, "ba": -4.7, "▁a": -2.6, "aba": -6.9, "bb": -9.5}
+SCORES = {
+    "▁": -2.1, "a": -3.3, "b": -2.9, "ab": -3.1, "ba": -4.7, "▁a": -2.6, "aba": -6.9, "bb": -9.5
+}
 
 
 @pytest.fixture(scope="module")
@@ -28,20 +32,16 @@ def small_model():
     return PieceModel.of(dict(enumerate(SCORES.items(), 256)), range(256))
 
 
-@given(st.lists(st.binary(max_size=5), min_size=50, unique=True))
+@given(st.lists(st.binary(min_size=1, max_size=5), min_size=50, unique=True))
 def test_the_trie_finds_its_keys_and_no_others(keys):
-    entries = {key: number for number, key in enumerate(keys[::2])}
-    trie = DoubleArrayTrie.of(entries)
-
-    def look_up(key):
-        node = ROOT
-        for byte in key:
-            parent, node = node, trie.base[node] + byte
-            if trie.check[node] != parent:
-                return NOTHING
-        return trie.value[node]
-
-    assert [look_up(key) for key in keys] == [entries.get(key, NOTHING) for key in keys]
+    entries, content = {key: number for number, key in enumerate(keys[::2])}, b"".join(keys)
+    places = np.arange(len(content) + 1)
+    walk = DoubleArrayTrie.of(entries).matches(
+        np.array([*content]), places[:-1], places == len(content)
+    )
+    found = {(at, at + length): value for length, *hits in walk for at, value in zip(*hits)}
+    spans = {(at, min(at + n, len(content))) for at in places for n in range(1, 6)}
+    assert found == {(a, b): entries[content[a:b]] for a, b in spans if content[a:b] in entries}
 
 
 def test_the_best_of_all_segmentations_is_chosen():
@@ -49,9 +49,8 @@ def test_the_best_of_all_segmentations_is_chosen():
         starts = (piece for piece in SCORES if word.startswith(piece))
         return max((SCORES[piece] + best(word[len(piece) :]) for piece in starts), default=0)
 
-    model = small_model()
-    for word in map("".join, product("ab", repeat=7)):
-        ids = model.segment(f" {word}".encode())
+    model, words = small_model(), list(map("".join, product("ab", repeat=7)))
+    for word, ids in zip(words, model.segment(pa.array(f" {word}" for word in words)).to_pylist()):
         assert sum(model.scores[piece] for piece in ids) == pytest.approx(best(MARKER + word))
 
 
@@ -71,7 +70,9 @@ def unigram_file(model):
         piece, kind = special.get(number) or (surface.decode().replace(" ", MARKER), 1)
         numbers = struct.pack("<BfBB", 0x15, round(64 * score) / 64, 0x18, kind)
         file.write(field(1, field(1, piece.encode()) + numbers))
-    with_byte_fallback, keeping_spaces = b"\x18\x01\x98\x02\x01", field(1, b"identity") + b"\x20\x00"
+    with_byte_fallback, keeping_spaces = b"\x18\x01\x98\x02\x01", field(
+        1, b"identity"
+    ) + b"\x20\x00"
     return file.getvalue() + field(2, with_byte_fallback) + field(3, keeping_spaces)
 
 
@@ -79,9 +80,13 @@ def test_a_unigram_model_gives_the_same_ids_as_the_library(spark, model, data_di
     path = tmp_path / "unigram.model"
     path.write_bytes(unigram_file(model))
     unigram = PieceModel.load(str(path))
-    texts = [line for row in records_of(data_dir, "documents")[:40] for line in row["text"].split(".")]
+    texts = [
+        line for row in records_of(data_dir, "documents")[:40] for line in row["text"].split(".")
+    ]
     texts += ["  two  spaces \t\n", "日本語 \U0001f9ec"]
-    found = [ids for _, ids in rows_of(encode(documents(spark, texts), unigram), "doc_id", "token_ids")]
+    found = [
+        ids for _, ids in rows_of(encode(documents(spark, texts), unigram), "doc_id", "token_ids")
+    ]
     assert found == SentencePieceProcessor(str(path)).encode(texts)
 
 
@@ -98,13 +103,23 @@ def test_any_text_comes_back_exactly(spark, model):
 
 def test_markers_fallback_and_missing_texts(spark):
     encoded = encode(documents(spark, ["a é", "", None]), small_model())
-    assert rows_of(encoded, "doc_id", "token_ids") == [(0, [261, 256, 0xC3, 0xA9]), (1, []), (2, [])]
+    assert rows_of(encoded, "doc_id", "token_ids") == [
+        (0, [261, 256, 0xC3, 0xA9]),
+        (1, []),
+        (2, []),
+    ]
     assert encode(documents(spark, []), small_model()).collect() == []
 
 
 def test_ids_that_no_text_gives_are_decoded_too(spark):
-    lists = frame(spark, enumerate([None, [None, -1, 999, 261], [0xC3]]), "n INT, token_ids ARRAY<INT>")
-    assert rows_of(decode(lists, small_model()), "n", "decoded") == [(0, ""), (1, "a"), (2, "\ufffd")]
+    lists = frame(
+        spark, enumerate([None, [None, -1, 999, 261], [0xC3]]), "n INT, token_ids ARRAY<INT>"
+    )
+    assert rows_of(decode(lists, small_model()), "n", "decoded") == [
+        (0, ""),
+        (1, "a"),
+        (2, "\ufffd"),
+    ]
 
 
 def test_vocabularies_that_would_give_wrong_results_are_refused():
