@@ -15,7 +15,7 @@ from postlens.sources.layout import Layout
 from postlens.sources.pages import read_search_pages
 from postlens.sources.raw_csv import RawZone, decode_posts, format_records, malformed_records
 from postlens.sources.tables import write_by_company
-from postlens.sources.workspace import scratch_tables, stored
+from postlens.sources.workspace import stored
 
 
 class Collected(NamedTuple):
@@ -35,9 +35,8 @@ def collect_posts(
 
     ``companies`` restricts the job to some of them. The pages are parsed once.
     """
-    with scratch_tables(spark) as save:
-        pages = save(filter_companies(read_search_pages(spark, layout.landing), companies))
-        collected = Collected(stored(ingest_posts(pages, rules), "collected"), company_names(pages))
+    pages = stored(filter_companies(read_search_pages(spark, layout.landing), companies), "pages")
+    collected = Collected(ingest_posts(pages, rules), company_names(pages))
     RawZone(spark, layout.raw).replace(*collected)
     return collected
 

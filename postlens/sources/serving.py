@@ -134,8 +134,10 @@ class CatalogStore:
         """Take a table out of the catalog. It is external, so its files stay."""
         name, catalog = self._name(table), self._spark.catalog
         if catalog.tableExists(name):
-            is_view = catalog.getTable(name).tableType == "VIEW"
-            self._spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")
+            kind = {"VIEW": "VIEW", "EXTERNAL": "TABLE"}.get(catalog.getTable(name).tableType)
+            if not kind:
+                raise ValueError(f"{name} is a managed table, which this store didn't make")
+            self._spark.sql(f"DROP {kind} {name}")
 
     def _stored_schema(self, folder: str) -> StructType:
         stored = self._spark.read.parquet(folder)

@@ -104,6 +104,8 @@ def append_job(rows: DataFrame, layout: Layout, name: str) -> StreamJob:
 def delivery_name(batch: DataFrame, batch_id: int) -> str:
     """A name for the batch being written, which its replays share and no other batch has."""
     stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not stream:
+        raise RuntimeError("Only a function that a stream calls for its batch can name a delivery")
     return f"stream-{stream}-{batch_id:09}"
 
 

@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 from postlens import schema
 from postlens.classifiers import model_classifier
 from postlens.queries.specifications import with_shared_views
-from postlens.sources.archive import SCHEMAS
 from postlens.sources.filesystem import FileSystem
 
 NOON = datetime(2024, 5, 1, 12, tzinfo=timezone.utc)
@@ -153,8 +152,8 @@ def run_sql(data_dir, statement):
     """A DuckDB statement over an archive's tables, as an Arrow table."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
