@@ -6,10 +6,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_SIZE = 1 << 19
+# A batch is held twice, outside the JVM's heap. This applies unless the session says otherwise.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
 
 
 def slices(values: pa.Array, limit: int = SLICE_SIZE) -> Iterator[pa.Array]:
@@ -32,7 +34,12 @@ def map_slices(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch, limit))
+        # Workers are reused, and would each keep the most that any task has needed.
+        pa.default_memory_pool().release_unused()
 
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
     # Otherwise a filter on the result would make Spark call the function twice.
     return F.arrow_udf(apply, returns).asNondeterministic()(column)
 

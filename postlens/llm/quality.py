@@ -39,6 +39,8 @@ STATISTICS = (
 )
 # Thresholds are multiples of one over this, which bounds the histogram they are chosen from.
 _SCORE_STEPS = 1000
+# The most bytes for which a text's number and two word codes fit one long together.
+_FILTER_SLICE = 1 << 21
 
 
 def rule_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -50,8 +52,7 @@ def rule_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     whose counts are all 0, fail. Repeated rows are measured one by one.
     """
     returns = ", ".join(f"{name} bigint" for name in STATISTICS)
-    words, repeats = F.col("n_words"), F.col("n_repeat_words")
-    failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
+    failed = _breaks_rules(F.col("n_words"), F.col("n_repeat_words"))
     measured = with_fields(docs, map_slices(text_of(text), _measure, returns))
     return measured.withColumn("base_failed", failed)
 
@@ -81,52 +82,75 @@ class QualityModel:
         labels are ignored, and of conflicting labels the good one counts.
         """
         verdicts = labels.groupBy("doc_id").agg((F.max("quality").cast("int") > 0).alias("good"))
-        passed = statistics.where(~F.col("base_failed")).select("doc_id", _rates().alias("rates"))
+        passed = statistics.where(~F.col("base_failed")).select("doc_id", _counts())
         with scratch_tables(statistics.sparkSession) as save:
             rows = save(passed.dropna(subset="doc_id").join(verdicts, "doc_id", "left"))
-            shuffled = rows.orderBy(F.isnull("good"), F.xxhash64("doc_id", F.lit(seed)), "rates")
-            sample = shuffled.limit(sample_size).select("rates").collect()
-            points = np.array([row.rates for row in sample])
+            shuffled = rows.orderBy(F.isnull("good"), F.xxhash64("doc_id", F.lit(seed)), "counts")
+            sample = shuffled.limit(sample_size).select("counts").collect()
+            points = _rates(np.array([row.counts for row in sample]))
             forest = IsolationForest.grow(points, trees, tree_size, seed)
             return cls(forest, _calibrate(forest, rows.dropna(subset="good")))
 
     def judge(self, statistics: DataFrame) -> DataFrame:
         """Add ``anomaly_score`` and ``kept``. A score that ties with the threshold is kept."""
-        scored = statistics.withColumn("anomaly_score", _scores(self.forest, _rates()))
+        scored = statistics.withColumn("anomaly_score", _scores(self.forest, _counts()))
         ordinary = F.col("anomaly_score") <= self.threshold
         return scored.withColumn("kept", ~F.col("base_failed") & ordinary)
 
+    def filter(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """The rows that ``judge`` would keep, measured and scored by one worker per task."""
 
-def _rates() -> Column:
-    """The statistics in forms that don't grow with the text, since length is no defect.
+        def kept(texts: pa.Array) -> pa.Array:
+            measured = _measure(texts)
+            counts = {name: measured.field(name).to_numpy() for name in STATISTICS}
+            scores = self.forest.scores(_rates(np.column_stack(list(counts.values()))))
+            failed = _breaks_rules(counts["n_words"], counts["n_repeat_words"])
+            return pa.array(~failed & (scores <= self.threshold))
+
+        return docs.where(map_slices(text_of(text), kept, "boolean", _FILTER_SLICE))
+
+
+def _breaks_rules(words, repeats):
+    """For columns or arrays of counts."""
+    return (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
+
+
+def _counts() -> Column:
+    return F.array(*STATISTICS).alias("counts")
+
+
+def _rates(counts: np.ndarray) -> np.ndarray:
+    """Rows of ``STATISTICS`` in forms that don't grow with the text, since length is no defect.
 
     A forest isolates whatever is rare, even one repeated line. So each rate is clipped from below
     at what prose may have. It is clipped from above too, or the worst junk would hide the rest.
     """
-
-    def per(part: str, whole: str) -> Column:
-        return F.col(part) / F.greatest(whole, F.lit(1))
-
-    ranges = [
-        (F.abs(per("word_chars", "n_words") - _USUAL_WORD_LENGTH), 2, 10),
-        (per("n_symbols", "n_words"), 0.05, 0.5),
-        (per("n_repeat_words", "n_words"), 0.4, 1),
-        (per("n_dup_lines", "n_lines"), 0.5, 1),
-        (per("n_capitals", "word_chars"), 0.15, 0.5),
-        (per("n_exclamations", "n_words"), 0.1, 0.5),
-    ]
-    return F.array([F.least(F.greatest(x, F.lit(low)), F.lit(high)) for x, low, high in ranges])
+    columns = dict(zip(STATISTICS, counts.reshape(-1, len(STATISTICS)).T))
+
+    def per(part: str, whole: str) -> np.ndarray:
+        return columns[part] / np.maximum(columns[whole], 1)
+
+    return np.column_stack(
+        [
+            np.abs(per("word_chars", "n_words") - _USUAL_WORD_LENGTH).clip(2, 10),
+            per("n_symbols", "n_words").clip(0.05, 0.5),
+            per("n_repeat_words", "n_words").clip(0.4, 1),
+            per("n_dup_lines", "n_lines").clip(0.5, 1),
+            per("n_capitals", "word_chars").clip(0.15, 0.5),
+            per("n_exclamations", "n_words").clip(0.1, 0.5),
+        ]
+    )
 
 
-def _scores(forest: IsolationForest, rates: Column) -> Column:
-    def score(points: pa.Array) -> pa.Array:
-        return pa.array(forest.scores(points.flatten().to_numpy().reshape(len(points), -1)))
+def _scores(forest: IsolationForest, counts: Column) -> Column:
+    def score(rows: pa.Array) -> pa.Array:
+        return pa.array(forest.scores(_rates(rows.flatten().to_numpy())))
 
-    return map_slices(rates, score, "double")
+    return map_slices(counts, score, "double")
 
 
 def _calibrate(forest: IsolationForest, labelled: DataFrame) -> float:
-    step = F.ceil(_scores(forest, F.col("rates")) * _SCORE_STEPS).alias("step")
+    step = F.ceil(_scores(forest, F.col("counts")) * _SCORE_STEPS).alias("step")
     histogram = labelled.select(step, "good").groupBy("good", "step").count().collect()
     if not any(row.good for row in histogram):
         return DEFAULT_THRESHOLD

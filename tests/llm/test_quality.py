@@ -46,7 +46,9 @@ def test_held_out_documents_are_judged_like_their_labels(spark, data_root):
     )
     model = QualityModel.fit(rule_statistics(docs.where("doc_id % 2 = 0")), labels)
     held_out = model.judge(rule_statistics(docs.where("doc_id % 2 = 1")))
-    assert "Exchange" not in plan_of(held_out)
+    filtered = model.filter(docs.where("doc_id % 2 = 1"))
+    assert "Exchange" not in plan_of(filtered) and plan_of(filtered).count("ArrowEvalPython") == 1
+    assert rows_of(filtered, "doc_id") == rows_of(held_out.where("kept"), "doc_id")
     verdicts = Counter(
         rows_of(held_out.where("NOT base_failed").join(labels, "doc_id"), "quality", "kept")
     )
@@ -57,12 +59,12 @@ def test_held_out_documents_are_judged_like_their_labels(spark, data_root):
 def test_labels_move_the_threshold_and_odd_rows_get_verdicts(spark):
     rows = [(n, prose(n)) for n in range(60)] + [(60, prose(60).upper())] * 2 + [(None, prose(0))]
     docs = with_clashes(
-        frame(spark, rows, DOCUMENTS).coalesce(1), "n_words", "kept", "rates", "good"
+        frame(spark, rows, DOCUMENTS).coalesce(1), "n_words", "kept", "counts", "good"
     )
 
     def rejected(*labels):
         model = QualityModel.fit(rule_statistics(docs), frame(spark, labels, LABELS))
-        judged = rows_of(model.judge(rule_statistics(docs)), "doc_id", "kept", "rates")
+        judged = rows_of(model.judge(rule_statistics(docs)), "doc_id", "kept", "counts")
         assert [extra for *_, extra in judged] == ["extra"] * len(rows)
         return [doc_id for doc_id, kept, _ in judged if not kept]
 
