@@ -23,9 +23,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     The forest is calibrated on the corpus's ``labels``. Repeated rows share one verdict.
     """
-    statistics = rule_statistics(docs.select(COLUMNS))
-    model = QualityModel.fit(statistics, read_table(spark, sf_dir, "labels"))
-    return model.judge(statistics).where("kept").select(COLUMNS)
+    docs = docs.select(COLUMNS)
+    return QualityModel.fit(rule_statistics(docs), read_table(spark, sf_dir, "labels")).filter(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
