@@ -5,9 +5,11 @@ A bucket may hold a third of the corpus, so its pairs are never listed:
 1. Documents with equal sets are folded into one.
 2. Each set that shares a bucket is compared with one *leader*, the most central set that it meets.
    If they are alike it joins the leader's *clan*. That settles most near copies in linear time.
-3. Only buckets that still hold several clans can hide a link. Their sets are compared across clans,
-   in tiles of bounded size, and each tile reports a spanning forest of what it found.
-4. The connected components of all those links are the groups.
+3. Only buckets that still hold several clans can hide a link. Counting shingles rules out the sets
+   that merely share a passage with the others, again in linear time.
+4. The rest are compared across clans in tiles of bounded size, each of which reports a spanning
+   forest of what it found.
+5. The connected components of all those links are the groups.
 """
 
 import numpy as np
@@ -26,6 +28,7 @@ from postlens.sources.workspace import Save, scratch_tables, stored
 # Each side of a tile has about this many shingles, and a set counts as this many at least.
 TILE_SHINGLES = 1 << 19
 _LEAST_WEIGHT = 256
+_SET = ["doc_id", "variant"]
 
 
 def near_duplicate_groups(
@@ -44,10 +47,6 @@ def near_duplicate_groups(
     """
     texts = docs.select("doc_id", text_of("text").alias("text"))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-
-    def bridge(tile: pa.Table) -> pa.Table:
-        return _bridge_clans(tile, min_percent)
-
     with scratch_tables(docs.sparkSession) as save:
         sketched = texts.select("doc_id", hashing.sketch(F.col("text")).alias("sketch"))
         sketches = save(sketched.select("doc_id", "sketch.*"))
@@ -56,14 +55,14 @@ def near_duplicate_groups(
         )
         is_copy = F.col("doc_id") != F.col("original")
         crowded = save(_crowded_buckets(folded.where(~is_copy)))
-        leaders = save(_leaders(crowded))
-        candidates = join_narrow(texts.dropna(), leaders, "doc_id", "inner")
-        sets = save(candidates.withColumn("shingles", hashing.shingles(F.col("text"))).drop("text"))
-        clans = save(_clans(sets, min_percent))
-        tiles = _tiles(_neighbourhoods(crowded, clans, save), sets, tile_shingles)
-        bridges = tiles.groupBy("home", "tile").applyInArrow(bridge, "one bigint, other bigint")
-        links = bridges.union(clans.select("doc_id", "clan"))
+
+        candidates = join_narrow(texts.dropna(), save(_leaders(crowded)), "doc_id", "inner")
+        # ``variant`` tells apart the texts of rows that share an id.
+        added = {"variant": F.xxhash64("text"), "shingles": hashing.shingles(F.col("text"))}
+        sets = save(candidates.withColumns(added).drop("text"))
+        links = _confirmed_links(crowded, sets, min_percent, tile_shingles, save)
         links = links.union(folded.where(is_copy).select("doc_id", "original"))
+
         ends = links.select(F.greatest("one", "other"), F.least("one", "other")).toDF("high", "low")
         components = connected_components(ends.where("high > low")).toDF("doc_id", "least")
         component = F.coalesce("least", "doc_id")
@@ -108,6 +107,25 @@ def _leaders(crowded: DataFrame) -> DataFrame:
     return led.groupBy("doc_id").agg(F.max("best").doc_id.alias("leader"))
 
 
+def _confirmed_links(
+    crowded: DataFrame, sets: DataFrame, min_percent: int, tile_shingles: int, save: Save
+) -> DataFrame:
+    """Enough links (``one``, ``other``) to connect any two alike sets that share a bucket."""
+
+    def bridge(tile: pa.Table) -> pa.Table:
+        return _bridge_clans(tile, min_percent)
+
+    clans = save(_clans(sets, min_percent))
+    members = save(_with_blocks(_neighbourhoods(crowded, clans, save), tile_shingles))
+    # Where all guests fit in one block, each tile counts shingles for itself.
+    if not (large := members.where("guests > 1")).isEmpty():
+        members = members.join(_loners(large, sets, min_percent), ["home", *_SET], "left_anti")
+        members = _with_blocks(save(members.drop("guests", "hosts")), tile_shingles)
+    tiles = _tiles(members, sets).groupBy("home", "tile")
+    bridges = tiles.applyInArrow(bridge, "one bigint, other bigint")
+    return bridges.union(clans.select("doc_id", "clan"))
+
+
 def _clans(sets: DataFrame, min_percent: int) -> DataFrame:
     """Each set's ``clan``: its leader if the two are alike, else itself."""
     theirs = sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("theirs"))
@@ -116,7 +134,7 @@ def _clans(sets: DataFrame, min_percent: int) -> DataFrame:
     clan = F.when(_alike(common, sizes, min_percent), F.col("leader")).otherwise(F.col("doc_id"))
     weight = F.greatest(F.size("shingles"), F.lit(_LEAST_WEIGHT))
     compared = salted_join(sets, theirs, ["leader"], "inner", ["doc_id"])
-    return compared.select("doc_id", clan.cast("bigint").alias("clan"), weight.alias("weight"))
+    return compared.select(*_SET, clan.cast("bigint").alias("clan"), weight.alias("weight"))
 
 
 def _neighbourhoods(crowded: DataFrame, clans: DataFrame, save: Save) -> DataFrame:
@@ -132,27 +150,44 @@ def _neighbourhoods(crowded: DataFrame, clans: DataFrame, save: Save) -> DataFra
         mixed=F.min("clan") < F.max("clan"),
         home=F.max(F.struct("centrality", "clan")).clan,
     )
-    return save(mixed.select("home", "doc_id", "clan", "weight").distinct())
+    return save(mixed.select("home", *_SET, "clan", "weight").distinct())
 
 
-def _tiles(neighbourhoods: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame:
-    """Deal the sets into blocks, and copy each block to every tile (``row``, ``column``) it is in.
-
-    The blocks of *guests*, who are not of the home clan, are numbered first and are the only rows.
-    So the home clan, however large, is never compared with itself.
-    """
+def _with_blocks(neighbourhoods: DataFrame, tile_shingles: int) -> DataFrame:
+    """Add how many blocks the home clan needs, ``hosts``, and how many the others, ``guests``."""
     guest = F.col("clan") != F.col("home")
 
     def blocks_for(members: Column) -> Column:
         return F.ceil(F.sum(F.when(members, F.col("weight")).otherwise(0)) / tile_shingles)
 
-    sized = with_group_values(
-        neighbourhoods, "home", "doc_id", guests=blocks_for(guest), hosts=blocks_for(~guest)
+    blocks = {"guests": blocks_for(guest), "hosts": blocks_for(~guest)}
+    return with_group_values(neighbourhoods, "home", "doc_id", F.col("guests") > 0, **blocks)
+
+
+def _loners(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The members that can have no link, since too many of their shingles are theirs alone."""
+    owner = [*_SET, "size"]
+    uses = members.join(sets, _SET).select(
+        "home", *_SET, F.size("shingles").cast("bigint").alias("size"), F.explode("shingles")
+    )
+    counted = uses.groupBy("home", "col").agg(
+        F.count("*").alias("uses"), *(F.min(name).alias(name) for name in owner)
     )
+    own = counted.where("uses = 1").groupBy("home", *owner).count()
+    return own.where(100 * F.col("count") > (100 - min_percent) * F.col("size"))
+
+
+def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Deal the sets into blocks, and copy each block to every tile (``row``, ``column``) it is in.
+
+    The guests' blocks are numbered first and are the only rows. So the home clan, however large, is
+    never compared with itself.
+    """
+    guest = F.col("clan") != F.col("home")
     guests, hosts, dealt = F.col("guests"), F.col("hosts"), F.xxhash64("doc_id")
     block = F.when(guest, F.pmod(dealt, guests)).otherwise(guests + F.pmod(dealt, hosts))
     partners = F.sequence(F.lit(0), F.when(guest, guests + hosts).otherwise(guests) - 1)
-    copies = sized.join(sets, "doc_id").select(
+    copies = members.join(sets, _SET).select(
         "home", "clan", "shingles", block.alias("block"), F.explode(partners).alias("partner")
     )
     row, column = F.least("block", "partner"), F.greatest("block", "partner")

@@ -61,7 +61,9 @@ def test_crowds_chains_and_shared_passages_equal_brute_force(
     assert rows_of(found) == brute_force(texts, width)
 
 
-def test_a_crowd_of_near_copies_is_settled_without_tiles(spark, monkeypatch):
+@pytest.fixture
+def sizes(monkeypatch):
+    """For each run, how many copies of sets were sent to tiles."""
     tiles, sizes = near_duplicates._tiles, []
 
     def counted(*arguments):
@@ -69,6 +71,16 @@ def test_a_crowd_of_near_copies_is_settled_without_tiles(spark, monkeypatch):
         return tiles(*arguments)
 
     monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    return sizes
+
+
+def test_documents_that_only_share_a_passage_reach_no_tile(spark, sizes):
+    texts = [f"{prose(0)} {prose(n, 30)}" for n in range(1, 800)]
+    found = near_duplicate_groups(documents(spark, texts), MinMaxHash(2), tile_shingles=1)
+    assert found.where("kept").count() == len(texts) and sizes == [0]
+
+
+def test_a_crowd_of_near_copies_is_settled_without_tiles(spark, sizes):
     # Each copy is close to the original, which has the greatest id, but hardly to another copy.
     chance, original = random.Random(0), prose(0, 100)
     texts = [*(edited(original, 4, chance) for _ in range(1500)), original]
