@@ -159,23 +159,24 @@ def scan_secrets(
 
 def redact(text: Column, findings: Column, mask: str = "[SECRET]") -> Column:
     """``text`` with ``mask`` for each secret; overlapping secrets share one. Null stays null."""
-    secrets = F.sort_array(F.transform(findings, lambda f: F.array(f.secret_start, f.end)))
 
-    def progress(output: Column, done: Column) -> Column:
-        return F.struct(output.alias("output"), done.alias("done"))
-
-    def hide(state: Column, secret: Column) -> Column:
-        start, end = secret[0], secret[1]
-        before = text.substr(state.done + 1, start - state.done)
-        masked = F.concat(state.output, before, F.lit(mask))
-        output = F.when(start >= state.done, masked).otherwise(state.output)
-        return progress(output, F.greatest(state.done, end))
-
-    def finish(state: Column) -> Column:
-        return F.concat(state.output, F.substr(text, state.done + 1))
-
-    redacted = F.aggregate(secrets, progress(F.lit(""), F.lit(0)), hide, finish)
-    return F.when(F.size(findings) > 0, redacted).otherwise(text)
+    def masked(original: str, secrets: list[list[int]]) -> str:
+        parts, done = [], 0
+        for start, end in sorted(secrets):
+            if start >= done:
+                parts += [original[done:start], mask]
+            done = max(done, end)
+        return "".join([*parts, original[done:]])
+
+    @F.arrow_udf("string")
+    def mask_all(texts: pa.Array, secrets: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), secrets.to_pylist())
+        return pa.array([original and masked(original, at) for original, at in rows], pa.string())
+
+    # Only the few texts that have a finding leave the JVM.
+    affected = F.when(F.size(findings) > 0, F.make_valid_utf8(text))
+    secrets = F.transform(findings, lambda finding: F.array(finding.secret_start, finding.end))
+    return F.coalesce(mask_all(affected, secrets), text)
 
 
 def _union_of(arrays: str) -> Column:
