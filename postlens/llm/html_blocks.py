@@ -85,6 +85,7 @@ class _Element:
     container: "_Element | None" = None
     furniture: bool = False
     unseen: bool = False
+    # Whether an h1, or the page's main element, lies within it.
     holds_headline: bool = False
     # All unlinked words within the element.
     words: int = 0
@@ -184,7 +185,7 @@ def _assign_zones(page: _Page) -> None:
     root, *inner = page.elements
     for element in reversed(inner):
         element.parent.words += element.words
-        element.parent.holds_headline |= element.holds_headline
+        element.parent.holds_headline |= element.holds_headline or element.tag == "main"
     for element in inner:
         # A form or a class such as "with-sidebar" may be wrapped around the whole page.
         wraps_page = element.holds_headline and element.words > root.words / 2

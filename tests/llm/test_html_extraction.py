@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from postlens.llm.html_blocks import text_blocks
+from postlens.llm.html_blocks import ARTICLE, FURNITURE, OUTSIDE, text_blocks
 from postlens.llm.html_extraction import BlockTree, extract_main_text, label_blocks
 from postlens.llm.html_layouts import starter_pages
 from postlens.llm.queries import main_texts
@@ -78,6 +78,11 @@ def test_blocks_have_clean_text_and_their_link_density():
     ]
 
 
+def test_a_form_around_the_main_element_is_no_furniture():
+    markup = "<form><nav>menu</nav><main>what the page is about</main>note</form><form>sign up"
+    assert [block.zone for block in text_blocks(markup)] == [FURNITURE, ARTICLE, OUTSIDE, FURNITURE]
+
+
 def test_a_tree_learns_what_its_labels_say(spark):
     pages = [page("bare", seed) for seed in range(40)]
     untitled = [(markup, text.partition("\n")[2]) for markup, text in pages]
