@@ -18,6 +18,8 @@ from postlens.llm.tables import text_of
 from postlens.sources.workspace import stored
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Shorter words are common in any text, however few templates have them.
+_MIN_WORD_LENGTH = 5
 
 
 def template_index(
@@ -52,7 +54,8 @@ def template_index(
             "rare": F.row_number().over(in_template.orderBy(*rarity)) <= wanted,
         }
     )
-    return ranked.where("anchor OR rare").select(
+    telling = F.col("rare") & (F.length("word") >= _MIN_WORD_LENGTH)
+    return ranked.where(F.col("anchor") | telling).select(
         *("template", "label", "word", "offset", "part", "place"),
         (F.col("idf") / F.sum("idf").over(in_template)).alias("weight"),
         F.when(F.col("anchor"), F.col("phrase")).alias("phrase"),
