@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.tables import text_of, unused_name
-from postlens.operators.sequences import Sequences, sum_before, sum_overall
+from postlens.operators.sequences import Sequences, sum_before
 from postlens.operators.skew import join_dimension
-from postlens.sources.workspace import scratch_tables, stored
+from postlens.session import shuffle_partitions
+from postlens.sources.workspace import cut_lineage, scratch_tables, stored
 
-# A node of the tree holds one quota for each pool. Every source is a pool of its own up to this
-# many; further sources share the pools, and the permutation of a pool's blocks mixes them.
-POOLS = 1024
+# Sources are hashed to pools, and a node of the tree holds one quota for each, so its size is
+# bounded. Where sources share a pool, the permutation of its blocks mixes them.
+POOLS = 4096
 _LEVELS_PER_STAGE = 6
 _WIDE = "decimal(38, 0)"
 
@@ -44,37 +45,33 @@ def rotating_weights(sizes: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) ->
 def source_targets(
     sizes: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3
 ) -> DataFrame:
-    """Each ``source`` with its ``source_size``, ``target`` in words, and a running number ``rank``.
+    """Each ``source`` with its ``source_size`` and its ``target``, in words.
 
     The sources divide ``share`` of all words by their weights. A target stops at ``max_epochs``
     times its source's size, and the excess goes to the others by weight. Null is a source like any
     other. A source without a positive weight gets nothing, and repeated weights add up.
     """
-    weight = F.col("weight")
-    limit = F.when(weight > 0, max_epochs * F.col("source_size")).otherwise(0)
+    weight, limit = F.col("weight"), max_epochs * F.col("source_size")
     listed = sizes.select("source", "size").unionByName(
         weights.select("source", weight.cast("double")), allowMissingColumns=True
     )
-    sources = listed.groupBy("source").agg(
-        F.zeroifnull(F.sum("size")).alias("source_size"),
-        F.greatest(F.sum(weight), F.lit(0.0)).alias("weight"),
-        F.lit(0).alias("all"),
+    sources = cut_lineage(
+        listed.groupBy("source").agg(
+            F.zeroifnull(F.sum("size")).alias("source_size"),
+            F.greatest(F.sum(weight), F.lit(0.0)).alias("weight"),
+        )
     )
-    # Sources fill up in the order of their limit per weight. Supposing that those before one are
-    # full gives a number of words per weight for the rest, and the greatest such number is right.
-    filling = sources.withColumn("full_at", F.try_divide(limit, weight))
-    scanned = Sequences.of(filling, ["all"], ["full_at", "source"]).scan(
-        rank=sum_before(F.lit(1)),
-        full=sum_before(limit),
-        spent=sum_before(weight),
-        words=sum_overall(F.col("source_size")),
-        weights=sum_overall(weight),
-    )
-    rest = F.try_divide(share * F.col("words") - F.col("full"), F.col("weights") - F.col("spent"))
-    sources = stored(scanned.rows, "targets")
-    [level] = sources.agg(F.zeroifnull(F.max(rest))).first()
+    # Words per unit of weight. It rises until no further source is full.
+    level = 0.0
+    while True:
+        full = limit <= level * weight
+        rest = share * F.sum("source_size") - F.sum(F.when(full, limit).otherwise(0))
+        [raised] = sources.agg(F.try_divide(rest, F.sum(F.when(~full, weight)))).first()
+        if raised is None or raised <= level:
+            break
+        level = raised
     target = F.least(limit.cast("double"), level * weight)
-    return sources.select("source", "source_size", target.alias("target"), "rank")
+    return sources.select("source", "source_size", target.alias("target"))
 
 
 @dataclass(frozen=True)
@@ -95,17 +92,18 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, sharding: Sharding = Sharding
     agree in id and source, null or not, count as one document of their total size.
     """
     quota = F.ceil(F.col("target") / sharding.block_words)
-    earlier = Window.partitionBy("pool").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-    pooled = targets.withColumns({"pool": F.col("rank") % POOLS, "quota": quota}).where("quota > 0")
+    in_pool = Window.partitionBy("pool").orderBy("source")
+    pool = F.pmod(F.xxhash64("source"), F.lit(POOLS))
+    pooled = targets.withColumns({"pool": pool, "quota": quota}).where("quota > 0")
+    quotas = cut_lineage(pooled.withColumn("first_block", F.sum(quota).over(in_pool) - quota))
     with scratch_tables(sizes.sparkSession) as save:
-        quotas = save(pooled.withColumn("first_block", F.zeroifnull(F.sum("quota").over(earlier))))
         pools = quotas.groupBy("pool").agg(F.sum("quota").alias("quota"))
         draws = _draw_blocks(split_quotas(pools, sharding), sharding.seed)
         uses = _cut_blocks(sizes, quotas, sharding).join(save(draws), ["pool", "block"])
         order = F.xxhash64("doc_id", "epoch", "shard", F.lit(sharding.seed))
         local = Window.partitionBy("shard").orderBy(order, "doc_id", "source", "epoch")
         position = (F.row_number().over(local) - 1).alias("position")
-        return stored(uses.select("doc_id", "source", "epoch", "shard", position), "mix")
+        return cut_lineage(uses.select("doc_id", "source", "epoch", "shard", position))
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -115,7 +113,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     keyed = docs.drop(*added).withColumn(key, _document())
     mixed = keyed.join(uses.hint("shuffle_hash"), key).withColumn(key, F.explode("epoch"))
     mixed = mixed.withColumns({name: F.col(key)[name] for name in added}).drop(key)
-    return mixed.repartition("shard").sortWithinPartitions("shard", "position")
+    dealt = mixed.repartitionById(shuffle_partitions(docs.sparkSession), F.col("shard").cast("int"))
+    return dealt.sortWithinPartitions("shard", "position")
 
 
 def mix_report(sizes: DataFrame, targets: DataFrame, plan: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from postlens.llm.shingles import MinMaxHash
 from postlens.llm.tables import join_narrow, text_of, with_group_values
 from postlens.operators.graphs import connected_components
 from postlens.operators.skew import salted_join
-from postlens.sources.workspace import Save, scratch_tables, stored
+from postlens.sources.workspace import Save, cut_lineage, scratch_tables
 
 # Each side of a tile has about this many shingles, and a set counts as this many at least.
 TILE_SHINGLES = 1 << 19
@@ -72,7 +72,7 @@ def near_duplicate_groups(
             component.alias("component_id"),
             component.eqNullSafe(F.col("doc_id")).alias("kept"),
         )
-        return stored(groups, "near-duplicates")
+        return cut_lineage(groups)
 
 
 def drop_near_duplicates(
@@ -81,7 +81,7 @@ def drop_near_duplicates(
     """The rows that ``near_duplicate_groups`` keeps; of those equal in id and text, just one."""
     groups = near_duplicate_groups(docs, hashing, min_percent).dropna(subset="doc_id")
     by_id = groups.groupBy("doc_id").agg(F.count_if("kept").alias("kept_rows"))
-    affected = stored(by_id.where("kept_rows != 1"), "near-duplicates")
+    affected = cut_lineage(by_id.where("kept_rows != 1"))
     has_id = F.col("doc_id").isNotNull()
     untouched = join_narrow(docs.where(has_id), affected, "doc_id", "left_anti")
     repeated_ids = affected.where("kept_rows > 1")
@@ -150,7 +150,7 @@ def _neighbourhoods(crowded: DataFrame, clans: DataFrame, save: Save) -> DataFra
         mixed=F.min("clan") < F.max("clan"),
         home=F.max(F.struct("centrality", "clan")).clan,
     )
-    return save(mixed.select("home", *_SET, "clan", "weight").distinct())
+    return mixed.select("home", *_SET, "clan", "weight").distinct()
 
 
 def _with_blocks(neighbourhoods: DataFrame, tile_shingles: int) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from postlens.llm.tables import text_of, unused_name
 from postlens.operators.skew import join_dimension
 from postlens.sources.filesystem import FileSystem
-from postlens.sources.workspace import scratch_tables, stored
+from postlens.sources.workspace import cut_lineage, scratch_tables
 
 
 @dataclass(frozen=True)
@@ -151,7 +151,7 @@ def scan_secrets(
     """
     ledger.update(versions, keys, text)
     blob = unused_name()
-    findings = stored(ledger.findings(), "findings").withColumnRenamed("blob", blob)
+    findings = cut_lineage(ledger.findings()).withColumnRenamed("blob", blob)
     addressed = versions.drop("findings").withColumn(blob, blob_of(text))
     found = join_dimension(addressed, findings, blob, spread_by=keys).drop(blob)
     return found.withColumn("findings", F.coalesce("findings", F.array()))
