@@ -4,7 +4,7 @@ An automated author, a viral post or a null id would otherwise send all its rows
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -134,16 +134,19 @@ def drop_repeats_in_stream(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on one row per key, for as long as the stream lives.
 
     Streaming deduplication shuffles every row, with no combining step before it. Thinning each
-    Arrow batch first keeps a flood of copies away from the one task that owns their key.
+    Arrow batch first keeps a flood of copies away from the one task that owns their key. Only the
+    keys leave the JVM for that.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_at", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_at", "min")])
-            yield batch.take(firsts["_at_min"].to_numpy())
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(key: pa.Array) -> pa.Array:
+        places = np.arange(len(key))
+        numbered = pa.Table.from_struct_array(key).append_column("_at", [places])
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("_at", "min")])
+        return pa.array(np.isin(places, firsts["_at_min"]))
 
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(keys))
+    thinned = rows.where(is_first_in_batch.asNondeterministic()(F.struct(*keys)))
+    return thinned.dropDuplicates(list(keys))
 
 
 def _key_text(on: Sequence[str]) -> Column:
