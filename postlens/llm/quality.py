@@ -39,6 +39,8 @@ STATISTICS = (
 )
 # Thresholds are multiples of one over this, which bounds the histogram they are chosen from.
 _SCORE_STEPS = 1000
+# A shortlist is expected to be this many times the sample, so that chance doesn't leave it short.
+_SHORTLIST_FACTOR = 2
 # The most bytes for which a text's number and two word codes fit one long together.
 _FILTER_SLICE = 1 << 21
 
@@ -85,7 +87,7 @@ class QualityModel:
         passed = statistics.where(~F.col("base_failed")).select("doc_id", _counts())
         with scratch_tables(statistics.sparkSession) as save:
             rows = save(passed.dropna(subset="doc_id").join(verdicts, "doc_id", "left"))
-            shuffled = rows.orderBy(F.isnull("good"), F.xxhash64("doc_id", F.lit(seed)), "counts")
+            shuffled = shortlist(rows, sample_size, seed).orderBy(F.isnull("good"), "lot", "counts")
             sample = shuffled.limit(sample_size).select("counts").collect()
             points = _rates(np.array([row.counts for row in sample]))
             forest = IsolationForest.grow(points, trees, tree_size, seed)
@@ -110,6 +112,18 @@ class QualityModel:
         return docs.where(map_slices(text_of(text), kept, "boolean", _FILTER_SLICE))
 
 
+def shortlist(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """Draw a ``lot`` for each ``doc_id``, and keep the rows that may be among the first ``size``.
+
+    Those with a label in ``good`` come first. Every task sends its own first rows to be merged, so
+    without this cut the rows sent would grow with the corpus.
+    """
+    labelled, total = rows.agg(F.count("good"), F.count("*")).first()
+    rivals = F.when(F.isnotnull("good"), labelled).otherwise(total - labelled)
+    lot = F.xxhash64("doc_id", F.lit(seed)) / float(2**64) + 0.5
+    return rows.withColumn("lot", lot).where(F.col("lot") * rivals <= _SHORTLIST_FACTOR * size)
+
+
 def _breaks_rules(words, repeats):
     """For columns or arrays of counts."""
     return (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)

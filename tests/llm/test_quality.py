@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from postlens.llm.isolation_forest import IsolationForest
-from postlens.llm.quality import DEFAULT_THRESHOLD, QualityModel, rule_statistics
+from postlens.llm.quality import DEFAULT_THRESHOLD, QualityModel, rule_statistics, shortlist
 from postlens.llm.queries import quality_verdicts
 from postlens.llm.tables import read_table
 from tests.helpers import frame, plan_of, rows_of
@@ -72,6 +73,19 @@ def test_labels_move_the_threshold_and_odd_rows_get_verdicts(spark):
     assert rejected((0, 1), (60, 1), (60, 0)) == []
 
 
+@pytest.mark.parametrize("good", ["true", "NULL", "IF(id % 5 = 0, true, NULL)"])
+@pytest.mark.parametrize("total", [300, 500_000])
+def test_the_shortlist_holds_the_sample_and_does_not_grow(spark, good, total):
+    rows = spark.range(total).selectExpr("id AS doc_id", f"CAST({good} AS BOOLEAN) AS good")
+
+    def sample(candidates):
+        return candidates.orderBy(candidates.good.isNull(), "lot").take(200)
+
+    assert sample(shortlist(rows, 200, 0)) == sample(shortlist(rows, total, 0))
+    assert shortlist(rows, total, 0).count() == total
+    assert shortlist(rows, 200, 0).count() < 1000
+
+
 def test_an_empty_table(spark):
     statistics = rule_statistics(documents(spark, []))
     model = QualityModel.fit(statistics, frame(spark, [(1, 1)], LABELS))
