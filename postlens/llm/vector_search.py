@@ -105,7 +105,10 @@ def top_inner_products(
 
 @dataclass(frozen=True)
 class ApproximationFile:
-    """Vectors and their cells, in a grid given by its ``origin`` and the ``width`` of a cell."""
+    """Vectors and their cells, in a grid given by its ``origin`` and the ``width`` of a cell.
+
+    A file travels to every block of queries, so ``exact`` has the narrowest integers that hold it.
+    """
 
     ids: np.ndarray
     origin: np.ndarray
@@ -119,14 +122,15 @@ class ApproximationFile:
         points = exact.astype(float)
         origin, width = points.min(axis=0), np.maximum(np.ptp(points, axis=0), 1) / 2**bits
         cells = np.minimum((points - origin) / width, 2**bits - 1).astype(np.uint8)
-        return cls(ids, origin, width, cells, exact)
+        return cls(ids, origin, width, cells, _narrowed(exact))
 
     @classmethod
     def from_row(cls, row: dict) -> "ApproximationFile":
         """View the bytes of a stored file as arrays."""
         ids = np.array(row["ids"])
         cells = np.frombuffer(row["cells"], np.uint8).reshape(len(ids), -1)
-        exact = np.frombuffer(row["exact"], np.int64).reshape(cells.shape)
+        integer = f"i{len(row['exact']) // cells.size}"
+        exact = np.frombuffer(row["exact"], integer).reshape(cells.shape)
         return cls(ids, np.frombuffer(row["origin"]), np.frombuffer(row["width"]), cells, exact)
 
     def to_row(self) -> dict:
@@ -207,6 +211,11 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return matrix
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    # A signed type holds a number just if it holds the number's complement.
+    return values.astype(np.min_scalar_type(min(values.min(), ~values.max())))
+
+
 def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Of each query with its own row of vectors; in Python's integers if longs could overflow."""
     peaks = (max(int(side.max()), -int(side.min())) for side in (queries, vectors))

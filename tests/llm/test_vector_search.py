@@ -68,3 +68,17 @@ def test_bounds_hold_and_spare_nearly_all_exact_vectors():
     np.fill_diagonal(scores, -(10**9))
     assert (search.ids == np.argsort(-scores, kind="stable")[:, :5]).all()
     assert search.vectors_read < 0.02 * scores.size
+
+
+@pytest.mark.parametrize(
+    ("value", "width"),
+    [(0, 1), (127, 1), (-128, 1), (128, 2), (-129, 2), (2**15, 4), (2**31, 8), (-(2**63), 8)],
+)
+def test_stored_vectors_are_narrow_and_scores_stay_exact(value, width):
+    vectors, ids = np.full((2, 40), value), np.arange(2)
+    row = ApproximationFile.of(ids, vectors, bits=6).to_row()
+    assert len(row["exact"]) == width * vectors.size
+
+    search = Search(ids, vectors, k=1)
+    search.scan(ApproximationFile.from_row(row))
+    assert search.scores.ravel().tolist() == [as_long(40 * value**2)] * 2
