@@ -17,6 +17,7 @@ HOT_SHARE = 0.005
 HOT_ROWS = 1_000
 SALTS = 128
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 1 << 25
 
 # One task couldn't merge the sketches of all tasks of a very large scan.
 _SKETCHES = 64
@@ -117,6 +118,15 @@ def has_at_most(rows: DataFrame, count: int) -> bool:
     return len(rows.select(F.lit(1)).take(count + 1)) <= count
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within ``BROADCAST_ROWS`` and, written as text, ``BROADCAST_BYTES``.
+
+    A count alone proves nothing about rows that hold strings or arrays.
+    """
+    sizes = rows.select(F.octet_length(F.struct("*").cast("string"))).take(BROADCAST_ROWS + 1)
+    return len(sizes) <= BROADCAST_ROWS and sum(size for [size] in sizes) <= BROADCAST_BYTES
+
+
 def join_dimension(
     rows: DataFrame, dimension: DataFrame, on: str, how: str = "left", spread_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -124,7 +134,7 @@ def join_dimension(
 
     The salt comes from ``spread_by``, or else from the whole row.
     """
-    if not has_at_most(dimension, BROADCAST_ROWS):
+    if not fits_broadcast(dimension):
         return salted_join(rows, dimension, [on], how, spread_by or _quoted(rows.columns))
     joined = rows.join(F.broadcast(dimension), on, how)
     return joined.select(_quoted(dict.fromkeys([*rows.columns, *joined.columns])))

@@ -82,6 +82,16 @@ def test_a_dimension_is_broadcast_only_if_small(skewed, lookup, monkeypatch):
     assert rows_of(small) == rows_of(large)
 
 
+def test_a_few_very_wide_rows_are_not_broadcast(skewed, lookup, monkeypatch):
+    wide = lookup.withColumn("tags", F.sequence(F.lit(0), F.when(F.col("key") == 2, 100_000)))
+    small = skew.join_dimension(skewed, wide, "key").drop("tags")
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 500_000)
+    large = skew.join_dimension(skewed, wide, "key").drop("tags")
+    assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
+    assert rows_of(small) == rows_of(large)
+    assert skew.fits_broadcast(lookup) and skew.fits_broadcast(wide.limit(0))
+
+
 def test_scans_across_blocks_equal_plain_windows(skewed):
     n = F.col("n")
     # The value is null for longer than a whole block.
