@@ -1,5 +1,6 @@
 """Running a Python model on the executors, over Arrow batches of texts."""
 
+from collections import deque
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -53,22 +54,23 @@ def _score_column(model: Model, column: pa.Array, batch_size: int) -> pa.StructA
     scores = np.full((len(texts), len(CLASSES)), np.nan)
     errors = np.full(len(texts), None, dtype=object)
 
-    def attempt(positions: np.ndarray) -> None:
+    present = np.flatnonzero(column.is_valid().to_numpy(zero_copy_only=False))
+    pending = deque(present[at : at + batch_size] for at in range(0, len(present), batch_size))
+    # A nested function that retried by calling itself would form a reference cycle, and so keep
+    # every batch's texts in memory until the garbage collector happened to run.
+    while pending:
+        positions = pending.popleft()
         try:
             result = model(texts[positions].tolist())
         except ValueError as rejection:
             if len(positions) == 1:
                 errors[positions] = str(rejection) or "rejected by the classifier"
             else:
-                for position in positions.reshape(-1, 1):
-                    attempt(position)
+                pending.extend(positions.reshape(-1, 1))
         else:
             if np.shape(result) != (len(positions), len(CLASSES)):
                 raise TypeError(f"Scores of shape {np.shape(result)} for {len(positions)} texts")
             scores[positions] = result
 
-    present = np.flatnonzero(column.is_valid().to_numpy(zero_copy_only=False))
-    for start in range(0, len(present), batch_size):
-        attempt(present[start : start + batch_size])
     fields = [*(pa.array(values) for values in scores.T), pa.array(errors, pa.string())]
     return pa.StructArray.from_arrays(fields, names=[*CLASSES, "error"])

@@ -1,7 +1,9 @@
 """Scoring: failures stay with their row, and every route gives the same scores."""
 
+import gc
 import math
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -68,6 +70,33 @@ def test_a_slow_model_can_have_its_rows_spread_over_all_tasks(spark):
     assert rows_of(scored.groupBy(F.spark_partition_id()).count(), "count") == [(10,)] * 8
 
 
+@pytest.mark.parametrize("rejecting", [False, True])
+def test_a_task_lets_go_of_the_texts_that_it_has_scored(spark, configure, rejecting):
+    batch_rows, text_bytes, count = 10, 20_000, 400
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+
+    def bytes_held(batch):
+        """A made-up model whose scores are the memory that its worker has gained."""
+        if rejecting and len(batch) > 1:
+            raise ValueError("made-up rejection")
+        if int(batch[0]) == 0:
+            # Strings and arrays don't wake the cycle collector, so nothing may wait for it.
+            gc.disable()
+            tracemalloc.start()
+        held, _ = tracemalloc.get_traced_memory()
+        if int(batch[-1]) == count - 1:
+            tracemalloc.stop()
+            gc.enable()
+        return [(held,) * 3] * len(batch)
+
+    padded_id = F.rpad(F.col("id").cast("string"), text_bytes, " ")
+    in_one_task = spark.range(count, numPartitions=1).withColumn("text", padded_id)
+    scored = scoring.score_text(in_one_task, model_classifier(lambda: bytes_held))
+    held = [size for [size] in rows_of(scoring.successes(scored), "positive")]
+    assert len(held) == count
+    assert 0 < max(held) < 4 * batch_rows * text_bytes
+
+
 @pytest.mark.parametrize("other_terms", [0, 600_000])
 def test_term_scores_equal_brute_force(spark, other_terms):
     def brute_force(text):
