@@ -1,6 +1,9 @@
 """Figures for every filter that the dashboard offers, so that it never scans the posts itself."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import or_missing
@@ -8,6 +11,18 @@ from postlens.functions.times import utc_month
 from postlens.reports import measures
 from postlens.schema import ALL, CREATED_AT
 
+_DIMENSIONS = ("company", "month", "topic", "Sentimiento")
+
+# Sort orders, and how many leading dimensions to keep of each. Every subset occurs exactly once.
+_ROLLUPS = {
+    ("company", "month", "topic", "Sentimiento"): (0, 1, 2, 3, 4),
+    ("month", "topic", "Sentimiento", "company"): (1, 2, 3),
+    ("topic", "Sentimiento", "company", "month"): (1, 2, 3),
+    ("Sentimiento", "company", "month", "topic"): (1, 2, 3),
+    ("company", "topic", "month", "Sentimiento"): (2,),
+    ("month", "Sentimiento", "company", "topic"): (2,),
+}
+
 
 def dashboard_subjects(posts: DataFrame) -> DataFrame:
     """Posts by month, topic, sentiment and location, for each company and for ``ALL``."""
@@ -33,14 +48,13 @@ def dashboard_subjects(posts: DataFrame) -> DataFrame:
 def dashboard_cube(posts: DataFrame) -> DataFrame:
     """Every combination of company, month, topic and label, with ``ALL`` for "not filtered".
 
-    To count authors exactly, ``cube`` would shuffle 16 copies of each row. Here each author's cells
-    are brought together first, so the copies are made and merged again within one task. Even the
-    busiest author has only one row per cell by then.
+    To count authors exactly, ``cube`` would hold and shuffle 16 copies of each row. Here each
+    author's cells are brought together once, and six sorts, each in tasks of its own, read that
+    shuffle. Even the busiest author has only one row per cell by then.
     """
-    dimensions = ["company", "month", "topic", "Sentimiento"]
     cells = (
         posts.withColumn("month", utc_month(CREATED_AT))
-        .groupBy("user_id", *(or_missing(name).alias(name) for name in dimensions))
+        .groupBy("user_id", *(or_missing(name).alias(name) for name in _DIMENSIONS))
         .agg(
             measures.posts(),
             F.count("Polaridad").alias("scored"),
@@ -48,15 +62,41 @@ def dashboard_cube(posts: DataFrame) -> DataFrame:
         )
         .repartition("user_id")
     )
-    for name in dimensions:
-        cells = cells.withColumn(name, F.explode(F.array(name, F.lit(ALL))))
+    copies = (_rollup_copies(cells, order, depths) for order, depths in _ROLLUPS.items())
     return (
-        cells.groupBy("user_id", *dimensions)
-        .agg(*(F.sum(name).alias(name) for name in ("posts", "scored", "polarity")))
-        .groupBy(*dimensions)
+        reduce(DataFrame.unionByName, copies)
+        .groupBy(*_DIMENSIONS)
         .agg(
             F.sum("posts").alias("posts"),
-            F.count("user_id").alias("authors"),
+            F.count_if("new_author").alias("authors"),
             F.try_divide(F.sum("polarity"), F.sum("scored")).alias("mean_polarity"),
         )
     )
+
+
+def _rollup_copies(cells: DataFrame, order: Sequence[str], depths: Sequence[int]) -> DataFrame:
+    """Each author's cells once per depth, with ``ALL`` after that many dimensions of ``order``.
+
+    ``new_author`` marks an author's first row in each combination. The previous row in the sort
+    tells which that is, so the copies can be added up as they are made and need not be kept.
+    """
+    by_author = Window.partitionBy("user_id").orderBy(*order)
+    changes = (
+        F.when(~F.lag(name).over(by_author).eqNullSafe(F.col(name)), place)
+        for place, name in enumerate(["user_id", *order])
+    )
+    depth = F.col("depth")
+    return (
+        cells.withColumn("first_change", F.coalesce(*changes))
+        .withColumn("depth", F.explode(F.lit(list(depths))))
+        .select(
+            *(
+                F.when(depth >= place, F.col(name)).otherwise(ALL).alias(name)
+                for place, name in enumerate(order, start=1)
+            ),
+            (F.isnotnull("user_id") & (depth >= F.col("first_change"))).alias("new_author"),
+            "posts",
+            "scored",
+            "polarity",
+        )
+    )
