Merge each batch of stream_upsert_posts in one shuffle

Symptom: stream_upsert_posts read each batch three times, copied it to a scratch table, read that copy up to five times, and shuffled whole stored rows just to compare row numbers.
Evidence: on 561,979 posts it read 6,600,175 rows in 32 stages, 20 of them scans, and shuffled 455 MB; the largest task held 90 MB.
Fix: deduplicate, enrich and merge in one partitioning. The pass for the rejects yields the id range, both assignment tables meet in one aggregation, and the stored table supplies only keys and row numbers. Small batches still look up their keys by broadcast.
Effect: at 1 GB of input CPU 1003 -> 814 s, shuffle 4.57 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 3.27 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 285 -> 239 MB; at 6 GB of input CPU 3805 -> 2755 s, shuffle 27.65 -> 18.38 GB, spill 0.00 -> 0.00 GB, read 32.01 -> 19.79 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 1046 -> 761 s, shuffle 4.54 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.23 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 285 -> 239 MB.

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.ranking import latest_rows, with_keys
+from postlens.operators.ranking import latest_of_each, latest_rows, with_keys
 from postlens.operators.skew import HotKeys, join_dimension, many_to_many_join, salted_join
 from postlens.schema import POST_KEY
 from postlens.sources.workspace import cut_lineage
@@ -38,11 +38,12 @@ class Assignments:
         )
 
 
-def with_latest(posts: DataFrame, *tables: DataFrame) -> DataFrame:
-    """Add each post's latest row from each of ``tables``, such as its sentiment or its topic."""
-    for table in tables:
-        posts = posts.join(latest_rows(table).drop("row_no"), [*POST_KEY], "left")
-    return posts
+def with_latest(posts: DataFrame, *tables: DataFrame, keys: Sequence[str] = POST_KEY) -> DataFrame:
+    """Add each post's latest row from each of ``tables``, such as its sentiment or its topic.
+
+    ``keys`` should be in the order that ``posts`` were deduplicated by, which saves a shuffle.
+    """
+    return posts.join(latest_of_each(tables, keys), [*keys], "left") if tables else posts
 
 
 def without_partner(posts: DataFrame, others: DataFrame) -> DataFrame:

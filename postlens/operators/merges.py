@@ -31,21 +31,28 @@ def if_greater(*columns: str) -> Replaces:
 
 
 def upsert(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], replaces: Replaces = always
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    replaces: Replaces = always,
+    changes_only: bool = False,
 ) -> DataFrame:
     """All rows after the merge, each with its ``action``. Both sides have one row per key.
 
-    A row is replaced whole, nulls included, and none is deleted.
+    A row is replaced whole, nulls included, and none is deleted. ``changes_only`` leaves out the
+    rows that are kept, so Spark reads just the stored columns that ``replaces`` looks at.
     """
     values = F.struct(*(name for name in incoming.columns if name not in keys))
     old, new = F.col("old"), F.col("new")
-    pairs = stored.select(*keys, values.alias("old")).join(
-        incoming.select(*keys, values.alias("new")), [*keys], "full"
+    pairs = stored.select(*keys, values.alias("old"), F.lit(True).alias("_stored")).join(
+        incoming.select(*keys, values.alias("new")), [*keys], "right" if changes_only else "full"
     )
     action = (
-        F.when(old.isNull(), INSERTED)
+        F.when(F.isnull("_stored"), INSERTED)
         .when(new.isNotNull() & replaces(old, new), UPDATED)
         .otherwise(KEPT)
     )
+    if changes_only:
+        return pairs.where(action != KEPT).select(*keys, "new.*", action.alias("action"))
     chosen = {"winner": F.when(action == KEPT, old).otherwise(new), "action": action}
     return pairs.withColumns(chosen).select(*keys, "winner.*", "action")

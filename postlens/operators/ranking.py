@@ -1,6 +1,7 @@
 """Choosing rows within groups. Each operator reduces its input before the shuffle."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,23 @@ def latest_rows(
     return with_keys(rows, keys).groupBy(*keys).agg(*values).select(*rows.columns)
 
 
+def latest_of_each(tables: Sequence[DataFrame], keys: Sequence[str] = POST_KEY) -> DataFrame:
+    """One row per key, with the values of its latest row in each table, or nulls if it has none.
+
+    The tables share no columns but ``keys`` and ``row_no``. They meet in a single aggregation,
+    where ``max_by`` passes over the other tables' rows because its order is null in them.
+    """
+    if len(tables) == 1:
+        return latest_rows(tables[0], keys).drop("row_no")
+    parts, values = [], []
+    for at, table in enumerate(tables):
+        order = f"_row_no_{at}"
+        parts.append(with_keys(table, keys).withColumnRenamed("row_no", order))
+        values += [F.max_by(n, order).alias(n) for n in table.drop(*keys, "row_no").columns]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.groupBy(*keys).agg(*values)
+
+
 def collapse_by_id(rows: DataFrame, keys: Sequence[str] = POST_KEY) -> DataFrame:
     """One whole row per key where arrival order is unknown, as in the raw files.
 

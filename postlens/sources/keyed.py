@@ -8,7 +8,7 @@ compaction may run beside it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,22 +62,32 @@ class KeyedTable:
         if matching is not None and names:
             base, changes = self._restrict([base, changes], matching)
         if later:
-            values = (name for name in base.columns if name not in self.keys)
-            newest = F.max_by(F.struct(*values), "version").alias("row")
-            changes = changes.groupBy(*self.keys).agg(newest).select(*self.keys, "row.*")
-            untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
-            base = untouched.unionByName(changes.where(~F.col(_DELETED)))
+            # A key has one row per version, so there is little to combine before the shuffle. A
+            # window doesn't try to, and it lets Spark skip the columns that nothing reads later.
+            successor = F.lead("version").over(Window.partitionBy(*self.keys).orderBy("version"))
+            newest = changes.withColumn("_next", successor).where(F.isnull("_next")).drop("_next")
+            untouched = base.join(changes.select(*self.keys).distinct(), self.keys, "left_anti")
+            base = untouched.unionByName(newest.where(~F.col(_DELETED)))
         return base.select(*self._empty.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the table."""
         self._add(rows.withColumn(_DELETED, F.lit(False)), self._version() + 1, _SNAPSHOT)
 
-    def upsert(self, rows: DataFrame, replaces: merges.Replaces | None = None) -> None:
-        """Merge in one row per key, if ``replaces`` agrees. Doing so twice changes nothing."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        replaces: merges.Replaces | None = None,
+        current: DataFrame | None = None,
+    ) -> None:
+        """Merge in one row per key, if ``replaces`` agrees. Doing so twice changes nothing.
+
+        ``current`` is a part of this table that has all its rows with those keys. Without it they
+        are looked up, which computes ``rows`` several times.
+        """
         if replaces:
-            merged = merges.upsert(self.read(rows), rows, self.keys, replaces)
-            rows = merged.where(F.col("action") != merges.KEPT)
+            current = self.read(rows) if current is None else current
+            rows = merges.upsert(current, rows, self.keys, replaces, changes_only=True)
         self._add(rows.withColumn(_DELETED, F.lit(False)), self._version() + 1, _CHANGES)
 
     def rewrite(self, old: DataFrame, new: DataFrame) -> None:

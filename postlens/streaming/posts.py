@@ -1,6 +1,6 @@
 """Jobs on a stream of stored post rows, such as ``runtime.stream_rows`` gives."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postlens.classifiers import Classifier
@@ -9,7 +9,7 @@ from postlens.functions.times import utc_day
 from postlens.operators import merges, scoring
 from postlens.operators.enrichment import pair_with_sentiments, with_latest
 from postlens.operators.ranking import latest_rows
-from postlens.operators.skew import drop_repeats_in_stream
+from postlens.operators.skew import BROADCAST_ROWS, drop_repeats_in_stream
 from postlens.schema import CREATED_AT, ENRICHED_POSTS, POST_KEY, SENTIMENT
 from postlens.sources.keyed import KeyedTable
 from postlens.sources.layout import Layout
@@ -70,17 +70,28 @@ def upsert_posts(
     Only a greater ``row_no`` replaces a stored row, so neither arrival order nor a replayed batch
     matters. Rows without an id go to the rejects.
     """
-    spark = posts.sparkSession
-    table = KeyedTable(spark, layout.table("enriched_posts"), ENRICHED_POSTS, ["id", "company"])
+    spark, keys = posts.sparkSession, ["id", "company"]
+    table = KeyedTable(spark, layout.table("enriched_posts"), ENRICHED_POSTS, keys)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        runtime.write_batch(batch.where(F.isnull("id")), layout.rejects("enriched_posts"), batch_id)
+        # Every pass over a batch reads all of it, so the one for the rejects sums up its ids too.
+        ids = Observation()
+        observed = batch.observe(
+            ids,
+            F.min("id").alias("least"),
+            F.max("id").alias("greatest"),
+            F.approx_count_distinct("id").alias("count"),
+        )
+        rejects = observed.where(F.isnull("id"))
+        runtime.write_batch(rejects, layout.rejects("enriched_posts"), batch_id)
         # Ids grow with time, so the batch's range keeps most assignments from being read.
-        nearby = F.col("id").between(*batch.agg(F.min("id"), F.max("id")).first())
+        nearby = F.col("id").between(ids.get["least"], ids.get["greatest"])
         assignments = (rows.where(nearby) for rows in (post_locations, post_topics))
+        enriched = with_latest(latest_rows(batch, keys), *assignments, keys=keys)
         with scratch_tables(spark) as save:
-            enriched = save(with_latest(latest_rows(batch), *assignments))
-            table.upsert(enriched, merges.if_later("row_no"))
+            # A look-up by keys that are too many to broadcast would only repeat the merge's join.
+            wanted = save(batch.select(*keys)) if ids.get["count"] <= BROADCAST_ROWS else None
+            table.upsert(enriched, merges.if_later("row_no"), table.read(wanted).where(nearby))
 
     writer = posts.writeStream.foreachBatch(merge)
     return StreamJob(spark, {layout.checkpoint("enriched_posts"): writer}, table.read)

@@ -12,6 +12,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -148,6 +149,19 @@ def plan_of(table):
     return printed.getvalue()
 
 
+@contextmanager
+def written_plans():
+    """The physical plan of each frame that the block writes as Parquet, by its path."""
+    plans, parquet = {}, DataFrameWriter.parquet
+
+    def note_plan(writer, path):
+        plans[path] = plan_of(writer._df)
+        parquet(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", note_plan):
+        yield plans
+
+
 def run_sql(data_dir, statement):
     """A DuckDB statement over an archive's tables, as an Arrow table."""
     with duckdb.connect() as database:

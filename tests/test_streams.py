@@ -25,6 +25,7 @@ from tests.helpers import (
     rows_of,
     sql_rows,
     stored_posts,
+    written_plans,
 )
 
 RULES = CollectionRules()
@@ -160,6 +161,55 @@ def test_an_earlier_row_never_overwrites_a_later_one(spark, arrivals, layout):
     assert rows_of(spark.read.parquet(layout.rejects("enriched_posts")), "row_no") == [(8,), (9,)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["by keys", "by range"])
+def test_merging_copies_nulls_and_empty_batches(
+    spark, arrivals, layout, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(posts, "BROADCAST_ROWS", broadcast_rows)
+    places = [(1, "acme", 1, 10), (2, "acme", 1, None), (3, "", 1, 12), (4, None, 2, 13)]
+    topics = [(1, "acme", 1, 20), (8, "acme", 2, 21), (9, "acme", 2, 22), (10, "acme", None, 23)]
+    assigned = frame(spark, places, schema.POST_LOCATIONS), frame(spark, topics, schema.POST_TOPICS)
+    job = posts.upsert_posts(arrivals.stream, *assigned, layout)
+    deliveries = [
+        [post(5, 1, text="twice"), post(5, 1, text="twice"), post(6, 2, text="between")],
+        [],
+        [post(7, 1), post(1, 1, company="", text=""), post(8, 2, company=None), post(2, 3)],
+    ]
+    for rows in deliveries:
+        arrivals.deliver(*rows)
+        job.catch_up()
+    shown = ("company", "id", "text", "location_id", "id_tema_conversacion")
+    assert rows_of(job.result(), *shown) == [
+        ("", 1, "", 12, None),
+        ("acme", 1, None, None, 20),
+        ("acme", 2, "between", None, 22),
+        ("acme", 3, None, None, None),
+    ]
+    assert_replay_changes_nothing(job)
+    assert spark.read.parquet(layout.table("enriched_posts")).count() == 5
+
+
+def test_a_large_batch_is_merged_with_one_shuffle_of_its_rows(
+    spark, arrivals, layout, monkeypatch, configure
+):
+    configure({**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "2000"})
+    monkeypatch.setattr(posts, "BROADCAST_ROWS", 0)
+    ddls = (schema.POST_LOCATIONS, schema.POST_TOPICS)
+    assigned = (frame(spark, [(1, "acme", 1, 10)], ddl) for ddl in ddls)
+    job = posts.upsert_posts(arrivals.stream, *assigned, layout)
+    arrivals.deliver(post(1, 1))
+    job.catch_up()
+    arrivals.deliver(post(2, 1), post(3, 2))
+    with written_plans() as plans:
+        job.catch_up()
+
+    _, merge = plans.values()
+    # One each for the batch, the assignments and the stored rows.
+    assert merge.count("Exchange hashpartitioning") == 3
+    [stored] = (line for line in merge.splitlines() if "FileScan" in line)
+    assert "LessThanOrEqual(id,2)" in stored and "text:string" not in stored
+
+
 def test_posts_and_responses_match_in_either_order(spark, arrivals, layout):
     responses = Feed(spark, layout.arrivals("model_outputs"), schema.MODEL_OUTPUTS)
     job = posts.match_scores(arrivals.stream, responses.stream, layout)
