@@ -12,7 +12,8 @@ from postlens.operators.collection import CollectionRules, latest_sightings
 from postlens.operators.enrichment import Assignments
 from postlens.plans import collect, publish, score
 from postlens.reports.sentiment import sentiment_summary
-from postlens.schema import POST_KEY, POST_VALUES
+from postlens.schema import COMPANY_POSTS, POST_KEY, POST_VALUES
+from postlens.sources.filesystem import FileSystem
 from postlens.sources.layout import Layout
 from postlens.sources.serving import ServingStore
 from postlens.sources.tables import write_by_company
@@ -62,10 +63,14 @@ def dashboard_from_pages(
 
     By default that is every company with landed pages. Each stage is a job of its own, which reads
     what the earlier ones stored and replaces its own outputs, so any of them can be run again.
+    Scoring and enrichment start from the same raw posts, which are parsed and deduplicated once.
     """
     spark = assigned.locations.sparkSession
     collected = collect.collect_posts(spark, layout, rules, companies).companies
-    score.score_datasets(spark, layout, collected, classifier, export=None)
-    publish.enrich_datasets(assigned, layout, collected)
+    with FileSystem(spark, layout.root).staging(layout.root) as scratch:
+        path = f"{scratch}/freshest"
+        score.score_datasets(spark, layout, collected, classifier, export=None, freshest_path=path)
+        freshest = spark.read.schema(COMPANY_POSTS).parquet(path)
+        publish.enrich_datasets(assigned, layout, collected, freshest)
     publish.publish_posts(spark, layout, store, collected)
     return publish.refresh_dashboard(layout, store, companies)

@@ -41,16 +41,24 @@ def enrich_companies(
     return processed_store(posts.sparkSession, layout).replace(enriched, companies)
 
 
-def enrich_datasets(assigned: Assignments, layout: Layout, companies: Sequence[str]) -> DataFrame:
+def enrich_datasets(
+    assigned: Assignments,
+    layout: Layout,
+    companies: Sequence[str],
+    freshest: DataFrame | None = None,
+) -> DataFrame:
     """Replace those companies' processed posts by the freshest raw copy of each post with text.
 
+    Those copies are read from the raw files, unless the caller has them stored as ``freshest``.
     Locations that ``repair.locate_collected_posts`` has resolved count as assigned.
     """
     spark = assigned.locations.sparkSession
     places = assigned.post_locations.unionByName(resolved_locations(spark, layout).read(companies))
-    posts = collapse_by_id(RawZone(spark, layout.raw).read(companies).where(has_text("text")))
     with scratch_tables(spark) as save:
-        posts = save(posts.withColumn("row_no", F.lit(0).cast("bigint")))
+        if freshest is None:
+            raw = RawZone(spark, layout.raw).read(companies)
+            freshest = save(collapse_by_id(raw.where(has_text("text"))))
+        posts = freshest.withColumn("row_no", F.lit(0).cast("bigint"))
         return enrich_companies(posts, replace(assigned, post_locations=places), layout, companies)
 
 

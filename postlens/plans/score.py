@@ -21,7 +21,7 @@ from postlens.sources.filesystem import escape_name
 from postlens.sources.folders import folder_label, replacing_folder
 from postlens.sources.layout import Layout
 from postlens.sources.single_file import export_company_files, export_company_parts
-from postlens.sources.tables import CompanyTable, write_by_company
+from postlens.sources.tables import CompanyTable, write_by_company, write_table
 from postlens.sources.workspace import cut_lineage, scratch_tables
 
 TRIAL_ROWS = 100
@@ -39,6 +39,7 @@ def score_datasets(
     companies: Sequence[str],
     classifier: Classifier,
     export: str | None = "file",
+    freshest_path: str | None = None,
 ) -> DataFrame:
     """Score those raw datasets, and store the sentiment of each post's freshest copy.
 
@@ -46,6 +47,9 @@ def score_datasets(
     own text, so repeated ids stay without multiplying. Returns those rows, and exports them as
     ``export`` says: to the ``file`` ``sentiments/<company>_sentiments.csv``, as ``parts`` in the
     folder ``sentiments/<company>``, which suits large datasets, or not at all.
+
+    With ``freshest_path``, the freshest copy of each post with text is written there, scored or
+    refused, so that a job which follows needn't parse and deduplicate the raw files again.
     """
     if export not in (*EXPORTS, None):
         raise ValueError(f"The export must be one of {EXPORTS}, not {export!r}")
@@ -57,6 +61,8 @@ def score_datasets(
     )
     write_by_company(scoring.scoring_rejects(scored), layout.rejects("scored_datasets"), companies)
     freshest = collapse_by_id(scored.where(has_text("text")))
+    if freshest_path:
+        freshest = write_table(freshest, freshest_path)
     verdicts = scoring.sentiment_table(freshest).withColumn("row_no", F.lit(0).cast("bigint"))
     sentiment_store(spark, layout).replace(verdicts, companies)
 

@@ -1,6 +1,7 @@
 """From landed pages to the dashboard, by every route, against figures worked out by hand."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -78,6 +79,23 @@ def test_one_job_runs_the_whole_flow_and_can_run_again(spark, layout, store, ass
         assert rows_of(spark.read.parquet(layout.rejects("scored_datasets")), "id") == [(3,), (4,)]
 
 
+def test_the_flow_parses_the_raw_files_once_and_enriches_the_same_posts(
+    spark, layout, store, assigned
+):
+    ties = [entry(5, "bad"), entry(5, "good"), entry(5, None, view_count=9), entry(6, ""), None]
+    others = [page(1, [entry(1)], "c2", ""), page(1, [], "c3", "idle")]
+    land(spark, layout, *PAGES, *PAGES, page(4, ties), *others)
+    with patch.object(RawZone, "fields", autospec=True, side_effect=RawZone.fields) as parse:
+        end_to_end.dashboard_from_pages(assigned, layout, store, RULES, keyword_classifier())
+    assert parse.call_count == 1 and not list(Path(layout.root).glob("_staging-*"))
+
+    processed = publish.processed_store(spark, layout).read()
+    texts = [(1, "good"), (1, "hello"), (2, "bad"), (4, "reject"), (5, "good")]
+    assert rows_of(processed, "id", "text") == texts
+    in_flow = rows_of(processed)
+    assert in_flow == rows_of(publish.enrich_datasets(assigned, layout, ["", "acme", "idle"]))
+
+
 def test_the_batch_jobs_take_up_what_the_collecting_stream_stores(spark, layout, store, assigned):
     job = pages.collect_posts(runtime.stream_pages(spark, layout.landing), layout, RULES)
     for landed in (PAGES[:1], PAGES[1:]):
